@@ -1,0 +1,23 @@
+"""Hires that come as lines of CSV files."""
+
+from pyspark.sql import DataFrame
+
+from starload.plans.model import CSV_HIRES, HIRE_SCHEMA
+from starload.runtime import stage
+from starload.sources.csv import parse_lines, screen_lines
+from starload.sources.jdbc import Database
+from starload.warehouse.loads import Load
+from starload.warehouse.rejects import set_aside
+from starload.warehouse.tables import Warehouse
+
+
+def hires_in_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The hires in well-formed lines, as text. Other lines go to the warehouse's side table."""
+    hires, rejected = screen_lines(stage(parse_lines(lines, HIRE_SCHEMA)))
+    set_aside(warehouse, CSV_HIRES, rejected, Load())
+    return hires
+
+
+def seed_source(database: Database, table: str, lines: DataFrame, warehouse: Warehouse) -> None:
+    """Append the hires in CSV lines to a source table of text columns, with ``''`` for no value."""
+    database.append(table, hires_in_lines(lines, warehouse))

@@ -1,0 +1,56 @@
+"""Jobs that go through CSV files or a relational database."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starload.plans.model import DEPARTMENT_SCHEMA, HIRE_SCHEMA, JOB_SCHEMA, Star
+from starload.plans.reports import publish_reports, read_quarterly_report
+from starload.plans.seeding import hires_in_lines, seed_source
+from starload.queries.inputs import read, scratch_database
+from starload.runtime import run_together, scratch_folder, unique_name
+from starload.sources import csv
+from starload.sources.specs import FileSource
+from starload.warehouse.tables import Warehouse
+
+
+def seed_source_from_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """A new relational table of hires, filled as text from the well-formed CSV lines."""
+    database, table = scratch_database(spark), unique_name()
+    seed_source(database, table, read(spark, folder, "hire_csv_lines"), Warehouse.scratch(spark))
+    return database.read(table, split_column="id")
+
+
+def reports_from_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish both reports straight from CSV files and return the quarterly one."""
+    files, warehouse = scratch_folder(spark), Warehouse.scratch(spark)
+    run_together(
+        spark,
+        partial(csv.write_lines, read(spark, folder, "hire_csv_lines"), f"{files}/hires", HIRE_SCHEMA),
+        partial(csv.write_csv, read(spark, folder, "departments"), f"{files}/departments"),
+        partial(csv.write_csv, read(spark, folder, "jobs"), f"{files}/jobs"),
+    )
+    star = Star(
+        hires_in_lines(csv.read_lines(spark, f"{files}/hires", line_end="\n"), warehouse),
+        FileSource("csv", f"{files}/departments", multiline=True).read(spark, DEPARTMENT_SCHEMA),
+        FileSource("csv", f"{files}/jobs", multiline=True).read(spark, JOB_SCHEMA),
+    )
+    publish_reports(warehouse, star)
+    return read_quarterly_report(warehouse)
+
+
+def extract_relational_source(spark: SparkSession, folder: str) -> DataFrame:
+    """The source hires, put into a relational table and extracted by several readers at once."""
+    database, table = scratch_database(spark), unique_name()
+    database.create(table, read(spark, folder, "hired_employees"))
+    return database.read(table, split_column="id")
+
+
+def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    """Five profile columns, written as CSV files and read back with types taken from the values."""
+    files = f"{scratch_folder(spark)}/profiles"
+    profiles = read(spark, folder, "employee_profiles")
+    columns = profiles.select("employee_id", "grade", "salary", "active", "remark")
+    parts = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    csv.write_csv(columns.repartition(parts, "employee_id"), files)
+    return csv.infer_types(csv.read_csv(spark, files))

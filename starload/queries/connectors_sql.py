@@ -1,0 +1,21 @@
+"""What the CSV and database jobs return, in DuckDB's SQL."""
+
+from starload.queries import shared_sql as sql
+
+SEED_SOURCE_FROM_CSV = f"SELECT * FROM {sql.CSV_HIRES}"
+
+REPORTS_FROM_CSV = sql.quarterly(
+    sql.named(
+        sql.keyed(sql.CSV_HIRES, sql.text_key),
+        "(SELECT id, nullif(department, '') AS department FROM departments)",
+        "(SELECT id, nullif(job, '') AS job FROM jobs)",
+    )
+)
+
+EXTRACT_RELATIONAL_SOURCE = "SELECT * FROM hired_employees"
+
+CSV_SCAN_INFERRED = """
+SELECT employee_id, grade::BIGINT AS grade, salary::VARCHAR::DOUBLE AS salary, active,
+       nullif(remark, '') AS remark
+FROM employee_profiles
+"""
