@@ -4,7 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's casts also take "NaN", "7d", hexadecimal and tabs, so text is matched before it is cast.
-NUMBER = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
+NUMBER_CHARACTERS = r"\A[0-9.eE +-]++\z"
+PLAIN_NUMBER = r"\A[0-9]{1,18}+\.?+[0-9]*+\z"
 INTEGER = r"\A *[+-]?[0-9]++ *\z"
 SERIAL = r"\A[0-9]{1,18}\z"
 
@@ -14,7 +15,12 @@ _LONG_LIMIT = 2.0**63
 def to_number(text: Column) -> Column:
     """Read digits with optional sign, fraction, exponent and outer spaces as a finite double."""
     value = text.try_cast("double")
-    return F.when(text.rlike(NUMBER) & (F.abs(value) < float("inf")), value)
+    return F.when(text.rlike(NUMBER_CHARACTERS) & (F.abs(value) < float("inf")), value)
+
+
+def is_number(text: Column) -> Column:
+    """Whether :func:`to_number` can read non-null text. The usual spellings are not even cast."""
+    return text.rlike(PLAIN_NUMBER) | to_number(text).isNotNull()
 
 
 def serial_number(text: Column) -> Column:

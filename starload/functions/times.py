@@ -15,7 +15,7 @@ def parse_time(text: Column, strict: bool = False) -> Column:
     Null and ``''`` give null. So does any other text that does not name a real date and time,
     unless ``strict`` is set: then it fails the query.
     """
-    time = F.when(text.rlike(TIME_TEXT), F.rtrim(text, F.lit("Z")).try_cast("timestamp_ntz"))
+    time = F.when(text.rlike(TIME_TEXT), F.substring_index(text, "Z", 1).try_cast("timestamp_ntz"))
     if not strict:
         return time
     failure = F.raise_error(F.concat(F.lit("malformed time: "), text))

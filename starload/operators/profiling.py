@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.names import column
-from starload.functions.numbers import to_number
+from starload.functions.numbers import is_number
 from starload.operators.schema import all_text
 
 
@@ -28,7 +28,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         _cells_where(F.lit(True)).alias("row_count"),
         _cells_where(value.isNull()).alias("null_count"),
         _cells_where(value == "").alias("empty_count"),
-        _cells_where(to_number(value).isNotNull()).alias("number_count"),
+        _cells_where(is_number(value)).alias("number_count"),
         F.count(value).alias("distinct_count"),
         F.max(F.length(value)).alias("max_length"),
         top["value"].alias("top_value"),

@@ -2,6 +2,8 @@
 
 from collections import Counter
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -34,8 +36,8 @@ class Screened(NamedTuple):
 
 def screen(rows: DataFrame, faults: dict[str, Column]) -> Screened:
     """Split rows by whether any of the named conditions holds."""
-    reason = join_codes(faults)
-    return Screened(rows.where(reason == ""), rows.where(reason != "").withColumn(REASON, reason))
+    faulty = reduce(or_, faults.values(), F.lit(False)).eqNullSafe(True)
+    return Screened(rows.where(~faulty), rows.where(faulty).withColumn(REASON, join_codes(faults)))
 
 
 def upper_names(rows: DataFrame) -> DataFrame:

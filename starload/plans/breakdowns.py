@@ -60,8 +60,9 @@ def monthly_trend(star: Star) -> DataFrame:
     counts = counts.select("department", "month", F.col("total_hired").alias("hires"))
     months = counts.agg(F.sequence(F.min("month"), F.max("month"))).scalar()
     grid = counts.select("department").distinct().withColumn("months", months)
-    grid = grid.select("department", F.explode("months").alias("month"))
-    filled = grid.join(counts, ["department", "month"], "left").fillna({"hires": 0})
+    zeros = grid.select("department", F.explode("months").alias("month"), F.lit(0).alias("hires"))
+    filled = counts.unionByName(zeros).groupBy("department", "month")
+    filled = filled.agg(F.sum("hires").alias("hires"))
 
     history = Window.partitionBy("department").orderBy("month")
     this_year = Window.partitionBy("department", F.year("month_start")).orderBy("month")

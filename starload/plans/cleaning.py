@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions.numbers import serial_number, to_number, truncated_key, whole_key
+from starload.functions.evaluation import once
+from starload.functions.numbers import is_number, serial_number, to_number, truncated_key, whole_key
 from starload.functions.text import is_blank
 from starload.functions.times import QUARTERS, parse_time, quarter_flag, written_in_year
 from starload.operators.schema import Screened, align, screen, upper_names
@@ -16,10 +17,13 @@ from starload.plans.model import (
     REPORT_TIME_SENTINEL,
 )
 
+# A fractional department key is cut toward zero, while a fractional job key matches nothing.
+_KEY_RULES = {"department": truncated_key, "job": whole_key}
+
 
 def is_bad_key(text: Column) -> Column:
     """Whether key text is neither blank nor a number."""
-    return ~is_blank(text) & to_number(text).isNull()
+    return ~is_blank(text) & ~is_number(text)
 
 
 def is_bad_time(text: Column) -> Column:
@@ -27,11 +31,10 @@ def is_bad_time(text: Column) -> Column:
     return ~is_blank(text) & parse_time(text).isNull()
 
 
-def screen_hires(source: DataFrame) -> Screened:
+def screen_hires(source: DataFrame, **more_faults: Column) -> Screened:
     """Split source hires, unchanged, into those that can be loaded and those with a bad key."""
-    faults = {"bad_department": is_bad_key(F.col("department_id"))}
-    faults["bad_job"] = is_bad_key(F.col("job_id"))
-    return screen(align(source, HIRE_SCHEMA), faults)
+    faults = {f"bad_{name}": is_bad_key(F.col(f"{name}_id")) for name in _KEY_RULES}
+    return screen(align(source, HIRE_SCHEMA), {**faults, **more_faults})
 
 
 def load_time(text: Column) -> Column:
@@ -48,41 +51,41 @@ def clean_for_load(accepted: DataFrame) -> DataFrame:
     return accepted.withColumns({"datetime": load_time(F.col("datetime")), **keys})
 
 
-def load_order(hires: DataFrame) -> list[Column]:
-    """The order of a load: by id as a number, other ids last, then by these rows' five values."""
-    values = [serial_number(hires["id"]), *[hires[name] for name in HIRE_COLUMNS]]
-    return [value.asc_nulls_last() for value in values]
+def in_load_order(hires: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The hires, and the order of a load: by id as a number, other ids last, then by all values.
+
+    The order refers to the values as they are now, also if the hires are cleaned afterwards.
+    """
+    numbered = hires.withColumn("serial", serial_number(F.col("id")))
+    order = [numbered[name].asc_nulls_last() for name in ("serial", *HIRE_COLUMNS)]
+    return numbered.drop("serial"), order
 
 
-def key_value(hires: DataFrame, name: str) -> Column:
-    """A text or numeric key as a double: 0 if it is missing, null if it is not a number."""
+def key_value(hires: DataFrame, name: str, missing: int | None = MISSING_KEY) -> Column:
+    """A text or numeric key as a double: ``missing`` if it is, null if it is not a number."""
     key = F.col(name)
     if {field.lower(): kind for field, kind in hires.dtypes}[name] == "string":
-        return F.when(is_blank(key), MISSING_KEY).otherwise(to_number(key))
-    return F.when(key.isNull() | F.isnan(key), MISSING_KEY).otherwise(key.cast("double"))
+        return F.when(is_blank(key), missing).otherwise(to_number(key))
+    return F.when(key.isNull() | F.isnan(key), missing).otherwise(key.cast("double"))
 
 
-def with_keys(hires: DataFrame) -> DataFrame:
-    """Add the ids that a hire refers to, ``department_key`` and ``job_key``; null if none can match.
+def with_key(hires: DataFrame, dimension: str, missing: int | None = MISSING_KEY) -> DataFrame:
+    """Add ``department_key`` or ``job_key``: the id that a hire refers to, null if none can match."""
+    name = f"{dimension}_key"
+    valued = hires.withColumn(name, once(key_value(hires, f"{dimension}_id", missing)))
+    return valued.withColumn(name, _KEY_RULES[dimension](F.col(name)))
 
-    A fractional department is cut toward zero, while a fractional job matches nothing.
-    """
-    values = hires.withColumns(
-        {"department_key": key_value(hires, "department_id"), "job_key": key_value(hires, "job_id")}
-    )
-    return values.withColumns(
-        {
-            "department_key": truncated_key(F.col("department_key")),
-            "job_key": whole_key(F.col("job_key")),
-        }
-    )
+
+def with_keys(hires: DataFrame) -> DataFrame:
+    """Add both keys, with 0 for a missing one."""
+    return with_key(with_key(hires, "department"), "job")
 
 
-def with_keys_and_time(hires: DataFrame, year: int | None = None) -> DataFrame:
-    """:func:`with_keys` plus ``hired_at``, null unless valid, for one year's hires or for all."""
+def with_time(hires: DataFrame, year: int | None = None) -> DataFrame:
+    """Add ``hired_at``, null unless the time is valid, to one year's hires or to all."""
     if year is not None:
         hires = hires.where(written_in_year(F.col("datetime"), year))
-    return with_keys(hires).withColumn("hired_at", parse_time(F.col("datetime")))
+    return hires.withColumn("hired_at", once(parse_time(F.col("datetime"))))
 
 
 def known_ids(dimension: DataFrame, key: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.times import QUARTERS
-from starload.plans.cleaning import with_keys_and_time
+from starload.plans.cleaning import with_keys, with_time
 from starload.plans.model import Star
 
 QUARTER_COLUMNS = tuple(f"q{quarter}" for quarter in QUARTERS)
@@ -21,7 +21,7 @@ def count_by_keys(hires: DataFrame, year: int | None = None, **periods: Column)
 
     ``periods`` are further groupings, written in terms of ``hired_at``. Streams work too.
     """
-    dated = with_keys_and_time(hires, year)
+    dated = with_keys(with_time(hires, year))
     dated = dated.withColumns({**periods, "quarter": F.quarter("hired_at")})
     counts = dated.groupBy("department_key", "job_key", *periods).agg(
         *[F.count_if(F.col("quarter") == quarter).alias(f"q{quarter}") for quarter in QUARTERS],

@@ -7,13 +7,13 @@ from starload.functions.times import QUARTERS
 from starload.operators.numbering import POSITION, with_position
 from starload.operators.schema import upper_names
 from starload.operators.skew import spread_join
-from starload.plans.cleaning import report_time, with_keys, with_keys_and_time
+from starload.plans.cleaning import report_time, with_key, with_time
 from starload.plans.model import REPORT_YEAR, Star
 
 
 def hire_details(star: Star) -> DataFrame:
     """Hires of all years, once per matching pair of department row and job row."""
-    named = _join_names(with_keys(star.hires), star.departments, star.jobs)
+    named = _join_names(star.hires, star.departments, star.jobs)
     time = report_time(F.col("datetime")).alias("datetime")
     return upper_names(named.select("job", "department", "name", time))
 
@@ -21,7 +21,7 @@ def hire_details(star: Star) -> DataFrame:
 def year_roster(star: Star, year: int = REPORT_YEAR) -> DataFrame:
     """The hires behind a year's reports, numbered from 1 by department, job, time and name."""
     order = ("department", "job", "hired_at", "name")
-    hires = with_keys_and_time(star.hires, year).dropna(subset="hired_at")
+    hires = with_time(star.hires, year).dropna(subset="hired_at")
     named = _join_names(hires, star.departments, star.jobs).select(*order)
     numbered = with_position(named, [F.asc_nulls_last(name) for name in order])
     return numbered.select((F.col(POSITION) + 1).alias(POSITION), *order)
@@ -29,7 +29,7 @@ def year_roster(star: Star, year: int = REPORT_YEAR) -> DataFrame:
 
 def distinct_quarterly_report(star: Star, year: int = REPORT_YEAR) -> DataFrame:
     """The quarterly report by distinct hire id, which loading the same rows again cannot inflate."""
-    hires = with_keys_and_time(star.hires.where(F.col("id") != ""), year)
+    hires = with_time(star.hires.where(F.col("id") != ""), year)
     departments = star.departments.select("id", "department").dropna().distinct()
     jobs = star.jobs.select("id", "job").dropna().distinct()
     named = _join_names(hires, departments, jobs)
@@ -46,5 +46,5 @@ def distinct_quarterly_report(star: Star, year: int = REPORT_YEAR) -> DataFrame:
 def _join_names(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
     for dimension, name in ((departments, "department"), (jobs, "job")):
         names = dimension.select(F.col("id").cast("long"), name).toDF(f"{name}_key", name)
-        hires = spread_join(hires, names, [f"{name}_key"], "inner")
+        hires = spread_join(with_key(hires, name), names, [f"{name}_key"], "inner")
     return hires

@@ -7,14 +7,14 @@ from starload.functions.numbers import serial_number
 from starload.operators.sampling import sample_per_group
 from starload.operators.sketches import distinct_counts, frequent_values, range_bounds
 from starload.operators.skew import spread_join
-from starload.plans.cleaning import known_ids, with_keys
+from starload.plans.cleaning import known_ids, with_key
 
 _LARGEST_EXACT_KEY = 2**53
 
 
 def distinct_hires(hires: DataFrame, departments: DataFrame) -> DataFrame:
     """The rows and the estimated different hire ids of each known department, and of all."""
-    identified = with_keys(hires).where(F.col("id") != "").select("department_key", "id")
+    identified = with_key(hires, "department").where(F.col("id") != "").select("department_key", "id")
     known = known_ids(departments, "department_key")
     rows = spread_join(identified, known, ["department_key"], "inner")
     counts = distinct_counts(rows, "department_key", "id")
@@ -29,7 +29,7 @@ def extract_bounds(hires: DataFrame, ranges: int = 16) -> DataFrame:
 
 def frequent_jobs(hires: DataFrame, share: float = 0.005) -> DataFrame:
     """The job keys, known or not, that hold at least ``share`` of the hires with a usable key."""
-    keys = with_keys(hires).where(F.col("job_key").between(1, _LARGEST_EXACT_KEY))
+    keys = with_key(hires, "job").where(F.col("job_key").between(1, _LARGEST_EXACT_KEY))
     return frequent_values(keys, "job_key", share).toDF("job_id", "estimated_hires")
 
 
@@ -41,6 +41,6 @@ def audit_sample(hires: DataFrame, departments: DataFrame, size: int = 50, seed:
     shown = ("id", "name", "datetime", "batch_id")
     known = known_ids(departments, "department_key")
     known = known.withColumn("department_id", F.col("department_key"))
-    keyed = with_keys(hires).select("department_key", *shown)
+    keyed = with_key(hires, "department").select("department_key", *shown)
     grouped = spread_join(keyed, known, ["department_key"], "left").select("department_id", *shown)
     return sample_per_group(grouped, "department_id", size, seed)

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions.numbers import to_number, whole_key
-from starload.functions.times import parse_time
 from starload.operators.timeline import asof_join, sliced, with_next, with_previous, with_rank
+from starload.plans.cleaning import with_key, with_time
 from starload.warehouse.tables import Warehouse
 
 TITLE_HISTORY = "JOB_TITLE_HISTORY"
@@ -36,11 +35,8 @@ def store_title_history(warehouse: Warehouse, changes: DataFrame) -> None:
 
 def titles_at_hire(hires: DataFrame, changes: DataFrame) -> DataFrame:
     """Each source hire with the change, if any, that gave its job the title it had at the time."""
-    asking = (
-        hires.select("id", "datetime", "job_id")
-        .withColumns({"job_key": to_number(F.col("job_id")), "at": parse_time(F.col("datetime"))})
-        .withColumn("job_key", whole_key(F.col("job_key")))
-    )
+    asking = with_time(with_key(hires.select("id", "datetime", "job_id"), "job", missing=None))
     titles = changes.select("id", "changed_at", "change_id", "job")
-    titles = titles.toDF("job_key", "at", "change_id", "job_at_hire")
-    return asof_join(asking, titles, "job_key", "at", "change_id").drop("job_key", "at")
+    titles = titles.toDF("job_key", "hired_at", "change_id", "job_at_hire")
+    matched = asof_join(asking, titles, "job_key", "hired_at", "change_id")
+    return matched.drop("job_key", "hired_at")

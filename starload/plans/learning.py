@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starload.functions.text import is_blank
 from starload.functions.times import QUARTERS, quarter_index
 from starload.operators.skew import spread_join
-from starload.plans.cleaning import known_ids, with_keys_and_time
+from starload.plans.cleaning import known_ids, with_key, with_time
 from starload.runtime import stage
 
 # The weight of the same quarter one, two and three years before the forecast.
@@ -29,7 +29,7 @@ def forecast_hires(hires: DataFrame, departments: DataFrame, year: int) -> DataF
     the last three years, each grown to ``year``, which carries the season. Quarters before a
     department's first hire are not taken for quarters without hires.
     """
-    dated = with_keys_and_time(hires.where(~is_blank(F.col("department_id").cast("string"))))
+    dated = with_key(with_time(hires), "department", missing=None)
     period = F.col("period")
     counts = dated.groupBy("department_key", quarter_index(F.col("hired_at")).alias("period")).count()
     counts = counts.join(known_ids(departments, "department_key"), "department_key")
@@ -77,24 +77,17 @@ def suggest_departments(hires: DataFrame, departments: DataFrame, test_year: int
     overall. Hires from ``test_year`` on, with the role ``test``, show how often that is right.
     """
     unlabelled = is_blank(F.col("department_id"))
-    keyed = with_keys_and_time(hires).withColumns(
-        {
-            "department_key": F.when(~unlabelled, F.col("department_key")),
-            # Text that is no whole number can still name a job.
-            "job": F.coalesce(F.col("job_key").cast("string"), "job_id"),
-            "quarter": F.quarter("hired_at"),
-        }
-    )
+    dated, held_out = with_time(hires), F.year("hired_at") >= test_year
     labels = known_ids(departments, "department_key").withColumn("label", F.col("department_key"))
 
-    earlier = keyed.where(F.year("hired_at") < test_year)
-    evidence = earlier.groupBy("department_key", "job", "quarter").count()
+    evidence = _features(dated.where(~held_out)).groupBy("department_key", "job", "quarter").count()
     evidence = stage(evidence.join(labels, "department_key"))
 
-    asked = keyed.where(unlabelled | (F.year("hired_at") >= test_year))
+    asked = _features(dated.where(unlabelled | held_out))
     asked = spread_join(asked, labels, ["department_key"], "left")
     asked = asked.where(unlabelled | F.col("label").isNotNull())
-    asked = asked.join(F.broadcast(_commonest_label(evidence, "by_quarter", "quarter")), "quarter", "left")
+    four_quarters = F.broadcast(_commonest_label(evidence, "by_quarter", "quarter"))
+    asked = asked.join(four_quarters, "quarter", "left")
     asked = spread_join(asked, _commonest_label(evidence, "by_job", "job"), ["job"], "left")
     suggestion = F.coalesce("by_job", "by_quarter", _commonest_label(evidence, "overall").scalar())
     return asked.select(
@@ -107,6 +100,13 @@ def suggest_departments(hires: DataFrame, departments: DataFrame, test_year: int
     )
 
 
+def _features(dated: DataFrame) -> DataFrame:
+    keyed = with_key(with_key(dated, "department", missing=None), "job")
+    # Text that is no whole number can still name a job.
+    job = F.coalesce(F.col("job_key").cast("string"), "job_id")
+    return keyed.withColumns({"job": job, "quarter": F.quarter("hired_at")})
+
+
 def _commonest_label(evidence: DataFrame, name: str, *features: str) -> DataFrame:
     votes = evidence.groupBy(*features, "label").agg(F.sum("count").alias("votes"))
     winner = F.min_by("label", F.struct(-F.col("votes"), "label"))
@@ -117,7 +117,7 @@ def seasonal_clusters(
     hires: DataFrame, jobs: DataFrame, clusters: int = 4, least_hires: int = 10, seed: int = 0
 ) -> DataFrame:
     """Group the jobs with enough hires by the shares of their hires in the four quarters."""
-    dated = with_keys_and_time(hires.where(~is_blank(F.col("job_id").cast("string"))))
+    dated = with_key(with_time(hires), "job", missing=None)
     quarter = F.col("quarter")
     shares = {f"share_q{n}": F.try_divide(F.count_if(quarter == n), F.count(quarter)) for n in QUARTERS}
     seasons = (

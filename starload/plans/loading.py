@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.text import is_blank
-from starload.operators.schema import match_columns, screen
-from starload.plans.cleaning import clean_for_load, load_order, screen_hires
+from starload.operators.schema import match_columns
+from starload.plans.cleaning import clean_for_load, in_load_order, screen_hires
 from starload.plans.model import (
     DEPARTMENTS,
     HIRE_COLUMNS,
@@ -60,14 +60,15 @@ def append_hires(
 ) -> range:
     """Clean and append every source hire, loaded before or not, and return the batch numbers."""
     accepted, rejected = screen_hires(source)
+    hires, order = in_load_order(accepted)
     return append_batches(
         warehouse,
         HIRES,
-        clean_for_load(accepted),
-        load_order(accepted),
+        clean_for_load(hires),
+        order,
         batching,
         load=load,
-        rejected=rejected,
+        rejected=[rejected],
         on_commit=lambda batches: listener(HIRES),
     )
 
@@ -87,20 +88,16 @@ def append_new_hires(
         rows = rows.unionByName(stored.withColumn("stored", F.lit(True)))
     # Grouping both sides together takes one shuffle, and copies combine before it.
     grouped = rows.groupBy(*HIRE_COLUMNS).agg(F.bool_or("stored").alias("stored"))
-    new = grouped.where(~F.col("stored")).drop("stored")
-    return append_batches(
-        warehouse, HIRES, new, load_order(new), batching, load=load, rejected=rejected
-    )
+    new, order = in_load_order(grouped.where(~F.col("stored")).drop("stored"))
+    return append_batches(warehouse, HIRES, new, order, batching, load=load, rejected=[rejected])
 
 
 def upsert_hires(warehouse: Warehouse, source: DataFrame, load: Load | None = None) -> None:
     """Merge cleaned hires by id, so corrections reach the stored rows. New ids form one batch."""
-    numeric, bad_keys = screen_hires(source)
-    identified, without_id = screen(numeric, {"missing_id": is_blank(F.col("id"))})
-    hires = clean_for_load(identified)
+    accepted, rejected = screen_hires(source, missing_id=is_blank(F.col("id")))
+    hires = clean_for_load(accepted)
     batch = {BATCH_ID: F.lit(next_batch_id(warehouse, HIRES)).cast("long")}
-    rejected = bad_keys.unionByName(without_id)
-    upsert(warehouse, HIRES, hires, "id", load=load, rejected=rejected, on_insert=batch)
+    upsert(warehouse, HIRES, hires, "id", load=load, rejected=[rejected], on_insert=batch)
 
 
 def upsert_dimensions(

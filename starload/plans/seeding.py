@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from starload.plans.model import CSV_HIRES, HIRE_SCHEMA
-from starload.runtime import stage
 from starload.sources.csv import parse_lines, screen_lines
 from starload.sources.jdbc import Database
 from starload.warehouse.loads import Load
@@ -13,8 +12,8 @@ from starload.warehouse.tables import Warehouse
 
 def hires_in_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The hires in well-formed lines, as text. Other lines go to the warehouse's side table."""
-    hires, rejected = screen_lines(stage(parse_lines(lines, HIRE_SCHEMA)))
-    set_aside(warehouse, CSV_HIRES, rejected, Load())
+    hires, rejected = screen_lines(parse_lines(lines, HIRE_SCHEMA))
+    set_aside(warehouse, CSV_HIRES, [rejected], Load())
     return hires
 
 

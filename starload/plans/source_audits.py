@@ -5,11 +5,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starload.functions.evaluation import once
 from starload.functions.numbers import serial_number
 from starload.functions.text import is_blank, join_codes
 from starload.operators.skew import spread_join
-from starload.plans.cleaning import is_bad_key, is_bad_time, known_ids, with_keys
+from starload.plans.cleaning import is_bad_key, is_bad_time, known_ids, with_key
 from starload.plans.model import HIRE_COLUMNS, Star
+from starload.runtime import stage
 from starload.warehouse.tables import Warehouse
 
 HIRE_PROBLEMS = "HIRED_EMPLOYEES_PROBLEMS"
@@ -18,14 +20,10 @@ HIRE_PROBLEMS = "HIRED_EMPLOYEES_PROBLEMS"
 def hire_problems(source: Star) -> DataFrame:
     """Every source hire with a problem, its ``problems`` as codes, and whether a load rejects it."""
     ids = source.hires.where(F.col("id") != "").groupBy("id").count()
-    lookups = {
-        "department_known": known_ids(source.departments, "department_key"),
-        "job_known": known_ids(source.jobs, "job_key"),
-        "repeated": ids.where(F.col("count") > 1).select("id"),
-    }
-    hires = with_keys(source.hires)
-    for flag, lookup in lookups.items():
-        hires = spread_join(hires, lookup.withColumn(flag, F.lit(True)), lookup.columns, "left")
+    # Repeated ids are usually few. Staging shows that, and spares the hires a shuffle.
+    hires = _flag(source.hires, stage(ids.where(F.col("count") > 1).select("id")), "repeated")
+    for name, dimension in (("department", source.departments), ("job", source.jobs)):
+        hires = _flag(with_key(hires, name), known_ids(dimension, f"{name}_key"), f"{name}_known")
 
     problems = {
         "bad_id": serial_number(F.col("id")).isNull(),
@@ -37,10 +35,9 @@ def hire_problems(source: Star) -> DataFrame:
         **_key_problems("job"),
     }
     rejected = problems["bad_department"] | problems["bad_job"]
-    checked = hires.select(
-        *HIRE_COLUMNS, join_codes(problems).alias("problems"), rejected.alias("rejected")
-    )
-    return checked.where(F.col("problems") != "")
+    checked = hires.withColumn("problems", once(join_codes(problems)))
+    listed = checked.where(F.col("problems") != "")
+    return listed.select(*HIRE_COLUMNS, "problems", rejected.alias("rejected"))
 
 
 def store_hire_problems(warehouse: Warehouse, source: Star) -> None:
@@ -96,6 +93,11 @@ def upsert_preview(incoming: DataFrame, stored: DataFrame, name: str) -> DataFra
     return ids.select("id", action.alias("action"), *names)
 
 
+def _flag(hires: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """Add a column that is true for hires with one of the distinct keys, and otherwise null."""
+    return spread_join(hires, keys.withColumn(name, F.lit(True)), keys.columns, "left")
+
+
 def _key_problems(dimension: str) -> dict[str, Column]:
     text = F.col(f"{dimension}_id")
     # Known keys are numbers, so only the few unmatched ones are read a second time.

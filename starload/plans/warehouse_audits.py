@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starload.functions.numbers import serial_number, truncated, whole_key
 from starload.functions.text import is_blank
 from starload.operators.numbering import POSITION, with_position
-from starload.plans.cleaning import key_value, known_ids, load_time, with_keys_and_time
+from starload.plans.cleaning import key_value, known_ids, load_time, with_keys, with_time
 from starload.plans.counts import named_counts
 from starload.plans.model import (
     HIRE_COLUMNS,
@@ -31,7 +31,7 @@ def exclusion_reasons(star: Star, year: int = REPORT_YEAR) -> DataFrame:
         .when(F.year(time) != year, "other_year")
         .otherwise("counted")
     )
-    hires = with_keys_and_time(star.hires).withColumn("reason", time_reason)
+    hires = with_keys(with_time(star.hires)).withColumn("reason", time_reason)
     counts = hires.groupBy("department_key", "job_key", "reason").agg(F.count("*").alias("hires"))
 
     # The department is settled first, so that a job reaches its join with one row per reason.

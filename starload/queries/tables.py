@@ -38,7 +38,7 @@ def conform_to_target(spark: SparkSession, folder: str) -> DataFrame:
     """The profile updates under the columns and types of the profiles; the rest are set aside."""
     target = schema.upper_names(read(spark, folder, "employee_profiles")).schema
     accepted, rejected = schema.conform(read(spark, folder, "profile_updates"), target)
-    set_aside(Warehouse.scratch(spark), PROFILES, rejected, Load())
+    set_aside(Warehouse.scratch(spark), PROFILES, [rejected], Load())
     return accepted
 
 

@@ -46,7 +46,7 @@ def load_csv_lines(warehouse: Warehouse, lines: DataFrame) -> StreamJob:
             warehouse.spark,
             partial(load.store, warehouse, CSV_HIRES, records),
             partial(load.store, warehouse, CSV_TALLIES, tally),
-            partial(set_aside, warehouse, CSV_HIRES, rejected, load),
+            partial(set_aside, warehouse, CSV_HIRES, [rejected], load),
         )
 
     return StreamJob(lines, store)
@@ -73,7 +73,7 @@ def upsert_job_titles(warehouse: Warehouse, changes: DataFrame) -> StreamJob:
 
     def merge(delivery: DataFrame, load: Load) -> None:
         titles, rejected = screen(delivery, {"missing_id": F.col("id").isNull()})
-        upsert(warehouse, JOBS, titles.select("id", "job"), "id", load=load, rejected=rejected)
+        upsert(warehouse, JOBS, titles.select("id", "job"), "id", load=load, rejected=[rejected])
 
     return StreamJob(winners, merge, "update")
 

@@ -8,9 +8,8 @@ report, so doing it twice does no harm.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions.text import is_blank
 from starload.functions.times import week_start
-from starload.plans.cleaning import known_ids, with_keys_and_time
+from starload.plans.cleaning import known_ids, with_key, with_time
 from starload.plans.counts import count_by_keys, with_names
 from starload.plans.model import ABOVE_MEAN_REPORT, QUARTERLY_REPORT, REPORT_YEAR, Star
 from starload.plans.reports import above_mean_report, quarterly_report
@@ -48,7 +47,7 @@ def track_rolling_hires(
 
     A hire is counted once, in its own week; only the weekly counts are spread over the windows.
     """
-    dated = with_keys_and_time(hires.where(~is_blank(F.col("department_id"))))
+    dated = with_key(with_time(hires), "department", missing=None)
     weekly = dated.groupBy(
         F.col("department_key").alias("department_id"), week_start(F.col("hired_at")).alias("week")
     ).count()

@@ -89,7 +89,7 @@ def append_batches(
     batching: Batching = Batching(),
     *,
     load: Load | None = None,
-    rejected: DataFrame | None = None,
+    rejected: Sequence[DataFrame] = (),
     on_commit: Callable[[range], None] = lambda batches: None,
 ) -> range:
     """Append rows in order, in batches numbered on from the last, and return those numbers.
@@ -132,14 +132,14 @@ def _reserve(
     order_by: Sequence[Column | str],
     batching: Batching,
     load: Load,
-    rejected: DataFrame | None,
+    rejected: Sequence[DataFrame],
 ) -> tuple[SortedRuns, _Reservation]:
     check_fit(warehouse, table, rows)
     steps = [
         partial(next_batch_id, warehouse, table, batching.if_empty),
         partial(warehouse.replace, staging, sort_into_runs(rows, order_by)),
     ]
-    if rejected is not None:
+    if rejected:
         steps.append(partial(set_aside, warehouse, table, rejected, load))
     first = run_together(warehouse.spark, *steps)[0]
 

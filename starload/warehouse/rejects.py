@@ -1,5 +1,8 @@
 """Side tables that keep the rows a load could not take, with the reason."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from starload.operators.schema import all_text, conform, upper_names
@@ -12,14 +15,15 @@ def rejects_table(table: str) -> str:
     return f"{table}_REJECTED"
 
 
-def set_aside(warehouse: Warehouse, table: str, rejected: DataFrame, load: Load) -> None:
+def set_aside(warehouse: Warehouse, table: str, rejected: Sequence[DataFrame], load: Load) -> None:
     """Keep a load's rejected rows, as text, in the side table of ``table``.
 
     Each load has its own ``LOAD_ID`` partition, so the rows are kept once however often the load
     is attempted. The side table gains any column that it has not seen before.
     """
     side = rejects_table(table)
-    rows = all_text(upper_names(rejected))
+    texts = [all_text(upper_names(rows)) for rows in rejected]
+    rows = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), texts)
     if warehouse.exists(side):
         warehouse.add_columns(side, rows.schema)
         rows = conform(rows, warehouse.read(side).drop(LOAD_ID).schema).accepted
