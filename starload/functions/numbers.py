@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 # Spark's casts also take "NaN", "7d", hexadecimal and tabs, so text is matched before it is cast.
 NUMBER_CHARACTERS = r"\A[0-9.eE +-]++\z"
-PLAIN_NUMBER = r"\A[0-9]{1,18}+\.?+[0-9]*+\z"
+PLAIN_NUMBER = r"\A[0-9]{1,18}+(?:\.0)?+\z"
 INTEGER = r"\A *[+-]?[0-9]++ *\z"
 SERIAL = r"\A[0-9]{1,18}\z"
 

@@ -42,12 +42,9 @@ def range_bounds(rows: DataFrame, value: str, ranges: int) -> DataFrame:
     shards = _shards(rows.dropna(subset=[value])).agg(
         F.kll_sketch_agg_bigint(value, _QUANTILE_ITEMS).alias("sketch")
     )
-    merged = shards.agg(
-        F.kll_merge_agg_bigint("sketch", _QUANTILE_ITEMS).alias("sketch"),
-        F.count("*").alias("shards"),
-    )
+    merged = _together(shards).agg(F.kll_merge_agg_bigint("sketch", _QUANTILE_ITEMS).alias("sketch"))
     ranks = F.lit([cut / ranges for cut in range(1, ranges)]).cast("array<double>")
-    bounds = F.when(F.col("shards") > 0, F.kll_sketch_get_quantile_bigint("sketch", ranks))
+    bounds = F.kll_sketch_get_quantile_bigint("sketch", ranks)
     cuts = merged.select(F.posexplode(bounds).alias("place", "upper"))
     return cuts.select((F.col("place") + 1).alias("cut"), "upper")
 
@@ -64,7 +61,7 @@ def frequent_values(rows: DataFrame, value: str, share: float) -> DataFrame:
         F.call_function("approx_top_k_accumulate", F.col(value), tracked).alias("sketch"),
         F.count("*").alias("total"),
     )
-    merged = shards.agg(
+    merged = _together(shards).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("total").alias("total"),
     )
@@ -77,3 +74,8 @@ def frequent_values(rows: DataFrame, value: str, share: float) -> DataFrame:
 
 def _shards(rows: DataFrame, *groups: str) -> GroupedData:
     return rows.withColumn("_shard", F.spark_partition_id() % _SHARDS).groupBy(*groups, "_shard")
+
+
+def _together(shards: DataFrame) -> GroupedData:
+    """All shards as one group, and no group without shards, as an empty sketch cannot be read."""
+    return shards.groupBy(F.lit(True))

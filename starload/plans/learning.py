@@ -131,5 +131,6 @@ def seasonal_clusters(
         return seasons.withColumn("cluster", F.lit(0))
 
     points = VectorAssembler(inputCols=list(shares), outputCol="features").transform(seasons)
-    model = KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster").fit(points)
-    return model.transform(points).drop("features")
+    # The row solver also copes with fewer distinct points than clusters.
+    means = KMeans(k=clusters, seed=seed, maxIter=50, solver="row", predictionCol="cluster")
+    return means.fit(points).transform(points).drop("features")
