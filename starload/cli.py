@@ -15,7 +15,7 @@ from starload.plans.settings import Settings, SettingsError, run_with_settings
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job and print one line of JSON that says what it did and how long it took."""
     parser = argparse.ArgumentParser(prog="starload", description=__doc__)
-    parser.add_argument("settings", type=Path, help="JSON file naming sources, target and chunk size")
+    parser.add_argument("settings", type=Path, help="JSON file with sources, target and chunk size")
     parser.add_argument("--run-id", help="names the run; give it again to restart a stopped run")
     options = parser.parse_args(arguments)
     try:

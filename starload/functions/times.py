@@ -2,6 +2,9 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
+
+from starload.functions.casts import to_text
 
 QUARTERS = (1, 2, 3, 4)
 
@@ -22,6 +25,12 @@ def parse_time(text: Column, strict: bool = False) -> Column:
     return F.coalesce(time, F.when(text != "", failure))
 
 
+def format_time(time: Column, kind: DataType) -> Column:
+    """Write a timestamp, to the second, as the text that :func:`parse_time` reads."""
+    to_the_second = F.substring_index(to_text(time, kind), ".", 1)
+    return F.concat(F.translate(to_the_second, " ", "T"), F.lit("Z"))
+
+
 def written_in_year(text: Column, year: int) -> Column:
     """Whether time text names ``year``. Files and databases can apply this test in the scan."""
     return text.startswith(f"{year:04d}-")

@@ -16,7 +16,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     smallest; null and ``''`` do not compete.
     """
     names = [name.lower() for name in rows.columns]
-    cells = all_text(rows).toDF(*names).unpivot([], list(map(column, names)), "column_name", "value")
+    texts = all_text(rows).toDF(*names)
+    cells = texts.unpivot([], list(map(column, names)), "column_name", "value")
     counts = cells.groupBy("column_name", "value").count()
     # A table without rows still has columns to report.
     every_column = rows.sparkSession.tvf.explode(F.lit(names)).toDF("column_name")

@@ -111,15 +111,14 @@ def align(rows: DataFrame, target: T.StructType) -> DataFrame:
 
     Numbers may widen and anything may become text; other differences are refused.
     """
-    columns = []
-    for given, wanted in match_columns(rows, target):
+    pairs = match_columns(rows, target)
+    for given, wanted in pairs:
         if not _always_fits(given.dataType, wanted.dataType):
             raise SchemaError(
                 f"column {given.name} is {given.dataType.simpleString()}, "
                 f"but the target holds {wanted.dataType.simpleString()}"
             )
-        columns.append(_converted(given, wanted))
-    return rows.select(*columns)
+    return _select_converted(rows, pairs)
 
 
 def convert(rows: DataFrame, target: T.StructType) -> Screened:
@@ -129,15 +128,15 @@ def convert(rows: DataFrame, target: T.StructType) -> Screened:
     """
     pairs = match_columns(rows, target, partial=True)
     accepted, rejected = screen(rows, _conversion_faults(pairs))
-    return Screened(accepted.select(*[_converted(*pair) for pair in pairs]), rejected)
+    return Screened(_select_converted(accepted, pairs), rejected)
 
 
 def convert_or_fail(rows: DataFrame, target: T.StructType) -> DataFrame:
     """Give rows all the target's columns and types. A value that does not convert is an error."""
     pairs = match_columns(rows, target)
-    reason = join_codes(_conversion_faults(pairs))
-    check = F.assert_true(reason == "", F.concat(F.lit("a row does not convert: "), reason))
-    return rows.where(check.isNull()).select(*[_converted(*pair) for pair in pairs])
+    for reason, fault in _conversion_faults(pairs).items():
+        rows = rows.where(F.assert_true(~fault, f"a row does not convert: {reason}").isNull())
+    return _select_converted(rows, pairs)
 
 
 def conform(rows: DataFrame, target: T.StructType) -> Screened:
@@ -190,6 +189,12 @@ def _has_value(field: T.StructField) -> Column:
     return ~is_blank(value) if field.dataType == _TEXT else value.isNotNull()
 
 
+def _select_converted(rows: DataFrame, pairs: list[FieldPair]) -> DataFrame:
+    if rows.dtypes == [(wanted.name, wanted.dataType.simpleString()) for _, wanted in pairs]:
+        return rows
+    return rows.select(*[_converted(*pair) for pair in pairs])
+
+
 def _converted(given: T.StructField, wanted: T.StructField) -> Column:
     value = column(given.name)
     if wanted.dataType == _TEXT:

@@ -42,7 +42,9 @@ def range_bounds(rows: DataFrame, value: str, ranges: int) -> DataFrame:
     shards = _shards(rows.dropna(subset=[value])).agg(
         F.kll_sketch_agg_bigint(value, _QUANTILE_ITEMS).alias("sketch")
     )
-    merged = _together(shards).agg(F.kll_merge_agg_bigint("sketch", _QUANTILE_ITEMS).alias("sketch"))
+    merged = _together(shards).agg(
+        F.kll_merge_agg_bigint("sketch", _QUANTILE_ITEMS).alias("sketch")
+    )
     ranks = F.lit([cut / ranges for cut in range(1, ranges)]).cast("array<double>")
     bounds = F.kll_sketch_get_quantile_bigint("sketch", ranks)
     cuts = merged.select(F.posexplode(bounds).alias("place", "upper"))

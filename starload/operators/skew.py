@@ -1,7 +1,5 @@
 """Find keys that hold too many rows for one task, and join without gathering them."""
 
-import math
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +32,7 @@ def hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
     hits = sample.groupBy(fingerprint(keys).alias(_FINGERPRINT)).count()
     share = F.col("count") / hits.agg(F.sum("count")).scalar()
     hot = hits.where((F.col("count") >= _TRUSTED_HITS) & (share * pieces > 1))
-    return {key: math.ceil(part * pieces) for key, part in hot.select(_FINGERPRINT, share).collect()}
+    return dict(hot.select(_FINGERPRINT, F.ceil(share * pieces)).collect())
 
 
 def spread_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:

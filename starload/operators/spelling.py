@@ -16,7 +16,7 @@ def one_edit_links(texts: DataFrame, node: str, text: str) -> DataFrame:
     Remainders are shuffled as 128-bit hashes.
     """
     whole, place = F.col(text), F.col("place")
-    places = texts.select(node, text, F.explode(F.sequence(F.lit(0), F.length(whole))).alias("place"))
+    places = texts.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(whole))))
     remainder = F.when(place == 0, whole).otherwise(F.overlay(whole, F.lit(""), place, 1))
     filed = places.withColumn("remainder", remainder).select(
         node,

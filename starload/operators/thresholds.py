@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.operators.skew import spread_join
+from starload.runtime import stage
+
 
 def with_threshold(rows: DataFrame, measure: str, by: Sequence[str] = ()) -> DataFrame:
     """Add the ``mean`` of a measure, the ``threshold`` and whether a row is ``above`` it.
@@ -13,7 +16,11 @@ def with_threshold(rows: DataFrame, measure: str, by: Sequence[str] = ()) -> Dat
     strict. With ``by``, each group of non-null values has its own mean. Means are aggregated and
     joined back, since a window would gather a whole group in one task.
     """
-    means = rows.groupBy(*by).agg(F.avg(measure).alias("mean"))
-    rows = rows.join(means, list(by)) if by else rows.withColumn("mean", means.scalar())
+    mean = F.avg(measure).alias("mean")
+    if by:
+        rows = stage(rows)
+        rows = spread_join(rows, rows.groupBy(*by).agg(mean), list(by), "inner")
+    else:
+        rows = rows.withColumn("mean", rows.agg(mean).scalar())
     rows = rows.withColumn("threshold", F.bround("mean").cast("long"))
     return rows.withColumn("above", F.col(measure) > F.col("threshold"))

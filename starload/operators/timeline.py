@@ -32,7 +32,9 @@ def sliced(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
     return uncut.where(~is_hot).unionByName(stage(cut))
 
 
-def with_previous(rows: DataFrame, key: str, order: list[str], name: str, value: Column) -> DataFrame:
+def with_previous(
+    rows: DataFrame, key: str, order: list[str], name: str, value: Column
+) -> DataFrame:
     """Add the last non-null ``value`` among the key's earlier rows."""
     return _with_nearest(rows, key, order, name, value, F.asc, F.max_by)
 

@@ -11,6 +11,7 @@ from starload.operators.thresholds import with_threshold
 from starload.plans.counts import MEASURES, named_counts, sum_by
 from starload.plans.model import REPORT_YEAR, Star
 from starload.plans.reports import department_totals
+from starload.runtime import stage
 
 
 def above_mean_by_year(star: Star) -> DataFrame:
@@ -37,7 +38,8 @@ def top_jobs(star: Star, year: int = REPORT_YEAR, places: int = 5) -> DataFrame:
     top = totals.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
     overall = totals.groupBy("department").agg(F.sum("total_hired").alias("overall"))
     share = (F.col("total_hired") / F.col("overall")).alias("share")
-    return top.join(overall, "department").select("department", "place", "job", "total_hired", share)
+    top = top.join(overall, "department")
+    return top.select("department", "place", "job", "total_hired", share)
 
 
 def subtotals(star: Star, year: int = REPORT_YEAR) -> DataFrame:
@@ -57,10 +59,11 @@ def monthly_trend(star: Star) -> DataFrame:
     so a window holds one row per calendar month however many hires there are.
     """
     counts = sum_by(named_counts(star, month=month_index(F.col("hired_at"))), "department", "month")
-    counts = counts.select("department", "month", F.col("total_hired").alias("hires"))
-    months = counts.agg(F.sequence(F.min("month"), F.max("month"))).scalar()
-    grid = counts.select("department").distinct().withColumn("months", months)
-    zeros = grid.select("department", F.explode("months").alias("month"), F.lit(0).alias("hires"))
+    counts = stage(counts.select("department", "month", F.col("total_hired").alias("hires")))
+    ends = counts.agg(F.min("month"), F.max("month")).first()
+    first, last = (F.lit(end).cast("int") for end in ends)
+    every_month = F.explode(F.sequence(first, last)).alias("month")
+    zeros = counts.select("department").distinct().select("*", every_month, F.lit(0).alias("hires"))
     filled = counts.unionByName(zeros).groupBy("department", "month")
     filled = filled.agg(F.sum("hires").alias("hires"))
 

@@ -2,11 +2,19 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starload.functions.evaluation import once
+from starload.functions.names import column
 from starload.functions.numbers import is_number, serial_number, to_number, truncated_key, whole_key
 from starload.functions.text import is_blank
-from starload.functions.times import QUARTERS, parse_time, quarter_flag, written_in_year
+from starload.functions.times import (
+    QUARTERS,
+    format_time,
+    parse_time,
+    quarter_flag,
+    written_in_year,
+)
 from starload.operators.schema import Screened, align, screen, upper_names
 from starload.plans.model import (
     HIRE_COLUMNS,
@@ -31,10 +39,21 @@ def is_bad_time(text: Column) -> Column:
     return ~is_blank(text) & parse_time(text).isNull()
 
 
+def hires_as_text(source: DataFrame) -> DataFrame:
+    """Hires as five text columns, also from a source that types its times and keys."""
+    spelled = {}
+    for field in source.schema:
+        if isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType)):
+            spelled[field.name] = format_time(column(field.name), field.dataType)
+        elif isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+            spelled[field.name] = F.when(~F.isnan(column(field.name)), column(field.name))
+    return align(source.withColumns(spelled), HIRE_SCHEMA)
+
+
 def screen_hires(source: DataFrame, **more_faults: Column) -> Screened:
     """Split source hires, unchanged, into those that can be loaded and those with a bad key."""
     faults = {f"bad_{name}": is_bad_key(F.col(f"{name}_id")) for name in _KEY_RULES}
-    return screen(align(source, HIRE_SCHEMA), {**faults, **more_faults})
+    return screen(hires_as_text(source), {**faults, **more_faults})
 
 
 def load_time(text: Column) -> Column:
@@ -43,7 +62,7 @@ def load_time(text: Column) -> Column:
 
 
 def clean_for_load(accepted: DataFrame) -> DataFrame:
-    """Screened hires as they are stored: keys are doubles, 0 for ``''``, and blank times are filled."""
+    """Screened hires as stored: keys are doubles, 0 for ``''``, and blank times are filled."""
     keys = {
         name: F.when(F.col(name) == "", MISSING_KEY).otherwise(F.col(name).try_cast("double"))
         for name in KEY_COLUMNS
@@ -70,7 +89,7 @@ def key_value(hires: DataFrame, name: str, missing: int | None = MISSING_KEY) ->
 
 
 def with_key(hires: DataFrame, dimension: str, missing: int | None = MISSING_KEY) -> DataFrame:
-    """Add ``department_key`` or ``job_key``: the id that a hire refers to, null if none can match."""
+    """Add ``department_key`` or ``job_key``: the id a hire refers to, null if none can match."""
     name = f"{dimension}_key"
     valued = hires.withColumn(name, once(key_value(hires, f"{dimension}_id", missing)))
     return valued.withColumn(name, _KEY_RULES[dimension](F.col(name)))

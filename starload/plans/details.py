@@ -28,7 +28,7 @@ def year_roster(star: Star, year: int = REPORT_YEAR) -> DataFrame:
 
 
 def distinct_quarterly_report(star: Star, year: int = REPORT_YEAR) -> DataFrame:
-    """The quarterly report by distinct hire id, which loading the same rows again cannot inflate."""
+    """The quarterly report by distinct hire id, which loading rows again cannot inflate."""
     hires = with_time(star.hires.where(F.col("id") != ""), year)
     departments = star.departments.select("id", "department").dropna().distinct()
     jobs = star.jobs.select("id", "job").dropna().distinct()

@@ -14,7 +14,7 @@ _LARGEST_EXACT_KEY = 2**53
 
 def distinct_hires(hires: DataFrame, departments: DataFrame) -> DataFrame:
     """The rows and the estimated different hire ids of each known department, and of all."""
-    identified = with_key(hires, "department").where(F.col("id") != "").select("department_key", "id")
+    identified = with_key(hires.where(F.col("id") != ""), "department")
     known = known_ids(departments, "department_key")
     rows = spread_join(identified, known, ["department_key"], "inner")
     counts = distinct_counts(rows, "department_key", "id")
@@ -33,7 +33,9 @@ def frequent_jobs(hires: DataFrame, share: float = 0.005) -> DataFrame:
     return frequent_values(keys, "job_key", share).toDF("job_id", "estimated_hires")
 
 
-def audit_sample(hires: DataFrame, departments: DataFrame, size: int = 50, seed: int = 0) -> DataFrame:
+def audit_sample(
+    hires: DataFrame, departments: DataFrame, size: int = 50, seed: int = 0
+) -> DataFrame:
     """A repeatable, weighted sample of stored hires from each department.
 
     Hires of unknown departments form one more group, with a null ``department_id``.

@@ -25,7 +25,8 @@ def title_periods(changes: DataFrame) -> DataFrame:
     opening = compared.where(~F.col("before").eqNullSafe(title))
     periods = with_rank(opening, "id", order, "version")
     periods = with_next(periods, "id", order, "valid_to", F.col("changed_at"))
-    return periods.select("id", "version", "job", F.col("changed_at").alias("valid_from"), "valid_to")
+    valid_from = F.col("changed_at").alias("valid_from")
+    return periods.select("id", "version", "job", valid_from, "valid_to")
 
 
 def store_title_history(warehouse: Warehouse, changes: DataFrame) -> None:

@@ -16,9 +16,10 @@ from starload.runtime import stage
 
 # The weight of the same quarter one, two and three years before the forecast.
 _YEAR_WEIGHTS = {1: 3, 2: 2, 3: 1}
-# Growth is learned as if a department also had this many hires in years without any.
+# Counts are compared as if this many steady hires came on top, so that small ones say little.
 _STEADY_HIRES = 30
 _GROWTH_LIMITS = (0.5, 2.0)
+_SURGE_FACTOR = 2.5
 
 
 def forecast_hires(hires: DataFrame, departments: DataFrame, year: int) -> DataFrame:
@@ -27,11 +28,13 @@ def forecast_hires(hires: DataFrame, departments: DataFrame, year: int) -> DataF
     Only earlier hires are learned from. A department's growth is the ratio of its quarters to
     the same quarters a year earlier. A quarter's forecast is the weighted mean of that quarter in
     the last three years, each grown to ``year``, which carries the season. Quarters before a
-    department's first hire are not taken for quarters without hires.
+    department's first hire are not taken for quarters without hires, and a one-off surge is not
+    expected to return.
     """
     dated = with_key(with_time(hires), "department", missing=None)
     period = F.col("period")
-    counts = dated.groupBy("department_key", quarter_index(F.col("hired_at")).alias("period")).count()
+    dated = dated.withColumn("period", quarter_index(F.col("hired_at")))
+    counts = dated.groupBy("department_key", period).count()
     counts = counts.join(known_ids(departments, "department_key"), "department_key")
     quarters = counts.withColumn("hire_quarter", F.explode(F.lit(list(QUARTERS))))
 
@@ -51,16 +54,24 @@ def forecast_hires(hires: DataFrame, departments: DataFrame, year: int) -> DataF
         F.col("department_key").alias("department_id"),
         "hire_quarter",
         F.col("lag0").alias("actual_hires"),
-        _grown_mean(seen, was_open).alias("predicted_hires"),
+        _grown_mean(_without_surges(seen, was_open), was_open).alias("predicted_hires"),
     )
 
 
+def _without_surges(seen: dict[int, Column], was_open: dict[int, Column]) -> dict[int, Column]:
+    """Replace a count far above the same quarter's in the other two years with their middle one."""
+    middle = sum(seen.values()) - F.greatest(*seen.values()) - F.least(*seen.values())
+    limit = F.when(was_open[3] == 1, _SURGE_FACTOR * middle + _STEADY_HIRES)
+    return {lag: F.when(count > limit, middle).otherwise(count) for lag, count in seen.items()}
+
+
 def _grown_mean(seen: dict[int, Column], was_open: dict[int, Column]) -> Column:
     department = Window.partitionBy("department_key")
     later = F.sum(seen[1] * was_open[2] + seen[2] * was_open[3]).over(department)
     earlier = F.sum(seen[2] + seen[3]).over(department)
     slowest, fastest = map(F.lit, _GROWTH_LIMITS)
-    growth = F.least(F.greatest((later + _STEADY_HIRES) / (earlier + _STEADY_HIRES), slowest), fastest)
+    ratio = (later + _STEADY_HIRES) / (earlier + _STEADY_HIRES)
+    growth = F.least(F.greatest(ratio, slowest), fastest)
 
     grown = sum(weight * seen[lag] * F.pow(growth, lag) for lag, weight in _YEAR_WEIGHTS.items())
     weights = sum(weight * was_open[lag] for lag, weight in _YEAR_WEIGHTS.items())
@@ -119,11 +130,12 @@ def seasonal_clusters(
     """Group the jobs with enough hires by the shares of their hires in the four quarters."""
     dated = with_key(with_time(hires), "job", missing=None)
     quarter = F.col("quarter")
-    shares = {f"share_q{n}": F.try_divide(F.count_if(quarter == n), F.count(quarter)) for n in QUARTERS}
+    total = F.count(quarter)
+    shares = {f"share_q{n}": F.try_divide(F.count_if(quarter == n), total) for n in QUARTERS}
     seasons = (
         dated.select(F.col("job_key").alias("job_id"), F.quarter("hired_at").alias("quarter"))
         .groupBy("job_id")
-        .agg(F.count(quarter).alias("hires"), *[share.alias(name) for name, share in shares.items()])
+        .agg(total.alias("hires"), *[share.alias(name) for name, share in shares.items()])
         .where(F.col("hires") >= least_hires)
     )
     seasons = stage(seasons.join(known_ids(jobs, "job_id"), "job_id"))

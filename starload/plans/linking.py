@@ -48,7 +48,8 @@ def title_variant_groups(jobs: DataFrame) -> DataFrame:
     """
     titles = jobs.groupBy("job").count().withColumn("form", normal_form(F.col("job")))
     titles = titles.where(F.col("form") != "")
-    forms = stage(titles.select("form").distinct().withColumn("node", F.monotonically_increasing_id()))
+    forms = titles.select("form").distinct()
+    forms = stage(forms.withColumn("node", F.monotonically_increasing_id()))
     components = connected_components(one_edit_links(forms, "node", "form"))
     groups = forms.join(components, "node", "left")
     groups = groups.select("form", F.coalesce("component", "node").alias("group"))

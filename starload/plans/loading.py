@@ -28,8 +28,8 @@ from starload.warehouse.loads import Load
 from starload.warehouse.tables import Warehouse
 from starload.warehouse.upsert import upsert
 
-# Hears the name of each table as rows are committed to it, then INGESTED and PUBLISHED.
-# Raising an error stops the run at that point.
+# Hears a table's name after each commit of hires and just before a merged dimension is swapped
+# in, then INGESTED and PUBLISHED. Raising an error stops the run at that point.
 Listener = Callable[[str], None]
 INGESTED, PUBLISHED = "ingested", "published"
 
@@ -38,7 +38,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RunResult:
-    """What a run did. ``batches`` are the numbers of its hires, also if an earlier attempt wrote them."""
+    """What a run did. ``batches`` hold its hires, also those that an earlier attempt wrote."""
 
     run_id: str
     batches: range
@@ -110,8 +110,7 @@ def upsert_dimensions(
     """Merge both dimensions into their tables by id."""
 
     def merge_into(table: str, rows: DataFrame) -> None:
-        upsert(warehouse, table, rows, "id", load=load)
-        listener(table)
+        upsert(warehouse, table, rows, "id", load=load, before_swap=lambda: listener(table))
 
     run_together(
         warehouse.spark,

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.plans.counts import QUARTER_COLUMNS, named_counts
-from starload.plans.model import QUARTERLY_REPORT, REPORT_YEAR, Star
+from starload.plans.model import HIRES, QUARTERLY_REPORT, REPORT_YEAR, Star
 from starload.plans.reports import quarterly_report
+from starload.warehouse.batches import unfinished_batches
 from starload.warehouse.tables import Warehouse
 
 YEARLY_REPORTS = "QUARTERLY_HIRES_BY_YEAR"
@@ -15,13 +16,16 @@ def refresh_quarterly_report(warehouse: Warehouse, star: Star, year: int = REPOR
     """Add the batches loaded since the last refresh to the stored quarterly report.
 
     The report is stored together with the last batch it covers, and ``ADDED`` shows what the
-    latest refresh contributed. It is built from all batches if it is missing, is for another
-    year or covers batches that are gone. Stored counts keep the names they were counted under,
-    so drop the report after renaming dimensions or rewriting hires.
+    latest refresh contributed. It is built from all batches if it is missing or for another year,
+    or if hires were changed or removed since. Batches from a stopped load on wait for its restart.
+    Stored counts keep the names they were counted under, so drop the report after a renaming.
     """
     batch = F.col("batch_id")
-    latest = star.hires.agg(F.max(batch)).first()[0]
-    note = f"last_batch_of_{year}"
+    hires = star.hires
+    for stopped in unfinished_batches(warehouse, HIRES):
+        hires = hires.where(batch < stopped.start)
+    latest = hires.agg(F.max(batch)).first()[0]
+    note = f"last_batch.year_{year}.rewrite_{warehouse.rewrites(HIRES)}"
     covered = warehouse.notes(QUARTERLY_REPORT).get(note)
 
     if covered is None or latest is None or int(covered) > latest:

@@ -21,7 +21,7 @@ def quarterly_report(counts: DataFrame, *periods: str) -> DataFrame:
 
 
 def department_totals(counts: DataFrame, departments: DataFrame, *periods: str) -> DataFrame:
-    """Every department row whose name has hires, with that name's total, the mean and the threshold.
+    """Every department row whose name has hires, with the name's total, mean and threshold.
 
     Totals are by name, so ids that share a name each get the combined total, and each enters
     the mean. Departments without hires do not.
@@ -45,8 +45,11 @@ def count_malformed_times(hires: DataFrame) -> int:
 
 def publish_quarterly_report(warehouse: Warehouse, star: Star, year: int = REPORT_YEAR) -> int:
     """Replace the stored quarterly report and return the number of malformed hire times."""
-    report = quarterly_report(named_counts(star, year))
-    return _publish(warehouse, star.hires, {QUARTERLY_REPORT: report})
+
+    def publish() -> None:
+        warehouse.replace(QUARTERLY_REPORT, quarterly_report(named_counts(star, year)))
+
+    return run_together(warehouse.spark, partial(count_malformed_times, star.hires), publish)[0]
 
 
 def publish_above_mean_report(warehouse: Warehouse, star: Star, year: int = REPORT_YEAR) -> None:
@@ -57,19 +60,19 @@ def publish_above_mean_report(warehouse: Warehouse, star: Star, year: int = REPO
 
 def publish_reports(warehouse: Warehouse, star: Star, year: int = REPORT_YEAR) -> int:
     """Replace both reports from one count of the hires; return the number of malformed times."""
-    with staged(named_counts(star, year)) as counts:
-        reports = {
-            QUARTERLY_REPORT: quarterly_report(counts),
-            ABOVE_MEAN_REPORT: above_mean_report(counts, star.departments),
-        }
-        return _publish(warehouse, star.hires, reports)
+
+    def publish() -> None:
+        with staged(named_counts(star, year)) as counts:
+            quarterly, above = quarterly_report(counts), above_mean_report(counts, star.departments)
+            run_together(
+                warehouse.spark,
+                partial(warehouse.replace, QUARTERLY_REPORT, quarterly),
+                partial(warehouse.replace, ABOVE_MEAN_REPORT, above),
+            )
+
+    return run_together(warehouse.spark, partial(count_malformed_times, star.hires), publish)[0]
 
 
 def read_quarterly_report(warehouse: Warehouse) -> DataFrame:
     """The stored quarterly report, sorted by department and job."""
     return warehouse.read(QUARTERLY_REPORT).orderBy("DEPARTMENT", "JOB")
-
-
-def _publish(warehouse: Warehouse, hires: DataFrame, reports: dict[str, DataFrame]) -> int:
-    writes = [partial(warehouse.replace, table, rows) for table, rows in reports.items()]
-    return run_together(warehouse.spark, partial(count_malformed_times, hires), *writes)[0]

@@ -8,6 +8,8 @@ from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+from starload.operators.schema import convert_or_fail
+from starload.plans.cleaning import hires_as_text
 from starload.plans.loading import RunResult, load_and_report
 from starload.plans.model import REPORT_YEAR, SOURCE_SCHEMAS, Star
 from starload.runtime import run_together
@@ -70,9 +72,10 @@ class Settings:
 
 
 def read_sources(spark: SparkSession, sources: dict[str, Source]) -> Star:
-    """Open the three sources under their declared schemas."""
-    reads = [partial(sources[name].read, spark, schema) for name, schema in SOURCE_SCHEMAS.items()]
-    return Star(*run_together(spark, *reads))
+    """Open the three sources under their declared schemas. Other columns are refused."""
+    tables = run_together(spark, *[partial(sources[name].read, spark) for name in SOURCE_SCHEMAS])
+    tables[0] = hires_as_text(tables[0])
+    return Star(*map(convert_or_fail, tables, SOURCE_SCHEMAS.values()))
 
 
 def run_with_settings(spark: SparkSession, settings: Settings) -> RunResult:

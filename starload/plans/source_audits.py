@@ -18,7 +18,7 @@ HIRE_PROBLEMS = "HIRED_EMPLOYEES_PROBLEMS"
 
 
 def hire_problems(source: Star) -> DataFrame:
-    """Every source hire with a problem, its ``problems`` as codes, and whether a load rejects it."""
+    """Every source hire with ``problems``, given as codes, and whether a load rejects it."""
     ids = source.hires.where(F.col("id") != "").groupBy("id").count()
     # Repeated ids are usually few. Staging shows that, and spares the hires a shuffle.
     hires = _flag(source.hires, stage(ids.where(F.col("count") > 1).select("id")), "repeated")
@@ -46,7 +46,7 @@ def store_hire_problems(warehouse: Warehouse, source: Star) -> None:
 
 
 def dimension_findings(dimensions: dict[str, DataFrame]) -> DataFrame:
-    """Null, repeated and conflicting ids, and names shared by several ids, in tables of (id, name)."""
+    """Null, repeated and conflicting ids, and names that ids share, in tables of (id, name)."""
     labelled = [
         rows.toDF("id", "name").withColumn("table_name", F.lit(table))
         for table, rows in dimensions.items()
@@ -74,7 +74,7 @@ def upsert_preview(incoming: DataFrame, stored: DataFrame, name: str) -> DataFra
     )
 
     def summary(side: str) -> Column:
-        # Inside a struct, a null name is a value like any other, and the struct is null without rows.
+        # Inside a struct, a null name is a value like any other; without rows, the ends are null.
         here = F.col("side") == side
         variant = F.when(here, F.struct(name))
         smallest = F.min(F.when(here, F.col(name)))

@@ -54,7 +54,8 @@ def orphaned_keys(stored: Star, source_departments: DataFrame, source_jobs: Data
         F.min("batch_id").alias("first_batch_id"),
         F.max("batch_id").alias("last_batch_id"),
     )
-    matches = (F.col("dimension") == F.col("table")) & (whole_key(F.col("key_value")) == F.col("id"))
+    same_id = whole_key(F.col("key_value")) == F.col("id")
+    matches = (F.col("dimension") == F.col("table")) & same_id
     orphans = used.join(_ids_by_table(stored.departments, stored.jobs), matches, "left_anti")
     looked_up = orphans.join(_ids_by_table(source_departments, source_jobs), matches, "left")
     return looked_up.select(*used.columns, F.col("id").isNotNull().alias("in_source"))

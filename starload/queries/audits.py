@@ -16,7 +16,7 @@ def validate_source_hires(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_source_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Missing, numeric, distinct, longest and commonest values of each column of the source hires."""
+    """The missing, numeric, distinct, longest and commonest values of each source hire column."""
     return profile_columns(read(spark, folder, "hired_employees"))
 
 
@@ -38,7 +38,7 @@ def report_exclusion_reasons(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The keys of stored hires that the warehouse lacks, and whether the source could supply them."""
+    """The keys of stored hires that the warehouse lacks, and whether the source has them."""
     departments, jobs = read(spark, folder, "departments"), read(spark, folder, "jobs")
     return warehouse_audits.orphaned_keys(stored_star(spark, folder), departments, jobs)
 

@@ -65,7 +65,8 @@ FROM dimensions WHERE name IS NOT NULL GROUP BY table_name, name HAVING count(DI
 
 DIMENSION_CHANGE_PREVIEW = """
 WITH incoming AS (SELECT id, list(DISTINCT [job]) AS titles, min(job) AS job FROM jobs GROUP BY id),
-stored AS (SELECT id, list(DISTINCT [job]) AS titles, min(job) AS job FROM warehouse_jobs GROUP BY id)
+stored AS (
+    SELECT id, list(DISTINCT [job]) AS titles, min(job) AS job FROM warehouse_jobs GROUP BY id)
 SELECT id,
        CASE WHEN incoming.titles IS NULL THEN 'keep' WHEN len(incoming.titles) > 1 THEN 'conflict'
             WHEN stored.titles IS NULL THEN 'insert'

@@ -4,13 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.plans.model import DEPARTMENT_SCHEMA, HIRE_SCHEMA, JOB_SCHEMA, Star
+from starload.operators.schema import convert_or_fail
+from starload.plans.model import HIRE_SCHEMA, SOURCE_SCHEMAS, Star
 from starload.plans.reports import publish_reports, read_quarterly_report
 from starload.plans.seeding import hires_in_lines, seed_source
 from starload.queries.inputs import read, scratch_database
 from starload.runtime import run_together, scratch_folder, unique_name
 from starload.sources import csv
-from starload.sources.specs import FileSource
 from starload.warehouse.tables import Warehouse
 
 
@@ -24,17 +24,17 @@ def seed_source_from_csv(spark: SparkSession, folder: str) -> DataFrame:
 def reports_from_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Publish both reports straight from CSV files and return the quarterly one."""
     files, warehouse = scratch_folder(spark), Warehouse.scratch(spark)
-    run_together(
-        spark,
-        partial(csv.write_lines, read(spark, folder, "hire_csv_lines"), f"{files}/hires", HIRE_SCHEMA),
-        partial(csv.write_csv, read(spark, folder, "departments"), f"{files}/departments"),
-        partial(csv.write_csv, read(spark, folder, "jobs"), f"{files}/jobs"),
-    )
-    star = Star(
-        hires_in_lines(csv.read_lines(spark, f"{files}/hires", line_end="\n"), warehouse),
-        FileSource("csv", f"{files}/departments", multiline=True).read(spark, DEPARTMENT_SCHEMA),
-        FileSource("csv", f"{files}/jobs", multiline=True).read(spark, JOB_SCHEMA),
-    )
+
+    def hires() -> DataFrame:
+        csv.write_lines(read(spark, folder, "hire_csv_lines"), f"{files}/hires", HIRE_SCHEMA)
+        return hires_in_lines(csv.read_lines(spark, f"{files}/hires", line_end="\n"), warehouse)
+
+    def dimension(table: str) -> DataFrame:
+        csv.write_csv(read(spark, folder, table), f"{files}/{table}")
+        return convert_or_fail(csv.read_csv(spark, f"{files}/{table}"), SOURCE_SCHEMAS[table])
+
+    dimensions = partial(dimension, "departments"), partial(dimension, "jobs")
+    star = Star(*run_together(spark, hires, *dimensions))
     publish_reports(warehouse, star)
     return read_quarterly_report(warehouse)
 

@@ -32,7 +32,11 @@ TABLES = {
     "profile_updates": "employee_id bigint, salary string, active string, grade string",
 }
 
-_SNAPSHOTS = {HIRES: "warehouse_hires", DEPARTMENTS: "warehouse_departments", JOBS: "warehouse_jobs"}
+_SNAPSHOTS = {
+    HIRES: "warehouse_hires",
+    DEPARTMENTS: "warehouse_departments",
+    JOBS: "warehouse_jobs",
+}
 
 
 def path_of(folder: str, table: str) -> str:

@@ -34,7 +34,8 @@ WITH RECURSIVE titles AS (
 ), links AS (
     SELECT DISTINCT a.form, b.form AS other FROM gaps a JOIN gaps b USING (head, tail)
 ), reach(form, other) AS (
-    FROM links UNION SELECT reach.form, links.other FROM reach JOIN links ON links.form = reach.other
+    FROM links
+    UNION SELECT reach.form, links.other FROM reach JOIN links ON links.form = reach.other
 )
 SELECT a.job, first(b.job ORDER BY b.n DESC, b.job) AS standard_job, count(*) AS group_size
 FROM titles a JOIN reach USING (form) JOIN titles b ON b.form = reach.other GROUP BY a.job

@@ -62,11 +62,12 @@ def quarterly_hires_counted_once(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """The quarterly report, built from the first half of the batches and refreshed with the rest."""
+    """The quarterly report, built from the earlier batches and refreshed from the later ones."""
     warehouse, star = Warehouse.scratch(spark), stored_star(spark, folder)
     earlier = star.hires.where(F.col("batch_id") <= middle_batch(star.hires))
-    refresh.refresh_quarterly_report(warehouse, star._replace(hires=earlier))
-    refresh.refresh_quarterly_report(warehouse, star)
+    # The last refresh finds no new batch and leaves the report as it is.
+    for hires in (earlier, star.hires, star.hires):
+        refresh.refresh_quarterly_report(warehouse, star._replace(hires=hires))
     return warehouse.read(QUARTERLY_REPORT)
 
 

@@ -3,7 +3,9 @@
 HIRE_COLUMNS = "id, name, datetime, department_id, job_id"
 STORED_COLUMNS = """id AS ID, name AS NAME, datetime AS DATETIME,
     department_id AS DEPARTMENT_ID, job_id AS JOB_ID, batch_id AS BATCH_ID"""
-QUARTER_COUNTS = ", ".join(f"count(*) FILTER (quarter(hired_at) = {n}) AS Q{n}" for n in (1, 2, 3, 4))
+QUARTER_COUNTS = ", ".join(
+    f"count(*) FILTER (quarter(hired_at) = {n}) AS Q{n}" for n in (1, 2, 3, 4)
+)
 LAST_BATCH = "(SELECT coalesce(max(batch_id), 1) FROM warehouse_hires)"
 MIDDLE_BATCH = "(SELECT min(batch_id) + (max(batch_id) - min(batch_id)) // 2 FROM warehouse_hires)"
 SENTINEL_TIMES = "'1910-01-01T00:00:00Z', '1920-01-01T00:00:00Z'"
@@ -24,7 +26,7 @@ def number(text: str) -> str:
     """Text as a finite double, or null."""
     value = f"TRY_CAST(trim({text}, ' ') AS DOUBLE)"
     pattern = r"' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'"
-    return f"(CASE WHEN regexp_full_match({text}, {pattern}) AND isfinite({value}) THEN {value} END)"
+    return f"if(regexp_full_match({text}, {pattern}) AND isfinite({value}), {value}, NULL)"
 
 
 def text_key(text: str) -> str:
@@ -108,7 +110,7 @@ def batched(hires: str, last_batch: str) -> str:
     """Hires with the ``batch_id`` that a load in batches of 500 gives them."""
     return f"""(
         SELECT *, {last_batch} + 1
-                  + (row_number() OVER (ORDER BY {SERIAL_ID}, {HIRE_COLUMNS}) - 1) // 500 AS batch_id
+            + (row_number() OVER (ORDER BY {SERIAL_ID}, {HIRE_COLUMNS}) - 1) // 500 AS batch_id
         FROM {hires})"""
 
 

@@ -1,13 +1,17 @@
 """The streaming jobs, fed a whole table in several deliveries and restarted between them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.numbers import serial_number
-from starload.plans.model import ABOVE_MEAN_REPORT, HIRES, JOBS, QUARTERLY_REPORT
+from starload.plans.model import ABOVE_MEAN_REPORT, HIRES, JOBS, QUARTERLY_REPORT, Star
 from starload.queries.inputs import lower_names, read, source_star, warehouse_copy
 from starload.streaming import loading, quarters, reports
-from starload.streaming.replay import in_any_order, in_order_of, replay
+from starload.streaming.jobs import StreamJob
+from starload.streaming.replay import replay
 from starload.warehouse.loads import LOAD_ID
 from starload.warehouse.tables import Warehouse
 
@@ -15,68 +19,62 @@ from starload.warehouse.tables import Warehouse
 def stream_ingest_hires(spark: SparkSession, folder: str) -> DataFrame:
     """A new fact table after the source hires were cleaned and appended as they arrived."""
     warehouse = Warehouse.scratch(spark)
-    deliveries = in_any_order(read(spark, folder, "hired_employees"))
-    replay(deliveries, lambda hires: loading.ingest_hires(warehouse, hires))
+    replay(read(spark, folder, "hired_employees"), partial(loading.ingest_hires, warehouse))
     return warehouse.read(HIRES)
 
 
 def stream_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each CSV file's tally of skipped, malformed, bad-key and accepted lines after loading them."""
+    """Each CSV file's skipped, malformed, bad-key and accepted lines after loading them."""
     warehouse = Warehouse.scratch(spark)
-    deliveries = in_any_order(read(spark, folder, "hire_csv_lines"))
-    replay(deliveries, lambda lines: loading.load_csv_lines(warehouse, lines))
+    replay(read(spark, folder, "hire_csv_lines"), partial(loading.load_csv_lines, warehouse))
     return loading.file_tallies(warehouse)
 
 
 def stream_upsert_jobs(spark: SparkSession, folder: str) -> DataFrame:
     """The stored jobs after the feed of title changes was merged in, out of order."""
     warehouse = warehouse_copy(spark, folder, JOBS)
-    deliveries = in_any_order(read(spark, folder, "job_changes"))
-    replay(deliveries, lambda changes: loading.upsert_job_titles(warehouse, changes))
+    replay(read(spark, folder, "job_changes"), partial(loading.upsert_job_titles, warehouse))
     return warehouse.read(JOBS)
 
 
 def stream_drop_repeated_hires(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct source hire once, although repeats arrive in later deliveries."""
     warehouse = Warehouse.scratch(spark)
-    deliveries = in_any_order(read(spark, folder, "hired_employees"))
-    replay(deliveries, lambda hires: loading.drop_repeats(warehouse, hires))
+    replay(read(spark, folder, "hired_employees"), partial(loading.drop_repeats, warehouse))
     return lower_names(warehouse.read(loading.DISTINCT_HIRES).drop(LOAD_ID))
 
 
 def stream_quarterly_hires(spark: SparkSession, folder: str) -> DataFrame:
     """The quarterly report as it stands after the last delivery of hires."""
-    warehouse, star = Warehouse.scratch(spark), source_star(spark, folder)
-    replay(
-        in_any_order(star.hires),
-        lambda hires: reports.track_quarterly_report(warehouse, star._replace(hires=hires)),
-    )
-    return warehouse.read(QUARTERLY_REPORT)
+    return _replay_hires(spark, folder, reports.track_quarterly_report).read(QUARTERLY_REPORT)
 
 
 def stream_above_mean_departments(spark: SparkSession, folder: str) -> DataFrame:
     """The departments above the mean as they stand after the last delivery of hires."""
-    warehouse, star = Warehouse.scratch(spark), source_star(spark, folder)
-    replay(
-        in_any_order(star.hires),
-        lambda hires: reports.track_above_mean_report(warehouse, star._replace(hires=hires)),
-    )
-    return warehouse.read(ABOVE_MEAN_REPORT)
+    return _replay_hires(spark, folder, reports.track_above_mean_report).read(ABOVE_MEAN_REPORT)
 
 
 def stream_rolling_hires(spark: SparkSession, folder: str) -> DataFrame:
     """Each department's hires in every four-week window, after the last delivery."""
     warehouse, departments = Warehouse.scratch(spark), read(spark, folder, "departments")
-    deliveries = in_any_order(read(spark, folder, "hired_employees"))
-    replay(deliveries, lambda hires: reports.track_rolling_hires(warehouse, hires, departments))
+    job = partial(reports.track_rolling_hires, warehouse, departments=departments)
+    replay(read(spark, folder, "hired_employees"), job)
     return lower_names(warehouse.read(reports.ROLLING_HIRES))
 
 
 def stream_close_quarters(spark: SparkSession, folder: str) -> DataFrame:
     """The quarters that were closed while the hires arrived in order of their numbers."""
-    warehouse, star = Warehouse.scratch(spark), source_star(spark, folder)
-    replay(
-        in_order_of(star.hires, serial_number(F.col("id"))),
-        lambda hires: quarters.close_quarters(warehouse, star._replace(hires=hires)),
-    )
+    warehouse = _replay_hires(spark, folder, quarters.close_quarters, serial_number(F.col("id")))
     return warehouse.read(quarters.CLOSED_QUARTERS).drop(LOAD_ID)
+
+
+def _replay_hires(
+    spark: SparkSession,
+    folder: str,
+    job: Callable[[Warehouse, Star], StreamJob],
+    arrival: Column | None = None,
+) -> Warehouse:
+    """The warehouse of a job that got the hires as a stream while the dimensions stood still."""
+    warehouse, star = Warehouse.scratch(spark), source_star(spark, folder)
+    replay(star.hires, lambda hires: job(warehouse, star._replace(hires=hires)), arrival=arrival)
+    return warehouse

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starload.operators import schema
 from starload.operators.numbering import with_chunks
 from starload.plans import loading
-from starload.plans.model import DEPARTMENTS, HIRES, JOBS
+from starload.plans.model import DEPARTMENTS, JOBS
 from starload.queries.inputs import read, warehouse_copy
 from starload.warehouse import batches
 from starload.warehouse.loads import Load

@@ -6,6 +6,7 @@ _ACTIVE_TEXT = "CASE WHEN active THEN 'True' WHEN NOT active THEN 'False' END"
 _PROFILE_COLUMNS = """employee_id AS EMPLOYEE_ID, grade AS GRADE, score AS SCORE, remark AS REMARK,
     active AS ACTIVE, seen_at AS SEEN_AT, start_date AS START_DATE, salary AS SALARY,
     tags AS TAGS, desk AS DESK"""
+_UPDATED_COLUMNS = ["grade", "active", "salary"]
 _CONVERTED_UPDATES = f"""(
     SELECT employee_id, new_grade AS grade, new_active AS active, new_salary AS salary
     FROM (
@@ -48,7 +49,7 @@ UNION ALL SELECT 'jobs', id, job FROM {sql.merged("warehouse_jobs", "jobs", ["jo
 
 UPSERT_PARTIAL_COLUMNS = f"""
 SELECT {_PROFILE_COLUMNS}
-FROM {sql.merged("employee_profiles", _CONVERTED_UPDATES, ["grade", "active", "salary"], "employee_id")}
+FROM {sql.merged("employee_profiles", _CONVERTED_UPDATES, _UPDATED_COLUMNS, "employee_id")}
 """
 
 DROP_AND_REPLACE_TABLE = """

@@ -7,26 +7,27 @@ from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
 
-def is_single_process(spark: SparkSession) -> bool:
-    """Whether all tasks run inside the application's own process."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
-
-
 def unique_name() -> str:
     """A name that nothing else uses, fit for a folder, a schema, a table or a load."""
     return f"starload_{uuid4().hex[:20]}"
 
 
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that serves a location, and the location as a path in it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder that every executor can reach. It is removed when the application ends."""
-    files, path = _hadoop_path(spark, f"{_scratch_root(spark)}/{unique_name()}")
+    files, path = hadoop_path(spark, f"{_scratch_root(spark)}/{unique_name()}")
     files.mkdirs(path)
     files.deleteOnExit(path)
     return files.makeQualified(path).toString()
@@ -52,7 +53,7 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataF
     try:
         yield _write_and_read(rows, folder, spark)
     finally:
-        files, path = _hadoop_path(spark, folder)
+        files, path = hadoop_path(spark, folder)
         files.delete(path, True)
 
 
@@ -78,17 +79,12 @@ def _scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not is_single_process(spark):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="starload-"))
     return context.getCheckpointDir()
 
 
-def _hadoop_path(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
 def _write_and_read(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")

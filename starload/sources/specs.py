@@ -4,9 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
-from starload.operators.schema import convert_or_fail
 from starload.runtime import stage
 from starload.sources.csv import read_csv
 from starload.sources.jdbc import Database
@@ -22,11 +20,11 @@ class FileSource:
     path: str
     multiline: bool = False
 
-    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """The rows under the declared schema. Files with other columns are refused."""
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows under the files' own columns; those of CSV files are all text."""
         if self.format == "csv":
-            return convert_or_fail(read_csv(spark, self.path, self.multiline), schema)
-        return convert_or_fail(spark.read.format(self.format).load(self.path), schema)
+            return read_csv(spark, self.path, self.multiline)
+        return spark.read.format(self.format).load(self.path)
 
 
 @dataclass(frozen=True)
@@ -39,11 +37,10 @@ class DatabaseSource:
     readers: int = 8
     options: Mapping = field(default_factory=dict, repr=False)
 
-    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """A snapshot of the rows under the declared schema, so the database is read only once."""
+    def read(self, spark: SparkSession) -> DataFrame:
+        """A snapshot of the rows, so that the database is read only once."""
         database = Database(spark, self.url, self.options)
-        rows = database.read(self.table, self.split_column, self.readers)
-        return stage(convert_or_fail(rows, schema))
+        return stage(database.read(self.table, self.split_column, self.readers))
 
 
 Source = FileSource | DatabaseSource

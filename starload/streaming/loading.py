@@ -78,7 +78,9 @@ def upsert_job_titles(warehouse: Warehouse, changes: DataFrame) -> StreamJob:
     return StreamJob(winners, merge, "update")
 
 
-def drop_repeats(warehouse: Warehouse, records: DataFrame, table: str = DISTINCT_HIRES) -> StreamJob:
+def drop_repeats(
+    warehouse: Warehouse, records: DataFrame, table: str = DISTINCT_HIRES
+) -> StreamJob:
     """Store each distinct record once, however much later it is sent again.
 
     There is no watermark, so the state holds every distinct record. It is an aggregate rather

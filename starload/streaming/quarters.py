@@ -41,11 +41,12 @@ def close_quarters(warehouse: Warehouse, star: Star, grace_days: int = 30) -> St
 
         late = hires.where(quarter_index(parse_time(F.col("datetime"))) < was_open)
         counts = count_by_keys(hires, period=quarter_index(F.col("hired_at")))
+        timely = counts.where(F.col("period") >= was_open)
         reached, *_ = run_together(
             warehouse.spark,
             partial(_quarter_in_grace, hires, grace_days),
             partial(load.store, warehouse, LATE_HIRES, late),
-            partial(load.store, warehouse, TIMELY_COUNTS, counts.where(F.col("period") >= was_open)),
+            partial(load.store, warehouse, TIMELY_COUNTS, timely),
         )
         first_open = max(was_open, reached)
         if first_open > was_open or before is None:
@@ -66,7 +67,7 @@ def _quarter_in_grace(hires: DataFrame, grace_days: int) -> int:
 
 def _report(warehouse: Warehouse, star: Star, periods: range) -> DataFrame:
     period = F.col("period")
-    counts = warehouse.read(TIMELY_COUNTS).where((period >= periods.start) & (period < periods.stop))
+    counts = warehouse.read(TIMELY_COUNTS).where(period.between(periods.start, periods.stop - 1))
     totals = sum_by(with_names(counts, star.departments, star.jobs), "period", "department", "job")
     return totals.select(
         F.floor(period / 4).cast("int").alias("hire_year"),

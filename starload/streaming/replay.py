@@ -1,32 +1,44 @@
 """Feed a stored table to a streaming job in several deliveries, for backfills and rehearsals."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.runtime import scratch_folder
+from starload.runtime import hadoop_path, scratch_folder
 from starload.streaming.jobs import StreamJob
 
 
-def in_any_order(rows: DataFrame, deliveries: int = 3) -> list[DataFrame]:
-    """Deal all rows at random, so that every delivery holds late rows and repeats of others."""
-    return rows.randomSplit([1.0] * deliveries, seed=0)
+def replay(
+    rows: DataFrame,
+    job: Callable[[DataFrame], StreamJob],
+    deliveries: int = 3,
+    arrival: Column | None = None,
+) -> None:
+    """Let all rows arrive as files, restarting the job from its checkpoint for each delivery.
 
+    Deliveries are consecutive ranges of the number ``arrival``, rows without one coming first.
+    By default rows are dealt at random, so every delivery holds late rows and repeats of others.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    dealt = rows.withColumn("starload_delivery", _delivery(rows, deliveries, arrival))
+    dealt.write.partitionBy("starload_delivery").parquet(f"{folder}/waiting")
+    # With this empty file the job runs, and creates its tables, even if there are no rows.
+    rows.limit(0).write.parquet(f"{folder}/arrived/start")
+
+    for delivery in range(deliveries):
+        files, waiting = hadoop_path(spark, f"{folder}/waiting/starload_delivery={delivery}")
+        _, arrived = hadoop_path(spark, f"{folder}/arrived/{delivery}")
+        if files.exists(waiting) and not files.rename(waiting, arrived):
+            raise OSError(f"could not move delivery {delivery} into {folder}/arrived")
+        stream = spark.readStream.schema(rows.schema).parquet(f"{folder}/arrived/*")
+        job(stream).catch_up(f"{folder}/checkpoint")
 
-def in_order_of(rows: DataFrame, arrival: Column, deliveries: int = 3) -> list[DataFrame]:
-    """Cut all rows into consecutive ranges of a number. Rows without one come first."""
+
+def _delivery(rows: DataFrame, deliveries: int, arrival: Column | None) -> Column:
+    if arrival is None:
+        return F.floor(F.rand(seed=0) * deliveries)
     shares = [part / deliveries for part in range(1, deliveries)]
     cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.001)
-    delivery = sum((F.when(arrival > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-    return [rows.where(delivery == part) for part in range(deliveries)]
-
-
-def replay(deliveries: Sequence[DataFrame], job: Callable[[DataFrame], StreamJob]) -> None:
-    """Land each delivery as files and let the job catch up, restarting it from its checkpoint."""
-    spark, schema = deliveries[0].sparkSession, deliveries[0].schema
-    folder = scratch_folder(spark)
-    for delivery in deliveries:
-        delivery.write.mode("append").parquet(f"{folder}/landing")
-        stream = spark.readStream.schema(schema).parquet(f"{folder}/landing")
-        job(stream).catch_up(f"{folder}/checkpoint")
+    return sum((F.when(arrival > cut, 1).otherwise(0) for cut in cuts), F.lit(0))

@@ -56,7 +56,9 @@ def track_rolling_hires(
         known = counts.dropna().join(known_ids(departments, "department_id"), "department_id")
         starts = F.array(*[F.date_sub("week", 7 * earlier) for earlier in range(weeks)])
         windows = known.withColumn("window_start", F.explode(starts)).groupBy(
-            "department_id", "window_start", F.date_add("window_start", 7 * weeks).alias("window_end")
+            "department_id",
+            "window_start",
+            F.date_add("window_start", 7 * weeks).alias("window_end"),
         )
         warehouse.replace(ROLLING_HIRES, windows.agg(F.sum("count").alias("hires")))
 

@@ -64,9 +64,15 @@ def last_batch_id(warehouse: Warehouse, table: str, if_empty: int = 1) -> int:
     return if_empty if highest is None else highest
 
 
+def unfinished_batches(warehouse: Warehouse, table: str) -> list[range]:
+    """The batch numbers that each stopped load has reserved and not yet stored for certain."""
+    stopped = [_Reservation(**progress.details) for progress in unfinished_loads(warehouse, table)]
+    return [range(reserved.reached, reserved.stop) for reserved in stopped]
+
+
 def next_batch_id(warehouse: Warehouse, table: str, if_empty: int = 1) -> int:
     """The first number above every batch that is stored, or reserved by a stopped load."""
-    reserved = [progress.details["stop"] for progress in unfinished_loads(warehouse, table)]
+    reserved = [batches.stop for batches in unfinished_batches(warehouse, table)]
     return max([last_batch_id(warehouse, table, if_empty) + 1, *reserved])
 
 
@@ -99,10 +105,10 @@ def append_batches(
     calling again with the same ``load`` writes what is still missing, and nothing once it is done.
     """
     load = load or Load()
-    staging = f"{table}__{load.tag}"
+    staging = _staging_table(table, load)
     progress = load.progress(warehouse, table)
     if progress is None:
-        runs, reserved = _reserve(warehouse, table, staging, rows, order_by, batching, load, rejected)
+        runs, reserved = _reserve(warehouse, table, rows, order_by, batching, load, rejected)
     else:
         reserved = _Reservation(**progress.details)
         runs = None if progress.done else SortedRuns(warehouse.read(staging))
@@ -127,7 +133,6 @@ def append_batches(
 def _reserve(
     warehouse: Warehouse,
     table: str,
-    staging: str,
     rows: DataFrame,
     order_by: Sequence[Column | str],
     batching: Batching,
@@ -135,6 +140,7 @@ def _reserve(
     rejected: Sequence[DataFrame],
 ) -> tuple[SortedRuns, _Reservation]:
     check_fit(warehouse, table, rows)
+    staging = _staging_table(table, load)
     steps = [
         partial(next_batch_id, warehouse, table, batching.if_empty),
         partial(warehouse.replace, staging, sort_into_runs(rows, order_by)),
@@ -152,5 +158,9 @@ def _reserve(
     return runs, reserved
 
 
+def _staging_table(table: str, load: Load) -> str:
+    return f"{table}__{load.tag}"
+
+
 def _in_batch(rows: DataFrame, batch_id: Column) -> DataFrame:
     return rows.withColumn(BATCH_ID, batch_id.cast("long"))

@@ -1,6 +1,7 @@
 """A warehouse is one schema of managed Parquet tables in the Spark catalog."""
 
-from collections.abc import Mapping, Sequence
+import atexit
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -12,6 +13,7 @@ from starload.runtime import scratch_folder, unique_name
 Notes = Mapping[str, object]
 
 _NOTE_PREFIX = "starload."
+_REWRITES = "rewrites"
 _NEXT, _PREVIOUS = "__NEXT", "__PREVIOUS"
 
 
@@ -19,7 +21,8 @@ class Warehouse:
     """Tables with upper-case column names, addressed by name in any case.
 
     Each table has one writer at a time. Jobs keep their progress in *notes*, which are table
-    properties, so a note and the rows it describes are swapped in together.
+    properties, so a note and the rows it describes are swapped in together. Names that hold two
+    underscores in a row are reserved for the working copies of other tables.
     """
 
     def __init__(self, spark: SparkSession, schema: str, location: str | None = None):
@@ -32,8 +35,11 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse whose files last as long as the application."""
-        return cls(spark, unique_name(), scratch_folder(spark))
+        """A new, empty warehouse that lasts as long as the application."""
+        warehouse = cls(spark, unique_name(), scratch_folder(spark))
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(warehouse._drop_schema)
+        return warehouse
 
     def qualified(self, table: str) -> str:
         """The table's full name, ready for SQL."""
@@ -66,26 +72,40 @@ class Warehouse:
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         notes: Notes | None = None,
+        before_swap: Callable[[], None] = lambda: None,
     ) -> None:
         """Make the table hold exactly these rows, with their own columns and types.
 
         The rows may be derived from the table itself. They are written beside it and swapped in
         by renaming, so a failure at any point leaves either the old or the new table whole.
+        ``before_swap`` is called in between, and can call the swap off by raising an error.
         """
         self._finish_swap(table)
         self._drop(table + _NEXT)
         self._create(table + _NEXT, upper_names(rows).schema, partition_by, notes)
         self._insert(table + _NEXT, rows)
+        before_swap()
         if self._listed(table):
             self._rename(table, table + _PREVIOUS)
         self._rename(table + _NEXT, table)
         self._drop(table + _PREVIOUS)
 
-    def rewrite(self, table: str, rows: DataFrame, notes: Notes | None = None) -> None:
+    def rewrite(
+        self,
+        table: str,
+        rows: DataFrame,
+        notes: Notes | None = None,
+        before_swap: Callable[[], None] = lambda: None,
+    ) -> None:
         """Like :meth:`replace`, but keep the table's columns, partitioning and earlier notes."""
         self._finish_swap(table)
         rows = align(rows, self.read(table).schema)
-        self.replace(table, rows, self._partitioning(table), {**self.notes(table), **(notes or {})})
+        notes = {**self.notes(table), **(notes or {}), _REWRITES: self.rewrites(table) + 1}
+        self.replace(table, rows, self._partitioning(table), notes, before_swap)
+
+    def rewrites(self, table: str) -> int:
+        """How often the table was rewritten. While this stays the same, rows were only added."""
+        return int(self.notes(table).get(_REWRITES, 0))
 
     def replace_partition(self, table: str, rows: DataFrame, **partition: str | int) -> None:
         """Make one partition hold exactly these rows, creating the table if needed.
@@ -100,7 +120,7 @@ class Warehouse:
         ]
         self._create(table, T.StructType([*upper_names(rows).schema, *keys]), list(partition))
         rows = align(rows, self.read(table).drop(*partition).schema)
-        values = ", ".join(f"{quoted(name)} = {literal(value)}" for name, value in partition.items())
+        values = ", ".join(f"{quoted(key)} = {literal(value)}" for key, value in partition.items())
         target = f"{self.qualified(table)} PARTITION ({values})"
         rows.sparkSession.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=rows)
 
@@ -182,6 +202,10 @@ class Warehouse:
         if self._listed(table):
             self.spark.sql(f"DROP TABLE {self.qualified(table)}")
 
+    def _drop_schema(self) -> None:
+        if SparkSession.getActiveSession():
+            self.spark.sql(f"DROP SCHEMA IF EXISTS {self._namespace} CASCADE")
+
 
 def _columns(schema: T.StructType) -> str:
     fields = [T.StructField(field.name.upper(), field.dataType) for field in schema]

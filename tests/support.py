@@ -36,6 +36,10 @@ def values(rows, column):
     return [row[0] for row in rows.select(column).collect()]
 
 
+def table_names(warehouse):
+    return sorted(values(warehouse.spark.sql(f"SHOW TABLES IN {warehouse.schema}"), "tableName"))
+
+
 def failing(rows, condition):
     """The same rows, except that the task that meets one with the condition fails."""
     never_folded = F.spark_partition_id() >= 0

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from starload.warehouse.batches import Batching, append_batches, last_batch_id
 from starload.warehouse.loads import Load
 from starload.warehouse.tables import Warehouse
-from tests.support import Stop, bag, values
+from tests.support import Stop, bag, table_names
 
 IN_STEPS = Batching(size=7, rows_per_commit=14)
 
@@ -29,7 +29,7 @@ def test_batches_count_on_from_what_the_table_holds(spark, frame, warehouse):
     assert append_batches(warehouse, "t", rows, ["id"], Batching(7)) == range(1, 4)
     assert append_batches(warehouse, "t", rows, ["id"], Batching(7)) == range(4, 7)
     assert bag(warehouse.read("t")) == bag(unbroken(1, 18) + unbroken(4, 18))
-    assert sorted(values(spark.sql(f"SHOW TABLES IN {warehouse.schema}"), "tableName")) == ["empty", "t"]
+    assert table_names(warehouse) == ["empty", "t"]
 
 
 def test_a_table_without_batches_is_an_error_and_not_zero(spark, warehouse):

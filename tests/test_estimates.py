@@ -28,7 +28,7 @@ def test_distinct_hires_are_close_to_the_exact_counts(spark, snapshot, duck):
 
 
 def test_distinct_counts_of_overlapping_groups(spark):
-    rows = spark.range(400_000).select((F.col("id") % 2).alias("g"), (F.col("id") % 150_001).alias("v"))
+    rows = spark.range(400_000).selectExpr("id % 2 AS g", "id % 150001 AS v")
     counts = distinct_counts(rows, "g", "v").collect()
     assert bag(row[:2] for row in counts) == bag([(0, 200_000), (1, 200_000), (None, 400_000)])
     assert [row.distinct_count for row in counts] == pytest.approx([150_001] * 3, rel=0.03)
@@ -58,7 +58,8 @@ def test_frequent_jobs_are_all_found(spark, snapshot, duck):
 def test_frequent_values_stand_out_of_a_long_tail(spark):
     n = F.col("id")
     value = F.when(n % 200 == 0, -1).when(n % 250 == 1, -2).otherwise(n)
-    ((found, estimate),) = frequent_values(spark.range(500_000).select(value.alias("v")), "v", 0.005).collect()
+    rows = spark.range(500_000).select(value.alias("v"))
+    ((found, estimate),) = frequent_values(rows, "v", 0.005).collect()
     assert found == -1 and 2500 <= estimate <= 2500 + 175
 
 
@@ -80,7 +81,8 @@ def test_audit_sample_draws_real_rows_evenly_from_every_department(spark, snapsh
         assert {row[5:] for row in drawn} == {(len(group), len(group) / len(drawn))}
         batches = sorted(row.batch_id for row in drawn)
         for batch in set(group):
-            gap = bisect_right(batches, batch) / len(drawn) - bisect_right(group, batch) / len(group)
+            share_drawn = bisect_right(batches, batch) / len(drawn)
+            gap = share_drawn - bisect_right(group, batch) / len(group)
             assert abs(gap) <= 0.4
 
 

@@ -37,7 +37,8 @@ def all_texts(alphabet, longest):
 
 def test_numbers_follow_the_grammar(apply):
     grammar = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")
-    texts = all_texts("7.e-+ ", 4) + ["007", "7.0E0", "7d", "NaN", "inf", "\t7", "7\n", "７", "0x7p0"]
+    texts = all_texts("7.e-+ ", 4)
+    texts += ["007", "7.0E0", "7d", "NaN", "inf", "\t7", "7\n", "７", "0x7p0"]
     expected = [float(text) if grammar.fullmatch(text) else None for text in texts]
     assert apply(to_number, "string", texts) == expected
     assert apply(is_number, "string", texts) == [value is not None for value in expected]

@@ -71,12 +71,14 @@ def random_changes(count):
 
 def test_asof_join_matches_a_search_of_all_changes(frame, uncoalesced):
     changes, draw = random_changes(400), random.Random(2)
-    asked = [(draw.choice([1, 1, 2, 9, None]), draw.choice([None, *range(300)])) for _ in range(600)]
+    keys, times = [1, 1, 2, 9, None], [None, *range(300)]
+    asked = [(draw.choice(keys), draw.choice(times)) for _ in range(600)]
     asked += [(1, 150)] * 500
 
     def latest(key, time):
         usable = key is not None and time is not None
-        earlier = [(at, n, title) for n, at, job, title in changes if usable and job == key and at <= time]
+        own = [(at, n, title) for n, at, job, title in changes if usable and job == key]
+        earlier = [change for change in own if change[0] <= time]
         return max(earlier)[1:] if earlier else (None, None)
 
     joined = asof_join(

@@ -43,7 +43,8 @@ def one_edit_apart(one, other):
 
 def test_links_connect_exactly_the_texts_one_edit_apart(frame):
     draw = random.Random(4)
-    texts = sorted({"".join(draw.choices("abcé\U0001f600", k=draw.randint(1, 6))) for _ in range(250)})
+    alphabet = "abcé\U0001f600"
+    texts = sorted({"".join(draw.choices(alphabet, k=draw.randint(1, 6))) for _ in range(250)})
     links = one_edit_links(frame("n int, text string", enumerate(texts)), "n", "text").collect()
     nodes = range(len(texts))
     every_pair = [(a, b) for a, b in combinations(nodes, 2) if one_edit_apart(texts[a], texts[b])]

@@ -1,10 +1,14 @@
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from starload.operators.schema import SchemaError
 from starload.plans import loading, maintenance
 from starload.plans.model import ABOVE_MEAN_REPORT, DEPARTMENTS, HIRES, JOBS, QUARTERLY_REPORT
+from starload.plans.refresh import refresh_quarterly_report
 from starload.warehouse.batches import Batching
+from starload.warehouse.loads import Load
 from starload.warehouse.rejects import rejects_table
 from starload.warehouse.tables import Warehouse
 from tests import golden
@@ -13,9 +17,9 @@ from tests.support import HIRES_DDL, STORED_DDL, Stop, bag, values
 BAD_HIRE = ("19", "p19", "", "tbd", " ")
 
 
-def stop_at(stop):
+def stop_at(*stops):
     def listener(step):
-        if step == stop:
+        if step in stops:
             raise Stop
 
     return listener
@@ -42,10 +46,11 @@ def test_a_run_that_stops_at_every_step_ends_like_an_unbroken_one(warehouse, sou
         reopened = Warehouse(warehouse.spark, warehouse.schema)
         return loading.load_and_report(reopened, source, Batching(7, 7), 2021, "night", listener)
 
-    for step in (HIRES, JOBS, loading.INGESTED, loading.PUBLISHED):
+    for steps in ([HIRES, JOBS], [JOBS], [loading.INGESTED], [loading.PUBLISHED]):
         with pytest.raises(Stop):
-            attempt(stop_at(step))
-        assert warehouse.exists(QUARTERLY_REPORT) == (step == loading.PUBLISHED)
+            attempt(stop_at(*steps))
+        assert warehouse.read(JOBS).isEmpty() == (JOBS in steps)
+        assert warehouse.exists(QUARTERLY_REPORT) == (loading.PUBLISHED in steps)
     published = warehouse.read(QUARTERLY_REPORT).inputFiles()
     assert attempt().batches == range(1, 4)
     assert warehouse.read(QUARTERLY_REPORT).inputFiles() == published
@@ -111,6 +116,22 @@ def test_repairs_change_nothing_the_second_time(frame, warehouse):
         assert bag(warehouse.read(HIRES)) == bag([rows[1], *blank])
 
 
+def test_a_refresh_misses_nothing_around_a_stopped_load_and_a_repair(warehouse, source):
+    def refreshed():
+        refresh_quarterly_report(warehouse, source._replace(hires=warehouse.read(HIRES)))
+        return warehouse.read(QUARTERLY_REPORT).agg(F.sum("Q1")).first()[0]
+
+    stopping = partial(loading.append_hires, warehouse, source.hires, Batching(7, 7), Load("night"))
+    with pytest.raises(Stop):
+        stopping(stop_at(HIRES))
+    loading.append_hires(warehouse, source.hires)
+    assert refreshed() == 2
+    stopping()
+    assert refreshed() == 6
+    maintenance.deduplicate_hires(warehouse)
+    assert refreshed() == 3
+
+
 def test_repairs_wait_for_a_stopped_load(warehouse, source):
     with pytest.raises(Stop):
         loading.append_hires(warehouse, source.hires, Batching(7, 7), listener=stop_at(HIRES))

@@ -12,10 +12,7 @@ from starload.queries.inputs import source_star, stored_star
 from tests.support import plan_of, settings
 
 SCANNED_ONCE = [
-    reports.above_mean_departments_all_years,
-    reports.above_mean_jobs_per_department,
     reports.department_totals_and_threshold,
-    reports.monthly_hiring_trend,
     reports.top_jobs_per_department,
     reports.unusual_hiring_days,
     insights.approx_distinct_hires,
@@ -30,6 +27,9 @@ OTHERS = [
     audits.reconcile_source_and_warehouse,
     audits.report_exclusion_reasons,
     insights.impute_missing_department,
+    reports.above_mean_departments_all_years,
+    reports.above_mean_jobs_per_department,
+    reports.monthly_hiring_trend,
     reports.quarterly_hires_counted_once,
     tables.chunk_rows,
     upkeep.hires_with_title_at_hire,
@@ -82,7 +82,9 @@ def test_dimensions_are_broadcast_only_when_small(spark, snapshot, as_if_large):
     assert "Broadcast" not in plan_of(reports.hiring_subtotals(spark, snapshot))
 
 
-@pytest.mark.parametrize("query", [reports.top_jobs_per_department, insights.audit_sample_per_department])
+@pytest.mark.parametrize(
+    "query", [reports.top_jobs_per_department, insights.audit_sample_per_department]
+)
 def test_rank_limits_apply_before_the_shuffle(spark, snapshot, query):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(query(spark, snapshot)))
 

@@ -27,7 +27,8 @@ def test_a_year_without_hires_replaces_the_reports_with_empty_ones(frame, wareho
     reports.publish_quarterly_report(warehouse, golden.star(frame), 2022)
     assert warehouse.read(QUARTERLY_REPORT).collect() == [("Export", "Clerk", 1, 0, 0, 0)]
     reports.publish_reports(warehouse, golden.star(frame), 1999)
-    assert warehouse.read(QUARTERLY_REPORT).isEmpty() and warehouse.read(ABOVE_MEAN_REPORT).isEmpty()
+    assert warehouse.read(QUARTERLY_REPORT).isEmpty()
+    assert warehouse.read(ABOVE_MEAN_REPORT).isEmpty()
 
 
 def test_a_mean_of_three_and_a_half_gives_the_threshold_four(frame):
@@ -46,7 +47,8 @@ def test_ids_that_share_a_name_each_get_its_total(frame):
 
 def test_a_job_without_a_name_counts_only_toward_department_totals(frame):
     star = golden.star(frame, hires_of(1, 1, 1, job="3") + hires_of(2), jobs=[(1, ""), (3, None)])
-    assert reports.quarterly_report(named_counts(star, 2021)).collect() == [("Billing", "", 0, 1, 0, 0)]
+    quarterly = reports.quarterly_report(named_counts(star, 2021))
+    assert quarterly.collect() == [("Billing", "", 0, 1, 0, 0)]
     assert above_mean(star) == bag([(1, "Audit", 3)])
 
 
@@ -84,4 +86,5 @@ def test_rebuilding_a_year_leaves_the_files_of_other_years(frame, warehouse):
     before = other_files()
     refresh.rebuild_year(warehouse, golden.star(frame, hires=[]), 2021)
     assert other_files() == before
-    assert bag(warehouse.read(refresh.YEARLY_REPORTS).select("HIRE_YEAR")) == bag([(2020,), (2022,)])
+    years = warehouse.read(refresh.YEARLY_REPORTS).select("HIRE_YEAR")
+    assert bag(years) == bag([(2020,), (2022,)])

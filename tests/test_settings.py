@@ -2,17 +2,20 @@ import json
 import os
 import subprocess
 import sys
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 import starload
 from starload.cli import main
-from starload.plans.model import ABOVE_MEAN_REPORT
-from starload.plans.settings import Settings, SettingsError, run_with_settings
+from starload.operators.schema import SchemaError
+from starload.plans.model import ABOVE_MEAN_REPORT, SOURCE_SCHEMAS
+from starload.plans.settings import Settings, SettingsError, read_sources, run_with_settings
 from starload.runtime import unique_name
 from starload.sources.csv import write_csv
 from starload.sources.jdbc import Database
+from starload.sources.specs import FileSource
 from starload.warehouse.tables import Warehouse
 from tests import golden
 from tests.support import bag
@@ -75,6 +78,19 @@ def test_sources_can_be_tables_and_files_of_any_format(spark, frame, tmp_path):
     assert bag(Warehouse(spark, schema).read(ABOVE_MEAN_REPORT)) == bag(golden.ABOVE_MEAN)
 
 
+def test_typed_hires_are_read_as_text_and_other_columns_are_refused(spark, frame, tmp_path):
+    typed = "id int, name string, datetime timestamp_ntz, department_id double, job_id double"
+    hires = frame(typed, [(1, "p", datetime(2021, 3, 14, 2, 30, 0, 5), 7.0, float("nan"))])
+    files = {}
+    for name, rows in zip(SOURCE_SCHEMAS, golden.star(frame)._replace(hires=hires)):
+        rows.write.parquet(f"{tmp_path}/{name}")
+        files[name] = FileSource("parquet", f"{tmp_path}/{name}")
+    expected = [("1", "p", "2021-03-14T02:30:00Z", "7.0", None)]
+    assert read_sources(spark, files).hires.collect() == expected
+    with pytest.raises(SchemaError, match="DEPARTMENT"):
+        read_sources(spark, {**files, "jobs": files["departments"]})
+
+
 def test_the_command_line_explains_bad_settings(tmp_path, capsys):
     (tmp_path / "settings.json").write_text("{")
     with pytest.raises(SystemExit):

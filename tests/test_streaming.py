@@ -1,6 +1,7 @@
 from collections import Counter
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +12,8 @@ from starload.queries import reports_sql, streams, streams_sql
 from starload.queries.inputs import TABLES
 from starload.sources.csv import name_lines
 from starload.streaming import loading, quarters, reports
-from starload.streaming.replay import in_any_order, in_order_of
+from starload.streaming.jobs import StreamJob
+from starload.streaming.replay import replay
 from starload.warehouse.rejects import rejects_table
 from tests import golden
 from tests.golden import hires_of
@@ -40,16 +42,22 @@ def deliver(spark, frame, tmp_path):
     return land
 
 
-def test_deliveries_hold_every_row_once(frame):
-    rows = frame("n long", [(n % 90 or None,) for n in range(300)])
-    for deliveries in (in_any_order(rows), in_order_of(rows, F.col("n"))):
-        bags = list(map(bag, deliveries))
-        assert all(bags) and sum(bags, Counter()) == bag(rows)
+@pytest.mark.parametrize("in_order", [False, True])
+def test_deliveries_hold_every_row_once(frame, in_order):
+    rows, delivered = frame("n long", [(n % 90 or None,) for n in range(300)]), []
+
+    def job(stream):
+        return StreamJob(stream, lambda delivery, _: delivered.append(bag(delivery)))
+
+    replay(rows, job, arrival=F.col("n") if in_order else None)
+    assert len(delivered) == 3 and all(delivered) and sum(delivered, Counter()) == bag(rows)
+    assert (max(delivered[1].keys() - {(None,)}) < min(delivered[2].keys() - {(None,)})) == in_order
 
 
 def test_streamed_hires_are_whole_and_their_batches_have_no_gaps(spark, snapshot, duck):
     stored = streams.stream_ingest_hires(spark, snapshot)
-    assert bag(stored.drop("BATCH_ID")) == bag(duck.sql(streams_sql.STREAM_INGESTED_VALUES).fetchall())
+    expected = duck.sql(streams_sql.STREAM_INGESTED_VALUES).fetchall()
+    assert bag(stored.drop("BATCH_ID")) == bag(expected)
     sizes = Counter(values(stored, "BATCH_ID"))
     assert sorted(sizes) == list(range(1, len(sizes) + 1)) and max(sizes.values()) == 500
 
@@ -94,7 +102,7 @@ def test_a_late_change_does_not_undo_a_newer_title(frame, warehouse, deliver):
         [(5, june, 1, "newest"), (6, may, None, "nobody's"), (7, may, 2, "first")],
         [(8, may, 1, "late"), (4, june, 1, "tied"), (9, may, 2, None)],
     ):
-        deliver(lambda feed: loading.upsert_job_titles(warehouse, feed), changes, TABLES["job_changes"])
+        deliver(partial(loading.upsert_job_titles, warehouse), changes, TABLES["job_changes"])
     assert bag(warehouse.read(JOBS)) == bag([(1, "newest"), (1, "newest"), (2, None), (None, "x")])
     assert values(warehouse.read(rejects_table(JOBS)), "CHANGE_ID") == ["6"]
 
@@ -110,7 +118,7 @@ def test_a_quarter_is_published_once_when_its_grace_has_passed(frame, warehouse,
     def closed_after(*days):
         star = golden.star(frame)
         hires = [hire for day in days for hire in hires_of(1, time=f"{day}T12:00:00Z")]
-        deliver(lambda stream: quarters.close_quarters(warehouse, star._replace(hires=stream)), hires)
+        deliver(lambda rows: quarters.close_quarters(warehouse, star._replace(hires=rows)), hires)
         return warehouse.read(quarters.CLOSED_QUARTERS).drop("LOAD_ID").collect()
 
     assert closed_after("2021-03-31", *["2021-04-30"] * 19, "9999-01-01") == []
@@ -122,7 +130,8 @@ def test_a_quarter_is_published_once_when_its_grace_has_passed(frame, warehouse,
 
 def test_closed_quarters_hold_nearly_all_their_hires_and_no_others(spark, snapshot, duck):
     everything = Counter()
-    for year, department, job, *counts in duck.sql(reports_sql.QUARTERLY_HIRES_ALL_YEARS).fetchall():
+    all_years = duck.sql(reports_sql.QUARTERLY_HIRES_ALL_YEARS).fetchall()
+    for year, department, job, *counts in all_years:
         everything.update({(year, n, department, job): count for n, count in enumerate(counts, 1)})
     rows = streams.stream_close_quarters(spark, snapshot).collect()
     published = Counter({row[:4]: row.TOTAL_HIRED for row in rows})
