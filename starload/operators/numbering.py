@@ -13,11 +13,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starload.operators.skew import spread_sort
 from starload.runtime import stage
 
 POSITION = "row_position"
 
-_SLOT, _ORIGIN = "_slot", "_origin"
+_SLOT = "_slot"
 # monotonically_increasing_id keeps the partition above the lowest 33 bits, and the place in them.
 _PLACE_BITS = 33
 
@@ -29,13 +30,8 @@ def check_chunk_size(size: object) -> None:
 
 
 def sort_into_runs(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
-    """Sort rows for :class:`SortedRuns`. The result must be stored before it is used.
-
-    The input partition breaks ties, so any number of equal rows still spreads over many runs.
-    """
-    tagged = rows.withColumn(_ORIGIN, F.spark_partition_id())
-    ordered = tagged.orderBy(*order_by, _ORIGIN).drop(_ORIGIN)
-    return ordered.withColumn(_SLOT, F.monotonically_increasing_id())
+    """Sort rows for :class:`SortedRuns`. The result must be stored before it is used."""
+    return spread_sort(rows, order_by).withColumn(_SLOT, F.monotonically_increasing_id())
 
 
 class SortedRuns:

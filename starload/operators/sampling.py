@@ -1,11 +1,18 @@
-"""Repeatable random samples of a fixed size per group."""
+"""Repeatable random samples of a fixed size per group.
+
+A draw gives every row an exponential waiting time, made from a hash, and takes the earliest.
+Rows that cannot be told apart are counted first, and only their earliest few times are
+generated, so each copy is drawn on its own at a bounded cost.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions.names import column
+from starload.runtime import stage
 
-_COPIES, _HASH, _COPY, _PLACE, _GROUP = "_copies", "_hash", "_copy", "_place", "_group"
+_BUCKETS = 4096
+_HASH, _BUCKET, _COPIES, _PLACE = "_hash", "_bucket", "_copies", "_place"
 
 
 def sample_per_group(rows: DataFrame, group: str, size: int, seed: int = 0) -> DataFrame:
@@ -14,24 +21,49 @@ def sample_per_group(rows: DataFrame, group: str, size: int, seed: int = 0) -> D
     Adds ``group_rows`` and the ``weight`` of a drawn row. The draw depends only on the values
     and the seed, not on the order or layout of the input.
 
-    Every row gets an exponential waiting time and the earliest win. Identical rows are counted
-    first, and only the earliest ``size`` times of the copies are generated, so copies are drawn
-    independently at a bounded cost. Spark applies the rank limit before the shuffle too, so a
-    large group is never gathered in one task.
+    A first scan counts each group's rows in hash buckets and settles how many draws fall into
+    each. A second scan keeps only the buckets with a draw, so about 1% of the rows are shuffled
+    for a sample of 50.
     """
     values = [column(name) for name in rows.columns]
-    distinct = rows.groupBy(*values).agg(F.count("*").alias(_COPIES))
-    copies = distinct.withColumn(
-        _HASH, F.xxhash64(F.lit(seed), *values, *[value.isNull() for value in values])
-    ).withColumn(_COPY, F.explode(F.sequence(F.lit(0), F.least(_COPIES, F.lit(size)) - 1)))
-    waited = F.aggregate(F.sequence(F.lit(0), _COPY), F.lit(0.0), lambda sum_, n: sum_ + _gap(n))
-    place = F.row_number().over(Window.partitionBy(group).orderBy(waited, _HASH))
-    drawn = copies.withColumn(_PLACE, place).where(F.col(_PLACE) <= size)
-
-    sizes = distinct.groupBy(column(group).alias(_GROUP)).agg(F.sum(_COPIES).alias("group_rows"))
+    nulls = [value.isNull() for value in values]
+    hashed = rows.withColumn(_HASH, F.xxhash64(F.lit(seed), *values, *nulls))
+    bucketed = hashed.withColumn(_BUCKET, F.pmod(_HASH, _BUCKETS))
+
+    quotas = stage(_quotas(bucketed, group, size, seed))
+    in_bucket = column(group).eqNullSafe(F.col("_group")) & (F.col(_BUCKET) == F.col("_chosen"))
+    candidates = bucketed.join(quotas, in_bucket)
+    copies = candidates.groupBy(*map(column, candidates.columns)).agg(F.count("*").alias(_COPIES))
+    drawn = _earliest(copies, [group, _BUCKET], size).where(F.col(_PLACE) <= F.col("_quota"))
     weight = F.col("group_rows") / F.least("group_rows", F.lit(size))
-    sized = drawn.join(sizes, column(group).eqNullSafe(F.col(_GROUP)))
-    return sized.select(*values, "group_rows", weight.alias("weight"))
+    return drawn.select(*values, "group_rows", weight.alias("weight"))
+
+
+def _quotas(bucketed: DataFrame, group: str, size: int, seed: int) -> DataFrame:
+    """How many draws each chosen bucket of a group gets, beside the size of the group."""
+    buckets = bucketed.groupBy(column(group).alias("_group"), F.col(_BUCKET).alias("_chosen"))
+    counts = buckets.agg(F.count("*").alias(_COPIES)).withColumns(
+        {
+            _HASH: F.xxhash64(F.lit(seed), "_chosen", "_group"),
+            "group_rows": F.sum(_COPIES).over(Window.partitionBy("_group")),
+        }
+    )
+    draws = _earliest(counts, ["_group"], size)
+    return draws.groupBy("_group", "_chosen", "group_rows").agg(F.count("*").alias("_quota"))
+
+
+def _earliest(counted: DataFrame, within: list[str], size: int) -> DataFrame:
+    """The ``size`` earliest copies per partition. Spark applies such limits before shuffling."""
+
+    def first(rows: DataFrame, time: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*map(column, within)).orderBy(time, _HASH))
+        return rows.withColumn(_PLACE, place).where(F.col(_PLACE) <= size)
+
+    # A later copy can only be among the earliest if the row's first copy is.
+    copy = F.explode(F.sequence(F.lit(0), F.least(_COPIES, F.lit(size)) - 1))
+    copies = first(counted, _gap(F.lit(0).cast("long"))).withColumn("_copy", copy)
+    waited = F.aggregate(F.sequence(F.lit(0), "_copy"), F.lit(0.0), lambda sum_, n: sum_ + _gap(n))
+    return first(copies, waited)
 
 
 def _gap(earlier_copies: Column) -> Column:

@@ -1,4 +1,6 @@
-"""Find keys that hold too many rows for one task, and join without gathering them."""
+"""Find keys that hold too many rows for one task, and join or sort without gathering them."""
+
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -57,6 +59,11 @@ def spread_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -
     return dealt.drop(_PIECES).join(copied.drop(_PIECES), [*keys, _SALT], how).drop(_SALT)
 
 
+def spread_sort(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """Sort rows. The input partition breaks ties, so equal rows still spread over many tasks."""
+    return rows.withColumn(_SALT, F.spark_partition_id()).orderBy(*order_by, _SALT).drop(_SALT)
+
+
 def _with_pieces(rows: DataFrame, keys: list[str], hot: dict[int, int]) -> DataFrame:
     table = pa.table({_FINGERPRINT: list(hot), _PIECES: list(hot.values())})
     pieces = F.broadcast(rows.sparkSession.createDataFrame(table))

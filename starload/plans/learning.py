@@ -1,6 +1,6 @@
 """Small models learned from the hires: a forecast, a suggested department and seasonal groups.
 
-Each is fitted on counts, so the hires are read once and the models stay distributed tables.
+Each is fitted on counts of hires, which combine before the shuffle, rather than on single hires.
 """
 
 from pyspark.ml.clustering import KMeans

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.text import is_blank
 from starload.functions.times import parse_time
+from starload.operators.skew import spread_sort
 from starload.plans.model import HIRES, LOAD_TIME_SENTINEL, REPORT_TIME_SENTINEL
 from starload.warehouse.batches import BATCH_ID
 from starload.warehouse.loads import unfinished_loads
@@ -39,6 +40,16 @@ def roll_back(warehouse: Warehouse, mark: int) -> None:
         warehouse.rewrite(HIRES, hires.where(~later))
 
 
+def compact_hires(warehouse: Warehouse) -> None:
+    """Merge the small files of many loads, ordering the rows by year and then by batch.
+
+    A yearly report and a refresh from new batches can then both skip most files by their
+    statistics. No value changes.
+    """
+    year = F.substring_index("datetime", "-", 1)
+    warehouse.rewrite(HIRES, spread_sort(warehouse.read(HIRES), [year, BATCH_ID]))
+
+
 def store_by_year(warehouse: Warehouse, hires: DataFrame) -> None:
     """Store hires with a typed time, one partition per year, so a report reads only its year.
 

@@ -51,6 +51,5 @@ def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
     files = f"{scratch_folder(spark)}/profiles"
     profiles = read(spark, folder, "employee_profiles")
     columns = profiles.select("employee_id", "grade", "salary", "active", "remark")
-    parts = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    csv.write_csv(columns.repartition(parts, "employee_id"), files)
+    csv.write_csv(columns, files, rows_per_file=1 + columns.count() // 4)
     return csv.infer_types(csv.read_csv(spark, files))

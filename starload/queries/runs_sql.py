@@ -22,6 +22,20 @@ CONFIGURED_RUN_JOB = sql.above_mean(_in_new_warehouse(_LOADED), sql.agreed("depa
 
 INGEST_JOB = f"SELECT {sql.STORED_COLUMNS} FROM (FROM warehouse_hires UNION ALL FROM {_APPENDED})"
 
+REJECTED_ROWS_BY_REASON = f"""
+SELECT table_name, reason, count(*) AS row_count
+FROM (
+    SELECT 'HIRED_EMPLOYEES' AS table_name,
+           concat_ws(',', if({sql.text_key("department_id")} IS NULL, 'bad_department', NULL),
+                          if({sql.text_key("job_id")} IS NULL, 'bad_job', NULL)) AS reason
+    FROM hired_employees WHERE reason <> ''
+    UNION ALL SELECT 'DEPARTMENTS', 'conflicting_id'
+    FROM departments ANTI JOIN {sql.agreed("departments")} USING (id) WHERE id IS NOT NULL
+    UNION ALL SELECT 'JOBS', 'conflicting_id'
+    FROM jobs ANTI JOIN {sql.agreed("jobs")} USING (id) WHERE id IS NOT NULL)
+GROUP BY ALL
+"""
+
 FIRST_LOAD_JOB = " UNION ALL ".join(
     f"""
     SELECT '{target}' AS target, batch_id, count(*) AS row_count,

@@ -39,6 +39,13 @@ def rollback_to_batch(spark: SparkSession, folder: str, mark: int | None = None)
     return warehouse.read(HIRES)
 
 
+def compact_hires_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored hires, unchanged, after their files were merged and ordered by year and batch."""
+    warehouse = warehouse_copy(spark, folder, HIRES)
+    maintenance.compact_hires(warehouse)
+    return warehouse.read(HIRES)
+
+
 def year_partitioned_hires(spark: SparkSession, folder: str) -> DataFrame:
     """The stored hires as held by a typed copy that is partitioned by year."""
     warehouse = Warehouse.scratch(spark)

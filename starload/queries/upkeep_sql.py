@@ -30,6 +30,8 @@ ROLLBACK_TO_BATCH = f"""
 SELECT {sql.STORED_COLUMNS} FROM warehouse_hires WHERE batch_id <= {sql.MIDDLE_BATCH}
 """
 
+COMPACT_HIRES_TABLE = f"SELECT {sql.STORED_COLUMNS} FROM warehouse_hires"
+
 YEAR_PARTITIONED_HIRES = f"""
 SELECT {sql.STORED_COLUMNS},
        CASE WHEN datetime NOT IN ({sql.SENTINEL_TIMES}) THEN {sql.HIRED_AT} END AS HIRED_AT,

@@ -1,7 +1,7 @@
 """What jobs need from the running application: scratch space, size checks and parallel steps."""
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -57,10 +57,31 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataF
         files.delete(path, True)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that the planner expects of the rows, going by the size of their files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the rows are expected to be within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(rows) <= limit
+
+
+@contextmanager
+def session_settings(spark: SparkSession, changes: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings of the session until the block ends."""
+    before = {name: spark.conf.get(name, None) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starload.runtime import staged
+from starload.runtime import session_settings, staged
 from starload.warehouse.loads import Load
 
 # State grows with the data, so it is kept on disk unless the session has chosen otherwise.
@@ -24,26 +24,26 @@ class StreamJob:
 
     After a stop Spark hands over the last delivery again, with the same :class:`Load`, so
     ``handle`` gets exactly-once results from the warehouse's repeatable writes. ``mode`` is the
-    output mode: ``append`` for plain rows, ``update`` or ``complete`` for an aggregate.
+    output mode: ``append`` for plain rows, ``update`` or ``complete`` for an aggregate, whose
+    state is kept in ``partitions`` parts; by default, the session's shuffle partitions.
     """
 
     stream: DataFrame
     handle: Callable[[DataFrame, Load], None]
     mode: str = "append"
+    partitions: int | None = None
 
     def start(self, checkpoint: str, **trigger: str | bool) -> StreamingQuery:
         """Start, or go on from, ``checkpoint``. Without a trigger, stop once caught up."""
+        spark = self.stream.sparkSession
+        settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = self.partitions
         writer = self.stream.writeStream.outputMode(self.mode).foreachBatch(self._deliver)
         writer = writer.trigger(**(trigger or {"availableNow": True}))
-        conf = self.stream.sparkSession.conf
-        unset = [name for name in _STATE_DEFAULTS if conf.get(name, None) is None]
-        try:
-            for name in unset:
-                conf.set(name, _STATE_DEFAULTS[name])
+        # A query takes its own copy of the settings as it starts.
+        with session_settings(spark, settings):
             return writer.start(checkpointLocation=checkpoint)
-        finally:
-            for name in unset:
-                conf.unset(name)
 
     def catch_up(self, checkpoint: str) -> None:
         """Process everything that has arrived, then stop. A failure is raised."""

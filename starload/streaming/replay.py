@@ -1,13 +1,16 @@
 """Feed a stored table to a streaming job in several deliveries, for backfills and rehearsals."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.runtime import hadoop_path, scratch_folder
+from starload.runtime import estimated_bytes, hadoop_path, scratch_folder
 from starload.streaming.jobs import StreamJob
 
+_LEAST_PARTITION_BYTES = 2**20
+
 
 def replay(
     rows: DataFrame,
@@ -27,13 +30,16 @@ def replay(
     # With this empty file the job runs, and creates its tables, even if there are no rows.
     rows.limit(0).write.parquet(f"{folder}/arrived/start")
 
+    # Adaptive execution does not merge the partitions of state, so a small table gets fewer.
+    most_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(most_partitions, 1 + estimated_bytes(rows) // _LEAST_PARTITION_BYTES)
     for delivery in range(deliveries):
         files, waiting = hadoop_path(spark, f"{folder}/waiting/starload_delivery={delivery}")
         _, arrived = hadoop_path(spark, f"{folder}/arrived/{delivery}")
         if files.exists(waiting) and not files.rename(waiting, arrived):
             raise OSError(f"could not move delivery {delivery} into {folder}/arrived")
         stream = spark.readStream.schema(rows.schema).parquet(f"{folder}/arrived/*")
-        job(stream).catch_up(f"{folder}/checkpoint")
+        replace(job(stream), partitions=partitions).catch_up(f"{folder}/checkpoint")
 
 
 def _delivery(rows: DataFrame, deliveries: int, arrival: Column | None) -> Column:

@@ -4,8 +4,9 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starload.operators.schema import all_text, conform, upper_names
+from starload.operators.schema import REASON, all_text, conform, upper_names
 from starload.warehouse.loads import LOAD_ID, Load
 from starload.warehouse.tables import Warehouse
 
@@ -28,3 +29,15 @@ def set_aside(warehouse: Warehouse, table: str, rejected: Sequence[DataFrame], l
         warehouse.add_columns(side, rows.schema)
         rows = conform(rows, warehouse.read(side).drop(LOAD_ID).schema).accepted
     load.store(warehouse, side, rows)
+
+
+def rejection_counts(warehouse: Warehouse, tables: Sequence[str], load: Load) -> DataFrame:
+    """How many rows a load set aside from each of its tables, by reason."""
+    reasons = [
+        warehouse.read(rejects_table(table))
+        .where(F.col(LOAD_ID) == str(load))
+        .select(F.lit(table).alias("table_name"), F.col(REASON).alias("reason"))
+        for table in tables
+    ]
+    grouped = reduce(DataFrame.unionByName, reasons).groupBy("table_name", "reason")
+    return grouped.agg(F.count("*").alias("row_count"))

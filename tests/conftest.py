@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from starload.operators.skew import SAMPLE_SETTING
+from starload.runtime import session_settings
 from starload.warehouse.tables import Warehouse
 from tests.awkward_rows import write_snapshot
-from tests.support import make_frame, open_in_duckdb, settings
+from tests.support import QUICK_JVM, make_frame, open_in_duckdb
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.artifact.isolation.enabled", "false")
@@ -47,7 +49,8 @@ def warehouse(spark):
 @pytest.fixture
 def as_if_large(spark):
     """Take the paths meant for large tables: nothing is broadcast, and 100 rows make a key hot."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", SAMPLE_SETTING: "1.0"}):
+    changes = {"spark.sql.autoBroadcastJoinThreshold": "-1", SAMPLE_SETTING: "1.0"}
+    with session_settings(spark, changes):
         yield
 
 

@@ -2,7 +2,6 @@
 
 import math
 from collections import Counter
-from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +15,9 @@ from starload.queries.inputs import TABLES, path_of
 HIRES_DDL = "id string, name string, datetime string, department_id string, job_id string"
 STORED_DDL = TABLES["warehouse_hires"]
 
+# Tests run many short jobs, on which the optimising compiler spends more than it saves.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 class Stop(Exception):
     """Stands for the death of the application."""
@@ -56,21 +58,6 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark, changes):
-    before = {name: spark.conf.get(name, None) for name in changes}
-    for name, value in changes.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def open_in_duckdb(folder):
     connection = duckdb.connect()
     for table in TABLES:

@@ -95,3 +95,9 @@ def test_copies_are_drawn_as_separate_rows_whatever_the_layout(spark):
     assert len(copies) == 40 and max(copies.values()) < 35
     assert bag(sample) == bag(sample_per_group(rows.repartition(7), "g", 50))
     assert bag(sample) != bag(sample_per_group(rows, "g", 50, seed=1))
+
+
+def test_every_row_is_equally_likely_to_be_drawn(spark):
+    rows = spark.range(16_000).selectExpr("id div 8 AS g", "least(id % 8, 5) AS v")
+    drawn = Counter(values(sample_per_group(rows, "g", 3), "v"))
+    assert [drawn[v] for v in range(6)] == pytest.approx([750] * 5 + [2250], rel=0.1)

@@ -18,13 +18,14 @@ from starload.functions.names import literal
 from starload.functions.numbers import is_number, serial_number, to_number, truncated_key, whole_key
 from starload.functions.text import normal_form
 from starload.functions.times import month_index, month_start, parse_time, week_start
+from starload.runtime import session_settings
 from tests import support
 
 
 @pytest.fixture(scope="module", params=["true", "false"], ids=["ansi", "lenient"])
 def apply(spark, request):
     def run(function, kind, inputs):
-        with support.settings(spark, {"spark.sql.ansi.enabled": request.param}):
+        with session_settings(spark, {"spark.sql.ansi.enabled": request.param}):
             rows = support.make_frame(spark, f"x {kind}", [(value,) for value in inputs])
             return support.values(rows.coalesce(1), function(F.col("x")))
 

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from starload.operators.skew import hot_keys, spread_join
 from starload.operators.timeline import SLICE, asof_join, sliced, with_previous
 from starload.plans.history import title_periods
-from tests.support import bag, largest_share, plan_of, settings, values
+from starload.runtime import session_settings
+from tests.support import bag, largest_share, plan_of, values
 
 
 @pytest.fixture
 def uncoalesced(spark, as_if_large):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 

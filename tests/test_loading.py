@@ -132,6 +132,15 @@ def test_a_refresh_misses_nothing_around_a_stopped_load_and_a_repair(warehouse,
     assert refreshed() == 3
 
 
+def test_compaction_merges_files_and_keeps_each_year_together(warehouse, source):
+    for _ in range(2):
+        loading.append_hires(warehouse, source.hires)
+    maintenance.compact_hires(warehouse)
+    hires = warehouse.read(HIRES)
+    places = [(row.DATETIME[:4], row.BATCH_ID) for row in hires.collect()]
+    assert len(hires.inputFiles()) == 1 and len(places) == 36 and places == sorted(places)
+
+
 def test_repairs_wait_for_a_stopped_load(warehouse, source):
     with pytest.raises(Stop):
         loading.append_hires(warehouse, source.hires, Batching(7, 7), listener=stop_at(HIRES))

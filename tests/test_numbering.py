@@ -4,13 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from starload.operators.numbering import SortedRuns, sort_into_runs, with_chunks
-from starload.runtime import stage
-from tests.support import largest_share, settings, values
+from starload.runtime import session_settings, stage
+from tests.support import largest_share, values
 
 
 @pytest.fixture(autouse=True)
 def many_runs(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 

@@ -9,14 +9,14 @@ from starload.plans.maintenance import HIRES_BY_YEAR, store_by_year
 from starload.plans.reports import quarterly_report
 from starload.queries import audits, insights, reports, tables, upkeep
 from starload.queries.inputs import source_star, stored_star
-from tests.support import plan_of, settings
+from starload.runtime import session_settings
+from tests.support import plan_of
 
 SCANNED_ONCE = [
     reports.department_totals_and_threshold,
     reports.top_jobs_per_department,
     reports.unusual_hiring_days,
     insights.approx_distinct_hires,
-    insights.audit_sample_per_department,
     insights.forecast_department_hires,
     audits.orphan_keys,
     audits.profile_source_columns,
@@ -26,6 +26,7 @@ OTHERS = [
     audits.missing_batches,
     audits.reconcile_source_and_warehouse,
     audits.report_exclusion_reasons,
+    insights.audit_sample_per_department,
     insights.impute_missing_department,
     reports.above_mean_departments_all_years,
     reports.above_mean_jobs_per_department,
@@ -38,7 +39,7 @@ OTHERS = [
 
 @pytest.fixture(autouse=True)
 def whole_plan_text(spark):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         yield
 
 

@@ -5,9 +5,10 @@ import pytest
 from starload.plans import breakdowns, refresh, reports
 from starload.plans.counts import named_counts
 from starload.plans.model import ABOVE_MEAN_REPORT, QUARTERLY_REPORT
+from starload.runtime import session_settings
 from tests import golden
 from tests.golden import hires_of
-from tests.support import STORED_DDL, bag, settings
+from tests.support import STORED_DDL, bag
 
 
 def above_mean(star):
@@ -17,7 +18,7 @@ def above_mean(star):
 @pytest.mark.parametrize("zone", ["America/Los_Angeles", "Pacific/Kiritimati"])
 def test_both_reports_in_any_time_zone(spark, frame, warehouse, zone):
     star = golden.star(frame, golden.HIRES + hires_of(1, 99, time="2021-02-30T00:00:00Z"))
-    with settings(spark, {"spark.sql.session.timeZone": zone}):
+    with session_settings(spark, {"spark.sql.session.timeZone": zone}):
         assert reports.publish_reports(warehouse, star) == 2
     assert reports.read_quarterly_report(warehouse).collect() == golden.QUARTERLY
     assert bag(warehouse.read(ABOVE_MEAN_REPORT)) == bag(golden.ABOVE_MEAN)

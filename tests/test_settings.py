@@ -18,7 +18,7 @@ from starload.sources.jdbc import Database
 from starload.sources.specs import FileSource
 from starload.warehouse.tables import Warehouse
 from tests import golden
-from tests.support import bag
+from tests.support import QUICK_JVM, bag
 
 
 def settings_for(folder, **changes):
@@ -102,12 +102,13 @@ def test_a_second_process_knows_what_the_first_one_loaded(spark, data_root, tmp_
     target = {"schema": "hiring", "location": str(tmp_path / "tables")}
     settings = settings_for(data_root / "sf0.001", target=target)
     (tmp_path / "settings.json").write_text(json.dumps(settings))
+    library = str(Path(starload.__file__).parents[1])
 
     def run():
         finished = subprocess.run(
             [sys.executable, "-m", "starload", "settings.json", "--run-id", "monday"],
             cwd=tmp_path,
-            env={**os.environ, "PYTHONPATH": str(Path(starload.__file__).parents[1])},
+            env={**os.environ, "PYTHONPATH": library, "JAVA_TOOL_OPTIONS": QUICK_JVM},
             capture_output=True,
             text=True,
             timeout=600,
