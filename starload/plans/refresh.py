@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starload.plans.counts import QUARTER_COLUMNS, named_counts
 from starload.plans.model import HIRES, QUARTERLY_REPORT, REPORT_YEAR, Star
 from starload.plans.reports import quarterly_report
+from starload.runtime import staged
 from starload.warehouse.batches import unfinished_batches
 from starload.warehouse.tables import Warehouse
 
@@ -46,8 +47,9 @@ def backfill_years(warehouse: Warehouse, star: Star) -> None:
 
 def rebuild_year(warehouse: Warehouse, star: Star, year: int) -> None:
     """Store one year's quarterly report again, leaving the other years untouched."""
-    report = quarterly_report(named_counts(star, year))
-    warehouse.replace_partition(YEARLY_REPORTS, report, HIRE_YEAR=year)
+    # The hires are counted first, so that a failure there leaves the stored year in place.
+    with staged(quarterly_report(named_counts(star, year))) as report:
+        warehouse.replace_partition(YEARLY_REPORTS, report, HIRE_YEAR=year)
 
 
 def _report_of(star: Star, batches: Column, year: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import atexit
 from collections.abc import Callable, Mapping, Sequence
+from secrets import randbelow
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -119,10 +120,7 @@ class Warehouse:
             for name, value in partition.items()
         ]
         self._create(table, T.StructType([*upper_names(rows).schema, *keys]), list(partition))
-        rows = align(rows, self.read(table).drop(*partition).schema)
-        values = ", ".join(f"{quoted(key)} = {literal(value)}" for key, value in partition.items())
-        target = f"{self.qualified(table)} PARTITION ({values})"
-        rows.sparkSession.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=rows)
+        self._insert(table, rows, partition)
 
     def add_columns(self, table: str, schema: T.StructType) -> None:
         """Give an existing table those of the columns that it lacks, null in its stored rows."""
@@ -189,9 +187,19 @@ class Warehouse:
             clauses.append(_properties(notes))
         self.spark.sql(" ".join(clauses))
 
-    def _insert(self, table: str, rows: DataFrame) -> None:
-        name = self.qualified(table)
-        align(rows, self.spark.table(name).schema).write.insertInto(name)
+    def _insert(self, table: str, rows: DataFrame, partition: Mapping | None = None) -> None:
+        """Add rows to the table, or put them in place of one partition."""
+        name, spark = self.qualified(table), rows.sparkSession
+        # With the default of 0, a write would also publish what a killed one left uncommitted.
+        target = f"{name} WITH ('mapreduce.job.application.attempt.id' = '{randbelow(2**31)}')"
+        if partition:
+            pairs = [f"{quoted(key)} = {literal(value)}" for key, value in partition.items()]
+            statement = f"INSERT OVERWRITE {target} PARTITION ({', '.join(pairs)})"
+        else:
+            statement = f"INSERT INTO {target}"
+        spark.catalog.refreshTable(name)
+        rows = align(rows, spark.table(name).drop(*partition or ()).schema)
+        spark.sql(statement + " SELECT * FROM {rows}", rows=rows)
 
     def _rename(self, table: str, new_name: str) -> None:
         # The new name must not repeat the catalog.

@@ -17,7 +17,7 @@ from starload.streaming.replay import replay
 from starload.warehouse.rejects import rejects_table
 from tests import golden
 from tests.golden import hires_of
-from tests.support import HIRES_DDL, Stop, bag, values
+from tests.support import HIRES_DDL, Stop, bag, table_names, values
 
 
 def die_and_restart(job, checkpoint):
@@ -71,6 +71,18 @@ def test_hires_are_ingested_exactly_once(warehouse, deliver):
     assert warehouse.read(rejects_table(HIRES)).count() == 1
 
 
+def test_many_deliveries_to_one_running_query_leave_one_note(spark, frame, warehouse, tmp_path):
+    frame(HIRES_DDL, golden.HIRES).coalesce(1).write.option("maxRecordsPerFile", 6).parquet(
+        f"{tmp_path}/landing"
+    )
+    files = spark.readStream.schema(HIRES_DDL).option("maxFilesPerTrigger", 1)
+    job = loading.ingest_hires(warehouse, files.parquet(f"{tmp_path}/landing"), 4)
+    job.catch_up(f"{tmp_path}/checkpoint")
+    assert Counter(values(warehouse.read(HIRES), "BATCH_ID")) == dict(enumerate([4, 2] * 3, 1))
+    assert len(warehouse.notes(HIRES)) == 1
+    assert table_names(warehouse) == ["hired_employees", "hired_employees_rejected"]
+
+
 def test_csv_files_are_loaded_exactly_once(spark, warehouse, tmp_path):
     (tmp_path / "landing").mkdir()
     header = "id,name,datetime,department_id,job_id"
