@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions.names import column
+from starload.operators.skew import spread_join
 from starload.runtime import stage
 
 _BUCKETS = 4096
@@ -28,35 +29,31 @@ def sample_per_group(rows: DataFrame, group: str, size: int, seed: int = 0) -> D
     values = [column(name) for name in rows.columns]
     nulls = [value.isNull() for value in values]
     hashed = rows.withColumn(_HASH, F.xxhash64(F.lit(seed), *values, *nulls))
-    bucketed = hashed.withColumn(_BUCKET, F.pmod(_HASH, _BUCKETS))
+    # Inside a struct, a null group joins like any other.
+    bucket = F.struct(column(group).alias("group"), F.pmod(_HASH, _BUCKETS).alias("number"))
+    bucketed = hashed.withColumn(_BUCKET, bucket)
 
-    quotas = stage(_quotas(bucketed, group, size, seed))
-    in_bucket = column(group).eqNullSafe(F.col("_group")) & (F.col(_BUCKET) == F.col("_chosen"))
-    candidates = bucketed.join(quotas, in_bucket)
+    candidates = spread_join(bucketed, stage(_quotas(bucketed, size, seed)), [_BUCKET], "inner")
     copies = candidates.groupBy(*map(column, candidates.columns)).agg(F.count("*").alias(_COPIES))
-    drawn = _earliest(copies, [group, _BUCKET], size).where(F.col(_PLACE) <= F.col("_quota"))
+    drawn = _earliest(copies, F.col(_BUCKET), size).where(F.col(_PLACE) <= F.col("_quota"))
     weight = F.col("group_rows") / F.least("group_rows", F.lit(size))
     return drawn.select(*values, "group_rows", weight.alias("weight"))
 
 
-def _quotas(bucketed: DataFrame, group: str, size: int, seed: int) -> DataFrame:
+def _quotas(bucketed: DataFrame, size: int, seed: int) -> DataFrame:
     """How many draws each chosen bucket of a group gets, beside the size of the group."""
-    buckets = bucketed.groupBy(column(group).alias("_group"), F.col(_BUCKET).alias("_chosen"))
-    counts = buckets.agg(F.count("*").alias(_COPIES)).withColumns(
-        {
-            _HASH: F.xxhash64(F.lit(seed), "_chosen", "_group"),
-            "group_rows": F.sum(_COPIES).over(Window.partitionBy("_group")),
-        }
-    )
-    draws = _earliest(counts, ["_group"], size)
-    return draws.groupBy("_group", "_chosen", "group_rows").agg(F.count("*").alias("_quota"))
-
-
-def _earliest(counted: DataFrame, within: list[str], size: int) -> DataFrame:
+    counts = bucketed.groupBy(_BUCKET).agg(F.count("*").alias(_COPIES))
+    counts = counts.select("*", f"{_BUCKET}.group", F.xxhash64(F.lit(seed), _BUCKET).alias(_HASH))
+    counts = counts.withColumn("group_rows", F.sum(_COPIES).over(Window.partitionBy("group")))
+    draws = _earliest(counts, F.col("group"), size)
+    return draws.groupBy(_BUCKET, "group_rows").agg(F.count("*").alias("_quota"))
+
+
+def _earliest(counted: DataFrame, within: Column, size: int) -> DataFrame:
     """The ``size`` earliest copies per partition. Spark applies such limits before shuffling."""
 
     def first(rows: DataFrame, time: Column) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*map(column, within)).orderBy(time, _HASH))
+        place = F.row_number().over(Window.partitionBy(within).orderBy(time, _HASH))
         return rows.withColumn(_PLACE, place).where(F.col(_PLACE) <= size)
 
     # A later copy can only be among the earliest if the row's first copy is.

@@ -14,7 +14,7 @@ from starload.functions.casts import from_text, to_text
 from starload.functions.names import column
 from starload.functions.text import is_blank, join_codes
 
-REASON = "REASON"
+REASON = "REJECT_REASON"
 
 FieldPair = tuple[T.StructField, T.StructField]
 
@@ -28,7 +28,7 @@ class SchemaError(ValueError):
 
 
 class Screened(NamedTuple):
-    """Rows that passed a check, and the others as they came, with a ``REASON`` column."""
+    """Rows that passed a check, and the others as they came, with a ``REJECT_REASON`` column."""
 
     accepted: DataFrame
     rejected: DataFrame
@@ -109,7 +109,7 @@ def match_columns(rows: DataFrame, target: T.StructType, partial: bool = False)
 def align(rows: DataFrame, target: T.StructType) -> DataFrame:
     """Give rows the target's column order, spelling and types, where no value can fail to fit.
 
-    Numbers may widen and anything may become text; other differences are refused.
+    Integers may become bigint, floats double and anything text; other differences are refused.
     """
     pairs = match_columns(rows, target)
     for given, wanted in pairs:
@@ -196,11 +196,13 @@ def _select_converted(rows: DataFrame, pairs: list[FieldPair]) -> DataFrame:
 
 
 def _converted(given: T.StructField, wanted: T.StructField) -> Column:
-    value = column(given.name)
-    if wanted.dataType == _TEXT:
+    value, kind = column(given.name), wanted.dataType
+    if kind == _TEXT:
         value = to_text(value, given.dataType)
     elif given.dataType == _TEXT:
-        value = from_text(value, wanted.dataType)
+        value = from_text(value, kind)
+    elif isinstance(given.dataType, T.FractionalType) and isinstance(kind, T.IntegralType):
+        value = F.when(value == value.try_cast(kind), value.try_cast(kind))
     else:
-        value = value.try_cast(wanted.dataType)
+        value = value.try_cast(kind)
     return value.alias(wanted.name)

@@ -1,31 +1,64 @@
-"""Link texts that are one edit apart, without comparing pairs."""
+"""Link texts that are one edit apart, without comparing pairs.
 
-from pyspark.sql import DataFrame, Window
+Each text is filed under itself and under every *remainder* that dropping one code point leaves.
+Texts that give the same remainder by dropping the same place differ by a replacement, and a text
+that is the remainder differs from all of them by an insertion.
+
+A remainder is known by 128 bits: the XOR of the hashes of its numbered blocks. Blocks before the
+dropped place are the text's own and blocks after it are shifted by one, so only one block is
+hashed anew for each place, and long texts need no shortening.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_HALVES = ("high", "low")
+_WHOLE = 0
 
-def one_edit_links(texts: DataFrame, node: str, text: str) -> DataFrame:
-    """Links that connect every two distinct texts one insertion, deletion or replacement apart.
 
-    Each text is filed under itself and under each way to drop one code point. Texts that give
-    the same remainder by dropping the same place differ by a replacement, and a text that is the
-    remainder differs from all of them by an insertion. Each gets one link to a member of such a
-    set, so links grow with the length of the texts, not with the number of similar pairs.
+def one_edit_links(texts: DataFrame, node: str, text: str, block_size: int = 128) -> DataFrame:
+    """Links that connect every two texts one insertion, deletion or replacement apart.
 
-    ``texts`` must be distinct, which bounds a set by the alphabet times the length of its texts.
-    Remainders are shuffled as 128-bit hashes.
+    A text gets one link to each set of such texts, so links grow with the length of the texts
+    and not with the number of similar pairs. ``texts`` must be distinct, which bounds the texts
+    filed under one remainder by the alphabet times its length.
     """
-    whole, place = F.col(text), F.col("place")
-    places = texts.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(whole))))
-    remainder = F.when(place == 0, whole).otherwise(F.overlay(whole, F.lit(""), place, 1))
-    filed = places.withColumn("remainder", remainder).select(
-        node,
-        "place",
-        F.xxhash64(F.lit(1), "remainder").alias("high"),
-        F.xxhash64(F.lit(2), "remainder").alias("low"),
-    )
-    shorter = F.min(F.when(place == 0, F.col(node))).over(Window.partitionBy("high", "low"))
-    sibling = F.min(node).over(Window.partitionBy("high", "low", "place"))
+    filed = _remainders(texts.select(node, text).toDF("node", "text"), block_size)
+    is_remainder = F.col("place") == _WHOLE
+    shorter = F.min(F.when(is_remainder, F.col("node"))).over(Window.partitionBy(*_HALVES))
+    sibling = F.min("node").over(Window.partitionBy(*_HALVES, "place"))
     linked = filed.withColumn("shorter", shorter).withColumn("sibling", sibling)
-    links = linked.select(node, F.coalesce("shorter", "sibling").alias("other"))
-    return links.where(F.col(node) != F.col("other"))
+    links = linked.select("node", F.coalesce("shorter", "sibling").alias("other"))
+    return links.where(F.col("node") != F.col("other"))
+
+
+def _remainders(texts: DataFrame, size: int) -> DataFrame:
+    """The hash of each text without each ``place``, counted from 1, and of the whole text."""
+    block, piece, place = map(F.col, ("block", "piece", "place"))
+    # A piece is a block and the code point after it, which moves in when another is dropped.
+    pattern = rf"(?s)(?=(.{{0,{size + 1}}}))(?:.{{1,{size}}}|\A\z)"
+    pieces = F.posexplode(F.regexp_extract_all("text", F.lit(pattern)))
+    blocks = texts.select("node", pieces.alias("block", "piece"))
+
+    all_blocks = Window.partitionBy("node")
+    per_block, hashes = {}, []
+    for half in _HALVES:
+        own = _block_hash(half, F.substring(piece, 1, size))
+        shifted = _block_hash(half, F.substring(piece, 2, size))
+        edited = _block_hash(half, F.overlay(piece, F.lit(""), place, 1))
+        # From all blocks shifted, put back the text's own up to here, then take this one out.
+        put_back = F.bit_xor(own.bitwiseXOR(shifted)).over(all_blocks.orderBy(block))
+        others = F.bit_xor(shifted).over(all_blocks).bitwiseXOR(put_back).bitwiseXOR(own)
+        per_block |= {f"others_{half}": others, f"whole_{half}": F.bit_xor(own).over(all_blocks)}
+        remainder = edited.bitwiseXOR(F.col(f"others_{half}"))
+        hashes.append(F.when(place == _WHOLE, F.col(f"whole_{half}")).otherwise(remainder))
+
+    first_place = F.when(block == 0, _WHOLE).otherwise(1)
+    places = F.sequence(first_place, F.least(F.length(piece), F.lit(size)))
+    dropped = blocks.withColumns(per_block).withColumn("place", F.explode(places))
+    return dropped.select("node", block * size + place, *hashes).toDF("node", "place", *_HALVES)
+
+
+def _block_hash(half: str, content: Column) -> Column:
+    """An empty block counts as no block."""
+    return F.when(content != "", F.xxhash64(F.lit(half), "block", content)).otherwise(0)

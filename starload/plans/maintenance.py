@@ -8,7 +8,7 @@ from starload.functions.times import parse_time
 from starload.operators.skew import spread_sort
 from starload.plans.model import HIRES, LOAD_TIME_SENTINEL, REPORT_TIME_SENTINEL
 from starload.warehouse.batches import BATCH_ID
-from starload.warehouse.loads import unfinished_loads
+from starload.warehouse.loads import refuse_during_load
 from starload.warehouse.tables import Warehouse
 
 HIRES_BY_YEAR = "HIRED_EMPLOYEES_BY_YEAR"
@@ -28,13 +28,13 @@ def latest_versions(hires: DataFrame) -> DataFrame:
 
 def deduplicate_hires(warehouse: Warehouse) -> None:
     """Repair a fact table that repeated loads have inflated, keeping each hire's latest version."""
-    _refuse_during_load(warehouse)
+    refuse_during_load(warehouse, HIRES)
     warehouse.rewrite(HIRES, latest_versions(warehouse.read(HIRES)))
 
 
 def roll_back(warehouse: Warehouse, mark: int) -> None:
     """Remove every batch above ``mark``. The table is not rewritten if there is none."""
-    _refuse_during_load(warehouse)
+    refuse_during_load(warehouse, HIRES)
     hires, later = warehouse.read(HIRES), F.col(BATCH_ID) > mark
     if not hires.where(later).isEmpty():
         warehouse.rewrite(HIRES, hires.where(~later))
@@ -60,8 +60,3 @@ def store_by_year(warehouse: Warehouse, hires: DataFrame) -> None:
     time = F.when(~text.isin(LOAD_TIME_SENTINEL, REPORT_TIME_SENTINEL), parse_time(text))
     dated = hires.withColumn("HIRED_AT", time).withColumn("HIRE_YEAR", F.year("HIRED_AT"))
     warehouse.replace(HIRES_BY_YEAR, dated, ["HIRE_YEAR"])
-
-
-def _refuse_during_load(warehouse: Warehouse) -> None:
-    if unfinished_loads(warehouse, HIRES):
-        raise RuntimeError(f"a load into {HIRES} has not finished; restart it before a repair")

@@ -19,10 +19,17 @@ _TAG_PREFIX = "load_"
 class Progress(NamedTuple):
     """How far a writer has got in one table."""
 
-    sequence: int
+    load: "Load"
     done: bool
     details: dict
 
+    @classmethod
+    def parse(cls, note: str) -> "Progress":
+        """Read what :meth:`Load.note` wrote."""
+        noted = json.loads(note)
+        load = Load(bytes.fromhex(noted["writer"]).decode(), noted["sequence"])
+        return cls(load, noted["done"], noted["details"])
+
 
 @dataclass(frozen=True)
 class Load:
@@ -44,18 +51,20 @@ class Load:
 
     @property
     def tag(self) -> str:
-        """Stands for the writer in table names, and in properties, which Spark redacts by name."""
+        """A short stand-in for the writer that is safe in the names of tables and notes."""
         return _TAG_PREFIX + sha256(self.writer.encode()).hexdigest()[:20]
 
     def note(self, done: bool = True, **details: int) -> Notes:
         """The note that records how far this load has got."""
-        return {self.tag: json.dumps(Progress(self.sequence, done, details)._asdict())}
+        # Spark hides a property that holds a word like "url", as a writer named "hourly" does.
+        load = {"writer": self.writer.encode().hex(), "sequence": self.sequence}
+        return {self.tag: json.dumps({**load, "done": done, "details": details})}
 
     def progress(self, warehouse: Warehouse, table: str) -> Progress | None:
         """What this load, or a later step of its writer, noted last; None if it has not begun."""
         note = warehouse.notes(table).get(self.tag)
-        noted = note and Progress(**json.loads(note))
-        return noted if noted and noted.sequence >= self.sequence else None
+        noted = note and Progress.parse(note)
+        return noted if noted and noted.load.sequence >= self.sequence else None
 
     def store(self, warehouse: Warehouse, table: str, rows: DataFrame) -> None:
         """Add rows to a table as this load's partition: once, however often it is attempted."""
@@ -65,5 +74,12 @@ class Load:
 def unfinished_loads(warehouse: Warehouse, table: str) -> list[Progress]:
     """The progress of every load that has begun in the table and not ended."""
     notes = warehouse.notes(table)
-    begun = [Progress(**json.loads(notes[tag])) for tag in notes if tag.startswith(_TAG_PREFIX)]
+    begun = [Progress.parse(notes[tag]) for tag in notes if tag.startswith(_TAG_PREFIX)]
     return [progress for progress in begun if not progress.done]
+
+
+def refuse_during_load(warehouse: Warehouse, table: str) -> None:
+    """Fail if a stopped load still has to compare its rows with those that it stored."""
+    stopped = [progress.load.writer for progress in unfinished_loads(warehouse, table)]
+    if stopped:
+        raise RuntimeError(f"a load into {table} has not finished; first restart {stopped}")

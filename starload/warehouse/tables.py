@@ -1,6 +1,7 @@
 """A warehouse is one schema of managed Parquet tables in the Spark catalog."""
 
 import atexit
+import json
 from collections.abc import Callable, Mapping, Sequence
 from secrets import randbelow
 
@@ -168,8 +169,8 @@ class Warehouse:
             self._rename(table + _PREVIOUS, table)
 
     def _partitioning(self, table: str) -> list[str]:
-        names = [row[0] for row in self.spark.sql(f"DESCRIBE {self.qualified(table)}").collect()]
-        return names[names.index("# col_name") + 1 :] if "# Partition Information" in names else []
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)} AS JSON")
+        return json.loads(described.first()[0]).get("partition_columns", [])
 
     def _create(
         self,
@@ -199,7 +200,8 @@ class Warehouse:
             statement = f"INSERT INTO {target}"
         spark.catalog.refreshTable(name)
         rows = align(rows, spark.table(name).drop(*partition or ()).schema)
-        spark.sql(statement + " SELECT * FROM {rows}", rows=rows)
+        # Spark uncaches what it was given as a view, so it must not be given the caller's rows.
+        spark.sql(statement + " SELECT * FROM {rows}", rows=rows.where("true"))
 
     def _rename(self, table: str, new_name: str) -> None:
         # The new name must not repeat the catalog.

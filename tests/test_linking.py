@@ -41,11 +41,13 @@ def one_edit_apart(one, other):
     return any(long[:n] + long[n + 1 :] == short for n in range(len(long)))
 
 
-def test_links_connect_exactly_the_texts_one_edit_apart(frame):
+@pytest.mark.parametrize("block_size", [1, 2, 3, 128])
+def test_links_connect_exactly_the_texts_one_edit_apart(frame, block_size):
     draw = random.Random(4)
-    alphabet = "abcé\U0001f600"
-    texts = sorted({"".join(draw.choices(alphabet, k=draw.randint(1, 6))) for _ in range(250)})
-    links = one_edit_links(frame("n int, text string", enumerate(texts)), "n", "text").collect()
+    alphabet = "ab\né\U0001f600"
+    texts = sorted({"".join(draw.choices(alphabet, k=draw.randint(0, 6))) for _ in range(250)})
+    numbered = frame("n int, text string", enumerate(texts))
+    links = one_edit_links(numbered, "n", "text", block_size).collect()
     nodes = range(len(texts))
     every_pair = [(a, b) for a, b in combinations(nodes, 2) if one_edit_apart(texts[a], texts[b])]
     assert all(one_edit_apart(texts[a], texts[b]) for a, b in links)
@@ -53,7 +55,7 @@ def test_links_connect_exactly_the_texts_one_edit_apart(frame):
 
 
 def test_titles_are_compared_to_their_last_letter(frame):
-    long = "Keeper of " + "very " * 400
+    long = "Keeper of " + "very " * 40_000
     titles = [long + "old keys", long + "old keyz", long + "old keyz", long + "odl keys", " ", None]
     groups = title_variant_groups(frame("id long, job string", enumerate(titles)))
     assert bag(groups) == bag(

@@ -141,8 +141,11 @@ def test_compaction_merges_files_and_keeps_each_year_together(warehouse, source)
     assert len(hires.inputFiles()) == 1 and len(places) == 36 and places == sorted(places)
 
 
-def test_repairs_wait_for_a_stopped_load(warehouse, source):
+def test_changes_to_stored_hires_wait_for_a_stopped_load_and_name_it(warehouse, source):
+    load = Load("hourly")
     with pytest.raises(Stop):
-        loading.append_hires(warehouse, source.hires, Batching(7, 7), listener=stop_at(HIRES))
-    with pytest.raises(RuntimeError, match="has not finished"):
+        loading.append_hires(warehouse, source.hires, Batching(7, 7), load, stop_at(HIRES))
+    with pytest.raises(RuntimeError, match="has not finished.*hourly"):
         maintenance.roll_back(warehouse, 0)
+    with pytest.raises(RuntimeError, match="has not finished.*hourly"):
+        loading.upsert_hires(warehouse, source.hires)

@@ -56,6 +56,11 @@ def test_conform_names_every_column_that_does_not_convert(frame):
     assert rejected.collect() == [("maybe", 2**40, "bad_n,bad_flag")]
 
 
+def test_a_fraction_is_rejected_rather_than_cut_to_fit_an_integer(frame):
+    accepted, rejected = conform(frame("n double", [(7.0,), (7.5,)]), T.StructType.fromDDL("N int"))
+    assert (accepted.collect(), rejected.collect()) == ([(7,)], [(7.5, "bad_n")])
+
+
 def test_conform_refuses_a_column_that_the_target_lacks(frame):
     with pytest.raises(SchemaError, match="EXTRA"):
         conform(frame("n int, extra int", []), T.StructType.fromDDL("N int"))

@@ -93,7 +93,7 @@ def test_csv_files_are_loaded_exactly_once(spark, warehouse, tmp_path):
     tallies = loading.file_tallies(warehouse)
     assert bag(tallies) == bag([("a.csv", 4, 2, 1, 0, 1), ("b.csv", 1, 0, 0, 1, 0)])
     assert warehouse.read(CSV_HIRES).drop("LOAD_ID").collect() == [("1", "p", "", "7", "")]
-    rejected = warehouse.read(rejects_table(CSV_HIRES)).select("FILE_NAME", "REASON")
+    rejected = warehouse.read(rejects_table(CSV_HIRES)).select("FILE_NAME", "REJECT_REASON")
     assert bag(rejected) == bag([("a.csv", "malformed"), ("b.csv", "bad_key")])
 
 
