@@ -61,11 +61,8 @@ class Settings:
             given = _object("settings", json.loads(text))
         except json.JSONDecodeError as error:
             raise SettingsError(f"settings are not valid JSON: {error}") from None
-        sources = _object("sources", given.get("sources"))
-        if sources.keys() != SOURCE_SCHEMAS.keys():
-            raise SettingsError(f"sources must name exactly {list(SOURCE_SCHEMAS)}")
         parts = {
-            "sources": {name: _source(f"sources.{name}", sources[name]) for name in SOURCE_SCHEMAS},
+            "sources": _sources(_object("sources", given.get("sources"))),
             "target": _section(Target, "target", given.get("target")),
         }
         return _section(cls, "settings", {**given, **parts})
@@ -94,6 +91,22 @@ def _object(where: str, value: object) -> dict:
     return value
 
 
+def _sources(given: dict) -> dict[str, Source]:
+    """The three sources, described one by one or as the database or folder that holds them all."""
+    if "format" in given:
+        given = {name: _table_in(given, name) for name in SOURCE_SCHEMAS}
+    if given.keys() != SOURCE_SCHEMAS.keys():
+        raise SettingsError(f"sources must give a format, or name exactly {list(SOURCE_SCHEMAS)}")
+    return {name: _source(f"sources.{name}", given[name]) for name in SOURCE_SCHEMAS}
+
+
+def _table_in(place: dict, name: str) -> dict:
+    if place["format"] == "jdbc":
+        return {**place, "table": name}
+    folder = _section(FileSource, "sources", place)
+    return {**place, "path": f"{folder.path}/{name}.{folder.format}"}
+
+
 def _source(where: str, value: object) -> Source:
     given = dict(_object(where, value))
     if given.get("format") in FILE_FORMATS:

@@ -22,6 +22,7 @@ TIMELY_COUNTS = "TIMELY_HIRE_COUNTS"
 LATE_HIRES = "LATE_HIRES"
 
 _CLOCK_SHARE = 0.9
+_FIRST_OPEN = "first_open_quarter"
 
 
 def close_quarters(warehouse: Warehouse, star: Star, grace_days: int = 30) -> StreamJob:
@@ -36,8 +37,7 @@ def close_quarters(warehouse: Warehouse, star: Star, grace_days: int = 30) -> St
     def handle(hires: DataFrame, load: Load) -> None:
         if load.progress(warehouse, CLOSED_QUARTERS):
             return
-        before = Load(load.writer).progress(warehouse, CLOSED_QUARTERS)
-        was_open = before.details["first_open"] if before else 0
+        was_open = int(warehouse.notes(CLOSED_QUARTERS).get(_FIRST_OPEN, 0))
 
         late = hires.where(quarter_index(parse_time(F.col("datetime"))) < was_open)
         counts = count_by_keys(hires, period=quarter_index(F.col("hired_at")))
@@ -49,10 +49,10 @@ def close_quarters(warehouse: Warehouse, star: Star, grace_days: int = 30) -> St
             partial(load.store, warehouse, TIMELY_COUNTS, timely),
         )
         first_open = max(was_open, reached)
-        if first_open > was_open or before is None:
+        if first_open > was_open or not warehouse.exists(CLOSED_QUARTERS):
             closing = _report(warehouse, star, range(was_open, first_open))
             load.store(warehouse, CLOSED_QUARTERS, closing)
-        warehouse.annotate(CLOSED_QUARTERS, load.note(first_open=first_open))
+        warehouse.annotate(CLOSED_QUARTERS, {**load.note(), _FIRST_OPEN: first_open})
 
     return StreamJob(star.hires, handle)
 

@@ -15,7 +15,7 @@ from starload.plans.settings import Settings, SettingsError, read_sources, run_w
 from starload.runtime import unique_name
 from starload.sources.csv import write_csv
 from starload.sources.jdbc import Database
-from starload.sources.specs import FileSource
+from starload.sources.specs import DatabaseSource, FileSource
 from starload.warehouse.tables import Warehouse
 from tests import golden
 from tests.support import QUICK_JVM, bag
@@ -41,6 +41,8 @@ def with_jobs_from(source):
         {"target": {"schema": ""}},
         {"target": "hiring"},
         {"sources": {}},
+        {"sources": {"format": "csv"}},
+        {"sources": {"format": "jdbc"}},
         {"year": 0},
         {"run_id": "two words"},
         {"chunksize": 5},
@@ -55,6 +57,15 @@ def test_bad_settings_are_refused(changes):
         Settings.from_json(json.dumps(settings_for("in", **changes)))
 
 
+def test_one_folder_or_database_can_stand_for_all_three_sources():
+    def sources(**changes):
+        return Settings.from_json(json.dumps(settings_for("in", **changes))).sources
+
+    assert sources(sources={"format": "parquet", "path": "in"}) == sources()
+    tables = sources(sources={"format": "jdbc", "url": "jdbc:x", "readers": 2})
+    assert tables == {name: DatabaseSource("jdbc:x", name, readers=2) for name in SOURCE_SCHEMAS}
+
+
 def test_settings_never_show_credentials():
     # The address and password are made up for the test.
     source = {"format": "jdbc", "url": "jdbc:x:hush", "table": "t", "options": {"password": "hush"}}
