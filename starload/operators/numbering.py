@@ -1,8 +1,8 @@
 """Exact row positions and chunks under any order, without bringing the rows to one task.
 
 Rows are range-sorted into runs and stored with their place in the run. A row's position is then
-its place plus the sizes of the runs before it. Only those sizes, one number per shuffle
-partition, leave the executors.
+its place plus the sizes of the runs before it. Only those sizes, one number per partition,
+leave the executors.
 """
 
 import json
@@ -30,8 +30,12 @@ def check_chunk_size(size: object) -> None:
 
 
 def sort_into_runs(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
-    """Sort rows for :class:`SortedRuns`. The result must be stored before it is used."""
-    return spread_sort(rows, order_by).withColumn(_SLOT, F.monotonically_increasing_id())
+    """Sort rows for :class:`SortedRuns`. The result must be stored before it is used.
+
+    Without an order, the partitions that the rows have are the runs, and nothing is shuffled.
+    """
+    ordered = spread_sort(rows, order_by) if order_by else rows
+    return ordered.withColumn(_SLOT, F.monotonically_increasing_id())
 
 
 class SortedRuns:

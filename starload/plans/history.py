@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.functions.times import parse_time
 from starload.operators.timeline import asof_join, sliced, with_next, with_previous, with_rank
-from starload.plans.cleaning import with_key, with_time
+from starload.plans.cleaning import with_key
 from starload.warehouse.tables import Warehouse
 
 TITLE_HISTORY = "JOB_TITLE_HISTORY"
@@ -36,7 +37,8 @@ def store_title_history(warehouse: Warehouse, changes: DataFrame) -> None:
 
 def titles_at_hire(hires: DataFrame, changes: DataFrame) -> DataFrame:
     """Each source hire with the change, if any, that gave its job the title it had at the time."""
-    asking = with_time(with_key(hires.select("id", "datetime", "job_id"), "job", missing=None))
+    asking = with_key(hires.select("id", "datetime", "job_id"), "job", missing=None)
+    asking = asking.withColumn("hired_at", parse_time(F.col("datetime")))
     titles = changes.select("id", "changed_at", "change_id", "job")
     titles = titles.toDF("job_key", "hired_at", "change_id", "job_at_hire")
     matched = asof_join(asking, titles, "job_key", "hired_at", "change_id")

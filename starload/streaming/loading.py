@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.schema import screen
-from starload.plans.cleaning import is_bad_key
-from starload.plans.loading import append_hires
-from starload.plans.model import CSV_HIRES, HIRE_SCHEMA, JOBS
+from starload.plans.cleaning import clean_for_load, is_bad_key, screen_hires
+from starload.plans.model import CSV_HIRES, HIRE_SCHEMA, HIRES, JOBS
 from starload.runtime import run_together
 from starload.sources.csv import ACCEPTED, MALFORMED, SKIPPED, parse_lines, screen_lines
 from starload.streaming.jobs import StreamJob
-from starload.warehouse.batches import Batching
+from starload.warehouse.batches import Batching, append_batches
 from starload.warehouse.loads import Load
 from starload.warehouse.rejects import set_aside
 from starload.warehouse.tables import Warehouse
@@ -26,10 +25,19 @@ _LINE_CLASSES = (SKIPPED, MALFORMED, BAD_KEY, ACCEPTED)
 
 
 def ingest_hires(warehouse: Warehouse, hires: DataFrame, chunk_size: int = 500) -> StreamJob:
-    """Clean each delivery of hires and append it in batches, numbered from 1 without gaps."""
+    """Clean each delivery of hires and append it in batches, numbered from 1 without gaps.
+
+    Hires are batched as they come, so a delivery is never shuffled.
+    """
     # A first delivery without accepted rows leaves an empty table, which must not cost a number.
     batching = Batching(chunk_size, if_empty=0)
-    return StreamJob(hires, lambda rows, load: append_hires(warehouse, rows, batching, load))
+
+    def append(delivery: DataFrame, load: Load) -> None:
+        accepted, rejected = screen_hires(delivery)
+        rows = clean_for_load(accepted)
+        append_batches(warehouse, HIRES, rows, [], batching, load=load, rejected=[rejected])
+
+    return StreamJob(hires, append)
 
 
 def load_csv_lines(warehouse: Warehouse, lines: DataFrame) -> StreamJob:

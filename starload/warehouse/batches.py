@@ -103,6 +103,7 @@ def append_batches(
     The rows are sorted once into a staging table, ``rejected`` rows go to the side table, and
     the batch numbers are reserved in a note. From then on the load no longer needs its source:
     calling again with the same ``load`` writes what is still missing, and nothing once it is done.
+    An empty ``order_by`` takes the rows as they come, which saves the sort.
     """
     load = load or Load()
     staging = _staging_table(table, load)

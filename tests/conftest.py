@@ -8,7 +8,7 @@ from starload.operators.skew import SAMPLE_SETTING
 from starload.runtime import session_settings
 from starload.warehouse.tables import Warehouse
 from tests.awkward_rows import write_snapshot
-from tests.support import QUICK_JVM, make_frame, open_in_duckdb
+from tests.support import make_frame, open_in_duckdb
 
 
 @pytest.fixture(scope="session")
@@ -19,11 +19,11 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.ui.explainMode", "simple")
         # A zone with daylight saving, so that any use of the session zone shows.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(root / "warehouse"))

@@ -15,9 +15,6 @@ from starload.queries.inputs import TABLES, path_of
 HIRES_DDL = "id string, name string, datetime string, department_id string, job_id string"
 STORED_DDL = TABLES["warehouse_hires"]
 
-# Tests run many short jobs, on which the optimising compiler spends more than it saves.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 class Stop(Exception):
     """Stands for the death of the application."""

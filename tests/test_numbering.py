@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starload.operators.numbering import SortedRuns, sort_into_runs, with_chunks
 from starload.runtime import session_settings, stage
-from tests.support import largest_share, values
+from tests.support import largest_share, plan_of, values
 
 
 @pytest.fixture(autouse=True)
@@ -34,6 +34,13 @@ def test_any_range_of_positions_can_be_read(spark):
         assert sorted(values(runs.between(start, stop), "id")) == list(range(100))[start:stop]
 
 
+def test_without_an_order_rows_are_numbered_where_they_lie(spark):
+    rows = spark.range(0, 100, numPartitions=10).where("id NOT BETWEEN 5 AND 44")
+    assert "Exchange" not in plan_of(sort_into_runs(rows, []))
+    numbered = with_chunks(rows, [], 7).orderBy("id")
+    assert values(numbered, "row_position") == list(range(60))
+
+
 def test_an_empty_table_has_no_chunks(spark):
     assert with_chunks(spark.range(0), ["id"], 5).collect() == []
 

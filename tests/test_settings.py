@@ -18,7 +18,10 @@ from starload.sources.jdbc import Database
 from starload.sources.specs import DatabaseSource, FileSource
 from starload.warehouse.tables import Warehouse
 from tests import golden
-from tests.support import QUICK_JVM, bag
+from tests.support import bag
+
+# In one short run, the optimising compiler spends more time than it saves.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 def settings_for(folder, **changes):
