@@ -4,35 +4,36 @@ The method is from Kiveris et al., "Connected Components in MapReduce and Beyond
 number of edges never grows, and long chains shrink geometrically instead of one link per step.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.skew import spread_join
-from starload.runtime import stage
+from starload.runtime import Scratch
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Map each ``node`` that is linked to another to ``component``, the least node it can reach.
 
     ``links`` has two columns of one orderable type. Nodes without a link are not returned.
+    Each step frees the edges of the one before, so only the last stay in scratch space.
     """
     one, other = map(F.col, links.columns)
     ends = F.greatest(one, other).alias("child"), F.least(one, other).alias("parent")
-    edges = stage(links.where(one != other).select(*ends).distinct())
-    while True:
-        has_chains, has_forks = _shape(edges)
-        if not (has_chains or has_forks):
-            break
-        if has_chains:
-            edges = stage(_large_star(edges))
-        if has_forks:
-            edges = stage(_small_star(edges))
+    with Scratch(links.sparkSession) as scratch:
+        edges = scratch.stage(links.where(one != other).select(*ends).distinct())
+        while steps := _steps_needed(edges):
+            for step in steps:
+                earlier, edges = edges, scratch.stage(step(edges))
+                scratch.release(earlier)
+        scratch.keep(edges)
     centres = edges.select(F.col("parent").alias("child"), "parent").distinct()
     return edges.unionByName(centres).toDF("node", "component")
 
 
-def _shape(edges: DataFrame) -> tuple[bool, bool]:
-    """Whether any parent has a parent of its own, and whether any child has several parents."""
+def _steps_needed(edges: DataFrame) -> list[Callable[[DataFrame], DataFrame]]:
+    """Large-star if any parent has a parent of its own, small-star if any child has several."""
     roles = edges.unpivot([], ["child", "parent"], "role", "node")
     nodes = roles.groupBy("node").agg(
         F.count_if(F.col("role") == "child").alias("parents"),
@@ -40,7 +41,7 @@ def _shape(edges: DataFrame) -> tuple[bool, bool]:
     )
     in_chain = (F.col("parents") > 0) & (F.col("children") > 0)
     chains, forks = nodes.agg(F.count_if(in_chain), F.count_if(F.col("parents") > 1)).first()
-    return chains > 0, forks > 0
+    return [step for step, cases in ((_large_star, chains), (_small_star, forks)) if cases]
 
 
 def _least_parents(edges: DataFrame, node: str) -> DataFrame:

@@ -1,40 +1,45 @@
 """Find keys that hold too many rows for one task, and join or sort without gathering them."""
 
+import json
 from collections.abc import Sequence
+from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.names import column
-from starload.runtime import fits_broadcast
+from starload.runtime import fits_broadcast, shuffle_partitions
 
 SAMPLE_SETTING = "spark.starload.skew.sampleFraction"
 
+HotKeys = dict[int, int]
+
 _DEFAULT_SAMPLE = "0.01"
 _TRUSTED_HITS = 100
 _PIECES_PER_PARTITION = 4
 _FINGERPRINT, _PIECES, _SALT = "_fingerprint", "_pieces", "_salt"
 
 
+class Lookup(NamedTuple):
+    """A table to join by ``keys``, as an ``inner`` or a ``left`` join."""
+
+    table: DataFrame
+    keys: list[str]
+    how: str
+
+
 def fingerprint(keys: list[str]) -> Column:
     """A hash that stands for the key in :func:`hot_keys`. A collision only splits a cold key."""
     return F.xxhash64(*map(column, keys))
 
 
-def hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
+def hot_keys(rows: DataFrame, keys: list[str]) -> HotKeys:
     """Map the fingerprint of each hot key, null included, to the pieces it should be cut into.
 
     A key is hot if a sample shows that it would fill over a quarter of an average shuffle
     partition, so there are fewer than four hot keys per partition whatever the data holds.
     """
-    conf = rows.sparkSession.conf
-    pieces = _PIECES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.sample(float(conf.get(SAMPLE_SETTING, _DEFAULT_SAMPLE)), seed=0)
-    hits = sample.groupBy(fingerprint(keys).alias(_FINGERPRINT)).count()
-    share = F.col("count") / hits.agg(F.sum("count")).scalar()
-    hot = hits.where((F.col("count") >= _TRUSTED_HITS) & (share * pieces > 1))
-    return dict(hot.select(_FINGERPRINT, F.ceil(share * pieces)).collect())
+    return _hot_keys_of_each(rows, [keys])[tuple(keys)]
 
 
 def spread_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
@@ -44,19 +49,21 @@ def spread_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -
     key are dealt over several tasks, and only that key's lookup rows are copied to each of them.
     Adaptive execution cannot do this when the lookup is an aggregate, as most here are.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"only inner and left joins can be spread, not {how!r}")
-    if rows.select(*map(column, keys)).dtypes != lookup.select(*map(column, keys)).dtypes:
-        raise ValueError(f"the keys {keys} must have the same types on both sides")
-    hot = {} if fits_broadcast(lookup) else hot_keys(rows, keys)
-    if not hot:
-        return rows.join(lookup, keys, how)
+    return spread_joins(rows, [Lookup(lookup, keys, how)])
 
-    # The salt comes from the input partition, so a retried task deals its rows the same way.
-    dealt = _with_pieces(rows, keys, hot).withColumn(_SALT, F.spark_partition_id() % F.col(_PIECES))
-    salts = F.explode(F.sequence(F.lit(0), F.col(_PIECES) - 1))
-    copied = _with_pieces(lookup, keys, hot).withColumn(_SALT, salts)
-    return dealt.drop(_PIECES).join(copied.drop(_PIECES), [*keys, _SALT], how).drop(_SALT)
+
+def spread_joins(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    """One :func:`spread_join` after another, with a single pass to find all their hot keys."""
+    for table, keys, how in lookups:
+        if how not in ("inner", "left"):
+            raise ValueError(f"only inner and left joins can be spread, not {how!r}")
+        if rows.select(*map(column, keys)).dtypes != table.select(*map(column, keys)).dtypes:
+            raise ValueError(f"the keys {keys} must have the same types on both sides")
+    shuffled = [keys for table, keys, _ in lookups if not fits_broadcast(table)]
+    hot = _hot_keys_of_each(rows, shuffled) if shuffled else {}
+    for lookup in lookups:
+        rows = _salted_join(rows, lookup, hot.get(tuple(lookup.keys), {}))
+    return rows
 
 
 def spread_sort(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
@@ -64,8 +71,40 @@ def spread_sort(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     return rows.withColumn(_SALT, F.spark_partition_id()).orderBy(*order_by, _SALT).drop(_SALT)
 
 
-def _with_pieces(rows: DataFrame, keys: list[str], hot: dict[int, int]) -> DataFrame:
-    table = pa.table({_FINGERPRINT: list(hot), _PIECES: list(hot.values())})
-    pieces = F.broadcast(rows.sparkSession.createDataFrame(table))
+def _hot_keys_of_each(rows: DataFrame, key_lists: list[list[str]]) -> dict[tuple, HotKeys]:
+    spark = rows.sparkSession
+    pieces = _PIECES_PER_PARTITION * shuffle_partitions(spark)
+    sample = rows.sample(float(spark.conf.get(SAMPLE_SETTING, _DEFAULT_SAMPLE)), seed=0)
+    prints = F.posexplode(F.array(*map(fingerprint, key_lists))).alias("keys", _FINGERPRINT)
+    hits = sample.select(prints).groupBy("keys", _FINGERPRINT).count()
+    share = F.col("count") * len(key_lists) / hits.agg(F.sum("count")).scalar()
+    hot = hits.where((F.col("count") >= _TRUSTED_HITS) & (share * pieces > 1))
+    found = {tuple(keys): {} for keys in key_lists}
+    for number, key, count in hot.select("keys", _FINGERPRINT, F.ceil(share * pieces)).collect():
+        found[tuple(key_lists[number])][key] = count
+    return found
+
+
+def _salted_join(rows: DataFrame, lookup: Lookup, hot: HotKeys) -> DataFrame:
+    table, keys, how = lookup
+    if not hot:
+        return rows.join(table, keys, how)
+    # A row's values and input partition, unlike its place there, are the same in a retried task.
+    hashable = [column(name) for name, kind in rows.dtypes if not _is_unhashable(kind)]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), F.col(_PIECES))
+    dealt = _with_pieces(rows, keys, hot).withColumn(_SALT, salt)
+    salts = F.explode(F.sequence(F.lit(0), F.col(_PIECES) - 1))
+    copied = _with_pieces(table, keys, hot).withColumn(_SALT, salts)
+    return dealt.drop(_PIECES).join(copied.drop(_PIECES), [*keys, _SALT], how).drop(_SALT)
+
+
+def _is_unhashable(kind: str) -> bool:
+    return "map<" in kind or "variant" in kind
+
+
+def _with_pieces(rows: DataFrame, keys: list[str], hot: HotKeys) -> DataFrame:
+    records = json.dumps([{_FINGERPRINT: key, _PIECES: count} for key, count in hot.items()])
+    table = F.from_json(F.lit(records), f"array<struct<{_FINGERPRINT}: bigint, {_PIECES}: int>>")
+    pieces = F.broadcast(rows.sparkSession.range(0, 1, numPartitions=1).select(F.inline(table)))
     marked = rows.withColumn(_FINGERPRINT, fingerprint(keys)).join(pieces, _FINGERPRINT, "left")
     return marked.withColumn(_PIECES, F.coalesce(_PIECES, F.lit(1))).drop(_FINGERPRINT)

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+_PROCESS_NAME = f"starload-{uuid4().hex}"
+
 
 def unique_name() -> str:
     """A name that nothing else uses, fit for a folder, a schema, a table or a load."""
@@ -27,19 +29,63 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObj
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder that every executor can reach. It is removed when the application ends."""
-    files, path = hadoop_path(spark, f"{_scratch_root(spark)}/{unique_name()}")
+    files, path = hadoop_path(spark, f"{_application_folder(spark)}/{unique_name()}")
     files.mkdirs(path)
-    files.deleteOnExit(path)
+    files.deleteOnExit(path.getParent())
     return files.makeQualified(path).toString()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared scratch space and return them as read from there.
+class Scratch:
+    """Intermediate results in shared scratch space, removed when the ``with`` block ends.
 
-    This cuts the lineage, freezes values that depend on partitioning, survives the loss of any
-    executor and gives the planner the true size of the rows.
+    ``options`` go to the Parquet writer.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession), rows.sparkSession)
+
+    def __init__(self, spark: SparkSession, options: Mapping[str, str | int] | None = None):
+        self.spark = spark
+        self._options = options or {}
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release(*self._folders)
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once and return them as read from scratch space.
+
+        This cuts the lineage, freezes values that depend on partitioning, survives the loss of
+        any executor and gives the planner the true size of the rows.
+        """
+        folder = scratch_folder(self.spark)
+        try:
+            rows.write.options(**self._options).parquet(f"{folder}/rows")
+        except Exception:
+            self._remove(folder)
+            raise
+        stored = self.spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+        self._folders[stored] = folder
+        return stored
+
+    def release(self, *stored: DataFrame) -> None:
+        """Give back the space of rows that :meth:`stage` returned."""
+        for rows in stored:
+            self._remove(self._folders.pop(rows))
+
+    def keep(self, stored: DataFrame) -> DataFrame:
+        """Let staged rows outlive the block, until the application ends."""
+        del self._folders[stored]
+        return stored
+
+    def _remove(self, folder: str) -> None:
+        files, path = hadoop_path(self.spark, folder)
+        files.delete(path, True)
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Stage rows, as :meth:`Scratch.stage` does, until the application ends."""
+    return Scratch(rows.sparkSession).stage(rows)
 
 
 @contextmanager
@@ -48,13 +94,13 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataF
 
     The rows are read back in ``spark``, which defaults to their own session.
     """
-    spark = spark or rows.sparkSession
-    folder = scratch_folder(spark)
-    try:
-        yield _write_and_read(rows, folder, spark)
-    finally:
-        files, path = hadoop_path(spark, folder)
-        files.delete(path, True)
+    with Scratch(spark or rows.sparkSession) as scratch:
+        yield scratch.stage(rows)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -95,17 +141,10 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     return [future.result() for future in futures]
 
 
-def _scratch_root(spark: SparkSession) -> str:
+def _application_folder(spark: SparkSession) -> str:
+    """The one folder that holds all scratch folders of this process."""
     context = spark.sparkContext
     root = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if not root and not context.master.startswith("local"):
         raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starload-"))
-    return context.getCheckpointDir()
-
-
-def _write_and_read(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    return f"{(root or tempfile.gettempdir()).rstrip('/')}/{_PROCESS_NAME}"
