@@ -44,6 +44,10 @@ class MaxEnt:
     rounds: int = 5
     damping: float = 8.0
 
+    def __post_init__(self) -> None:
+        if self.width < 2 or self.width % 2 or self.damping <= 0:
+            raise ValueError("width must be even and positive, and damping positive")
+
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each lower-cased word and of each text's end, and the bounds of each text."""
@@ -91,12 +95,15 @@ class Vocabulary:
         self, totals: np.ndarray, weights: np.ndarray, ranks: np.ndarray, bounds: np.ndarray
     ) -> None:
         """Add each weight's observed count to ``totals[0]``, its expected one to ``totals[1]``."""
-        observed, expected, width = totals[0].ravel(), totals[1].ravel(), self._design.width
+        # Read as complex numbers, two counts move with each scattered addition.
+        observed, expected = totals[0].ravel(), totals[1].view(np.complex64).ravel()
+        width = self._design.width
+        columns = np.arange(width // 2)[:, None]
         for _, rows, outcomes, predicted in self._predictions(weights, ranks, bounds):
-            columns = np.tile(np.arange(width), len(outcomes))
-            for own in rows * width:
-                np.add.at(observed, own + outcomes, np.float32(1))
-                np.add.at(expected, np.repeat(own, width) + columns, predicted.ravel())
+            pairs = predicted.view(np.complex64).T.ravel()
+            for own in rows:
+                np.add.at(observed, own * width + outcomes, np.float32(1))
+                np.add.at(expected, (columns + own * len(columns)).ravel(), pairs)
 
     def _predictions(
         self, weights: np.ndarray, ranks: np.ndarray, bounds: np.ndarray
