@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starload.functions.floats import shortest_decimal
 from starload.functions.numbers import INTEGER, to_number
 
 _NESTED = (T.ArrayType, T.MapType, T.StructType)
@@ -15,7 +16,8 @@ def to_text(value: Column, kind: T.DataType) -> Column:
     """Spell a value of type ``kind`` as text. Null stays null.
 
     Booleans are ``True`` or ``False``, timestamps look like ``2021-07-01 09:30:00.000000``
-    (in UTC if they have a zone), bytes are hexadecimal and nested values are JSON.
+    (in UTC if they have a zone), floats have the fewest digits that identify them, bytes are
+    hexadecimal and nested values are JSON.
     """
     if isinstance(kind, T.BooleanType):
         return F.when(value, "True").when(~value, "False")
@@ -25,7 +27,7 @@ def to_text(value: Column, kind: T.DataType) -> Column:
         epoch = F.lit("1970-01-01").cast("timestamp_ntz")
         return _padded_time(F.timestamp_add("MICROSECOND", F.unix_micros(value), epoch))
     if isinstance(kind, _FLOATING):
-        return _without_exponent(value.cast("string"))
+        return shortest_decimal(value, kind)
     if isinstance(kind, T.BinaryType):
         return F.hex(value)
     if isinstance(kind, _NESTED):
@@ -59,21 +61,5 @@ def from_text(text: Column, kind: T.DataType) -> Column:
 
 def _padded_time(time: Column) -> Column:
     # date_format would pass through the session zone and shift times in a daylight-saving gap.
-    return F.rpad(_at_least(time.cast("string"), 20, "."), 26, "0")
-
-
-def _at_least(text: Column, length: Column | int, pad: str) -> Column:
-    return F.rpad(text, F.greatest(F.length(text), F.lit(length)), pad)
-
-
-def _without_exponent(text: Column) -> Column:
-    """Rewrite ``1.5E-4`` as ``0.00015`` and ``1.5E7`` as ``15000000.0``; other text stays."""
-    sign = F.when(text.startswith("-"), "-").otherwise("")
-    digits = F.regexp_replace(text, r"\A-|\.|0*E.*", "")
-    point = F.substring_index(text, "E", -1).try_cast("int") + 1
-    padded = _at_least(digits, point + 1, "0")
-    return (
-        F.when(~text.contains("E"), text)
-        .when(point <= 0, F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -point), digits))
-        .otherwise(F.concat(sign, F.overlay(padded, F.lit("."), point + 1, 0)))
-    )
+    text = time.cast("string")
+    return F.rpad(F.when(text.contains("."), text).otherwise(F.concat(text, F.lit("."))), 26, "0")

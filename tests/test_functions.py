@@ -7,7 +7,7 @@ from itertools import product
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -133,12 +133,29 @@ def test_values_have_one_spelling(apply, kind, value, text):
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.floats(2.0**-9, 2.0**23, width=32), min_size=50, max_size=100))
+@given(st.lists(st.floats(allow_nan=False, allow_infinity=False, width=32), min_size=50))
+@example([1e11, 123456789.0, 2097152.25, 0.0, -0.0, *(2.0**power for power in range(-149, 128))])
 def test_floats_are_spelled_with_the_fewest_digits(apply, numbers):
     expected = [np.format_float_positional(np.float32(number), trim="0") for number in numbers]
     assert apply(partial(to_text, kind=T.FloatType()), "float", numbers) == expected
 
 
+def test_floats_of_any_bit_pattern_are_spelled_with_the_fewest_digits(apply):
+    numbers = np.random.default_rng(0).integers(2**32, size=20_000, dtype=np.uint32).view("f4")
+    numbers = numbers[np.isfinite(numbers)]
+    expected = [np.format_float_positional(number, trim="0") for number in numbers]
+    assert apply(partial(to_text, kind=T.FloatType()), "float", numbers.tolist()) == expected
+
+
+def test_doubles_are_spelled_with_as_few_digits_as_identify_them(apply):
+    numbers = np.random.default_rng(0).integers(2**64, size=5_000, dtype=np.uint64).view("f8")
+    numbers = [2e23, 5e-324, 2.0**-44, *numbers[np.isfinite(numbers)].tolist()]
+    spelled = apply(partial(to_text, kind=T.DoubleType()), "double", numbers)
+    assert list(map(float, spelled)) == numbers
+    shortest = [np.format_float_positional(number, trim="0") for number in numbers]
+    assert [len(own.strip("-0.")) for own in spelled] == [len(own.strip("-0.")) for own in shortest]
+
+
 @pytest.mark.parametrize(
     "kind, readings",
     [
