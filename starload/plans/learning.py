@@ -1,84 +1,19 @@
-"""Small models learned from the hires: a forecast, a suggested department and seasonal groups.
+"""Small models learned from the hires: a suggested department and seasonal groups of jobs.
 
 Each is fitted on counts of hires, which combine before the shuffle, rather than on single hires.
 """
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.text import is_blank
-from starload.functions.times import QUARTERS, quarter_index
+from starload.functions.times import QUARTERS
 from starload.operators.skew import spread_join
 from starload.plans.cleaning import known_ids, with_key, with_time
 from starload.runtime import stage
 
-# The weight of the same quarter one, two and three years before the forecast.
-_YEAR_WEIGHTS = {1: 3, 2: 2, 3: 1}
-# Counts are compared as if this many steady hires came on top, so that small ones say little.
-_STEADY_HIRES = 30
-_GROWTH_LIMITS = (0.5, 2.0)
-_SURGE_FACTOR = 2.5
-
-
-def forecast_hires(hires: DataFrame, departments: DataFrame, year: int) -> DataFrame:
-    """Each department's predicted and actual hires in the four quarters of ``year``.
-
-    Only earlier hires are learned from. A department's growth is the ratio of its quarters to
-    the same quarters a year earlier. A quarter's forecast is the weighted mean of that quarter in
-    the last three years, each grown to ``year``, which carries the season. Quarters before a
-    department's first hire are not taken for quarters without hires, and a one-off surge is not
-    expected to return.
-    """
-    dated = with_key(with_time(hires), "department", missing=None)
-    period = F.col("period")
-    dated = dated.withColumn("period", quarter_index(F.col("hired_at")))
-    counts = dated.groupBy("department_key", period).count()
-    counts = counts.join(known_ids(departments, "department_key"), "department_key")
-    quarters = counts.withColumn("hire_quarter", F.explode(F.lit(list(QUARTERS))))
-
-    def period_of(years_before: int) -> Column:
-        return (year - years_before) * 4 + F.col("hire_quarter") - 1
-
-    history = quarters.groupBy("department_key", "hire_quarter").agg(
-        F.min(period).alias("opened"),
-        *[
-            F.sum(F.when(period == period_of(lag), F.col("count")).otherwise(0)).alias(f"lag{lag}")
-            for lag in (0, *_YEAR_WEIGHTS)
-        ],
-    )
-    seen = {lag: F.col(f"lag{lag}") for lag in _YEAR_WEIGHTS}
-    was_open = {lag: (period_of(lag) >= F.col("opened")).cast("int") for lag in _YEAR_WEIGHTS}
-    return history.where(F.col("opened") < year * 4).select(
-        F.col("department_key").alias("department_id"),
-        "hire_quarter",
-        F.col("lag0").alias("actual_hires"),
-        _grown_mean(_without_surges(seen, was_open), was_open).alias("predicted_hires"),
-    )
-
-
-def _without_surges(seen: dict[int, Column], was_open: dict[int, Column]) -> dict[int, Column]:
-    """Replace a count far above the same quarter's in the other two years with their middle one."""
-    middle = sum(seen.values()) - F.greatest(*seen.values()) - F.least(*seen.values())
-    limit = F.when(was_open[3] == 1, _SURGE_FACTOR * middle + _STEADY_HIRES)
-    return {lag: F.when(count > limit, middle).otherwise(count) for lag, count in seen.items()}
-
-
-def _grown_mean(seen: dict[int, Column], was_open: dict[int, Column]) -> Column:
-    department = Window.partitionBy("department_key")
-    later = F.sum(seen[1] * was_open[2] + seen[2] * was_open[3]).over(department)
-    earlier = F.sum(seen[2] + seen[3]).over(department)
-    slowest, fastest = map(F.lit, _GROWTH_LIMITS)
-    ratio = (later + _STEADY_HIRES) / (earlier + _STEADY_HIRES)
-    growth = F.least(F.greatest(ratio, slowest), fastest)
-
-    grown = sum(weight * seen[lag] * F.pow(growth, lag) for lag, weight in _YEAR_WEIGHTS.items())
-    weights = sum(weight * was_open[lag] for lag, weight in _YEAR_WEIGHTS.items())
-    # A quarter that a young department has not had yet gets the mean of those it has had.
-    usual_quarter = F.sum(seen[1]).over(department) / F.sum(was_open[1]).over(department)
-    return F.coalesce(F.try_divide(grown, weights), usual_quarter)
-
 
 def suggest_departments(hires: DataFrame, departments: DataFrame, test_year: int) -> DataFrame:
     """Suggest a department for source hires without one, and for held-out hires that have one.

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.plans import estimates, learning, linking
+from starload.plans import estimates, forecast, learning, linking
 from starload.queries.inputs import read
 
 HELD_OUT_YEAR = 2023
@@ -43,7 +43,7 @@ def group_job_title_variants(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_department_hires(spark: SparkSession, folder: str) -> DataFrame:
     """Each department's forecast for the quarters of the held-out year, beside what happened."""
     hires, departments = read(spark, folder, "hired_employees"), read(spark, folder, "departments")
-    return learning.forecast_hires(hires, departments, HELD_OUT_YEAR)
+    return forecast.forecast_hires(hires, departments, HELD_OUT_YEAR)
 
 
 def impute_missing_department(spark: SparkSession, folder: str) -> DataFrame:
