@@ -29,7 +29,12 @@ def one_edit_links(texts: DataFrame, node: str, text: str, block_size: int = 128
     sibling = F.min("node").over(Window.partitionBy(*_HALVES, "place"))
     linked = filed.withColumn("shorter", shorter).withColumn("sibling", sibling)
     links = linked.select("node", F.coalesce("shorter", "sibling").alias("other"))
-    return links.where(F.col("node") != F.col("other"))
+    spelled = texts.select(node, text)
+    links = links.where(F.col("node") != F.col("other")).distinct()
+    both = links.join(spelled.toDF("node", "one"), "node")
+    both = both.join(spelled.toDF("other", "two"), "other")
+    # Equal hashes only propose a link. With a threshold, the distance is -1 if it is above it.
+    return both.where(F.levenshtein("one", "two", 1) >= 0).select("node", "other")
 
 
 def _remainders(texts: DataFrame, size: int) -> DataFrame:

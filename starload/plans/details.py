@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from starload.functions.times import QUARTERS
 from starload.operators.numbering import POSITION, with_position
 from starload.operators.schema import upper_names
-from starload.operators.skew import spread_join
-from starload.plans.cleaning import report_time, with_key, with_time
+from starload.operators.skew import Lookup, spread_joins
+from starload.plans.cleaning import report_time, with_keys, with_time
 from starload.plans.model import REPORT_YEAR, Star
 
 
 def hire_details(star: Star) -> DataFrame:
     """Hires of all years, once per matching pair of department row and job row."""
-    named = _join_names(star.hires, star.departments, star.jobs)
+    named = _join_names(star.hires, ["name", "datetime"], star.departments, star.jobs)
     time = report_time(F.col("datetime")).alias("datetime")
     return upper_names(named.select("job", "department", "name", time))
 
@@ -22,7 +22,7 @@ def year_roster(star: Star, year: int = REPORT_YEAR) -> DataFrame:
     """The hires behind a year's reports, numbered from 1 by department, job, time and name."""
     order = ("department", "job", "hired_at", "name")
     hires = with_time(star.hires, year).dropna(subset="hired_at")
-    named = _join_names(hires, star.departments, star.jobs).select(*order)
+    named = _join_names(hires, ["hired_at", "name"], star.departments, star.jobs).select(*order)
     numbered = with_position(named, [F.asc_nulls_last(name) for name in order])
     return numbered.select((F.col(POSITION) + 1).alias(POSITION), *order)
 
@@ -32,7 +32,7 @@ def distinct_quarterly_report(star: Star, year: int = REPORT_YEAR) -> DataFrame:
     hires = with_time(star.hires.where(F.col("id") != ""), year)
     departments = star.departments.select("id", "department").dropna().distinct()
     jobs = star.jobs.select("id", "job").dropna().distinct()
-    named = _join_names(hires, departments, jobs)
+    named = _join_names(hires, ["id", "hired_at"], departments, jobs)
     # One bit per quarter lets a single shuffle of the ids serve all five distinct counts.
     quarter_bit = F.call_function("shiftleft", F.lit(1), F.quarter("hired_at"))
     ids = named.groupBy("department", "job", "id").agg(F.bit_or(quarter_bit).alias("quarters"))
@@ -43,8 +43,11 @@ def distinct_quarterly_report(star: Star, year: int = REPORT_YEAR) -> DataFrame:
     return upper_names(counts)
 
 
-def _join_names(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
+def _join_names(
+    hires: DataFrame, carried: list[str], departments: DataFrame, jobs: DataFrame
+) -> DataFrame:
+    lookups = []
     for dimension, name in ((departments, "department"), (jobs, "job")):
         names = dimension.select(F.col("id").cast("long"), name).toDF(f"{name}_key", name)
-        hires = spread_join(with_key(hires, name), names, [f"{name}_key"], "inner")
-    return hires
+        lookups.append(Lookup(names, [f"{name}_key"], "inner"))
+    return spread_joins(with_keys(hires).select("department_key", "job_key", *carried), lookups)

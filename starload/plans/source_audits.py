@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from starload.functions.evaluation import once
 from starload.functions.numbers import serial_number
 from starload.functions.text import is_blank, join_codes
-from starload.operators.skew import spread_join
-from starload.plans.cleaning import is_bad_key, is_bad_time, known_ids, with_key
+from starload.operators.skew import Lookup, spread_joins
+from starload.plans.cleaning import is_bad_key, is_bad_time, known_ids, with_keys
 from starload.plans.model import HIRE_COLUMNS, Star
 from starload.runtime import stage
 from starload.warehouse.tables import Warehouse
@@ -21,9 +21,12 @@ def hire_problems(source: Star) -> DataFrame:
     """Every source hire with ``problems``, given as codes, and whether a load rejects it."""
     ids = source.hires.where(F.col("id") != "").groupBy("id").count()
     # Repeated ids are usually few. Staging shows that, and spares the hires a shuffle.
-    hires = _flag(source.hires, stage(ids.where(F.col("count") > 1).select("id")), "repeated")
-    for name, dimension in (("department", source.departments), ("job", source.jobs)):
-        hires = _flag(with_key(hires, name), known_ids(dimension, f"{name}_key"), f"{name}_known")
+    flags = [
+        _flag(stage(ids.where(F.col("count") > 1).select("id")), "repeated"),
+        _flag(known_ids(source.departments, "department_key"), "department_known"),
+        _flag(known_ids(source.jobs, "job_key"), "job_known"),
+    ]
+    hires = spread_joins(with_keys(source.hires), flags)
 
     problems = {
         "bad_id": serial_number(F.col("id")).isNull(),
@@ -93,9 +96,9 @@ def upsert_preview(incoming: DataFrame, stored: DataFrame, name: str) -> DataFra
     return ids.select("id", action.alias("action"), *names)
 
 
-def _flag(hires: DataFrame, keys: DataFrame, name: str) -> DataFrame:
-    """Add a column that is true for hires with one of the distinct keys, and otherwise null."""
-    return spread_join(hires, keys.withColumn(name, F.lit(True)), keys.columns, "left")
+def _flag(keys: DataFrame, name: str) -> Lookup:
+    """Adds a column that is true for hires with one of the distinct keys, and otherwise null."""
+    return Lookup(keys.withColumn(name, F.lit(True)), keys.columns, "left")
 
 
 def _key_problems(dimension: str) -> dict[str, Column]:

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from starload.operators.skew import hot_keys, spread_join
 from starload.operators.timeline import SLICE, asof_join, sliced, with_previous
+from starload.plans.details import hire_details
 from starload.plans.history import title_periods
+from starload.plans.source_audits import hire_problems
 from starload.runtime import session_settings
+from tests import golden
 from tests.support import bag, largest_share, plan_of, values
 
 
@@ -38,6 +41,24 @@ def test_spread_join_equals_a_plain_join_and_splits_the_hot_key(spark, uncoalesc
     assert largest_share(joined) < 0.35 < largest_share(rows.join(lookup, "key", how))
 
 
+def test_a_hot_key_in_one_input_partition_is_split_too(spark, uncoalesced):
+    rows = skewed(spark, 7).coalesce(1)
+    assert largest_share(spread_join(rows, spark.range(900).toDF("key"), ["key"], "left")) < 0.35
+
+
+@pytest.mark.parametrize("job, scans", [(hire_problems, 3), (hire_details, 2)])
+def test_all_hot_keys_of_a_job_are_found_in_one_pass(spark, frame, as_if_large, job, scans):
+    star, rows_read = golden.star(frame), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    job(star._replace(hires=star.hires.mapInArrow(counting, star.hires.schema))).collect()
+    assert rows_read.value == scans * len(golden.HIRES)
+
+
 def test_a_small_lookup_is_broadcast_without_salt(spark):
     plan = plan_of(spread_join(skewed(spark, 7), spark.range(9).toDF("key"), ["key"], "left"))
     assert "BroadcastHashJoin" in plan and "salt" not in plan

@@ -1,5 +1,6 @@
 import random
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 
@@ -54,6 +55,15 @@ def test_links_connect_exactly_the_texts_one_edit_apart(frame, block_size):
     assert components_of(nodes, links) == components_of(nodes, every_pair)
 
 
+def test_only_the_last_edges_of_a_search_stay_in_scratch_space(spark, frame):
+    def staged_results():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/*/rows"))
+
+    before = staged_results()
+    connected_components(frame("a long, b long", [(n, n + 1) for n in range(9)]))
+    assert len(staged_results() - before) == 1
+
+
 def test_titles_are_compared_to_their_last_letter(frame):
     long = "Keeper of " + "very " * 40_000
     titles = [long + "old keys", long + "old keyz", long + "old keyz", long + "odl keys", " ", None]
