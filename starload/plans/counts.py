@@ -5,6 +5,8 @@ once and combined before any shuffle, and a job that holds a third of all hires
 as one row per department. No join carries a hint: Spark broadcasts a dimension only if it is small.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,9 @@ def count_by_keys(hires: DataFrame, year: int | None = None, **periods: Column)
     return counts.where(F.col("total_hired") > 0)
 
 
-def with_names(counts: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
+def with_names(
+    counts: DataFrame, departments: DataFrame, jobs: DataFrame, measures: Sequence[str] = MEASURES
+) -> DataFrame:
     """Exchange the keys of counts for ``department`` and ``job`` names, which may be null.
 
     A hire counts once per matching pair of dimension rows, so a repeated row multiplies the
@@ -39,7 +43,7 @@ def with_names(counts: DataFrame, departments: DataFrame, jobs: DataFrame) -> Da
     named = counts.join(_names(departments, "department"), "department_key")
     named = named.join(_names(jobs, "job"), "job_key")
     pairs = F.col("department_rows") * F.col("job_rows")
-    weighted = named.withColumns({name: F.col(name) * pairs for name in MEASURES})
+    weighted = named.withColumns({name: F.col(name) * pairs for name in measures})
     return weighted.drop("department_key", "job_key", "department_rows", "job_rows")
 
 
@@ -48,9 +52,9 @@ def named_counts(star: Star, year: int | None = None, **periods: Column) -> Data
     return with_names(count_by_keys(star.hires, year, **periods), star.departments, star.jobs)
 
 
-def sum_by(counts: DataFrame, *groups: str) -> DataFrame:
+def sum_by(counts: DataFrame, *groups: str, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Add up counts per group. Groups with a null name are left out, while ``''`` stays."""
-    sums = [F.sum(name).alias(name) for name in MEASURES]
+    sums = [F.sum(name).alias(name) for name in measures]
     return counts.dropna(subset=groups).groupBy(*groups).agg(*sums)
 
 

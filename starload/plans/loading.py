@@ -2,8 +2,9 @@
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +18,13 @@ from starload.plans.model import (
     HIRES,
     JOBS,
     KEY_COLUMNS,
-    QUARTERLY_REPORT,
     REPORT_YEAR,
     Star,
 )
-from starload.plans.reports import publish_reports
+from starload.plans.publishing import publish_stored_reports
 from starload.runtime import run_together
 from starload.warehouse.batches import BATCH_ID, Batching, append_batches, check_fit, next_batch_id
+from starload.warehouse.layouts import Layout
 from starload.warehouse.loads import Load
 from starload.warehouse.tables import Warehouse
 from starload.warehouse.upsert import upsert
@@ -32,6 +33,8 @@ from starload.warehouse.upsert import upsert
 # in, then INGESTED and PUBLISHED. Raising an error stops the run at that point.
 Listener = Callable[[str], None]
 INGESTED, PUBLISHED = "ingested", "published"
+# Records that were already rejected when the sources were read, by warehouse table.
+Unreadable = Mapping[str, Sequence[DataFrame]]
 
 log = logging.getLogger(__name__)
 
@@ -57,6 +60,7 @@ def append_hires(
     batching: Batching = Batching(),
     load: Load | None = None,
     listener: Listener = log_step,
+    unreadable: Unreadable | None = None,
 ) -> range:
     """Clean and append every source hire, loaded before or not, and return the batch numbers."""
     accepted, rejected = screen_hires(source)
@@ -68,7 +72,7 @@ def append_hires(
         order,
         batching,
         load=load,
-        rejected=[rejected],
+        rejected=[rejected, *(unreadable or {}).get(HIRES, ())],
         on_commit=lambda batches: listener(HIRES),
     )
 
@@ -96,8 +100,18 @@ def upsert_hires(warehouse: Warehouse, source: DataFrame, load: Load | None = No
     """Merge cleaned hires by id, so corrections reach the stored rows. New ids form one batch."""
     accepted, rejected = screen_hires(source, missing_id=is_blank(F.col("id")))
     hires = clean_for_load(accepted)
-    batch = {BATCH_ID: F.lit(next_batch_id(warehouse, HIRES)).cast("long")}
-    upsert(warehouse, HIRES, hires, "id", load=load, rejected=[rejected], on_insert=batch)
+    batch = next_batch_id(warehouse, HIRES)
+    upsert(
+        warehouse,
+        HIRES,
+        hires,
+        "id",
+        load=load,
+        rejected=[rejected],
+        on_insert={BATCH_ID: F.lit(batch).cast("long")},
+        layout=Layout.by_batch(warehouse.spark, BATCH_ID),
+        details={"stop": batch + 1},
+    )
 
 
 def upsert_dimensions(
@@ -106,11 +120,13 @@ def upsert_dimensions(
     jobs: DataFrame,
     load: Load | None = None,
     listener: Listener = log_step,
+    unreadable: Unreadable | None = None,
 ) -> None:
     """Merge both dimensions into their tables by id."""
 
     def merge_into(table: str, rows: DataFrame) -> None:
-        upsert(warehouse, table, rows, "id", load=load, before_swap=lambda: listener(table))
+        rejected, heard = (unreadable or {}).get(table, ()), partial(listener, table)
+        upsert(warehouse, table, rows, "id", load=load, rejected=rejected, before_swap=heard)
 
     run_together(
         warehouse.spark,
@@ -125,6 +141,7 @@ def ingest(
     batching: Batching = Batching(),
     load: Load | None = None,
     listener: Listener = log_step,
+    unreadable: Unreadable | None = None,
 ) -> range:
     """Append the hires and merge both dimensions, side by side, and return the batch numbers.
 
@@ -135,10 +152,11 @@ def ingest(
     for table, rows in ((DEPARTMENTS, source.departments), (JOBS, source.jobs)):
         if warehouse.exists(table):
             match_columns(rows, warehouse.read(table).schema, partial=True)
+    shared = load, listener, unreadable
     batches, _ = run_together(
         warehouse.spark,
-        lambda: append_hires(warehouse, source.hires, batching, load, listener),
-        lambda: upsert_dimensions(warehouse, source.departments, source.jobs, load, listener),
+        lambda: append_hires(warehouse, source.hires, batching, *shared),
+        lambda: upsert_dimensions(warehouse, source.departments, source.jobs, *shared),
     )
     listener(INGESTED)
     return batches
@@ -151,6 +169,7 @@ def load_and_report(
     year: int = REPORT_YEAR,
     run_id: str | None = None,
     listener: Listener = log_step,
+    unreadable: Unreadable | None = None,
 ) -> RunResult:
     """The whole job: ingest the source, then rebuild both reports from everything stored.
 
@@ -160,10 +179,7 @@ def load_and_report(
     started = time.perf_counter()
     load = Load() if run_id is None else Load(run_id)
     log.info("starting run %s", load.writer)
-    batches = ingest(warehouse, source, batching, load, listener)
-    if not load.progress(warehouse, QUARTERLY_REPORT):
-        malformed = publish_reports(warehouse, Star.stored_in(warehouse), year)
-        warehouse.annotate(QUARTERLY_REPORT, load.note(malformed_times=malformed))
+    batches = ingest(warehouse, source, batching, load, listener, unreadable)
+    malformed = publish_stored_reports(warehouse, year, load)
     listener(PUBLISHED)
-    malformed = load.progress(warehouse, QUARTERLY_REPORT).details["malformed_times"]
     return RunResult(load.writer, batches, malformed, time.perf_counter() - started)

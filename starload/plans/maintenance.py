@@ -7,7 +7,9 @@ from starload.functions.text import is_blank
 from starload.functions.times import parse_time
 from starload.operators.skew import spread_sort
 from starload.plans.model import HIRES, LOAD_TIME_SENTINEL, REPORT_TIME_SENTINEL
-from starload.warehouse.batches import BATCH_ID
+from starload.plans.publishing import republish_if_stale
+from starload.warehouse.batches import BATCH_ID, remove_batches_after
+from starload.warehouse.layouts import PART
 from starload.warehouse.loads import refuse_during_load
 from starload.warehouse.tables import Warehouse
 
@@ -33,21 +35,22 @@ def deduplicate_hires(warehouse: Warehouse) -> None:
 
 
 def roll_back(warehouse: Warehouse, mark: int) -> None:
-    """Remove every batch above ``mark``. The table is not rewritten if there is none."""
-    refuse_during_load(warehouse, HIRES)
-    hires, later = warehouse.read(HIRES), F.col(BATCH_ID) > mark
-    if not hires.where(later).isEmpty():
-        warehouse.rewrite(HIRES, hires.where(~later))
+    """Remove every batch above ``mark``, and publish again the reports that a run has published.
+
+    The runs that are undone, finished or stopped, are forgotten, so their ids can be used again.
+    """
+    remove_batches_after(warehouse, HIRES, mark)
+    republish_if_stale(warehouse)
 
 
 def compact_hires(warehouse: Warehouse) -> None:
-    """Merge the small files of many loads, ordering the rows by year and then by batch.
+    """Merge the small files of many loads, ordering each part by year and then by batch.
 
     A yearly report and a refresh from new batches can then both skip most files by their
     statistics. No value changes.
     """
     year = F.substring_index("datetime", "-", 1)
-    warehouse.rewrite(HIRES, spread_sort(warehouse.read(HIRES), [year, BATCH_ID]))
+    warehouse.rewrite(HIRES, spread_sort(warehouse.read_parts(HIRES), [PART, year, BATCH_ID]))
 
 
 def store_by_year(warehouse: Warehouse, hires: DataFrame) -> None:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.plans.counts import QUARTER_COLUMNS, named_counts
+from starload.operators.schema import upper_names
+from starload.plans.counts import QUARTER_COLUMNS, count_by_keys, named_counts, sum_by, with_names
 from starload.plans.model import HIRES, QUARTERLY_REPORT, REPORT_YEAR, Star
 from starload.plans.reports import quarterly_report
 from starload.runtime import staged
@@ -11,15 +12,19 @@ from starload.warehouse.batches import unfinished_batches
 from starload.warehouse.tables import Warehouse
 
 YEARLY_REPORTS = "QUARTERLY_HIRES_BY_YEAR"
+COUNTS_BY_KEY = "QUARTERLY_HIRES_BY_KEY"
+
+_MEASURES = (*QUARTER_COLUMNS, "added")
 
 
 def refresh_quarterly_report(warehouse: Warehouse, star: Star, year: int = REPORT_YEAR) -> None:
     """Add the batches loaded since the last refresh to the stored quarterly report.
 
-    The report is stored together with the last batch it covers, and ``ADDED`` shows what the
-    latest refresh contributed. It is built from all batches if it is missing or for another year,
-    or if hires were changed or removed since. Batches from a stopped load on wait for its restart.
-    Stored counts keep the names they were counted under, so drop the report after a renaming.
+    Counts are kept by key, together with the last batch they cover, and meet the names only when
+    the report is published. The result thus equals a rebuild whatever happened to the dimensions.
+    ``ADDED`` shows what the latest batches contributed. All batches are counted if the counts are
+    missing or for another year, or if hires were changed or removed since. Batches from a stopped
+    load on wait for its restart.
     """
     batch = F.col("batch_id")
     hires = star.hires
@@ -27,16 +32,18 @@ def refresh_quarterly_report(warehouse: Warehouse, star: Star, year: int = REPOR
         hires = hires.where(batch < stopped.start)
     latest = hires.agg(F.max(batch)).first()[0]
     note = f"last_batch.year_{year}.rewrite_{warehouse.rewrites(HIRES)}"
-    covered = warehouse.notes(QUARTERLY_REPORT).get(note)
+    covered, notes = warehouse.notes(COUNTS_BY_KEY).get(note), {note: latest}
 
     if covered is None or latest is None or int(covered) > latest:
-        report = _report_of(star, batch <= latest, year).withColumn("ADDED", F.lit(0).cast("long"))
+        counts = _counts(hires.where(batch <= latest), year, added=F.lit(0))
+        warehouse.replace(COUNTS_BY_KEY, counts, notes=notes)
     elif int(covered) < latest:
-        later = _report_of(star, (batch > int(covered)) & (batch <= latest), year)
-        report = _add_up(warehouse.read(QUARTERLY_REPORT), later)
-    else:
-        return
-    warehouse.replace(QUARTERLY_REPORT, report, notes=None if latest is None else {note: latest})
+        later = hires.where(batch.between(int(covered) + 1, latest))
+        counts = _add_up(warehouse.read(COUNTS_BY_KEY), _counts(later, year, F.col("total_hired")))
+        warehouse.replace(COUNTS_BY_KEY, counts, notes=notes)
+    named = with_names(warehouse.read(COUNTS_BY_KEY), star.departments, star.jobs, _MEASURES)
+    report = upper_names(sum_by(named, "department", "job", measures=_MEASURES))
+    warehouse.replace(QUARTERLY_REPORT, report, notes=notes)
 
 
 def backfill_years(warehouse: Warehouse, star: Star) -> None:
@@ -52,13 +59,10 @@ def rebuild_year(warehouse: Warehouse, star: Star, year: int) -> None:
         warehouse.replace_partition(YEARLY_REPORTS, report, HIRE_YEAR=year)
 
 
-def _report_of(star: Star, batches: Column, year: int) -> DataFrame:
-    return quarterly_report(named_counts(star._replace(hires=star.hires.where(batches)), year))
+def _counts(hires: DataFrame, year: int, added: Column) -> DataFrame:
+    return count_by_keys(hires, year).withColumn("added", added.cast("long")).drop("total_hired")
 
 
 def _add_up(stored: DataFrame, later: DataFrame) -> DataFrame:
-    both = stored.withColumn("ADDED", F.lit(0)).unionByName(
-        later.withColumn("ADDED", sum(map(F.col, QUARTER_COLUMNS)))
-    )
-    sums = [F.sum(name).alias(name) for name in (*QUARTER_COLUMNS, "ADDED")]
-    return both.groupBy("DEPARTMENT", "JOB").agg(*sums)
+    both = stored.withColumn("added", F.lit(0)).unionByName(later)
+    return sum_by(both, "department_key", "job_key", measures=_MEASURES)

@@ -58,18 +58,20 @@ def publish_above_mean_report(warehouse: Warehouse, star: Star, year: int = REPO
     warehouse.replace(ABOVE_MEAN_REPORT, report)
 
 
-def publish_reports(warehouse: Warehouse, star: Star, year: int = REPORT_YEAR) -> int:
-    """Replace both reports from one count of the hires; return the number of malformed times."""
+def replace_reports(warehouse: Warehouse, star: Star, year: int = REPORT_YEAR) -> None:
+    """Replace both reports from one count of the hires."""
+    with staged(named_counts(star, year)) as counts:
+        quarterly, above = quarterly_report(counts), above_mean_report(counts, star.departments)
+        run_together(
+            warehouse.spark,
+            partial(warehouse.replace, QUARTERLY_REPORT, quarterly),
+            partial(warehouse.replace, ABOVE_MEAN_REPORT, above),
+        )
 
-    def publish() -> None:
-        with staged(named_counts(star, year)) as counts:
-            quarterly, above = quarterly_report(counts), above_mean_report(counts, star.departments)
-            run_together(
-                warehouse.spark,
-                partial(warehouse.replace, QUARTERLY_REPORT, quarterly),
-                partial(warehouse.replace, ABOVE_MEAN_REPORT, above),
-            )
 
+def publish_reports(warehouse: Warehouse, star: Star, year: int = REPORT_YEAR) -> int:
+    """Replace both reports and return the number of malformed hire times."""
+    publish = partial(replace_reports, warehouse, star, year)
     return run_together(warehouse.spark, partial(count_malformed_times, star.hires), publish)[0]
 
 

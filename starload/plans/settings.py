@@ -4,14 +4,14 @@ import json
 import time
 from dataclasses import MISSING, dataclass, fields, replace
 from functools import partial
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import SparkSession
 
-from starload.operators.schema import convert_or_fail
+from starload.operators.schema import convert, match_columns
 from starload.plans.cleaning import hires_as_text
-from starload.plans.loading import RunResult, load_and_report
-from starload.plans.model import REPORT_YEAR, SOURCE_SCHEMAS, Star
+from starload.plans.loading import RunResult, Unreadable, load_and_report
+from starload.plans.model import DEPARTMENTS, HIRES, JOBS, REPORT_YEAR, SOURCE_SCHEMAS, Star
 from starload.runtime import run_together
 from starload.sources.specs import FILE_FORMATS, DatabaseSource, FileSource, Source
 from starload.warehouse.batches import Batching
@@ -20,6 +20,8 @@ from starload.warehouse.tables import Warehouse
 
 Section = TypeVar("Section")
 
+_TARGETS = (HIRES, DEPARTMENTS, JOBS)
+
 
 class SettingsError(ValueError):
     """The settings are incomplete or hold a value that cannot be right."""
@@ -68,20 +70,37 @@ class Settings:
         return _section(cls, "settings", {**given, **parts})
 
 
-def read_sources(spark: SparkSession, sources: dict[str, Source]) -> Star:
-    """Open the three sources under their declared schemas. Other columns are refused."""
-    tables = run_together(spark, *[partial(sources[name].read, spark) for name in SOURCE_SCHEMAS])
-    tables[0] = hires_as_text(tables[0])
-    return Star(*map(convert_or_fail, tables, SOURCE_SCHEMAS.values()))
+class Extract(NamedTuple):
+    """The usable rows of the three sources, and the rest."""
+
+    star: Star
+    unreadable: Unreadable
+
+
+def read_sources(spark: SparkSession, sources: dict[str, Source]) -> Extract:
+    """Open the three sources under their declared schemas. Other columns are refused.
+
+    A record that cannot be split into fields, or whose id is no whole number, is unreadable.
+    """
+    opened = run_together(spark, *[partial(sources[name].read, spark) for name in SOURCE_SCHEMAS])
+    tables, unreadable = [], {}
+    for table, schema, (rows, broken) in zip(_TARGETS, SOURCE_SCHEMAS.values(), opened):
+        match_columns(rows, schema)
+        usable, *unconverted = [hires_as_text(rows)] if table == HIRES else convert(rows, schema)
+        tables.append(usable)
+        unreadable[table] = [*broken, *unconverted]
+    return Extract(Star(*tables), unreadable)
 
 
 def run_with_settings(spark: SparkSession, settings: Settings) -> RunResult:
     """Extract, load and report as the settings say. The elapsed time includes the extract."""
     started = time.perf_counter()
-    source = read_sources(spark, settings.sources)
+    source, unreadable = read_sources(spark, settings.sources)
     warehouse = Warehouse(spark, settings.target.schema, settings.target.location)
     batching = Batching(settings.chunk_size)
-    result = load_and_report(warehouse, source, batching, settings.year, settings.run_id)
+    result = load_and_report(
+        warehouse, source, batching, settings.year, settings.run_id, unreadable=unreadable
+    )
     return replace(result, elapsed_seconds=time.perf_counter() - started)
 
 

@@ -10,6 +10,8 @@ from starload.plans.settings import read_sources
 from starload.runtime import run_together
 from starload.sources.jdbc import Database
 from starload.sources.specs import FileSource
+from starload.warehouse.batches import BATCH_ID
+from starload.warehouse.layouts import Layout
 from starload.warehouse.tables import Warehouse
 
 DATABASE_SETTING = "spark.starload.jdbc.url"
@@ -24,6 +26,10 @@ TABLES = {
     "warehouse_jobs": SOURCE_SCHEMAS["jobs"],
     "hire_csv_lines": "line_id bigint, file_name string, line string",
     "job_changes": "change_id bigint, changed_at timestamp_ntz, id bigint, job string",
+    "hire_arrivals": (
+        "arrival_id bigint, arrived_at timestamp_ntz, id string, datetime string,"
+        " department_id string, job_id string"
+    ),
     "employee_profiles": (
         "employee_id bigint, grade int, score float, remark string, active boolean,"
         " seen_at timestamp_ntz, start_date date, salary decimal(10,2), tags array<string>,"
@@ -57,7 +63,7 @@ def source_star(spark: SparkSession, folder: str) -> Star:
 def checked_source(spark: SparkSession, folder: str) -> Star:
     """Like :func:`source_star`, but refuse files whose columns are not the declared ones."""
     files = {table: FileSource("parquet", path_of(folder, table)) for table in SOURCE_SCHEMAS}
-    return read_sources(spark, files)
+    return read_sources(spark, files).star
 
 
 def stored_star(spark: SparkSession, folder: str) -> Star:
@@ -68,11 +74,13 @@ def stored_star(spark: SparkSession, folder: str) -> Star:
 def warehouse_copy(spark: SparkSession, folder: str, *tables: str) -> Warehouse:
     """A scratch warehouse that holds the named warehouse tables of the snapshot, or all three."""
     warehouse = Warehouse.scratch(spark)
-    copies = [
-        partial(warehouse.replace, table, read(spark, folder, _SNAPSHOTS[table]))
-        for table in tables or _SNAPSHOTS
-    ]
-    run_together(spark, *copies)
+
+    def copy(table: str) -> None:
+        rows = read(spark, folder, _SNAPSHOTS[table])
+        layout = Layout.by_batch(spark, BATCH_ID) if table == HIRES else Layout.by_key(rows, "id")
+        warehouse.replace(table, rows, layout=layout)
+
+    run_together(spark, *[partial(copy, table) for table in tables or _SNAPSHOTS])
     return warehouse
 
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from starload.runtime import stage
-from starload.sources.csv import read_csv
+from starload.sources.csv import screen_csv
 from starload.sources.jdbc import Database
 
 FILE_FORMATS = ("parquet", "orc", "csv")
@@ -18,13 +18,14 @@ class FileSource:
 
     format: str
     path: str
-    multiline: bool = False
+    multiline: bool = True
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The rows under the files' own columns; those of CSV files are all text."""
+    def read(self, spark: SparkSession) -> tuple[DataFrame, list[DataFrame]]:
+        """The rows under the files' own columns, all text for CSV, and any unreadable records."""
         if self.format == "csv":
-            return read_csv(spark, self.path, self.multiline)
-        return spark.read.format(self.format).load(self.path)
+            rows, unreadable = screen_csv(spark, self.path, self.multiline)
+            return rows, [unreadable]
+        return spark.read.format(self.format).load(self.path), []
 
 
 @dataclass(frozen=True)
@@ -37,10 +38,10 @@ class DatabaseSource:
     readers: int = 8
     options: Mapping = field(default_factory=dict, repr=False)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """A snapshot of the rows, so that the database is read only once."""
+    def read(self, spark: SparkSession) -> tuple[DataFrame, list[DataFrame]]:
+        """A snapshot of the rows, so that the database is read only once. None is unreadable."""
         database = Database(spark, self.url, self.options)
-        return stage(database.read(self.table, self.split_column, self.readers))
+        return stage(database.read(self.table, self.split_column, self.readers)), []
 
 
 Source = FileSource | DatabaseSource

@@ -15,13 +15,16 @@ from starload.operators.numbering import (
     sort_into_runs,
 )
 from starload.operators.schema import align
-from starload.runtime import run_together
-from starload.warehouse.loads import Load, unfinished_loads
+from starload.runtime import Scratch, run_together
+from starload.warehouse.layouts import PART, Layout
+from starload.warehouse.loads import Load, begun_loads, unfinished_loads
 from starload.warehouse.rejects import set_aside
 from starload.warehouse.tables import Notes, Warehouse
 
 BATCH_ID = "BATCH_ID"
 
+_HIGHEST = "highest_batch"
+
 
 @dataclass(frozen=True)
 class Batching:
@@ -56,14 +59,49 @@ def last_batch_id(warehouse: Warehouse, table: str, if_empty: int = 1) -> int:
     """The number that the next load counts on from: the highest stored batch.
 
     It is 0 for a missing table and ``if_empty`` for one without rows. Any other failure is
-    raised, since guessing would hand out batch numbers twice.
+    raised, since guessing would hand out batch numbers twice. Each load leaves the number in the
+    table's summary, so rows are read only after the table was written in some other way.
     """
     if not warehouse.exists(table):
         return 0
-    highest = warehouse.read(table).agg(F.max(BATCH_ID)).first()[0]
+    highest = warehouse.summary(table).get(_HIGHEST)
+    if highest is None:
+        highest = warehouse.read(table).agg(F.max(BATCH_ID)).first()[0]
     return if_empty if highest is None else highest
 
 
+def read_batches(warehouse: Warehouse, table: str, first: int, last: int = 2**63 - 1) -> DataFrame:
+    """The rows of the batches from ``first`` to ``last``, with their ``PART``.
+
+    In a table that is laid out by batch, no file of another part is opened.
+    """
+    rows, layout = warehouse.read_parts(table), warehouse.layout(table)
+    if layout and layout.column == BATCH_ID and not layout.count:
+        rows = rows.where(F.col(PART).between(layout.part(F.lit(first)), layout.part(F.lit(last))))
+    return rows.where(F.col(BATCH_ID).between(first, last))
+
+
+def remove_batches_after(warehouse: Warehouse, table: str, mark: int) -> None:
+    """Remove every batch above ``mark``, and forget each load that had a number there.
+
+    Such a load can be run again under its name, and a stopped one is thereby abandoned. Parts
+    above the mark are dropped, and only the part that holds it is rewritten.
+    """
+    undone = [
+        progress.load
+        for progress in begun_loads(warehouse, table)
+        if progress.details.get("stop", mark) > mark + 1
+    ]
+    later = read_batches(warehouse, table, mark + 1).select(PART).distinct()
+    parts = [part for (part,) in later.collect()]
+    if parts or undone:
+        parts = parts if warehouse.layout(table) else [0]
+        kept = read_batches(warehouse, table, -(2**63), mark).where(F.col(PART).isin(parts))
+        warehouse.rewrite(table, kept, {load.tag: None for load in undone}, parts=parts)
+    for load in undone:
+        warehouse.drop(_staging_table(table, load))
+
+
 def unfinished_batches(warehouse: Warehouse, table: str) -> list[range]:
     """The batch numbers that each stopped load has reserved and not yet stored for certain."""
     stopped = [_Reservation(**progress.details) for progress in unfinished_loads(warehouse, table)]
@@ -78,7 +116,9 @@ def next_batch_id(warehouse: Warehouse, table: str, if_empty: int = 1) -> int:
 
 def append_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int) -> None:
     """Append all rows under one batch number."""
-    warehouse.append(table, _in_batch(rows, F.lit(batch_id)))
+    batch = _in_batch(rows, F.lit(batch_id))
+    warehouse.ensure(table, batch.schema, layout=Layout.by_batch(warehouse.spark, BATCH_ID))
+    warehouse.append(table, batch)
 
 
 def check_fit(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
@@ -120,12 +160,15 @@ def append_batches(
         high = min(low + step, reserved.stop)
         part = runs.between((low - first) * size, (high - first) * size)
         part = _in_batch(part, chunk_number(size) + first).drop(POSITION)
-        if progress is not None and low == reserved.reached:
-            # The stopped attempt may have committed any part of this step without noting it.
-            stored = warehouse.read(table).where(F.col(BATCH_ID).between(low, high - 1))
-            part = align(part, stored.schema).exceptAll(stored)
-        warehouse.append(table, part)
-        warehouse.annotate(table, replace(reserved, reached=high).note(load))
+        with Scratch(warehouse.spark) as scratch:
+            if progress is not None and low == reserved.reached:
+                # The stopped attempt may have committed any part of this step without noting it.
+                stored = read_batches(warehouse, table, low, high - 1).drop(PART)
+                part = _not_stored(align(part, stored.schema), stored, size, scratch)
+            warehouse.append(table, part)
+        # While a load was stopped, another may have stored higher batches.
+        summary = {_HIGHEST: high - 1} if progress is None else None
+        warehouse.annotate(table, replace(reserved, reached=high).note(load), summary)
         on_commit(range(low, high))
     warehouse.drop(staging)
     return range(first, reserved.stop)
@@ -154,11 +197,20 @@ def _reserve(
     batches = (runs.count + batching.size - 1) // batching.size
     reserved = _Reservation(batching.size, first, first, first + batches)
     # A new table is born with its note: were it seen empty, a restart would number differently.
-    warehouse.ensure(table, _in_batch(rows, F.lit(0)).schema, reserved.note(load))
+    layout = Layout.by_batch(warehouse.spark, BATCH_ID)
+    warehouse.ensure(table, _in_batch(rows, F.lit(0)).schema, reserved.note(load), layout)
     warehouse.annotate(table, reserved.note(load))
     return runs, reserved
 
 
+def _not_stored(rows: DataFrame, stored: DataFrame, size: int, scratch: Scratch) -> DataFrame:
+    """Counts settle the batches that are absent or full. Only the others are compared by row."""
+    begun = scratch.stage(stored.groupBy(BATCH_ID).count())
+    torn = begun.where(F.col("count") < size)
+    wanted, written = (side.join(torn, BATCH_ID, "left_semi") for side in (rows, stored))
+    return rows.join(begun, BATCH_ID, "left_anti").unionByName(wanted.exceptAll(written))
+
+
 def _staging_table(table: str, load: Load) -> str:
     return f"{table}__{load.tag}"
 

@@ -71,15 +71,19 @@ class Load:
         warehouse.replace_partition(table, rows, **{LOAD_ID: str(self)})
 
 
+def begun_loads(warehouse: Warehouse, table: str) -> list[Progress]:
+    """The progress of every load that the table knows."""
+    notes = warehouse.notes(table)
+    return [Progress.parse(notes[tag]) for tag in notes if tag.startswith(_TAG_PREFIX)]
+
+
 def unfinished_loads(warehouse: Warehouse, table: str) -> list[Progress]:
     """The progress of every load that has begun in the table and not ended."""
-    notes = warehouse.notes(table)
-    begun = [Progress.parse(notes[tag]) for tag in notes if tag.startswith(_TAG_PREFIX)]
-    return [progress for progress in begun if not progress.done]
+    return [progress for progress in begun_loads(warehouse, table) if not progress.done]
 
 
 def refuse_during_load(warehouse: Warehouse, table: str) -> None:
     """Fail if a stopped load still has to compare its rows with those that it stored."""
     stopped = [progress.load.writer for progress in unfinished_loads(warehouse, table)]
     if stopped:
-        raise RuntimeError(f"a load into {table} has not finished; first restart {stopped}")
+        raise RuntimeError(f"a load into {table} has not finished; restart or undo {stopped}")

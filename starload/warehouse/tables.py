@@ -2,21 +2,26 @@
 
 import atexit
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict
 from secrets import randbelow
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starload.functions.names import literal, quoted
 from starload.operators.schema import align, upper_names, warehouse_type
 from starload.runtime import scratch_folder, unique_name
+from starload.warehouse.layouts import PART, Layout
 
 Notes = Mapping[str, object]
 
-_NOTE_PREFIX = "starload."
+# Table properties, and the prefixes of their names.
+_NOTE, _SUMMARY = "starload.", "starload_summary."
+_LAYOUT, _REPLACED = "starload_layout", "starload_replaced_parts"
 _REWRITES = "rewrites"
-_NEXT, _PREVIOUS = "__NEXT", "__PREVIOUS"
+_NEXT, _PREVIOUS, _PATCH = "__NEXT", "__PREVIOUS", "__PATCH"
 
 
 class Warehouse:
@@ -53,15 +58,39 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame:
         """The rows that the table holds now. A missing table is an error."""
-        name = self.qualified(self._current(table))
-        self.spark.catalog.refreshTable(name)
-        return self.spark.table(name)
-
-    def ensure(self, table: str, schema: T.StructType, notes: Notes | None = None) -> None:
+        return self._stored(table).drop(PART)
+
+    def read_parts(self, table: str, parts: Collection[int] | None = None) -> DataFrame:
+        """The rows of some parts or all, with ``PART``. A table without a layout is part 0."""
+        rows = self._stored(table)
+        rows = rows if PART in rows.columns else rows.withColumn(PART, F.lit(0).cast("long"))
+        return rows if parts is None else rows.where(F.col(PART).isin(list(parts)))
+
+    def layout(self, table: str) -> Layout | None:
+        """How the table is cut into parts, if it is."""
+        stored = self._properties(self._current(table), _LAYOUT).get("")
+        return stored and _parse_layout(stored)
+
+    def parts_for(self, table: str, rows: DataFrame) -> list[int] | None:
+        """The only parts that can hold rows like these, or None if that may be any of them."""
+        layout = self.layout(table)
+        if not layout or layout.column not in map(str.upper, rows.columns):
+            return None
+        if len(self._parts(self._current(table))) < 2:
+            return None
+        return [part for (part,) in rows.select(layout.part()).distinct().collect()]
+
+    def ensure(
+        self,
+        table: str,
+        schema: T.StructType,
+        notes: Notes | None = None,
+        layout: Layout | None = None,
+    ) -> None:
         """Create an empty table with the warehouse's column types, unless it exists."""
         self._finish_swap(table)
         typed = [T.StructField(field.name, warehouse_type(field.dataType)) for field in schema]
-        self._create(table, T.StructType(typed), notes=notes)
+        self._create(table, T.StructType(typed), notes=notes, layout=layout)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Append rows by column name, creating the table if needed. Other columns are refused."""
@@ -74,23 +103,16 @@ class Warehouse:
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         notes: Notes | None = None,
-        before_swap: Callable[[], None] = lambda: None,
+        layout: Layout | None = None,
     ) -> None:
         """Make the table hold exactly these rows, with their own columns and types.
 
         The rows may be derived from the table itself. They are written beside it and swapped in
         by renaming, so a failure at any point leaves either the old or the new table whole.
-        ``before_swap`` is called in between, and can call the swap off by raising an error.
         """
+        self._write_next(table, rows, partition_by, notes, layout)
         self._finish_swap(table)
-        self._drop(table + _NEXT)
-        self._create(table + _NEXT, upper_names(rows).schema, partition_by, notes)
-        self._insert(table + _NEXT, rows)
-        before_swap()
-        if self._listed(table):
-            self._rename(table, table + _PREVIOUS)
-        self._rename(table + _NEXT, table)
-        self._drop(table + _PREVIOUS)
+        self._swap(table)
 
     def rewrite(
         self,
@@ -98,12 +120,35 @@ class Warehouse:
         rows: DataFrame,
         notes: Notes | None = None,
         before_swap: Callable[[], None] = lambda: None,
+        parts: Collection[int] | None = None,
     ) -> None:
-        """Like :meth:`replace`, but keep the table's columns, partitioning and earlier notes."""
+        """Put rows in place of some ``parts``, or of all, keeping the table's columns and layout.
+
+        Earlier notes stay unless ``notes`` sets them to None. The rows are written beside the
+        table, and ``before_swap`` can then still call the change off by raising an error. One
+        rename commits it. Files of parts that neither are replaced nor gain rows are left alone.
+        """
+        layout = self.layout(table)
+        partition_by = () if layout else self._partitioning(table)
+        stored = self._stored(table)
+        if not (layout and PART in rows.columns):
+            rows, stored = rows.drop(PART), stored.drop(PART)
+        earlier = self.notes(table)
+        notes = {**earlier, **(notes or {}), _REWRITES: int(earlier.get(_REWRITES, 0)) + 1}
+        self._write_next(table, align(rows, stored.schema), partition_by, notes, layout)
+        self._finish_swap(table)
+
+        untouched = self._parts(table) - set(parts) if layout and parts is not None else set()
+        gaining = untouched and untouched & self._parts(table + _NEXT)
+        if gaining:
+            self._insert(table + _NEXT, self.read_parts(table, gaining))
+        before_swap()
+        if untouched == gaining:
+            self._swap(table)
+            return
+        self._set(table + _NEXT, {_REPLACED: sorted({*parts, *self._parts(table + _NEXT)})})
+        self._rename(table + _NEXT, table + _PATCH)
         self._finish_swap(table)
-        rows = align(rows, self.read(table).schema)
-        notes = {**self.notes(table), **(notes or {}), _REWRITES: self.rewrites(table) + 1}
-        self.replace(table, rows, self._partitioning(table), notes, before_swap)
 
     def rewrites(self, table: str) -> int:
         """How often the table was rewritten. While this stays the same, rows were only added."""
@@ -132,24 +177,23 @@ class Warehouse:
 
     def drop(self, table: str) -> None:
         """Drop the table. An absent table is no error."""
-        for name in (table + _NEXT, table + _PREVIOUS, table):
+        for name in (table + _NEXT, table + _PREVIOUS, table + _PATCH, table):
             self._drop(name)
 
     def notes(self, table: str) -> dict[str, str]:
         """The notes that jobs left on the table; none for a missing table."""
-        if not self.exists(table):
-            return {}
-        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(self._current(table))}")
-        return {
-            key.removeprefix(_NOTE_PREFIX): value
-            for key, value in properties.collect()
-            if key.startswith(_NOTE_PREFIX)
-        }
-
-    def annotate(self, table: str, notes: Notes) -> None:
-        """Add or change notes on an existing table."""
+        holder = table + _PATCH if self._listed(table + _PATCH) else self._current(table)
+        return self._properties(holder, _NOTE)
+
+    def annotate(self, table: str, notes: Notes, summary: Mapping[str, int] | None = None) -> None:
+        """Add or change notes, and figures of the :meth:`summary`, on an existing table."""
         self._finish_swap(table)
-        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET {_properties(notes)}")
+        self._set(table, {**_prefixed(_NOTE, notes), **_prefixed(_SUMMARY, summary)})
+
+    def summary(self, table: str) -> dict[str, int]:
+        """Figures about the stored rows that save a scan. Any write discards them as it begins."""
+        figures = {} if self._listed(table + _PATCH) else self._properties(table, _SUMMARY)
+        return {name: int(value) for name, value in figures.items()}
 
     def _listed(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(table))
@@ -159,8 +203,41 @@ class Warehouse:
         in_swap = not self._listed(table) and self._listed(table + _PREVIOUS)
         return table + _PREVIOUS if in_swap else table
 
+    def _table(self, name: str) -> DataFrame:
+        self.spark.catalog.refreshTable(self.qualified(name))
+        return self.spark.table(self.qualified(name))
+
+    def _stored(self, table: str) -> DataFrame:
+        """A committed patch counts even if it has not been copied into the table yet."""
+        rows = self._table(self._current(table))
+        if not self._listed(table + _PATCH):
+            return rows
+        kept = rows.where(~F.col(PART).isin(self._replaced_parts(table)))
+        return kept.unionByName(self._table(table + _PATCH))
+
+    def _write_next(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str],
+        notes: Notes | None,
+        layout: Layout | None,
+    ) -> None:
+        self._drop(table + _NEXT)
+        schema = upper_names(rows).drop(PART).schema
+        self._create(table + _NEXT, schema, partition_by, notes, layout)
+        self._insert(table + _NEXT, rows)
+
+    def _swap(self, table: str) -> None:
+        if self._listed(table):
+            self._rename(table, table + _PREVIOUS)
+        self._rename(table + _NEXT, table)
+        self._drop(table + _PREVIOUS)
+
     def _finish_swap(self, table: str) -> None:
-        """Undo a swap that stopped between its renames, or tidy up after one that got past them."""
+        """Undo a swap that stopped between its renames, or complete one that got past them."""
+        if self._listed(table + _PATCH):
+            self._apply_patch(table)
         if not self._listed(table + _PREVIOUS):
             return
         if self._listed(table):
@@ -168,24 +245,63 @@ class Warehouse:
         else:
             self._rename(table + _PREVIOUS, table)
 
+    def _apply_patch(self, table: str) -> None:
+        """Exchange the replaced parts and the notes. This can be repeated after any stop."""
+        specs = [f"PARTITION ({PART} = {part})" for part in self._replaced_parts(table)]
+        if specs:
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {', '.join(specs)}")
+        self._insert(table, self._table(table + _PATCH))
+        notes = self._properties(table + _PATCH, _NOTE)
+        self._unset(table, [_NOTE + name for name in self._properties(table, _NOTE) - notes.keys()])
+        self._set(table, _prefixed(_NOTE, notes))
+        self._drop(table + _PATCH)
+
+    def _replaced_parts(self, table: str) -> list[int]:
+        return json.loads(self._properties(table + _PATCH, _REPLACED)[""])
+
+    def _parts(self, table: str) -> set[int]:
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
+        return {int(spec.rpartition("=")[2]) for (spec,) in listed}
+
     def _partitioning(self, table: str) -> list[str]:
-        described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)} AS JSON")
+        name = self.qualified(self._current(table))
+        described = self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON")
         return json.loads(described.first()[0]).get("partition_columns", [])
 
+    def _properties(self, table: str, prefix: str) -> dict[str, str]:
+        if not self._listed(table):
+            return {}
+        listed = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect()
+        return {key.removeprefix(prefix): value for key, value in listed if key.startswith(prefix)}
+
+    def _set(self, table: str, properties: Notes) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET {_properties(properties)}")
+
+    def _unset(self, table: str, names: list[str]) -> None:
+        if names:
+            listed = ", ".join(map(literal, names))
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} UNSET TBLPROPERTIES ({listed})")
+
     def _create(
         self,
         table: str,
         schema: T.StructType,
         partition_by: Sequence[str] = (),
         notes: Notes | None = None,
+        layout: Layout | None = None,
     ) -> None:
         if self._listed(table):
             return
+        properties = _prefixed(_NOTE, notes)
+        if layout:
+            schema, partition_by = T.StructType([*schema]).add(PART, T.LongType()), [PART]
+            # In hexadecimal, as Spark hides a property that holds a word like "token".
+            properties[_LAYOUT] = json.dumps(asdict(layout)).encode().hex()
         clauses = [f"CREATE TABLE {self.qualified(table)} ({_columns(schema)}) USING parquet"]
         if partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
-        if notes:
-            clauses.append(_properties(notes))
+        if properties:
+            clauses.append(_properties(properties))
         self.spark.sql(" ".join(clauses))
 
     def _insert(self, table: str, rows: DataFrame, partition: Mapping | None = None) -> None:
@@ -198,8 +314,13 @@ class Warehouse:
             statement = f"INSERT OVERWRITE {target} PARTITION ({', '.join(pairs)})"
         else:
             statement = f"INSERT INTO {target}"
+        properties = self._properties(table, "")
+        derived = [PART] if _LAYOUT in properties and PART not in rows.columns else []
         spark.catalog.refreshTable(name)
-        rows = align(rows, spark.table(name).drop(*partition or ()).schema)
+        rows = align(rows, spark.table(name).drop(*partition or derived).schema)
+        if derived:
+            rows = rows.withColumn(PART, _parse_layout(properties[_LAYOUT]).part())
+        self._unset(table, [key for key in properties if key.startswith(_SUMMARY)])
         # Spark uncaches what it was given as a view, so it must not be given the caller's rows.
         spark.sql(statement + " SELECT * FROM {rows}", rows=rows.where("true"))
 
@@ -222,6 +343,14 @@ def _columns(schema: T.StructType) -> str:
     return T.StructType(fields).toNullable().toDDL()
 
 
-def _properties(notes: Notes) -> str:
-    pairs = [f"{literal(_NOTE_PREFIX + key)} = {literal(value)}" for key, value in notes.items()]
+def _parse_layout(stored: str) -> Layout:
+    return Layout(**json.loads(bytes.fromhex(stored)))
+
+
+def _prefixed(prefix: str, values: Notes | None) -> dict[str, object]:
+    return {prefix + key: value for key, value in (values or {}).items() if value is not None}
+
+
+def _properties(properties: Notes) -> str:
+    pairs = [f"{literal(key)} = {literal(value)}" for key, value in properties.items()]
     return f"TBLPROPERTIES ({', '.join(pairs)})"

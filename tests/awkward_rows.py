@@ -75,6 +75,12 @@ EXTRA_ROWS = {
         (10**9 + 4, datetime(2021, 3, 14, 2, 30), 1, "In The Gap"),
         (10**9 + 5, datetime(2020, 1, 1), 0, "No Job"),
     ],
+    "hire_arrivals": [
+        *[(-1 - n, datetime(2021, 5, 6), "1", time, "1", "1") for n, time in enumerate(TIMES)],
+        (-20, datetime(2021, 7, 30, 23, 59, 59, 999_999), "2", MAY, "1", "1"),
+        (-21, datetime(2021, 7, 31), "3", MAY, "1", "1"),
+        (-22, datetime(2020, 1, 1), None, "2201-05-05T12:00:00Z", None, None),
+    ],
     "employee_profiles": [
         (
             -1,

@@ -55,6 +55,10 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def files_of(warehouse, table):
+    return set(warehouse.read(table).inputFiles())
+
+
 def open_in_duckdb(folder):
     connection = duckdb.connect()
     for table in TABLES:

@@ -1,18 +1,22 @@
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from starload.operators.schema import SchemaError
 from starload.plans import loading, maintenance
+from starload.plans.counts import named_counts
 from starload.plans.model import ABOVE_MEAN_REPORT, DEPARTMENTS, HIRES, JOBS, QUARTERLY_REPORT
 from starload.plans.refresh import refresh_quarterly_report
+from starload.plans.reports import quarterly_report
+from starload.runtime import session_settings
 from starload.warehouse.batches import Batching
 from starload.warehouse.loads import Load
 from starload.warehouse.rejects import rejects_table
 from starload.warehouse.tables import Warehouse
 from tests import golden
-from tests.support import HIRES_DDL, STORED_DDL, Stop, bag, values
+from tests.support import HIRES_DDL, STORED_DDL, Stop, bag, files_of, table_names, values
 
 BAD_HIRE = ("19", "p19", "", "tbd", " ")
 
@@ -141,11 +145,65 @@ def test_compaction_merges_files_and_keeps_each_year_together(warehouse, source)
     assert len(hires.inputFiles()) == 1 and len(places) == 36 and places == sorted(places)
 
 
+def test_after_compaction_a_yearly_report_can_skip_most_files(spark, frame, warehouse):
+    def files_that_may_hold_2021():
+        footers = [pq.read_metadata(name) for name in files_of(warehouse, HIRES)]
+        times = [footer.row_group(0).column(2).statistics for footer in footers]
+        return sum(own.min < "2022" and own.max >= "2021" for own in times), len(times)
+
+    years = [(str(n), "p", f"{2020 + n % 4}-05-05T12:00:00Z", "1", "1") for n in range(8)]
+    for _ in range(4):
+        loading.append_hires(warehouse, frame(HIRES_DDL, years))
+    assert files_that_may_hold_2021() == (4, 4)
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": 8}):
+        maintenance.compact_hires(warehouse)
+    assert files_that_may_hold_2021() == (1, 4)
+
+
 def test_changes_to_stored_hires_wait_for_a_stopped_load_and_name_it(warehouse, source):
     load = Load("hourly")
     with pytest.raises(Stop):
         loading.append_hires(warehouse, source.hires, Batching(7, 7), load, stop_at(HIRES))
     with pytest.raises(RuntimeError, match="has not finished.*hourly"):
-        maintenance.roll_back(warehouse, 0)
+        maintenance.deduplicate_hires(warehouse)
     with pytest.raises(RuntimeError, match="has not finished.*hourly"):
         loading.upsert_hires(warehouse, source.hires)
+
+
+def test_a_rollback_abandons_a_stopped_load(warehouse, source):
+    with pytest.raises(Stop):
+        loading.append_hires(warehouse, source.hires, Batching(7, 7), Load("d1"), stop_at(HIRES))
+    maintenance.roll_back(warehouse, 0)
+    assert warehouse.read(HIRES).isEmpty()
+    assert table_names(warehouse) == ["hired_employees", "hired_employees_rejected"]
+    loading.upsert_hires(warehouse, source.hires)
+    assert warehouse.read(HIRES).count() == 18
+
+
+def test_a_run_that_was_rolled_back_can_be_run_again(warehouse, source):
+    loading.load_and_report(warehouse, source, run_id="d1")
+    maintenance.roll_back(warehouse, 0)
+    assert warehouse.read(QUARTERLY_REPORT).isEmpty()
+    assert warehouse.read(ABOVE_MEAN_REPORT).isEmpty()
+    loading.load_and_report(warehouse, source, run_id="d1")
+    assert warehouse.read(HIRES).count() == 18
+    assert bag(warehouse.read(QUARTERLY_REPORT)) == bag(golden.QUARTERLY)
+    assert bag(warehouse.read(ABOVE_MEAN_REPORT)) == bag(golden.ABOVE_MEAN)
+
+
+def test_malformed_times_add_up_from_run_to_run(frame, warehouse):
+    source = golden.star(frame, golden.hires_of(1, 2, time="soon"))
+    assert [loading.load_and_report(warehouse, source).malformed_times for _ in "ab"] == [2, 4]
+
+
+def test_a_refresh_equals_a_rebuild_after_the_dimensions_changed(frame, warehouse):
+    old = [("1", "p", "2021-01-01T0:0:0Z", 1, job, 1) for job in (1, 9)]
+    new = [("2", "p", "2021-01-01T0:0:0Z", 1, 1, 2)]
+    refresh_quarterly_report(warehouse, golden.star(frame)._replace(hires=frame(STORED_DDL, old)))
+
+    star = golden.star(frame, jobs=[(1, "Renamed"), (9, "Formerly Unknown")])
+    # The old batch is withheld, so the refresh cannot have read it again.
+    refresh_quarterly_report(warehouse, star._replace(hires=frame(STORED_DDL, new)))
+    rebuilt = quarterly_report(named_counts(star._replace(hires=frame(STORED_DDL, old + new))))
+    assert bag(warehouse.read(QUARTERLY_REPORT).drop("ADDED")) == bag(rebuilt)
+    assert sorted(values(rebuilt, "Q1")) == [1, 2]

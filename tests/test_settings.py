@@ -10,12 +10,15 @@ import pytest
 import starload
 from starload.cli import main
 from starload.operators.schema import SchemaError
-from starload.plans.model import ABOVE_MEAN_REPORT, SOURCE_SCHEMAS
+from starload.plans.model import ABOVE_MEAN_REPORT, HIRES, JOBS, SOURCE_SCHEMAS
 from starload.plans.settings import Settings, SettingsError, read_sources, run_with_settings
+from starload.queries import shared_sql
+from starload.queries.inputs import read
 from starload.runtime import unique_name
 from starload.sources.csv import write_csv
 from starload.sources.jdbc import Database
 from starload.sources.specs import DatabaseSource, FileSource
+from starload.warehouse.rejects import rejects_table
 from starload.warehouse.tables import Warehouse
 from tests import golden
 from tests.support import bag
@@ -92,6 +95,46 @@ def test_sources_can_be_tables_and_files_of_any_format(spark, frame, tmp_path):
     assert bag(Warehouse(spark, schema).read(ABOVE_MEAN_REPORT)) == bag(golden.ABOVE_MEAN)
 
 
+def run_from_csv(spark, folder):
+    schema = unique_name()
+    changes = {"sources": {"format": "csv", "path": str(folder)}, "target": {"schema": schema}}
+    run_with_settings(spark, Settings.from_json(json.dumps(settings_for(folder, **changes))))
+    return Warehouse(spark, schema)
+
+
+def test_the_tables_as_csv_load_the_same_hires(spark, snapshot, duck, tmp_path):
+    for table in SOURCE_SCHEMAS:
+        write_csv(read(spark, snapshot, table), f"{tmp_path}/{table}.csv")
+    stored = run_from_csv(spark, tmp_path).read(HIRES).select("ID", "NAME")
+    expected = duck.sql(f"SELECT nullif(id, ''), nullif(name, '') FROM {shared_sql.ACCEPTED_HIRES}")
+    assert bag(stored) == bag(expected.fetchall())
+    assert not stored.where(stored.NAME.contains("\n")).isEmpty()
+
+
+def test_bad_csv_records_reach_the_side_tables_and_the_run_goes_on(spark, tmp_path):
+    # The records are made up, and some are corrupted on purpose.
+    bad_hires = ["2,cut short", '3,"closed"early,,1,1', '4,"left open,,1,1']
+    files = {
+        "hired_employees": [
+            *["id,name,datetime,department_id,job_id", '1,"two\nlines",,1,1'],
+            *[*bad_hires, "5,after,,1,1", '6,"a,b",,1,1'],
+        ],
+        "departments": ["id,department", "1,Audit"],
+        "jobs": ["id,job", "1,Clerk", "tbd,Planner", "2"],
+    }
+    for table, lines in files.items():
+        (tmp_path / f"{table}.csv").write_text("\r\n".join(lines))
+    warehouse = run_from_csv(spark, tmp_path)
+    assert bag(warehouse.read(HIRES).select("NAME")) == bag([("two\nlines",), ("after",), ("a,b",)])
+    assert bag(warehouse.read(rejects_table(HIRES)).select("LINE", "REJECT_REASON")) == bag(
+        (line, "malformed") for line in bad_hires
+    )
+    assert warehouse.read(JOBS).collect() == [(1, "Clerk")]
+    assert bag(warehouse.read(rejects_table(JOBS)).select("ID", "LINE", "REJECT_REASON")) == bag(
+        [("tbd", None, "bad_id"), (None, "2", "malformed")]
+    )
+
+
 def test_typed_hires_are_read_as_text_and_other_columns_are_refused(spark, frame, tmp_path):
     typed = "id int, name string, datetime timestamp_ntz, department_id double, job_id double"
     hires = frame(typed, [(1, "p", datetime(2021, 3, 14, 2, 30, 0, 5), 7.0, float("nan"))])
@@ -100,7 +143,7 @@ def test_typed_hires_are_read_as_text_and_other_columns_are_refused(spark, frame
         rows.write.parquet(f"{tmp_path}/{name}")
         files[name] = FileSource("parquet", f"{tmp_path}/{name}")
     expected = [("1", "p", "2021-03-14T02:30:00Z", "7.0", None)]
-    assert read_sources(spark, files).hires.collect() == expected
+    assert read_sources(spark, files).star.hires.collect() == expected
     with pytest.raises(SchemaError, match="DEPARTMENT"):
         read_sources(spark, {**files, "jobs": files["departments"]})
 
