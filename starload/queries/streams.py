@@ -3,10 +3,9 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.numbers import serial_number
 from starload.plans.model import ABOVE_MEAN_REPORT, HIRES, JOBS, QUARTERLY_REPORT, Star
 from starload.queries.inputs import lower_names, read, source_star, warehouse_copy
 from starload.streaming import loading, quarters, reports
@@ -63,18 +62,21 @@ def stream_rolling_hires(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_close_quarters(spark: SparkSession, folder: str) -> DataFrame:
-    """The quarters that were closed while the hires arrived in order of their numbers."""
-    warehouse = _replay_hires(spark, folder, quarters.close_quarters, serial_number(F.col("id")))
+    """The quarters whose grace period ended while the feed of arrivals was delivered in order."""
+    warehouse, star = Warehouse.scratch(spark), source_star(spark, folder)
+    arrived_at = F.col("arrived_at")
+
+    def job(hires: DataFrame) -> StreamJob:
+        return quarters.close_quarters(warehouse, star._replace(hires=hires), arrived_at)
+
+    replay(read(spark, folder, "hire_arrivals"), job, arrival=F.unix_date(arrived_at.cast("date")))
     return warehouse.read(quarters.CLOSED_QUARTERS).drop(LOAD_ID)
 
 
 def _replay_hires(
-    spark: SparkSession,
-    folder: str,
-    job: Callable[[Warehouse, Star], StreamJob],
-    arrival: Column | None = None,
+    spark: SparkSession, folder: str, job: Callable[[Warehouse, Star], StreamJob]
 ) -> Warehouse:
     """The warehouse of a job that got the hires as a stream while the dimensions stood still."""
     warehouse, star = Warehouse.scratch(spark), source_star(spark, folder)
-    replay(star.hires, lambda hires: job(warehouse, star._replace(hires=hires)), arrival=arrival)
+    replay(star.hires, lambda hires: job(warehouse, star._replace(hires=hires)))
     return warehouse

@@ -41,3 +41,14 @@ FROM (
     WHERE department_id <> '' AND department_key IN (SELECT id FROM departments))
 WHERE isodow(window_start) = 1 GROUP BY department_key, window_start
 """
+
+STREAM_CLOSE_QUARTERS = f"""
+SELECT year(hired_at)::INT AS HIRE_YEAR, quarter(hired_at)::INT AS HIRE_QUARTER,
+       department AS DEPARTMENT, job AS JOB, count(*) AS TOTAL_HIRED
+FROM (
+    SELECT *, date_trunc('quarter', hired_at) + INTERVAL 3 MONTH + INTERVAL 30 DAY AS closes_at
+    FROM {sql.named(sql.keyed("hire_arrivals", sql.text_key), "departments", "jobs", year=None)})
+WHERE arrived_at < closes_at AND closes_at <= (SELECT max(arrived_at) FROM hire_arrivals)
+    AND department IS NOT NULL AND job IS NOT NULL
+GROUP BY ALL
+"""

@@ -25,20 +25,17 @@ class StreamJob:
     After a stop Spark hands over the last delivery again, with the same :class:`Load`, so
     ``handle`` gets exactly-once results from the warehouse's repeatable writes. ``mode`` is the
     output mode: ``append`` for plain rows, ``update`` or ``complete`` for an aggregate, whose
-    state is kept in ``partitions`` parts; by default, the session's shuffle partitions.
+    state is kept in as many parts as the session has shuffle partitions.
     """
 
     stream: DataFrame
     handle: Callable[[DataFrame, Load], None]
     mode: str = "append"
-    partitions: int | None = None
 
     def start(self, checkpoint: str, **trigger: str | bool) -> StreamingQuery:
         """Start, or go on from, ``checkpoint``. Without a trigger, stop once caught up."""
         spark = self.stream.sparkSession
         settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
-        if self.partitions:
-            settings["spark.sql.shuffle.partitions"] = self.partitions
         writer = self.stream.writeStream.outputMode(self.mode).foreachBatch(self._deliver)
         writer = writer.trigger(**(trigger or {"availableNow": True}))
         # A query takes its own copy of the settings as it starts.

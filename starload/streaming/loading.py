@@ -73,11 +73,14 @@ def file_tallies(warehouse: Warehouse) -> DataFrame:
 def upsert_job_titles(warehouse: Warehouse, changes: DataFrame) -> StreamJob:
     """Merge title changes into the jobs table. A job's latest change wins, whenever it arrives.
 
-    The state holds the winning change of each job. Changes without a job are set aside.
+    The state holds the winning change of each job and the delivery that first brought it, so a
+    late or redelivered change is not passed on. Changes without a job are set aside, once each.
     """
     unattributed = F.when(F.col("id").isNull(), F.col("change_id"))
-    winner = F.max(F.struct("changed_at", "change_id", "job")).alias("winner")
-    winners = changes.groupBy("id", unattributed).agg(winner).select("id", "winner.*")
+    stamped = changes.withColumn("age", -F.unix_micros(F.current_timestamp()))
+    winner = F.max(F.struct("changed_at", "change_id", "job", "age")).alias("winner")
+    state = stamped.groupBy("id", unattributed).agg(winner, F.min("age").alias("newest"))
+    winners = state.where("winner.age = newest").select("id", "winner.*").drop("age")
 
     def merge(delivery: DataFrame, load: Load) -> None:
         titles, rejected = screen(delivery, {"missing_id": F.col("id").isNull()})

@@ -6,7 +6,7 @@ be dropped rather than kept, and one mistyped year would close every quarter bef
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.times import parse_time, quarter_index
@@ -21,34 +21,38 @@ CLOSED_QUARTERS = "CLOSED_QUARTERS"
 TIMELY_COUNTS = "TIMELY_HIRE_COUNTS"
 LATE_HIRES = "LATE_HIRES"
 
-_CLOCK_SHARE = 0.9
 _FIRST_OPEN = "first_open_quarter"
 
 
-def close_quarters(warehouse: Warehouse, star: Star, grace_days: int = 30) -> StreamJob:
+def close_quarters(
+    warehouse: Warehouse, star: Star, arrived_at: Column, grace_days: int = 30
+) -> StreamJob:
     """Publish each quarter's hires per department and job when its grace period has ended.
 
-    The clock is the day by which nine in ten hires of a delivery had happened; it never runs
-    backwards. Once it is more than ``grace_days`` past a quarter's last day, the quarter goes to
-    ``CLOSED_QUARTERS`` with everything delivered so far. Hires that arrive for a closed quarter
-    go to ``LATE_HIRES`` unchanged.
+    ``arrived_at`` is the receiver's clock for each hire: a column of the feed, or the present
+    time. Hire times never move it. Once a hire has arrived more than ``grace_days`` after a
+    quarter's last day, the quarter goes to ``CLOSED_QUARTERS``. A hire that arrives after its own
+    quarter's grace period, or is delivered after the closing, goes to ``LATE_HIRES`` unchanged.
+    A feed that is delivered in order thus gives the same result however it is cut up.
     """
+    in_grace = quarter_index(F.date_sub(arrived_at.cast("date"), grace_days))
 
     def handle(hires: DataFrame, load: Load) -> None:
         if load.progress(warehouse, CLOSED_QUARTERS):
             return
         was_open = int(warehouse.notes(CLOSED_QUARTERS).get(_FIRST_OPEN, 0))
 
-        late = hires.where(quarter_index(parse_time(F.col("datetime"))) < was_open)
-        counts = count_by_keys(hires, period=quarter_index(F.col("hired_at")))
-        timely = counts.where(F.col("period") >= was_open)
-        reached, *_ = run_together(
+        hired_in = quarter_index(parse_time(F.col("datetime")))
+        is_late = hired_in < F.greatest(in_grace, F.lit(was_open))
+        late = hires.where(is_late)
+        timely = count_by_keys(hires.where(~is_late), period=quarter_index(F.col("hired_at")))
+        (reached,), *_ = run_together(
             warehouse.spark,
-            partial(_quarter_in_grace, hires, grace_days),
+            hires.agg(F.max(in_grace)).first,
             partial(load.store, warehouse, LATE_HIRES, late),
             partial(load.store, warehouse, TIMELY_COUNTS, timely),
         )
-        first_open = max(was_open, reached)
+        first_open = max(was_open, reached or 0)
         if first_open > was_open or not warehouse.exists(CLOSED_QUARTERS):
             closing = _report(warehouse, star, range(was_open, first_open))
             load.store(warehouse, CLOSED_QUARTERS, closing)
@@ -57,14 +61,6 @@ def close_quarters(warehouse: Warehouse, star: Star, grace_days: int = 30) -> St
     return StreamJob(star.hires, handle)
 
 
-def _quarter_in_grace(hires: DataFrame, grace_days: int) -> int:
-    """The earliest quarter that a delivery's clock leaves open; 0 if it has no valid time."""
-    # An exact percentile keeps one count per distinct value, and these values are calendar days.
-    day = F.unix_date(parse_time(F.col("datetime")).cast("date"))
-    clock = F.floor(F.percentile(day, _CLOCK_SHARE)).cast("int")
-    return hires.agg(quarter_index(F.date_from_unix_date(clock - grace_days))).first()[0] or 0
-
-
 def _report(warehouse: Warehouse, star: Star, periods: range) -> DataFrame:
     period = F.col("period")
     counts = warehouse.read(TIMELY_COUNTS).where(period.between(periods.start, periods.stop - 1))

@@ -1,8 +1,8 @@
 """Keep reports current as hires arrive.
 
-The state holds counts per key, never hires, and has no watermark, so a hire counts however late
-it is. Names are joined to the counts when a report is published, and publishing replaces the
-report, so doing it twice does no harm.
+Only counts are kept, never hires, and there is no watermark, so a hire counts however late it is.
+The two published reports add each delivery's counts to stored totals, exactly once, so their work
+follows the size of the delivery and not that of the report.
 """
 
 from pyspark.sql import DataFrame
@@ -10,34 +10,38 @@ from pyspark.sql import functions as F
 
 from starload.functions.times import week_start
 from starload.plans.cleaning import known_ids, with_key, with_time
-from starload.plans.counts import count_by_keys, with_names
+from starload.plans.counts import named_counts, sum_by
 from starload.plans.model import ABOVE_MEAN_REPORT, QUARTERLY_REPORT, REPORT_YEAR, Star
 from starload.plans.reports import above_mean_report, quarterly_report
 from starload.streaming.jobs import StreamJob
 from starload.warehouse.loads import Load
 from starload.warehouse.tables import Warehouse
+from starload.warehouse.upsert import add_counts
 
+DEPARTMENT_HIRES = "DEPARTMENT_HIRES"
 ROLLING_HIRES = "ROLLING_HIRES"
 
 
 def track_quarterly_report(warehouse: Warehouse, star: Star, year: int = REPORT_YEAR) -> StreamJob:
-    """Republish the quarterly report after each delivery of the star's streaming hires."""
+    """Add each delivery of the star's streaming hires to the stored quarterly report."""
 
-    def publish(counts: DataFrame, _: Load) -> None:
-        named = with_names(counts, star.departments, star.jobs)
-        warehouse.replace(QUARTERLY_REPORT, quarterly_report(named))
+    def publish(hires: DataFrame, load: Load) -> None:
+        counts = quarterly_report(named_counts(star._replace(hires=hires), year))
+        add_counts(warehouse, QUARTERLY_REPORT, counts, ["DEPARTMENT", "JOB"], load)
 
-    return StreamJob(count_by_keys(star.hires, year), publish, "complete")
+    return StreamJob(star.hires, publish)
 
 
 def track_above_mean_report(warehouse: Warehouse, star: Star, year: int = REPORT_YEAR) -> StreamJob:
-    """Republish the departments above the mean after each delivery; they can enter and leave."""
+    """Keep one total per department, and republish those above the mean after each delivery."""
 
-    def publish(counts: DataFrame, _: Load) -> None:
-        named = with_names(counts, star.departments, star.jobs)
-        warehouse.replace(ABOVE_MEAN_REPORT, above_mean_report(named, star.departments))
+    def publish(hires: DataFrame, load: Load) -> None:
+        counts = sum_by(named_counts(star._replace(hires=hires), year), "department")
+        add_counts(warehouse, DEPARTMENT_HIRES, counts, ["DEPARTMENT"], load)
+        report = above_mean_report(warehouse.read(DEPARTMENT_HIRES), star.departments)
+        warehouse.replace(ABOVE_MEAN_REPORT, report)
 
-    return StreamJob(count_by_keys(star.hires, year), publish, "complete")
+    return StreamJob(star.hires, publish)
 
 
 def track_rolling_hires(

@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from starload.plans.model import ABOVE_MEAN_REPORT, CSV_HIRES, HIRES, JOBS
-from starload.queries import reports_sql, streams, streams_sql
+from starload.plans.model import ABOVE_MEAN_REPORT, CSV_HIRES, HIRES, JOBS, QUARTERLY_REPORT
+from starload.queries import streams, streams_sql
 from starload.queries.inputs import TABLES
 from starload.sources.csv import name_lines
 from starload.streaming import loading, quarters, reports
@@ -17,7 +17,7 @@ from starload.streaming.replay import replay
 from starload.warehouse.rejects import rejects_table
 from tests import golden
 from tests.golden import hires_of
-from tests.support import HIRES_DDL, Stop, bag, table_names, values
+from tests.support import HIRES_DDL, Stop, bag, files_of, table_names, values
 
 
 def die_and_restart(job, checkpoint):
@@ -107,6 +107,29 @@ def test_departments_enter_and_leave_the_list_above_the_mean(frame, warehouse, d
     assert warehouse.read(ABOVE_MEAN_REPORT).collect() == [(2, "Billing", 5)]
 
 
+def test_a_delivery_of_one_hire_touches_one_part_of_the_report(frame, warehouse, deliver):
+    star = golden.star(frame, jobs=[(n, f"Job {n}") for n in range(12)])
+
+    def job(hires):
+        return reports.track_quarterly_report(warehouse, star._replace(hires=hires))
+
+    deliver(job, [hire for n in range(12) for hire in hires_of(1, job=str(n))])
+    before = files_of(warehouse, QUARTERLY_REPORT)
+    deliver(job, hires_of(1, job="3"))
+    assert len(before) > 4 and len(before - files_of(warehouse, QUARTERLY_REPORT)) == 1
+    expected = [("Audit", f"Job {n}", 0, 1 + (n == 3), 0, 0) for n in range(12)]
+    assert bag(warehouse.read(QUARTERLY_REPORT)) == bag(expected)
+
+
+def test_a_redelivery_rewrites_nothing_and_adds_no_reject(warehouse, deliver):
+    changes = [(1, datetime(2021, 5, 1), 7, "Clerk"), (2, datetime(2021, 5, 1), None, "nobody's")]
+    deliver(partial(loading.upsert_job_titles, warehouse), changes, TABLES["job_changes"])
+    before = files_of(warehouse, JOBS)
+    deliver(partial(loading.upsert_job_titles, warehouse), changes, TABLES["job_changes"])
+    assert files_of(warehouse, JOBS) == before
+    assert warehouse.read(rejects_table(JOBS)).count() == 1
+
+
 def test_a_late_change_does_not_undo_a_newer_title(frame, warehouse, deliver):
     warehouse.append(JOBS, frame("id long, job string", [(1, "stored"), (1, "twice"), (None, "x")]))
     may, june = datetime(2021, 5, 1), datetime(2021, 6, 1)
@@ -126,28 +149,33 @@ def test_records_seen_before_a_restart_stay_known(warehouse, deliver):
     assert bag(warehouse.read(loading.DISTINCT_HIRES).drop("LOAD_ID")) == bag([one, blank, null])
 
 
-def test_a_quarter_is_published_once_when_its_grace_has_passed(frame, warehouse, deliver):
-    def closed_after(*days):
-        star = golden.star(frame)
-        hires = [hire for day in days for hire in hires_of(1, time=f"{day}T12:00:00Z")]
-        deliver(lambda rows: quarters.close_quarters(warehouse, star._replace(hires=rows)), hires)
+@pytest.fixture
+def closed_after(frame, warehouse, deliver):
+    """Deliver hires of the given days, which all arrived on one day, and list what is closed."""
+
+    def job(rows):
+        star = golden.star(frame)._replace(hires=rows)
+        return quarters.close_quarters(warehouse, star, F.col("arrived_at"))
+
+    def land(arrival, *days):
+        arrived_at = datetime.fromisoformat(arrival)
+        hires = [(1, arrived_at, "1", f"{day}T12:00:00Z", "1", "1") for day in days]
+        deliver(job, hires, TABLES["hire_arrivals"])
         return warehouse.read(quarters.CLOSED_QUARTERS).drop("LOAD_ID").collect()
 
-    assert closed_after("2021-03-31", *["2021-04-30"] * 19, "9999-01-01") == []
+    return land
+
+
+def test_a_quarter_is_published_once_when_its_grace_has_passed(warehouse, closed_after):
+    assert closed_after("2021-04-30 23:59:59", "2021-03-31", "2021-01-01", "9999-01-01") == []
     first_quarter = [(2021, 1, "Audit", "Clerk", 2)]
-    assert closed_after("2021-01-01", *["2021-05-01"] * 2) == first_quarter
-    assert closed_after("2021-02-02") == first_quarter
-    assert values(warehouse.read(quarters.LATE_HIRES), "DATETIME") == ["2021-02-02T12:00:00Z"]
-
-
-def test_closed_quarters_hold_nearly_all_their_hires_and_no_others(spark, snapshot, duck):
-    everything = Counter()
-    all_years = duck.sql(reports_sql.QUARTERLY_HIRES_ALL_YEARS).fetchall()
-    for year, department, job, *counts in all_years:
-        everything.update({(year, n, department, job): count for n, count in enumerate(counts, 1)})
-    rows = streams.stream_close_quarters(spark, snapshot).collect()
-    published = Counter({row[:4]: row.TOTAL_HIRED for row in rows})
-    last_closed = max(published)[:2]
-    due = sum(count for cell, count in everything.items() if cell[:2] <= last_closed)
-    assert len(published) == len(rows) and published <= everything
-    assert last_closed >= (2023, 1) and published.total() > 0.5 * due
+    assert closed_after("2021-05-01", "2021-03-03", "2021-05-01") == first_quarter
+    assert closed_after("2021-02-03", "2021-02-02") == first_quarter
+    late = sorted(values(warehouse.read(quarters.LATE_HIRES), "DATETIME"))
+    assert late == ["2021-02-02T12:00:00Z", "2021-03-03T12:00:00Z"]
+
+
+def test_a_mistyped_year_closes_nothing_in_a_delivery_of_any_size(warehouse, closed_after):
+    assert closed_after("2021-01-20", *["2021-01-10"] * 9, "2201-01-10") == []
+    assert closed_after("2021-01-21", "2201-01-10") == []
+    assert warehouse.read(quarters.LATE_HIRES).isEmpty()
