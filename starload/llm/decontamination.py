@@ -57,8 +57,8 @@ def find_leaks(
 
     ``benchmark`` has ``item_id`` and ``text``. Case and ASCII punctuation are ignored. A null
     text, or one shorter than an n-gram, matches nothing on either side, and texts of any length
-    are searched whole. Ids may be null or equal, and repeated rows give repeated results. Other
-    columns are ignored. If either table is empty, so is the result.
+    are searched whole. Ids may be null or equal. A repeated document is listed each time, and a
+    repeated item once. Other columns are ignored. If either table is empty, so is the result.
     """
     return _leaks(documents, benchmark, search).select("key.doc_id", "item_id", "containment")
 
@@ -102,7 +102,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch) -> Da
 
 def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:
     """The items in shards whose size is checked. Only a single larger text can exceed it."""
-    items = benchmark.select(F.col("item_id").cast("long"), text())
+    items = benchmark.select(F.col("item_id").cast("long"), text()).distinct()
     load = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _SIGNATURE_LOAD)
     lot, count = F.xxhash64("item_id", "text"), 1
     while True:

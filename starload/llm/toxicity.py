@@ -90,16 +90,18 @@ def calibrate(labelled: DataFrame, least_examples: int) -> DataFrame:
 
 
 def _sample(texts: DataFrame, known: DataFrame, settings: Toxicity, scratch: Scratch) -> DataFrame:
-    """The labelled texts with the lowest lots. They are chosen without shuffling any text."""
-    lots = texts.withColumn("lot", draw("doc_id", "text"))
+    """The distinct labelled texts with the lowest lots, chosen without shuffling the others."""
+    lots = texts.withColumn("lot", draw("text"))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).alias("size")
-    labelled = scratch.stage(lots.select("doc_id", "lot", size).join(known, "doc_id"))
+    labelled = lots.select("doc_id", "lot", size).join(known, "doc_id")
+    copies = labelled.groupBy("lot", "toxic", "size")
+    labelled = scratch.stage(copies.agg(F.min("doc_id").alias("doc_id")))
     usable = labelled.where(F.col("size") <= settings.sample_bytes)
     likely = usable.where(may_be_sampled(F.col("lot"), settings.sample_rows, usable.count()))
-    first = likely.orderBy("lot").limit(settings.sample_rows).toArrow().sort_by("lot")
+    first = likely.orderBy("lot", "toxic").limit(settings.sample_rows).toArrow()
     fitting = first.filter(np.cumsum(first["size"].to_numpy()) <= settings.sample_bytes)
-    chosen = texts.sparkSession.createDataFrame(fitting, likely.schema).distinct()
-    return lots.join(F.broadcast(chosen), ["doc_id", "lot"]).select("lot", "toxic", "text")
+    chosen = F.broadcast(texts.sparkSession.createDataFrame(fitting, likely.schema))
+    return lots.join(chosen, ["doc_id", "lot"]).select("lot", "toxic", "text").distinct()
 
 
 def _fit(sample: DataFrame, architecture: Architecture) -> TextCnn:
@@ -107,7 +109,7 @@ def _fit(sample: DataFrame, architecture: Architecture) -> TextCnn:
     schema = "lot double, toxic boolean, sketch array<long>, buckets binary"
     examples = map_slices(sample, _describe, schema).collect()
     seen, texts, labels = set(), [], []
-    for example in sorted(examples, key=lambda example: example.lot):
+    for example in sorted(examples, key=lambda example: (example.lot, example.toxic)):
         sketch = {(example.toxic, value) for value in example.sketch}
         if 2 * len(sketch & seen) <= len(sketch):
             texts.append(np.frombuffer(example.buckets, np.uint32).reshape(-1, HASHES_PER_WORD))
