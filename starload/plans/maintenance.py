@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from starload.functions.text import is_blank
 from starload.functions.times import parse_time
 from starload.operators.skew import spread_sort
-from starload.plans.model import HIRES, LOAD_TIME_SENTINEL, REPORT_TIME_SENTINEL
+from starload.plans.model import DEPARTMENTS, HIRES, JOBS, LOAD_TIME_SENTINEL, REPORT_TIME_SENTINEL
 from starload.plans.publishing import republish_if_stale
-from starload.warehouse.batches import BATCH_ID, remove_batches_after
+from starload.warehouse.batches import BATCH_ID, loads_after, remove_batches_after
 from starload.warehouse.layouts import PART
 from starload.warehouse.loads import refuse_during_load
 from starload.warehouse.tables import Warehouse
@@ -38,7 +38,11 @@ def roll_back(warehouse: Warehouse, mark: int) -> None:
     """Remove every batch above ``mark``, and publish again the reports that a run has published.
 
     The runs that are undone, finished or stopped, are forgotten, so their ids can be used again.
+    What they merged into the dimensions stays.
     """
+    forgotten = {load.tag: None for load in loads_after(warehouse, HIRES, mark)}
+    for dimension in filter(warehouse.exists, (DEPARTMENTS, JOBS)):
+        warehouse.annotate(dimension, forgotten)
     remove_batches_after(warehouse, HIRES, mark)
     republish_if_stale(warehouse)
 

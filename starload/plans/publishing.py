@@ -23,15 +23,9 @@ def publish_stored_reports(warehouse: Warehouse, year: int, load: Load) -> int:
     if noted and noted.details.get("rewrites") == rewrites:
         return noted.details["malformed_times"]
 
-    last = _last_publication(warehouse)
-    malformed, unseen = 0, warehouse.read(HIRES)
-    if last.get("rewrites") == rewrites and last["batch"] is not None:
-        malformed, unseen = last["malformed"], read_batches(warehouse, HIRES, last["batch"] + 1)
     publish = partial(replace_reports, warehouse, Star.stored_in(warehouse), year)
-    malformed += run_together(warehouse.spark, partial(count_malformed_times, unseen), publish)[0]
-
-    # A stopped load may yet store batches below the highest.
-    batch = None if unfinished_batches(warehouse, HIRES) else last_batch_id(warehouse, HIRES, 0)
+    count = partial(_malformed_times, warehouse, rewrites)
+    (malformed, batch), _ = run_together(warehouse.spark, count, publish)
     state = {"year": year, "rewrites": rewrites, "batch": batch, "malformed": malformed}
     warehouse.annotate(HIRES, {_PUBLISHED: json.dumps(state)})
     warehouse.annotate(QUARTERLY_REPORT, load.note(malformed_times=malformed, rewrites=rewrites))
@@ -45,5 +39,14 @@ def republish_if_stale(warehouse: Warehouse) -> None:
         publish_stored_reports(warehouse, last["year"], Load())
 
 
+def _malformed_times(warehouse: Warehouse, rewrites: int) -> tuple[int, int | None]:
+    """Their number, and the batch up to which it is final, unless a stopped load leaves a gap."""
+    last, counted, unseen = _last_publication(warehouse), 0, warehouse.read(HIRES)
+    if last.get("rewrites") == rewrites and last["batch"] is not None:
+        counted, unseen = last["malformed"], read_batches(warehouse, HIRES, last["batch"] + 1)
+    batch = None if unfinished_batches(warehouse, HIRES) else last_batch_id(warehouse, HIRES, 0)
+    return counted + count_malformed_times(unseen), batch
+
+
 def _last_publication(warehouse: Warehouse) -> dict:
     return json.loads(warehouse.notes(HIRES).get(_PUBLISHED, "{}"))

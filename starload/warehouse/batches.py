@@ -81,17 +81,21 @@ def read_batches(warehouse: Warehouse, table: str, first: int, last: int = 2**63
     return rows.where(F.col(BATCH_ID).between(first, last))
 
 
+def loads_after(warehouse: Warehouse, table: str, mark: int) -> list[Load]:
+    """The loads, finished or stopped, that took a batch number above ``mark``."""
+    begun = begun_loads(warehouse, table)
+    return [progress.load for progress in begun if progress.details.get("stop", mark) > mark + 1]
+
+
 def remove_batches_after(warehouse: Warehouse, table: str, mark: int) -> None:
-    """Remove every batch above ``mark``, and forget each load that had a number there.
+    """Remove every batch above ``mark``, and forget the :func:`loads_after` it.
 
     Such a load can be run again under its name, and a stopped one is thereby abandoned. Parts
     above the mark are dropped, and only the part that holds it is rewritten.
     """
-    undone = [
-        progress.load
-        for progress in begun_loads(warehouse, table)
-        if progress.details.get("stop", mark) > mark + 1
-    ]
+    undone = loads_after(warehouse, table, mark)
+    if unfinished_loads(warehouse, table):
+        warehouse.recover_parts(table)
     later = read_batches(warehouse, table, mark + 1).select(PART).distinct()
     parts = [part for (part,) in later.collect()]
     if parts or undone:
@@ -163,6 +167,7 @@ def append_batches(
         with Scratch(warehouse.spark) as scratch:
             if progress is not None and low == reserved.reached:
                 # The stopped attempt may have committed any part of this step without noting it.
+                warehouse.recover_parts(table)
                 stored = read_batches(warehouse, table, low, high - 1).drop(PART)
                 part = _not_stored(align(part, stored.schema), stored, size, scratch)
             warehouse.append(table, part)

@@ -68,8 +68,7 @@ class Warehouse:
 
     def layout(self, table: str) -> Layout | None:
         """How the table is cut into parts, if it is."""
-        stored = self._properties(self._current(table), _LAYOUT).get("")
-        return stored and _parse_layout(stored)
+        return _layout_in(self._properties(self._current(table), ""))
 
     def parts_for(self, table: str, rows: DataFrame) -> list[int] | None:
         """The only parts that can hold rows like these, or None if that may be any of them."""
@@ -95,7 +94,7 @@ class Warehouse:
     def append(self, table: str, rows: DataFrame) -> None:
         """Append rows by column name, creating the table if needed. Other columns are refused."""
         self.ensure(table, upper_names(rows).schema)
-        self._insert(table, rows)
+        self._insert(table, rows, self._begin_write(table))
 
     def replace(
         self,
@@ -148,7 +147,15 @@ class Warehouse:
             return
         self._set(table + _NEXT, {_REPLACED: sorted({*parts, *self._parts(table + _NEXT)})})
         self._rename(table + _NEXT, table + _PATCH)
-        self._finish_swap(table)
+        self._apply_patch(table)
+
+    def recover_parts(self, table: str) -> None:
+        """After a stop: list the parts whose files a write had committed before it could list them.
+
+        Otherwise their rows would stay hidden, only to appear beside those of the next write.
+        """
+        if self.layout(table):
+            self.spark.sql(f"ALTER TABLE {self.qualified(self._current(table))} RECOVER PARTITIONS")
 
     def rewrites(self, table: str) -> int:
         """How often the table was rewritten. While this stays the same, rows were only added."""
@@ -166,7 +173,7 @@ class Warehouse:
             for name, value in partition.items()
         ]
         self._create(table, T.StructType([*upper_names(rows).schema, *keys]), list(partition))
-        self._insert(table, rows, partition)
+        self._insert(table, rows, self._begin_write(table), partition)
 
     def add_columns(self, table: str, schema: T.StructType) -> None:
         """Give an existing table those of the columns that it lacks, null in its stored rows."""
@@ -186,8 +193,9 @@ class Warehouse:
         return self._properties(holder, _NOTE)
 
     def annotate(self, table: str, notes: Notes, summary: Mapping[str, int] | None = None) -> None:
-        """Add or change notes, and figures of the :meth:`summary`, on an existing table."""
+        """Set notes, and figures of the :meth:`summary`, on an existing table. None removes one."""
         self._finish_swap(table)
+        self._unset(table, [_NOTE + name for name, note in notes.items() if note is None])
         self._set(table, {**_prefixed(_NOTE, notes), **_prefixed(_SUMMARY, summary)})
 
     def summary(self, table: str) -> dict[str, int]:
@@ -226,7 +234,7 @@ class Warehouse:
         self._drop(table + _NEXT)
         schema = upper_names(rows).drop(PART).schema
         self._create(table + _NEXT, schema, partition_by, notes, layout)
-        self._insert(table + _NEXT, rows)
+        self._insert(table + _NEXT, rows, layout)
 
     def _swap(self, table: str) -> None:
         if self._listed(table):
@@ -237,6 +245,7 @@ class Warehouse:
     def _finish_swap(self, table: str) -> None:
         """Undo a swap that stopped between its renames, or complete one that got past them."""
         if self._listed(table + _PATCH):
+            self.recover_parts(table)
             self._apply_patch(table)
         if not self._listed(table + _PREVIOUS):
             return
@@ -247,6 +256,7 @@ class Warehouse:
 
     def _apply_patch(self, table: str) -> None:
         """Exchange the replaced parts and the notes. This can be repeated after any stop."""
+        self._begin_write(table)
         specs = [f"PARTITION ({PART} = {part})" for part in self._replaced_parts(table)]
         if specs:
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {', '.join(specs)}")
@@ -275,12 +285,13 @@ class Warehouse:
         return {key.removeprefix(prefix): value for key, value in listed if key.startswith(prefix)}
 
     def _set(self, table: str, properties: Notes) -> None:
-        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET {_properties(properties)}")
+        if properties:
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET {_properties(properties)}")
 
     def _unset(self, table: str, names: list[str]) -> None:
         if names:
-            listed = ", ".join(map(literal, names))
-            self.spark.sql(f"ALTER TABLE {self.qualified(table)} UNSET TBLPROPERTIES ({listed})")
+            change = f"UNSET TBLPROPERTIES IF EXISTS ({', '.join(map(literal, names))})"
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} {change}")
 
     def _create(
         self,
@@ -304,7 +315,19 @@ class Warehouse:
             clauses.append(_properties(properties))
         self.spark.sql(" ".join(clauses))
 
-    def _insert(self, table: str, rows: DataFrame, partition: Mapping | None = None) -> None:
+    def _begin_write(self, table: str) -> Layout | None:
+        """Discard the summary of a table that is about to change in place; return its layout."""
+        properties = self._properties(table, "")
+        self._unset(table, [key for key in properties if key.startswith(_SUMMARY)])
+        return _layout_in(properties)
+
+    def _insert(
+        self,
+        table: str,
+        rows: DataFrame,
+        layout: Layout | None = None,
+        partition: Mapping | None = None,
+    ) -> None:
         """Add rows to the table, or put them in place of one partition."""
         name, spark = self.qualified(table), rows.sparkSession
         # With the default of 0, a write would also publish what a killed one left uncommitted.
@@ -314,13 +337,10 @@ class Warehouse:
             statement = f"INSERT OVERWRITE {target} PARTITION ({', '.join(pairs)})"
         else:
             statement = f"INSERT INTO {target}"
-        properties = self._properties(table, "")
-        derived = [PART] if _LAYOUT in properties and PART not in rows.columns else []
+        derived = {PART: layout.part()} if layout and PART not in rows.columns else {}
         spark.catalog.refreshTable(name)
         rows = align(rows, spark.table(name).drop(*partition or derived).schema)
-        if derived:
-            rows = rows.withColumn(PART, _parse_layout(properties[_LAYOUT]).part())
-        self._unset(table, [key for key in properties if key.startswith(_SUMMARY)])
+        rows = rows.withColumns(derived)
         # Spark uncaches what it was given as a view, so it must not be given the caller's rows.
         spark.sql(statement + " SELECT * FROM {rows}", rows=rows.where("true"))
 
@@ -343,8 +363,9 @@ def _columns(schema: T.StructType) -> str:
     return T.StructType(fields).toNullable().toDDL()
 
 
-def _parse_layout(stored: str) -> Layout:
-    return Layout(**json.loads(bytes.fromhex(stored)))
+def _layout_in(properties: Mapping[str, str]) -> Layout | None:
+    stored = properties.get(_LAYOUT)
+    return Layout(**json.loads(bytes.fromhex(stored))) if stored else None
 
 
 def _prefixed(prefix: str, values: Notes | None) -> dict[str, object]:

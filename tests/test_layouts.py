@@ -1,5 +1,6 @@
 """The cost of a write follows the size of the change, and not that of the table."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starload.runtime import session_settings
 from starload.warehouse.batches import Batching, append_batches, remove_batches_after
-from starload.warehouse.layouts import BATCHES_SETTING
+from starload.warehouse.layouts import BATCHES_SETTING, PART
 from starload.warehouse.loads import Load
 from starload.warehouse.tables import Warehouse
 from starload.warehouse.upsert import upsert
@@ -57,6 +58,24 @@ def test_numbering_stays_right_after_any_other_write(spark, frame, warehouse, fa
     assert next_batch() == 3
 
 
+def test_files_of_a_part_that_was_never_listed_are_not_doubled(warehouse, monkeypatch, tmp_path):
+    append, rows = Warehouse.append, warehouse.spark.range(5)
+
+    def die_before_listing_the_part(self, table, batch):
+        append(self, table, batch)
+        folder = Path(files_of(self, table).pop().removeprefix("file://")).parent
+        shutil.copytree(folder, tmp_path / "part")
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP PARTITION ({PART} = 0)")
+        shutil.copytree(tmp_path / "part", folder)
+        raise Stop
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Warehouse, "append", die_before_listing_the_part)
+        append_batches(warehouse, "t", rows, ["id"], load=Load("night"))
+    append_batches(warehouse, "t", rows, ["id"], load=Load("night"))
+    assert bag(warehouse.read("t").select("id")) == bag(rows)
+
+
 def test_a_rollback_rewrites_only_the_part_that_holds_the_mark(warehouse, facts):
     remove_batches_after(warehouse, "t", 4)
     left = files_of(warehouse, "t")

@@ -181,7 +181,8 @@ def test_a_rollback_abandons_a_stopped_load(warehouse, source):
 
 
 def test_a_run_that_was_rolled_back_can_be_run_again(warehouse, source):
-    loading.load_and_report(warehouse, source, run_id="d1")
+    faulty = source._replace(jobs=source.jobs.withColumn("job", F.lit("Wrong")))
+    loading.load_and_report(warehouse, faulty, run_id="d1")
     maintenance.roll_back(warehouse, 0)
     assert warehouse.read(QUARTERLY_REPORT).isEmpty()
     assert warehouse.read(ABOVE_MEAN_REPORT).isEmpty()

@@ -12,7 +12,7 @@ from starload.cli import main
 from starload.operators.schema import SchemaError
 from starload.plans.model import ABOVE_MEAN_REPORT, HIRES, JOBS, SOURCE_SCHEMAS
 from starload.plans.settings import Settings, SettingsError, read_sources, run_with_settings
-from starload.queries import shared_sql
+from starload.queries import runs_sql, shared_sql
 from starload.queries.inputs import read
 from starload.runtime import unique_name
 from starload.sources.csv import write_csv
@@ -21,7 +21,7 @@ from starload.sources.specs import DatabaseSource, FileSource
 from starload.warehouse.rejects import rejects_table
 from starload.warehouse.tables import Warehouse
 from tests import golden
-from tests.support import bag
+from tests.support import assert_matches_sql, bag, open_in_duckdb
 
 # In one short run, the optimising compiler spends more time than it saves.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -178,3 +178,6 @@ def test_a_second_process_knows_what_the_first_one_loaded(spark, data_root, tmp_
     first_batch, batches, stored = run()
     assert (first_batch, batches) == (1, -(-stored // 1000))
     assert run() == (first_batch, batches, stored)
+    published = spark.read.parquet(f"{target['location']}/{ABOVE_MEAN_REPORT.lower()}")
+    tables = open_in_duckdb(data_root / "sf0.001")
+    assert_matches_sql(published, tables, runs_sql.CONFIGURED_RUN_JOB)
