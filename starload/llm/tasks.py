@@ -87,7 +87,8 @@ def map_groups(
         return pa.table(list(work(group.combine_chunks().to_batches()[0])), schema=fields)
 
     _ship_library(rows.sparkSession)
-    return rows.groupBy(*keys).applyInArrow(run, schema)
+    # Spark would settle for an earlier partitioning by some of the keys, and so undo any salting.
+    return rows.repartition(*keys).groupBy(*keys).applyInArrow(run, schema)
 
 
 def sum_over(
