@@ -206,11 +206,13 @@ def _leading_parts(
 
 def _families(distinct: DataFrame, scratch: Workspace) -> DataFrame:
     """Connect each set to the first one that has each of its leading parts."""
-    parts = distinct.select("node", F.explode("parts").alias("part"))
+    sets = scratch.stage(distinct.select("node", "parts"))
+    parts = sets.select("node", F.explode("parts").alias("part"))
     holders = parts.groupBy("part").agg(F.min("node").alias("first"), F.count("*").alias("sets"))
     shared = scratch.stage(holders.where("sets > 1").drop("sets"))
     links = spread_join(parts, shared, ["part"], "inner").select("node", "first")
     links = scratch.stage(links.where("node != first").distinct())
+    scratch.release(sets, shared)
     return connected_components(links).toDF("node", "family")
 
 
