@@ -30,6 +30,8 @@ _FEATURES = 1 << 16
 # At four bytes a feature, this bounds the broadcast to 256 MB.
 _MAX_CENTROIDS = 1024
 _CLUSTERING_STEPS = 8
+# A few texts lie close to centroids that they formed themselves, so their mean is drawn towards 0.
+_DOUBTING_TEXTS = 2
 _LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else SPACE for byte in range(256))
 # For each n-gram length, the odd multiplier that hashes it.
 _MULTIPLIERS = {2: 0x9E3779B1, 3: 0x85EBCA77, 4: 0xC2B2AE3D}
@@ -82,8 +84,8 @@ def _identify(documents: DataFrame, known: Column, settings: LanguageId) -> Data
 
     work = partial(_classify, documents.sparkSession.sparkContext.broadcast(model))
     scored = stage(map_slices(rows, work, _SCORED))
-    typical = scored.where("known = lang").groupBy("lang", "band")
-    typical = typical.agg(F.round(F.avg("score"), 6).alias("typical"))
+    mean = F.round(F.sum("score") / (F.count("*") + _DOUBTING_TEXTS), 6)
+    typical = scored.where("known = lang").groupBy("lang", "band").agg(mean.alias("typical"))
     too_far = F.col("score") <= F.coalesce("typical", F.lit(0)) * settings.least_closeness
     rejected = ~F.col("has_letter") | (F.col("lang").isNotNull() & too_far)
     # The languages are bounded by the centroids, and each has at most 32 bands of length.

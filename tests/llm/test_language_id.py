@@ -46,6 +46,13 @@ def test_held_out_foreign_and_odd_rows(spark):
     assert {by_id[n][1:] for n in (1001, -1, -2, -3)} == {("und", 0.0, True)}
 
 
+def test_a_single_known_text_does_not_reject_its_language_and_ties_go_to_the_first(spark):
+    known, other = (text_of(SYLLABLES[0][1], seed, 8) for seed in (1, 2))
+    rows = documents(spark, [(1, known, "bb"), (2, known, "aa"), (3, other)])
+    found = identify_languages(rows, F.col("lang"))
+    assert bag(found.select("lang_pred", "rejected")) == bag([("aa", False)] * 3)
+
+
 def test_without_known_languages_only_texts_without_letters_go(spark):
     rows = documents(spark, [(1, "some words"), (1, "some words"), (1, "..."), (None, None)])
     assert bag(drop_unidentified(rows, F.col("lang"))) == bag(rows.where("text = 'some words'"))
