@@ -60,11 +60,14 @@ def last_batch_id(warehouse: Warehouse, table: str, if_empty: int = 1) -> int:
 
     It is 0 for a missing table and ``if_empty`` for one without rows. Any other failure is
     raised, since guessing would hand out batch numbers twice. Each load leaves the number in the
-    table's summary, so rows are read only after the table was written in some other way.
+    table's summary, and after any other write the highest part is read for it.
     """
     if not warehouse.exists(table):
         return 0
     highest = warehouse.summary(table).get(_HIGHEST)
+    if highest is None and _batch_layout(warehouse, table):
+        top = warehouse.read_parts(table, sorted(warehouse.parts(table))[-1:])
+        highest = top.agg(F.max(BATCH_ID)).first()[0]
     if highest is None:
         highest = warehouse.read(table).agg(F.max(BATCH_ID)).first()[0]
     return if_empty if highest is None else highest
@@ -75,8 +78,8 @@ def read_batches(warehouse: Warehouse, table: str, first: int, last: int = 2**63
 
     In a table that is laid out by batch, no file of another part is opened.
     """
-    rows, layout = warehouse.read_parts(table), warehouse.layout(table)
-    if layout and layout.column == BATCH_ID and not layout.count:
+    rows = warehouse.read_parts(table)
+    if layout := _batch_layout(warehouse, table):
         rows = rows.where(F.col(PART).between(layout.part(F.lit(first)), layout.part(F.lit(last))))
     return rows.where(F.col(BATCH_ID).between(first, last))
 
@@ -208,6 +211,12 @@ def _reserve(
     return runs, reserved
 
 
+def _batch_layout(warehouse: Warehouse, table: str) -> Layout | None:
+    """The table's layout, if its parts rise with the batch numbers."""
+    layout = warehouse.layout(table)
+    return layout if layout and layout.column == BATCH_ID and not layout.count else None
+
+
 def _not_stored(rows: DataFrame, stored: DataFrame, size: int, scratch: Scratch) -> DataFrame:
     """Counts settle the batches that are absent or full. Only the others are compared by row."""
     begun = scratch.stage(stored.groupBy(BATCH_ID).count())

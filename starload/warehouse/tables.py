@@ -70,12 +70,18 @@ class Warehouse:
         """How the table is cut into parts, if it is."""
         return _layout_in(self._properties(self._current(table), ""))
 
+    def parts(self, table: str) -> set[int]:
+        """The parts that the catalog lists for a table with a layout."""
+        names = [self._current(table), *filter(self._listed, [table + _PATCH])]
+        listed = (self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}") for name in names)
+        return {int(spec.rpartition("=")[2]) for own in listed for (spec,) in own.collect()}
+
     def parts_for(self, table: str, rows: DataFrame) -> list[int] | None:
         """The only parts that can hold rows like these, or None if that may be any of them."""
         layout = self.layout(table)
         if not layout or layout.column not in map(str.upper, rows.columns):
             return None
-        if len(self._parts(self._current(table))) < 2:
+        if len(self.parts(table)) < 2:
             return None
         return [part for (part,) in rows.select(layout.part()).distinct().collect()]
 
@@ -137,15 +143,15 @@ class Warehouse:
         self._write_next(table, align(rows, stored.schema), partition_by, notes, layout)
         self._finish_swap(table)
 
-        untouched = self._parts(table) - set(parts) if layout and parts is not None else set()
-        gaining = untouched and untouched & self._parts(table + _NEXT)
+        untouched = self.parts(table) - set(parts) if layout and parts is not None else set()
+        gaining = untouched and untouched & self.parts(table + _NEXT)
         if gaining:
             self._insert(table + _NEXT, self.read_parts(table, gaining))
         before_swap()
         if untouched == gaining:
             self._swap(table)
             return
-        self._set(table + _NEXT, {_REPLACED: sorted({*parts, *self._parts(table + _NEXT)})})
+        self._set(table + _NEXT, {_REPLACED: sorted({*parts, *self.parts(table + _NEXT)})})
         self._rename(table + _NEXT, table + _PATCH)
         self._apply_patch(table)
 
@@ -269,10 +275,6 @@ class Warehouse:
     def _replaced_parts(self, table: str) -> list[int]:
         return json.loads(self._properties(table + _PATCH, _REPLACED)[""])
 
-    def _parts(self, table: str) -> set[int]:
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
-        return {int(spec.rpartition("=")[2]) for (spec,) in listed}
-
     def _partitioning(self, table: str) -> list[str]:
         name = self.qualified(self._current(table))
         described = self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON")

@@ -46,6 +46,12 @@ def test_an_append_reads_no_stored_row(spark, warehouse, facts):
     assert append_batches(warehouse, "t", spark.range(1), ["id"]) == range(10, 11)
 
 
+def test_after_a_rollback_only_the_highest_part_is_read(spark, warehouse, facts):
+    make_unreadable(name for name in facts if parts_of([name]) == {0})
+    remove_batches_after(warehouse, "t", 4)
+    assert append_batches(warehouse, "t", spark.range(1), ["id"]) == range(5, 6)
+
+
 def test_numbering_stays_right_after_any_other_write(spark, frame, warehouse, facts):
     def next_batch():
         return append_batches(warehouse, "t", spark.range(1), []).start
