@@ -14,7 +14,7 @@ from starload.functions.casts import from_text, to_text
 from starload.functions.names import column
 from starload.functions.text import is_blank, join_codes
 
-REASON = "REJECT_REASON"
+REASON, ORIGINAL = "REJECT_REASON", "REJECTED_ROW"
 
 FieldPair = tuple[T.StructField, T.StructField]
 
@@ -36,10 +36,27 @@ class Screened(NamedTuple):
 
 def screen(rows: DataFrame, faults: dict[str, Column]) -> Screened:
     """Split rows by whether any of the named conditions holds."""
-    faulty = reduce(or_, faults.values(), F.lit(False)).eqNullSafe(True)
+    faulty = _any_of(faults)
     return Screened(rows.where(~faulty), rows.where(faulty).withColumn(REASON, join_codes(faults)))
 
 
+def flag(rows: DataFrame, faults: dict[str, Column]) -> DataFrame:
+    """Like :func:`screen`, for rows that should be read once and told apart later.
+
+    A faulty row gets its ``REJECT_REASON``, and keeps its present values in ``REJECTED_ROW``.
+    """
+    flagged = rows.withColumn(REASON, F.when(_any_of(faults), join_codes(faults)))
+    original = F.struct(*map(column, rows.columns))
+    return flagged.withColumn(ORIGINAL, F.when(F.col(REASON).isNotNull(), original))
+
+
+def split_flagged(rows: DataFrame) -> Screened:
+    """Tell apart the rows that :func:`flag` marked."""
+    faulty = F.col(REASON).isNotNull()
+    rejected = rows.where(faulty).select(f"{ORIGINAL}.*", REASON)
+    return Screened(rows.where(~faulty).drop(REASON, ORIGINAL), rejected)
+
+
 def upper_names(rows: DataFrame) -> DataFrame:
     """Upper-case every column name."""
     return _rename(rows, str.upper)
@@ -150,6 +167,10 @@ def conform(rows: DataFrame, target: T.StructType) -> Screened:
     return Screened(accepted.withColumns(absent).select(*map(column, target.names)), rejected)
 
 
+def _any_of(faults: dict[str, Column]) -> Column:
+    return reduce(or_, faults.values(), F.lit(False)).eqNullSafe(True)
+
+
 def _rename(rows: DataFrame, rule: Callable[[str], str]) -> DataFrame:
     names = [rule(name) for name in rows.columns]
     _refuse_equal_names(names)

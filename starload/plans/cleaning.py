@@ -15,7 +15,7 @@ from starload.functions.times import (
     quarter_flag,
     written_in_year,
 )
-from starload.operators.schema import Screened, align, screen, upper_names
+from starload.operators.schema import Screened, align, flag, screen, upper_names
 from starload.plans.model import (
     HIRE_COLUMNS,
     HIRE_SCHEMA,
@@ -52,8 +52,12 @@ def hires_as_text(source: DataFrame) -> DataFrame:
 
 def screen_hires(source: DataFrame, **more_faults: Column) -> Screened:
     """Split source hires, unchanged, into those that can be loaded and those with a bad key."""
-    faults = {f"bad_{name}": is_bad_key(F.col(f"{name}_id")) for name in _KEY_RULES}
-    return screen(hires_as_text(source), {**faults, **more_faults})
+    return screen(hires_as_text(source), {**_key_faults(), **more_faults})
+
+
+def flag_hires(source: DataFrame) -> DataFrame:
+    """All source hires, with those marked that :func:`screen_hires` would reject."""
+    return flag(hires_as_text(source), _key_faults())
 
 
 def load_time(text: Column) -> Column:
@@ -145,3 +149,7 @@ def describe_times(hires: DataFrame, strict: bool = False) -> DataFrame:
         *[flag.alias(name) for name, flag in flags.items()],
         sum(flags.values()).alias("total_hired"),
     )
+
+
+def _key_faults() -> dict[str, Column]:
+    return {f"bad_{name}": is_bad_key(F.col(f"{name}_id")) for name in _KEY_RULES}

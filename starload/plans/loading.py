@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.text import is_blank
 from starload.operators.schema import match_columns
-from starload.plans.cleaning import clean_for_load, in_load_order, screen_hires
+from starload.plans.cleaning import clean_for_load, flag_hires, in_load_order, screen_hires
 from starload.plans.model import (
     DEPARTMENTS,
     HIRE_COLUMNS,
@@ -63,8 +63,7 @@ def append_hires(
     unreadable: Unreadable | None = None,
 ) -> range:
     """Clean and append every source hire, loaded before or not, and return the batch numbers."""
-    accepted, rejected = screen_hires(source)
-    hires, order = in_load_order(accepted)
+    hires, order = in_load_order(flag_hires(source))
     return append_batches(
         warehouse,
         HIRES,
@@ -72,7 +71,7 @@ def append_hires(
         order,
         batching,
         load=load,
-        rejected=[rejected, *(unreadable or {}).get(HIRES, ())],
+        rejected=(unreadable or {}).get(HIRES, ()),
         on_commit=lambda batches: listener(HIRES),
     )
 

@@ -14,7 +14,7 @@ from starload.operators.numbering import (
     chunk_number,
     sort_into_runs,
 )
-from starload.operators.schema import align
+from starload.operators.schema import ORIGINAL, align, split_flagged
 from starload.runtime import Scratch, run_together
 from starload.warehouse.layouts import PART, Layout
 from starload.warehouse.loads import Load, begun_loads, unfinished_loads
@@ -150,7 +150,8 @@ def append_batches(
     The rows are sorted once into a staging table, ``rejected`` rows go to the side table, and
     the batch numbers are reserved in a note. From then on the load no longer needs its source:
     calling again with the same ``load`` writes what is still missing, and nothing once it is done.
-    An empty ``order_by`` takes the rows as they come, which saves the sort.
+    An empty ``order_by`` takes the rows as they come, which saves the sort. Rows that ``flag``
+    has marked are rejected too, and taken from the staging table, which saves a scan.
     """
     load = load or Load()
     staging = _staging_table(table, load)
@@ -159,7 +160,7 @@ def append_batches(
         runs, reserved = _reserve(warehouse, table, rows, order_by, batching, load, rejected)
     else:
         reserved = _Reservation(**progress.details)
-        runs = None if progress.done else SortedRuns(warehouse.read(staging))
+        runs = None if progress.done else SortedRuns(_unflagged(warehouse.read(staging)))
 
     first, size = reserved.first, reserved.size
     step = max(1, batching.rows_per_commit // size)
@@ -191,26 +192,37 @@ def _reserve(
     load: Load,
     rejected: Sequence[DataFrame],
 ) -> tuple[SortedRuns, _Reservation]:
-    check_fit(warehouse, table, rows)
-    staging = _staging_table(table, load)
-    steps = [
+    accepted, staging = _unflagged(rows), _staging_table(table, load)
+    check_fit(warehouse, table, accepted)
+    if ORIGINAL in rows.columns:
+        # At the end of the order, the rejected rows leave no gaps between the others.
+        order_by = [F.col(ORIGINAL).isNotNull(), *order_by]
+    first, _ = run_together(
+        warehouse.spark,
         partial(next_batch_id, warehouse, table, batching.if_empty),
         partial(warehouse.replace, staging, sort_into_runs(rows, order_by)),
-    ]
+    )
+
+    stored = warehouse.read(staging)
+    if ORIGINAL in rows.columns:
+        rejected = [split_flagged(stored).rejected, *rejected]
+    steps = [partial(SortedRuns, _unflagged(stored))]
     if rejected:
         steps.append(partial(set_aside, warehouse, table, rejected, load))
-    first = run_together(warehouse.spark, *steps)[0]
-
-    runs = SortedRuns(warehouse.read(staging))
+    runs = run_together(warehouse.spark, *steps)[0]
     batches = (runs.count + batching.size - 1) // batching.size
     reserved = _Reservation(batching.size, first, first, first + batches)
     # A new table is born with its note: were it seen empty, a restart would number differently.
     layout = Layout.by_batch(warehouse.spark, BATCH_ID)
-    warehouse.ensure(table, _in_batch(rows, F.lit(0)).schema, reserved.note(load), layout)
+    warehouse.ensure(table, _in_batch(accepted, F.lit(0)).schema, reserved.note(load), layout)
     warehouse.annotate(table, reserved.note(load))
     return runs, reserved
 
 
+def _unflagged(rows: DataFrame) -> DataFrame:
+    return split_flagged(rows).accepted if ORIGINAL in rows.columns else rows
+
+
 def _batch_layout(warehouse: Warehouse, table: str) -> Layout | None:
     """The table's layout, if its parts rise with the batch numbers."""
     layout = warehouse.layout(table)
