@@ -92,18 +92,25 @@ class WordCachingTokenizer:
 
     def _tokenize(self, pieces: pa.Array) -> pa.Array:
         texts = pieces.cast(pa.large_string())
-        is_word = pc.match_substring_regex(texts, r"^ [^\pZ\pC]+$").to_numpy(zero_copy_only=False)
+        is_word = pc.match_substring_regex(texts, r"^ ?[^\pZ\pC]+$").to_numpy(zero_copy_only=False)
         is_word = is_word & self._cuts_at_words
         others = [self._ids_of([own]).tobytes() for own in texts.filter(~is_word).to_pylist()]
-        ids = [pa.array(others, pa.large_binary()), self._tokenize_words(texts.filter(is_word))]
+        ids = [pa.array(others, pa.large_binary()), self._tokenize_words(pieces.filter(is_word))]
         return pa.concat_arrays(ids).take(np.argsort(np.argsort(is_word, kind="stable")))
 
     def _tokenize_words(self, words: pa.Array) -> pa.Array:
-        """Many words go into one call, and are told apart again by the sizes of their tokens."""
-        listed, starts = words.to_pylist(), range(0, len(words), _WORDS_PER_CALL)
-        ids = self._ids_of(["".join(listed[start : start + _WORDS_PER_CALL]) for start in starts])
-        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), flat_bytes(words)[1])
-        return _binaries(ids, bounds * self.id_type.itemsize)
+        """Many words go into one call, and are told apart again by the sizes of their tokens.
+
+        A word without a space before it is set off by a line feed, whose token is then dropped.
+        """
+        data, bounds = flat_bytes(words)
+        is_bare = data[bounds[:-1]] != SPACE
+        added = bounds_of(is_bare)
+        data, bounds = np.insert(data, bounds[:-1][is_bare], ord("\n")), bounds + added
+        calls = np.split(data, bounds[_WORDS_PER_CALL::_WORDS_PER_CALL])
+        ids = self._ids_of([call.tobytes().decode() for call in calls])
+        firsts = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+        return _binaries(np.delete(ids, firsts[:-1][is_bare]), (firsts - added) * ids.itemsize)
 
     def _ids_of(self, texts: list[str]) -> np.ndarray:
         ids = []
