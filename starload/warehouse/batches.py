@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
+from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -97,8 +98,8 @@ def remove_batches_after(warehouse: Warehouse, table: str, mark: int) -> None:
     above the mark are dropped, and only the part that holds it is rewritten.
     """
     undone = loads_after(warehouse, table, mark)
-    if unfinished_loads(warehouse, table):
-        warehouse.recover_parts(table)
+    for batches in unfinished_batches(warehouse, table):
+        _recover(warehouse, table, batches)
     later = read_batches(warehouse, table, mark + 1).select(PART).distinct()
     parts = [part for (part,) in later.collect()]
     if parts or undone:
@@ -171,7 +172,7 @@ def append_batches(
         with Scratch(warehouse.spark) as scratch:
             if progress is not None and low == reserved.reached:
                 # The stopped attempt may have committed any part of this step without noting it.
-                warehouse.recover_parts(table)
+                _recover(warehouse, table, range(low, high))
                 stored = read_batches(warehouse, table, low, high - 1).drop(PART)
                 part = _not_stored(align(part, stored.schema), stored, size, scratch)
             warehouse.append(table, part)
@@ -229,6 +230,13 @@ def _batch_layout(warehouse: Warehouse, table: str) -> Layout | None:
     return layout if layout and layout.column == BATCH_ID and not layout.count else None
 
 
+def _recover(warehouse: Warehouse, table: str, batches: range) -> None:
+    """Make visible whatever a stopped load has committed of these batches."""
+    if layout := _batch_layout(warehouse, table):
+        first, last = (int(Fraction(batch, layout.width)) for batch in (batches[0], batches[-1]))
+        warehouse.recover_parts(table, range(first, last + 1))
+
+
 def _not_stored(rows: DataFrame, stored: DataFrame, size: int, scratch: Scratch) -> DataFrame:
     """Counts settle the batches that are absent or full. Only the others are compared by row."""
     begun = scratch.stage(stored.groupBy(BATCH_ID).count())

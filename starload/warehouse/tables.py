@@ -4,7 +4,9 @@ import atexit
 import json
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict
+from functools import cached_property
 from secrets import randbelow
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql import types as T
 
 from starload.functions.names import literal, quoted
 from starload.operators.schema import align, upper_names, warehouse_type
-from starload.runtime import scratch_folder, unique_name
+from starload.runtime import hadoop_path, scratch_folder, unique_name
 from starload.warehouse.layouts import PART, Layout
 
 Notes = Mapping[str, object]
@@ -37,7 +39,7 @@ class Warehouse:
         self.spark = spark
         self.schema = schema
         self._namespace = ".".join(map(quoted, schema.split(".")))
-        place = f"LOCATION {literal(location)}" if location else ""
+        place = f"LOCATION {literal(hadoop_path(spark, location)[1])}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._namespace} {place}")
 
     @classmethod
@@ -155,13 +157,12 @@ class Warehouse:
         self._rename(table + _NEXT, table + _PATCH)
         self._apply_patch(table)
 
-    def recover_parts(self, table: str) -> None:
-        """After a stop: list the parts whose files a write had committed before it could list them.
+    def recover_parts(self, table: str, parts: Collection[int]) -> None:
+        """After a stop, list parts whose files a write may have committed without listing them.
 
         Otherwise their rows would stay hidden, only to appear beside those of the next write.
         """
-        if self.layout(table):
-            self.spark.sql(f"ALTER TABLE {self.qualified(self._current(table))} RECOVER PARTITIONS")
+        self._alter_parts(self._current(table), "ADD IF NOT EXISTS", " ", parts)
 
     def rewrites(self, table: str) -> int:
         """How often the table was rewritten. While this stays the same, rows were only added."""
@@ -251,7 +252,7 @@ class Warehouse:
     def _finish_swap(self, table: str) -> None:
         """Undo a swap that stopped between its renames, or complete one that got past them."""
         if self._listed(table + _PATCH):
-            self.recover_parts(table)
+            self.recover_parts(table, self._replaced_parts(table))
             self._apply_patch(table)
         if not self._listed(table + _PREVIOUS):
             return
@@ -263,15 +264,18 @@ class Warehouse:
     def _apply_patch(self, table: str) -> None:
         """Exchange the replaced parts and the notes. This can be repeated after any stop."""
         self._begin_write(table)
-        specs = [f"PARTITION ({PART} = {part})" for part in self._replaced_parts(table)]
-        if specs:
-            self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {', '.join(specs)}")
+        self._alter_parts(table, "DROP IF EXISTS", ", ", self._replaced_parts(table))
         self._insert(table, self._table(table + _PATCH))
         notes = self._properties(table + _PATCH, _NOTE)
         self._unset(table, [_NOTE + name for name in self._properties(table, _NOTE) - notes.keys()])
         self._set(table, _prefixed(_NOTE, notes))
         self._drop(table + _PATCH)
 
+    def _alter_parts(self, table: str, action: str, separator: str, parts: Collection[int]) -> None:
+        if parts:
+            specs = separator.join(f"PARTITION ({PART} = {part})" for part in parts)
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} {action} {specs}")
+
     def _replaced_parts(self, table: str) -> list[int]:
         return json.loads(self._properties(table + _PATCH, _REPLACED)[""])
 
@@ -350,6 +354,16 @@ class Warehouse:
         # The new name must not repeat the catalog.
         schema = quoted(self.schema.rpartition(".")[2])
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} RENAME TO {schema}.{quoted(new_name)}")
+        if self._rename_loses_partitions and self._partitioning(new_name):
+            self.spark.sql(f"ALTER TABLE {self.qualified(new_name)} RECOVER PARTITIONS")
+
+    @cached_property
+    def _rename_loses_partitions(self) -> bool:
+        """The in-memory catalog leaves partitions at their old path if a URI has to escape it."""
+        if self.spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            return False
+        location = self.spark.catalog.getDatabase(self._namespace).locationUri or ""
+        return quote(location, safe=":/") != location
 
     def _drop(self, table: str) -> None:
         if self._listed(table):

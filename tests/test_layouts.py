@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from starload.runtime import session_settings
+from starload.runtime import session_settings, unique_name
 from starload.warehouse.batches import Batching, append_batches, remove_batches_after
 from starload.warehouse.layouts import BATCHES_SETTING, PART
 from starload.warehouse.loads import Load
@@ -109,6 +109,14 @@ def test_an_upsert_of_stored_rows_writes_nothing(frame, warehouse, keyed):
     assert files_of(warehouse, "t") == keyed
 
 
+@pytest.mark.parametrize("location", ["{}/two words", "file://{}/tables"])
+def test_parts_survive_a_swap_in_a_folder_with_an_awkward_name(spark, frame, tmp_path, location):
+    warehouse = Warehouse(spark, unique_name(), location.format(tmp_path))
+    for value in ("old", "new"):
+        upsert(warehouse, "t", frame(PAIRS, [("k", value)]), "id")
+        assert warehouse.read("t").collect() == [("k", value)]
+
+
 def test_a_row_can_move_to_another_part(frame, warehouse, facts):
     upsert(warehouse, "t", frame("id long, batch_id long", [(0, 9)]), "id")
     assert parts_of(facts ^ files_of(warehouse, "t")) == {0, 3}
