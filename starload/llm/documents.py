@@ -22,7 +22,8 @@ def text() -> Column:
 
 def row_key(*more: str) -> Column:
     """``key`` tells rows apart even if their ids are null or equal. Only repeated rows share it."""
-    return F.struct(doc_id(), F.xxhash64(text(), *more).alias("digest")).alias("key")
+    # With the very type of a stored key, a join adds no cast that would hide its partitioning.
+    return F.struct(doc_id(), F.xxhash64(text(), *more)).cast(KEY_TYPE).alias("key")
 
 
 def keyed_rows(documents: DataFrame, *more: str) -> DataFrame:

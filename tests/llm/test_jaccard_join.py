@@ -8,7 +8,7 @@ import pytest
 from starload.llm.arrays import bounds_of
 from starload.llm.jaccard_join import JaccardJoin, drop_similar, link_similar, overlap_counts
 from tests.llm.corpora import ODD_ROWS, ascii_lower, documents, edited, ngram_set, prose, words_of
-from tests.support import bag, components_of
+from tests.support import bag, components_of, plan_of
 
 BASE = prose("base", 200)
 PLANTED = [
@@ -61,8 +61,10 @@ def test_no_link_is_lost_between_sizes_or_blocks(spark, as_if_large, size, perce
     assert bag(link_similar(documents(spark, rows), join)) == bag(by_all_pairs(rows, size, percent))
 
 
-def test_one_document_of_each_group_stays_with_all_its_columns(spark):
+def test_one_document_of_each_group_stays_whole_after_one_shuffle(spark, as_if_large):
     rows = documents(spark, [(3, BASE), *[(2, edited(BASE, 7))] * 2, (5, ""), (6, "")])
     kept = drop_similar(rows)
     assert kept.columns == rows.columns
+    # One exchange is that of the documents, and the other that of the keys to keep.
+    assert plan_of(kept).count("Exchange") == 2
     assert bag(kept) == bag(rows.where("doc_id != 3").distinct())
