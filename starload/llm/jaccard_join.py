@@ -210,8 +210,11 @@ def _families(distinct: DataFrame, scratch: Workspace) -> DataFrame:
     parts = sets.select("node", F.explode("parts").alias("part"))
     holders = parts.groupBy("part").agg(F.min("node").alias("first"), F.count("*").alias("sets"))
     shared = scratch.stage(holders.where("sets > 1").drop("sets"))
-    links = spread_join(parts, shared, ["part"], "inner").select("node", "first")
-    links = scratch.stage(links.where("node != first").distinct())
+    met = spread_join(parts, shared, ["part"], "inner").where("node != first").groupBy("node")
+    # Hanging all that a set meets under the least of them is one step of the search done early.
+    met = met.agg(F.array_append(F.collect_set("first"), F.col("node")).alias("nodes"))
+    met = met.select("nodes", F.array_min("nodes").alias("least"))
+    links = scratch.stage(met.select(F.explode("nodes").alias("node"), "least"))
     scratch.release(sets, shared)
     return connected_components(links).toDF("node", "family")
 
