@@ -75,7 +75,10 @@ def link_near_vectors(embeddings: DataFrame, search: VectorSearch = VectorSearch
 
 def _fingerprinted(embeddings: DataFrame) -> DataFrame:
     """Usable vectors get a fingerprint, of two 64-bit hashes, that only their copies share."""
-    vector, label = F.col("embedding").cast("array<double>"), F.col("label").cast("string")
+    vector, label = F.col("embedding"), F.col("label").cast("string")
+    # Floats are widened only within a task, which halves what the tables shuffle.
+    if embeddings.select(vector).dtypes[0][1] != "array<float>":
+        vector = vector.cast("array<double>")
     is_finite = F.forall(vector, lambda value: (F.abs(value) < float("inf")).eqNullSafe(True))
     is_usable = label.isNotNull() & is_finite & F.exists(vector, lambda value: value != 0)
     hashes = F.xxhash64(label, vector).alias("high"), F.xxhash64(vector, label).alias("low")
@@ -104,7 +107,7 @@ def _fit(distinct: DataFrame, search: VectorSearch) -> BinaryCoder:
 def _units(vectors: pa.ListArray, length: int) -> np.ndarray:
     """The vectors at unit length. One of another length is wrapped around or padded to fit."""
     lengths = pc.list_value_length(vectors).to_numpy()
-    values, bounds = vectors.flatten().to_numpy(), bounds_of(lengths)
+    values, bounds = vectors.flatten().to_numpy().astype(np.float64), bounds_of(lengths)
     owners = owners_of(bounds)
     values = values / np.maximum.reduceat(np.abs(values), bounds[:-1])[owners]
     values /= np.sqrt(np.add.reduceat(values * values, bounds[:-1]))[owners]
@@ -141,5 +144,6 @@ def _matrix(lists: pa.ListArray) -> np.ndarray:
 
 
 def _scaled(vectors: np.ndarray) -> np.ndarray:
-    """Scaled by powers of two, which is exact, so that no square overflows or vanishes."""
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    """Doubles, scaled exactly by powers of two, so that no square overflows or vanishes."""
+    exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1]
+    return np.ldexp(vectors.astype(np.float64), -exponents)
