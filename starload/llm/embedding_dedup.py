@@ -65,7 +65,8 @@ def link_near_vectors(embeddings: DataFrame, search: VectorSearch = VectorSearch
         coded = scratch.stage(map_slices(distinct, partial(_with_keys, coder), schema))
         filed = coded.select("*", F.posexplode("keys").alias("table", "bucket"))
         bucket, load = ["label", "length", "table", "bucket"], F.lit(1 / search.block_rows)
-        forests = link_in_tiles(filed, bucket, load, partial(_links, coder.radius, search.cosine))
+        compare = partial(_links, coder.radius, search.cosine)
+        forests = link_in_tiles(filed, bucket, load, compare, scratch)
         ids = rows.select("id", "fingerprint")
         linked = with_components(ids, classes, scratch.stage(forests), scratch)
         linked = linked.withColumn("kept", F.col("id").eqNullSafe(F.col("component_id")))

@@ -146,7 +146,8 @@ def _linked_rows(documents: DataFrame, join: JaccardJoin) -> DataFrame:
         members = distinct.join(_families(distinct, scratch), "node").join(texts, "key")
         members = scratch.stage(members.select("family", "node", "copies", "n_shingles", "text"))
         load = F.greatest(F.col("n_shingles") / join.block_entries, F.lit(1 / join.block_rows))
-        forests = scratch.stage(link_in_tiles(members, ["family"], load, partial(_links, join)))
+        forests = link_in_tiles(members, ["family"], load, partial(_links, join), scratch)
+        forests = scratch.stage(forests)
         scratch.release(members)
         linked = with_components(rows.drop("parts"), classes, forests, scratch)
         return scratch.result(linked.select("key", "n_shingles", "component_id", "n_links"))

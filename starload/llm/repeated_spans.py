@@ -181,7 +181,7 @@ def _match(passages: DataFrame, search: SpanSearch) -> DataFrame:
     own = F.pmod(F.xxhash64("key", "offset"), F.col("lanes"))
     visited = F.when(F.col("reference"), F.sequence(F.lit(0), F.col("lanes") - 1))
     dealt = sized.withColumn("lane", F.explode(visited.otherwise(F.array(own))))
-    dealt = dealt.withColumn("streamed", F.col("lane") == own)
+    dealt = dealt.withColumn("streamed", F.col("lane") == own).repartition("shard", "lane")
     work = partial(_stream_through_own, search.min_words)
     return map_groups(dealt, ["shard", "lane"], work, _SPANS)
 

@@ -9,7 +9,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.llm.tasks import Columns, map_groups
@@ -35,7 +35,7 @@ def copy_classes(rows: DataFrame) -> DataFrame:
 
 
 def link_in_tiles(
-    members: DataFrame, group: list[str], load: Column, compare: Comparison
+    members: DataFrame, group: list[str], load: Column, compare: Comparison, scratch: Scratch
 ) -> DataFrame:
     """Compare the members of each group with one another, however large the group is.
 
@@ -46,16 +46,18 @@ def link_in_tiles(
     Returns, for each linked member of each tile, ``node``, the ``root`` of its tree there, and
     its ``links``, which counts every copy of its partners.
     """
-    sizes = members.groupBy(*group).agg(
-        F.count("*").alias("members"), F.ceil(F.sum(F.least(load, F.lit(1.0)))).alias("blocks")
-    )
-    sized = spread_join(members, sizes.where("members > 1").drop("members"), group, "inner")
+    sizes = members.groupBy(*group).agg(F.ceil(F.sum(F.least(load, F.lit(1.0)))).alias("blocks"))
+    # Large groups are usually few. Staging shows that, and spares the members a second shuffle.
+    large = scratch.stage(sizes.where("blocks > 1"))
+    sized = spread_join(members, large, group, "left").fillna(1, "blocks")
     placed = sized.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
     paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     tile = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    tiles = paired.withColumns(tile).drop("blocks", "other")
+    keys = [*group, *tile]
+    tiles = paired.withColumns(tile).drop("blocks", "other").repartition(*keys)
+    tiles = tiles.withColumn("members", F.count("*").over(Window.partitionBy(*keys)))
     work = partial(_link_tile, compare)
-    return map_groups(tiles, [*group, *tile], work, "node long, root long, links long")
+    return map_groups(tiles.where("members > 1"), keys, work, "node long, root long, links long")
 
 
 def with_components(

@@ -80,15 +80,18 @@ def map_partitions(
 def map_groups(
     rows: DataFrame, keys: list[str], work: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
-    """Turn each group into new columns. The caller keeps the groups small enough for a task."""
+    """Turn each group into new columns. The caller keeps the groups small enough for a task.
+
+    Spark settles for an earlier partitioning by only some of the keys, so a caller that has added
+    a salt must repartition by all of them first.
+    """
     fields = _arrow_schema(schema)
 
     def run(group: pa.Table) -> pa.Table:
         return pa.table(list(work(group.combine_chunks().to_batches()[0])), schema=fields)
 
     _ship_library(rows.sparkSession)
-    # Spark would settle for an earlier partitioning by some of the keys, and so undo any salting.
-    return rows.repartition(*keys).groupBy(*keys).applyInArrow(run, schema)
+    return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
 def sum_over(
