@@ -29,19 +29,23 @@ SLICE_BYTES = 1 << 20
 
 _CELLS_PER_ROW = 4096
 _TASKS_PER_CORE = 8
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FRUGAL = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held outside the heap several times over, in the JVM and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 # Rows may be megabytes long, so the writer must look at its buffers from the first row on.
 WIDE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
 
 class Workspace(Scratch):
-    """Scratch space for steps as large as the corpus, which also frees their shuffle files."""
+    """Scratch space for steps as large as the corpus: small batches, and no shuffle files left."""
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, {"compression": "zstd", **WIDE_ROWS})
 
     def stage(self, rows: DataFrame) -> DataFrame:
-        with session_settings(self.spark, _FREE_SHUFFLES):
+        with session_settings(self.spark, _FRUGAL):
             return super().stage(rows)
 
     def result(self, rows: DataFrame) -> DataFrame:
@@ -72,6 +76,8 @@ def map_partitions(
         slices = (part for batch in batches for part in _slices(batch, slice_bytes))
         for columns in work(slices):
             yield pa.record_batch(list(columns), schema=fields)
+        # The worker process lives on, and would carry this task's peak into the next.
+        pa.default_memory_pool().release_unused()
 
     _ship_library(rows.sparkSession)
     return rows.mapInArrow(run, schema)
@@ -124,7 +130,7 @@ def sum_over(
     tasks = max(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     partial = map_partitions(rows.coalesce(tasks), fill, schema)
     totals = np.zeros(shape, dtype)
-    with session_settings(spark, _FREE_SHUFFLES):
+    with session_settings(spark, _FRUGAL):
         for start, cells in map_partitions(partial.repartition("start"), merge, schema).collect():
             totals.ravel()[start : start + _CELLS_PER_ROW] = np.frombuffer(cells, dtype)
     return totals
