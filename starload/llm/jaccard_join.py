@@ -33,6 +33,7 @@ from starload.operators.skew import spread_join
 
 _COUNTER_BITS = 20
 _SPARE_PARTS = 1.25
+_DEALS = 6
 _RARE_WEIGHT = 16
 _DENSE_SPEEDUP = 128
 _CELLS_AT_ONCE = 1 << 20
@@ -89,6 +90,33 @@ def drop_similar(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> Dat
     return one_per_key(keyed_rows(documents).join(kept, "key", "left_semi")).select("row.*")
 
 
+def telling_parts(
+    join: JaccardJoin, ngrams: np.ndarray, weights: np.ndarray, bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of parts, of which any two linked sets share one, and each set's bounds in them.
+
+    An empty leading part would join a fixed share of all short texts into one family. Two sets
+    that meet only in such a part both have one, so both are dealt again under another hash, and
+    meet there instead. The last deal keeps its empty parts, so that no link is lost.
+    """
+    count = len(bounds) - 1
+    sets, owners, parts = np.arange(count), [], []
+    for deal in range(1, _DEALS + 1):
+        holders, hashes, rarity = _leading_parts(join, ngrams, weights, bounds)
+        is_kept = (rarity > 0) | (deal == _DEALS)
+        owners.append(sets[holders[is_kept]])
+        parts.append(hashes[is_kept])
+        if is_kept.all():
+            break
+        again = np.unique(holders[~is_kept])
+        sets, sizes = sets[again], np.diff(bounds)[again]
+        entries = ranges(bounds[again], sizes)
+        ngrams, weights, bounds = mix(ngrams[entries]), weights[entries], bounds_of(sizes)
+    owners = np.concatenate(owners)
+    order = np.argsort(owners, kind="stable")
+    return np.concatenate(parts)[order], bounds_of(np.bincount(owners, minlength=count))
+
+
 def overlap_counts(
     left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]
 ) -> np.ndarray:
@@ -173,13 +201,16 @@ def _describe(join: JaccardJoin, is_rare: Broadcast, rows: pa.RecordBatch) -> Co
     sizes = np.diff(bounds)
     prints = [xxh3_128_digest(own) if len(own) else None for own in np.split(ngrams, bounds[1:-1])]
     weights = np.where(is_rare.value[_counters(ngrams)], _RARE_WEIGHT, 1)
-    return rows["key"], sizes, prints, as_lists(*_leading_parts(join, ngrams, weights, bounds))
+    return rows["key"], sizes, prints, as_lists(*telling_parts(join, ngrams, weights, bounds))
 
 
 def _leading_parts(
     join: JaccardJoin, ngrams: np.ndarray, weights: np.ndarray, bounds: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """A set is cut into a power of two of parts, and again as each larger partner would be."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The set, the hash and the weight of each leading part.
+
+    A set is cut into a power of two of parts, and again as each larger partner would be.
+    """
     (shared, whole), sizes = join.ratio, np.diff(bounds)
 
     def differences(size: np.ndarray) -> np.ndarray:
@@ -202,7 +233,8 @@ def _leading_parts(
 
     order = np.argsort((owners_of(part_bounds) << 32) - rarity, kind="stable")
     leading = order[ranges(part_bounds[:-1], differences(cut_sizes) + 1)]
-    return hashes[leading].view(np.int64), bounds_of(cuts * (differences(sizes) + 1))
+    holders = np.repeat(cut_sets, differences(cut_sizes) + 1)
+    return holders, hashes[leading].view(np.int64), rarity[leading]
 
 
 def _families(distinct: DataFrame, scratch: Workspace) -> DataFrame:

@@ -6,7 +6,13 @@ import numpy as np
 import pytest
 
 from starload.llm.arrays import bounds_of
-from starload.llm.jaccard_join import JaccardJoin, drop_similar, link_similar, overlap_counts
+from starload.llm.jaccard_join import (
+    JaccardJoin,
+    drop_similar,
+    link_similar,
+    overlap_counts,
+    telling_parts,
+)
 from tests.llm.corpora import ODD_ROWS, ascii_lower, documents, edited, ngram_set, prose, words_of
 from tests.support import bag, components_of, plan_of
 
@@ -43,6 +49,30 @@ def test_the_block_product_equals_a_dense_one():
     assert (overlap_counts(*blocks) == left.astype(float) @ right.T).all()
 
 
+def random_sets(count, size):
+    return np.random.default_rng(size).integers(0, 2**64, (count, size), np.uint64)
+
+
+def parts_of(sets, threshold):
+    bounds = sets.shape[1] * np.arange(len(sets) + 1)
+    join = JaccardJoin(threshold=threshold)
+    parts, bounds = telling_parts(join, sets.ravel(), np.ones(sets.size), bounds)
+    return [set(own.tolist()) for own in np.split(parts, bounds[1:-1])]
+
+
+@pytest.mark.parametrize("size", [4, 8, 11, 20, 44])
+def test_unrelated_short_sets_share_no_part(size):
+    parts = parts_of(random_sets(20_000, size), 0.8)
+    assert len(set().union(*parts)) == sum(map(len, parts))
+
+
+@pytest.mark.parametrize("shared, size", [(4, 5), (8, 10), (20, 25), (9, 10), (6, 10), (2, 4)])
+def test_short_sets_on_the_threshold_always_share_a_part(shared, size):
+    sets = random_sets(20_000, size)
+    whole, cut = (parts_of(own, shared / size) for own in (sets, sets[:, :shared]))
+    assert all(one & other for one, other in zip(whole, cut))
+
+
 def test_planted_and_odd_rows_match_a_comparison_of_all_pairs(spark):
     rows = PLANTED + ODD_ROWS
     linked = link_similar(documents(spark, rows), JaccardJoin(3, 0.9)).collect()
