@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starload.llm import queries
 from starload.llm.curriculum import mix_in_order
 from starload.llm.decontamination import drop_leaks
-from starload.llm.jaccard_join import drop_similar
+from starload.llm.jaccard_join import JaccardJoin, drop_similar
 from starload.llm.language_id import drop_unidentified
 from starload.llm.tasks import Workspace
 
@@ -24,8 +24,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
-    return drop_similar(docs, queries.NEAR_DUPLICATES)
+    """Keep the least id of each group that is linked by four fifths of its five-word runs."""
+    return drop_similar(docs, JaccardJoin(ngram=5, threshold=0.8))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
