@@ -28,7 +28,6 @@ TABLES = {
     "embeddings": "vec_id long, embedding array<float>, label int",
 }
 
-NEAR_DUPLICATES = JaccardJoin(ngram=3, threshold=0.9)
 URL_RULES = (
     Rule(BLOCK, "net/"),
     Rule(ALLOW, "example.net/en/"),
@@ -91,7 +90,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that are linked by sharing nine tenths of their three-word runs."""
-    return link_similar(read(spark, folder, "documents"), NEAR_DUPLICATES)
+    return link_similar(read(spark, folder, "documents"), JaccardJoin(ngram=3, threshold=0.9))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,11 +10,13 @@ from tests.support import make_frame, values
 
 ITEM = prose("benchmark item", 30)
 CLEAN = [(n, prose(n, 200), "xx", "abc"[n % 3]) for n in range(60)]
-NO_LANGUAGE, NEAR_COPY, LEAK = 100, 101, 102
+NO_LANGUAGE, NEAR_COPY, LEAK, LOOSE_COPY = 100, 101, 102, 103
 PLANTED = [
     (NO_LANGUAGE, "αβγ δεζ " * 100, None, "a"),
     (NEAR_COPY, edited(CLEAN[7][1], 50), "xx", "a"),
     (LEAK, f"{prose('leak', 200)} {ITEM}", "xx", "a"),
+    # Four edits leave 176 of 216 five-word runs in common, just over four fifths.
+    (LOOSE_COPY, edited(CLEAN[8][1], 20, 60, 100, 140), "xx", "a"),
 ]
 
 
@@ -37,7 +39,9 @@ def results(spark, tmp_path_factory):
     return tables
 
 
-@pytest.mark.parametrize("number, planted", [(0, NO_LANGUAGE), (1, NEAR_COPY), (2, LEAK)])
+@pytest.mark.parametrize(
+    "number, planted", [(0, NO_LANGUAGE), (1, NEAR_COPY), (1, LOOSE_COPY), (2, LEAK)]
+)
 def test_each_filter_drops_its_own_case_and_keeps_clean_documents(results, number, planted):
     before, after = (set(values(rows, "doc_id")) for rows in results[number : number + 2])
     assert planted in before - after and set(range(60)) <= after
