@@ -151,7 +151,8 @@ def _ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     features, counts = [np.empty(0, np.uint16)], [np.empty(0, np.int64)]
     for start, stop in zip(bounds.tolist(), bounds[1:].tolist()):
         within = [own[start : max(start, stop + 2 - size)] for size, own in hashed.items()]
-        grams = np.sort(np.concatenate(within))
+        # A stable sort of 16 bits is a radix sort. The default is fast only on some processors.
+        grams = np.sort(np.concatenate(within), kind="stable")
         firsts = run_starts(grams)
         features.append(grams[firsts])
         counts.append(np.append(firsts[1:], len(grams)) - firsts)
