@@ -1,14 +1,16 @@
 """Train a hashed maximum-entropy language model on a corpus, and score every text with it.
 
-All training tokens are counted exactly. Only the commonest words are broadcast; the counts of
-the rest, which grow with the corpus, reach their documents through a join. Weights are fitted by
-synchronous gradient steps: tasks add up observed and expected feature counts, whose difference is
-the gradient of the log likelihood, and a shuffle sums them.
+All training tokens are counted exactly. The weights that predict a token's class are broadcast,
+and fitted by synchronous gradient steps: tasks add up observed and expected feature counts, whose
+difference is the gradient of the log likelihood, and a shuffle sums them. The far more numerous
+weights that predict the word within its class never leave a task: tokens are shuffled to their
+class with their contexts, and the class is fitted and scored there.
 """
 
 from collections.abc import Iterator
-from functools import partial
-from math import log, log10
+from functools import partial, reduce
+from itertools import chain, groupby
+from math import ceil, log, log10
 from typing import NamedTuple
 
 import numpy as np
@@ -17,16 +19,26 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.arrays import as_lists
+from starload.llm.arrays import owners_of, run_starts
 from starload.llm.documents import doc_id, text
-from starload.llm.maxent import DISCOUNT, MaxEnt, Vocabulary, tokens_of
-from starload.llm.tasks import Columns, Workspace, map_partitions, map_slices, sum_over
-from starload.operators.skew import spread_join
+from starload.llm.maxent import MaxEnt, Vocabulary, WordModel, contexts_of, take_step, tokens_of
+from starload.llm.tasks import Columns, Workspace, map_groups, map_partitions, map_slices
+from starload.llm.words import flat_bytes
+from starload.runtime import shuffle_partitions
 
 _SMOOTHING = 0.1
 _TOKENS_PER_COUNT = 1 << 22
+_TOKENS_PER_CARRY = 1 << 20
+_LARGE_TOTAL = 1 << 12
+_TOKENS_PER_TASK = 1 << 22
+_ROWS_PER_PIECE = 1024
+# Tokens with their contexts outweigh the texts, so the classes take turns on the disk.
+_TURNS = 2
 _LEVELS_PER_DOUBLING = 16
-_PARTIAL_SCORES = "doc_id long, n_tokens long, base_score double, score double, tail array<long>"
+_PIECES = "start long, cells binary"
+_CLASS_SCORES = "row long, doc_id long, n_tokens long, n_sent long, base_score double, score double"
+_PACKS = "class int, held boolean, hashes binary, contexts binary, steps binary, rows binary"
+_WORD_SCORES = "row long, tokens long, unknown long, word_base double, word_score double"
 
 
 class _Census(NamedTuple):
@@ -48,6 +60,10 @@ def score_texts(documents: DataFrame, learn_from: Column, design: MaxEnt = MaxEn
     rows each count, other columns are ignored, and an empty table gives no rows.
     """
     spark = documents.sparkSession
+    step = F.when(learn_from, F.pmod(F.xxhash64(doc_id()), F.lit(design.rounds)))
+    step = step.otherwise(design.rounds).alias("step")
+    row = F.xxhash64(doc_id(), text().isNull(), text()).alias("row")
+    texts = documents.select(row, doc_id(), text(), step)
     training = documents.where(learn_from).select(doc_id(), text())
     with Workspace(spark) as scratch:
         counts = map_partitions(training.select("text"), _count, "token long, count long")
@@ -55,14 +71,20 @@ def score_texts(documents: DataFrame, learn_from: Column, design: MaxEnt = MaxEn
         census = _census(counts, design.head_words)
         is_head = F.col("count") >= census.head_count
         hashes, totals = (own.to_numpy() for own in counts.where(is_head).toArrow().columns)
-        vocabulary = Vocabulary(hashes.view(np.uint64), totals, census.tokens, design)
-        vocabulary = spark.sparkContext.broadcast(vocabulary)
+        scratch.release(counts)
+        vocabulary = spark.sparkContext.broadcast(
+            Vocabulary(hashes.view(np.uint64), totals, census.tokens, census.distinct, design)
+        )
 
-        weights = spark.sparkContext.broadcast(_train(training, vocabulary, design))
-        work = partial(_score_head, vocabulary, weights)
-        scored = map_slices(documents.select(doc_id(), text()), work, _PARTIAL_SCORES)
-        scored = scratch.stage(scored.withColumn("row", F.monotonically_increasing_id()))
-        return scratch.result(_with_tail(scored, counts.where(~is_head), census))
+        weights = spark.sparkContext.broadcast(_train(training, vocabulary, scratch))
+        work = partial(_score_classes, vocabulary, weights)
+        scored = scratch.stage(map_slices(texts, work, _CLASS_SCORES))
+        weights.destroy()
+
+        tasks = max(shuffle_partitions(spark), ceil(census.tokens / _TURNS / _TOKENS_PER_TASK))
+        turns = [scratch.stage(_word_sums(texts, vocabulary, own, tasks)) for own in range(_TURNS)]
+        sums = _sum_by_row(reduce(DataFrame.unionByName, turns))
+        return scratch.result(_with_words(scored, sums, census))
 
 
 def _count(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -88,62 +110,149 @@ def _census(counts: DataFrame, head_words: int) -> _Census:
     return _Census(tokens, distinct, head_count)
 
 
-def _train(training: DataFrame, vocabulary: Broadcast, design: MaxEnt) -> np.ndarray:
-    """One pass over all training texts. Each step divides by the curvature seen so far."""
-    weights = np.zeros((1 << design.table_bits, design.width), np.float32)
+def _train(training: DataFrame, vocabulary: Broadcast, scratch: Workspace) -> np.ndarray:
+    """The weights that predict classes, from one pass over all training texts."""
+    design, context = vocabulary.value.design, training.sparkSession.sparkContext
+    weights = vocabulary.value.tree.new_weights(vocabulary.value.rows)
     curvature = np.full_like(weights, design.damping)
     for number in range(design.rounds):
         share = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(design.rounds)) == number)
-        current = training.sparkSession.sparkContext.broadcast(weights)
-        add = partial(_add_statistics, vocabulary, current)
-        observed, expected = sum_over(share.select("text"), add, (2, *weights.shape), np.float32)
+        current = context.broadcast(weights)
+        work = partial(_statistics, vocabulary, current)
+        # Each task sends a whole table of counts, so there are no more tasks than cores.
+        share = share.select("text").coalesce(context.defaultParallelism)
+        pieces = map_partitions(share, work, _PIECES)
+        pieces = scratch.stage(map_groups(pieces, ["start"], _sum_pieces, _PIECES))
         current.destroy()
-        curvature += observed + expected
-        weights = weights + (observed - expected) / curvature
+        for start, cells in pieces.toLocalIterator():
+            part = slice(start, start + _ROWS_PER_PIECE)
+            totals = np.frombuffer(cells, np.float32).reshape(2, -1, design.width)
+            take_step(weights[part], curvature[part], totals)
+        scratch.release(pieces)
     return weights
 
 
-def _add_statistics(
-    vocabulary: Broadcast, weights: Broadcast, totals: np.ndarray, rows: pa.RecordBatch
-) -> None:
-    hashes, bounds = tokens_of(rows["text"])
-    # Each slice counts from zero, as single precision could not add one to a large total.
-    own = np.zeros_like(totals)
-    vocabulary.value.add_statistics(own, weights.value, vocabulary.value.index.find(hashes), bounds)
-    totals += own
+def _statistics(
+    broadcast: Broadcast, weights: Broadcast, slices: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    vocabulary: Vocabulary = broadcast.value
+    totals = np.zeros((2, *weights.value.shape), np.float32)
+    cells, tokens, carried = totals.ravel(), 0, []
+    for rows in slices:
+        hashes, bounds = tokens_of(rows["text"])
+        seen = vocabulary.classes(hashes), contexts_of(hashes, bounds, vocabulary.design)
+        vocabulary.tree.add_statistics(totals, weights.value, *seen)
+        tokens += len(hashes)
+        if tokens >= _TOKENS_PER_CARRY:
+            # Large totals are set aside, as single precision could not add a small count to them.
+            large = np.flatnonzero(cells > _LARGE_TOTAL)
+            carried.append((large, cells[large]))
+            cells[large], tokens = 0, 0
+    for large, counts in carried:
+        cells[large] += counts
+    for start in range(0, totals.shape[1], _ROWS_PER_PIECE):
+        if totals[0, start : start + _ROWS_PER_PIECE].any():
+            yield [start], [totals[:, start : start + _ROWS_PER_PIECE].tobytes()]
+
+
+def _sum_pieces(pieces: pa.RecordBatch) -> Columns:
+    cells = flat_bytes(pieces["cells"])[0].view(np.float32).reshape(len(pieces), -1)
+    return pieces["start"][:1], [cells.sum(axis=0, dtype=np.float64).astype(np.float32).tobytes()]
 
 
-def _score_head(broadcast: Broadcast, weights: Broadcast, rows: pa.RecordBatch) -> Columns:
-    """Both scores, but for what depends on the counts of the ``tail`` tokens."""
+def _score_classes(broadcast: Broadcast, weights: Broadcast, rows: pa.RecordBatch) -> Columns:
+    """Both scores, but for what depends on the word within a class of several."""
     vocabulary: Vocabulary = broadcast.value
     hashes, bounds = tokens_of(rows["text"])
-    ranks = vocabulary.index.find(hashes)
-    tail = np.flatnonzero(ranks == vocabulary.tail)
-    base = np.log10(vocabulary.counts[ranks] + _SMOOTHING)
-    base[tail] = 0
-    model = vocabulary.log_probabilities(weights.value, ranks, bounds) / log(10)
-    scores = (np.add.reduceat(logs, bounds[:-1]) for logs in (base, model))
-    tails = as_lists(hashes[tail].view(np.int64), np.searchsorted(tail, bounds))
-    return rows["doc_id"], np.diff(bounds), *scores, tails
-
-
-def _with_tail(scored: DataFrame, counts: DataFrame, census: _Census) -> DataFrame:
-    tokens = scored.select("row", F.explode("tail").alias("token"))
-    count = F.coalesce("count", F.lit(0))
-    counted = spread_join(tokens, counts, ["token"], "left").groupBy("row")
-    tails = counted.agg(
-        F.count_if(count == 0).alias("unknown"),
-        F.sum(F.log10(count + _SMOOTHING)).alias("tail_base"),
-        F.sum(F.log10(F.greatest(count, F.lit(1)) - DISCOUNT)).alias("tail_score"),
+    classes, contexts = vocabulary.classes(hashes), contexts_of(hashes, bounds, vocabulary.design)
+    is_sent = classes >= len(vocabulary.counts)
+    base = np.append(np.log10(vocabulary.counts + _SMOOTHING), 0).take(classes, mode="clip")
+    model = vocabulary.tree.log_probabilities(weights.value, classes, contexts) / log(10)
+    sums = (np.add.reduceat(values, bounds[:-1]) for values in (is_sent, base, model))
+    return rows["row"], rows["doc_id"], np.diff(bounds), *sums
+
+
+def _word_sums(texts: DataFrame, vocabulary: Broadcast, turn: int, tasks: int) -> DataFrame:
+    """What the words within the classes of one turn add to the scores of each row."""
+    packs = map_slices(texts, partial(_pack, vocabulary, turn), _PACKS)
+    packs = packs.repartition(tasks, "class").sortWithinPartitions("class", "held")
+    return _sum_by_row(map_partitions(packs, partial(_score_words, vocabulary), _WORD_SCORES))
+
+
+def _sum_by_row(words: DataFrame) -> DataFrame:
+    return words.groupBy("row").agg(*(F.sum(name).alias(name) for name in words.columns[1:]))
+
+
+def _pack(broadcast: Broadcast, turn: int, rows: pa.RecordBatch) -> Columns:
+    """The tokens that share a class: a row for a class's training tokens, and one for the rest."""
+    vocabulary: Vocabulary = broadcast.value
+    design, (hashes, bounds) = vocabulary.design, tokens_of(rows["text"])
+    classes, owners = vocabulary.classes(hashes), owners_of(bounds)
+    steps = rows["step"].to_numpy().astype(np.min_scalar_type(design.rounds))[owners]
+    sent = np.flatnonzero((classes >= len(vocabulary.counts)) & (classes % _TURNS == turn))
+    packs = 2 * classes[sent].astype(np.int64) + (steps[sent] == design.rounds)
+    ordered = np.sort(packs << 32 | sent)
+    packs, sent = ordered >> 32, ordered & 0xFFFFFFFF
+    starts = run_starts(packs)
+    contexts = contexts_of(hashes, bounds, design).take(sent, axis=0)
+    columns = hashes[sent], contexts, steps[sent], rows["row"].to_numpy()[owners[sent]]
+    packed = (_as_binary(values, np.append(starts, len(sent))) for values in columns)
+    return (packs[starts] // 2).astype(np.int32), packs[starts] % 2 == 1, *packed
+
+
+def _as_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    offsets = (bounds * values[:1].nbytes).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def _unpack(packs: pa.RecordBatch, design: MaxEnt) -> tuple[np.ndarray, ...]:
+    """Each token's hash, context, training step and row."""
+    hashes, contexts, steps, rows = (flat_bytes(values)[0] for values in packs.columns[2:])
+    contexts = contexts.view(np.uint32).reshape(-1, design.reach)
+    steps = steps.view(np.min_scalar_type(design.rounds))
+    return hashes.view(np.uint64), contexts, steps, rows.view(np.int64)
+
+
+def _runs(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for packs in slices:
+        keys = (packs[name].to_numpy(zero_copy_only=False) for name in ("class", "held"))
+        cuts = [*run_starts(*keys), len(packs)]
+        yield from (packs.slice(start, stop - start) for start, stop in zip(cuts, cuts[1:]))
+
+
+def _score_words(broadcast: Broadcast, slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """A class's training tokens come first and are kept. Any number of others then stream by."""
+    vocabulary: Vocabulary = broadcast.value
+    design = vocabulary.design
+    for number, runs in groupby(_runs(slices), lambda packs: packs["class"][0].as_py()):
+        waiting = []
+        for packs in runs:
+            waiting.append(packs)
+            if packs["held"][0].as_py():
+                break
+        training = [packs[:0] if packs["held"][0].as_py() else packs for packs in waiting]
+        hashes, contexts, steps, _ = _unpack(pa.concat_batches(training), design)
+        model = WordModel(hashes, contexts, steps, vocabulary.unseen_mass(number), design)
+        for packs in chain(waiting, runs):
+            hashes, contexts, _, rows = _unpack(packs, design)
+            (counts, logs), starts = model.score(hashes, contexts), run_starts(rows)
+            parts = np.ones_like(counts), counts == 0, np.log10(counts + _SMOOTHING), logs / log(10)
+            yield rows[starts], *(np.add.reduceat(values, starts) for values in parts)
+
+
+def _with_words(scored: DataFrame, sums: DataFrame, census: _Census) -> DataFrame:
+    # Repeated rows share a key, and each of them has sent its tokens.
+    copies = F.try_divide("tokens", "n_sent")
+    unknown, word_base, word_score = (
+        F.coalesce(F.col(name) / copies, F.lit(0.0)) for name in sums.columns[2:]
     )
-    whole = scored.join(tails, "row", "left").fillna(0, tails.columns)
     divisor = log10(census.tokens + _SMOOTHING * (census.distinct + 1))
-    base = F.col("base_score") + F.col("tail_base") - F.col("n_tokens") * divisor
-    return whole.select(
+    return scored.join(sums, "row", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_tokens") - F.col("unknown")).alias("n_known"),
+        (F.col("n_tokens") - unknown.cast("long")).alias("n_known"),
         F.lit(census.tokens).cast("long").alias("train_tokens"),
-        base.alias("base_score"),
-        (F.col("score") + F.col("tail_score")).alias("score"),
+        (F.col("base_score") + word_base - F.col("n_tokens") * divisor).alias("base_score"),
+        (F.col("score") + word_score).alias("score"),
     )

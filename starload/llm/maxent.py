@@ -1,20 +1,21 @@
 """A maximum-entropy language model with hashed features and a class-factored softmax.
 
-Tokens are ranked by frequency and binned into classes of slots (Goodman, 2001). The probability
-of a token is that of its class given the context, times that of its slot within the class given
-the context, times its share of the slot's counts. The commonest tokens have a slot each. Every
-n-gram and skip feature of the context is hashed to a row of one fixed table of weights, as in
-Mikolov et al. (2011), so the model's size does not depend on the corpus. With all weights zero
-it is a unigram model with absolute discounting.
+Tokens are ranked by frequency and binned into classes (Goodman, 2001). The probability of a token
+is that of its class given the context, times that of the token within its class given the context.
+Both factors are trees of small softmaxes, so every training word is an outcome of its own. Every
+n-gram and skip feature of the words in the context is hashed to a row of a table of weights, as in
+Mikolov et al. (2011). Each tree has its own table, sized from its training data, so the classes can
+be fitted apart from each other. With all weights zero it is a discounted unigram model.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
 
-from starload.llm.arrays import GOLDEN, HashIndex, mix, ranges
+from starload.llm.arrays import GOLDEN, HashIndex, bounds_of, mix, ranges
 from starload.llm.words import Words
 
 # Every count gives up this much. That makes room for three unseen words for each seen one, each
@@ -29,24 +30,30 @@ _TOKENS_AT_ONCE = 4096
 class MaxEnt:
     """The shape of the model and of its training.
 
-    Each of the ``features`` joins the tokens at the given distances back. There are ``width``
-    classes of ``width`` slots, and 2 ** ``table_bits`` rows of weights. At most ``head_words``
-    of the commonest tokens are broadcast; in a context, all but the first ``context_words``
-    are known only by their slot. Training takes ``rounds`` steps, each on its own share of the
-    documents, and ``damping`` holds back the weights of features that it has rarely seen.
+    Each of the ``features`` joins the tokens at the given distances back. Each softmax has
+    ``width`` outcomes. The table that predicts classes starts at 2 ** ``table_bits`` rows and
+    grows with the vocabulary. At most ``head_words`` of the commonest tokens are broadcast, and
+    the others find their class by hash. There are enough classes that one of several words holds
+    about ``class_tokens`` training tokens at most. Training takes ``rounds`` steps, each on its own
+    share of the documents, and ``damping`` holds back the weights of rarely seen features.
     """
 
     features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
     width: int = 16
     table_bits: int = 16
     head_words: int = 1 << 19
-    context_words: int = 4096
+    class_tokens: int = 1 << 18
     rounds: int = 5
     damping: float = 8.0
 
     def __post_init__(self) -> None:
-        if self.width < 2 or self.width % 2 or self.damping <= 0:
-            raise ValueError("width must be even and positive, and damping positive")
+        if self.width < 2 or self.width % 2 or self.damping <= 0 or self.class_tokens < 1:
+            raise ValueError("width must be even, and width, damping and class_tokens positive")
+
+    @property
+    def reach(self) -> int:
+        """How many tokens back the features look."""
+        return max((distance for own in self.features for distance in own), default=1)
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -56,81 +63,183 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, words.bounds + np.arange(len(words.bounds))
 
 
-class Vocabulary:
-    """The commonest tokens, with the slots and features that follow from their ranks.
-
-    Every other token has the rank ``tail`` and shares the last slot.
-    """
-
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray, total: int, design: MaxEnt):
-        """``total`` counts all training tokens, also those that are not among ``hashes``."""
-        order = np.lexsort([hashes, -counts])
-        self.index, self.tail = HashIndex(hashes[order]), len(hashes)
-        self.counts = np.append(counts[order], 0)
-        self._design = design
-
-        masses, slots = counts[order] - DISCOUNT, design.width**2
-        own = min(slots // 2, self.tail)
-        shares = (np.cumsum(masses[own:]) - masses[own:]) / max(masses[own:].sum(), 1)
-        shared = own + (shares * (slots - 1 - own)).astype(np.int64)
-        self._slots = np.concatenate([np.arange(own), shared, [slots - 1]]).astype(np.int32)
-        masses = np.append(masses, max(total - masses.sum(), 1 - DISCOUNT))
-        by_slot = np.bincount(self._slots, masses)
-        # The share of a tail token still lacks its own count, which the caller must look up.
-        self._log_shares = np.log(np.append(masses[:-1], 1) / by_slot[self._slots])
-        by_slot = by_slot.reshape(design.width, design.width)
-        priors = np.vstack([by_slot, by_slot.sum(axis=1)]) / masses.sum()
-        self._log_priors = np.log(np.maximum(priors, 1e-25)).astype(np.float32)
+def contexts_of(hashes: np.ndarray, bounds: np.ndarray, design: MaxEnt) -> np.ndarray:
+    """For each token, hashes of the words before it, nearest first. Before a text stands 0."""
+    symbols, places = (hashes >> 32).astype(np.uint32), ranges(0, np.diff(bounds))
+    distances = range(1, design.reach + 1)
+    return np.stack([np.roll(symbols, back) * (places >= back) for back in distances], axis=1)
+
+
+def take_step(weights: np.ndarray, curvature: np.ndarray, totals: np.ndarray) -> None:
+    """Move the weights, in place, by the gradient divided by the curvature seen so far."""
+    observed, expected = totals
+    curvature += observed
+    curvature += expected
+    weights += (observed - expected) / curvature
+
+
+class SoftmaxTree:
+    """Predicts one of any number of leaves. Each node cuts its own into runs of similar mass."""
+
+    def __init__(self, masses: np.ndarray, design: MaxEnt):
+        self._design, width = design, design.width
+        below = np.concatenate([[0], np.cumsum(masses)])
+        starts, stops = np.array([0]), np.array([len(masses)])
+        # For each level and leaf, its node times the width plus its outcome; -1 below the leaf.
+        self._branches, self._nodes, priors = [], 0, [np.empty((0, width))]
+        while (is_node := stops - starts > 1).any():
+            cuts, stops = [starts[is_node]], stops[is_node]
+            for left in range(width, 1, -1):
+                before = below[cuts[-1]]
+                even = np.searchsorted(below, before + (below[stops] - before) / left)
+                cuts.append(np.clip(np.minimum(even, stops - left + 1), cuts[-1] + 1, stops))
+            cuts = np.stack([*cuts, stops], axis=1)
+            shares = np.diff(below[cuts])
+            priors.append(shares / shares.sum(axis=1, keepdims=True))
+
+            starts, stops = cuts[:, :-1].ravel(), cuts[:, 1:].ravel()
+            numbers = self._nodes * width + np.arange(len(starts))
+            branches = np.full(len(masses), -1)
+            branches[ranges(starts, stops - starts)] = np.repeat(numbers, stops - starts)
+            self._branches.append(branches)
+            self._nodes += len(cuts)
+        self._log_priors = np.log(np.maximum(np.vstack(priors), 1e-25)).astype(np.float32)
+
+    def new_weights(self, rows: int) -> np.ndarray:
+        """A table of zeros in which a feature can fall on any of ``rows`` rows at each node."""
+        return np.zeros((rows + self._nodes, self._design.width), np.float32)
 
     def log_probabilities(
-        self, weights: np.ndarray, ranks: np.ndarray, bounds: np.ndarray
+        self, weights: np.ndarray, leaves: np.ndarray, contexts: np.ndarray
     ) -> np.ndarray:
-        """The natural logarithm of each token's probability after the tokens before it."""
-        logs = self._log_shares[ranks]
-        for part, _, outcomes, predicted in self._predictions(weights, ranks, bounds):
-            logs[part] += np.log(predicted[np.arange(len(outcomes)), outcomes])
+        """The natural logarithm of each leaf's probability in its context."""
+        logs = np.zeros(len(leaves))
+        for tokens, _, outcomes, predicted in self._predictions(weights, leaves, contexts):
+            logs[tokens] += np.log(predicted[np.arange(len(outcomes)), outcomes])
         return logs
 
     def add_statistics(
-        self, totals: np.ndarray, weights: np.ndarray, ranks: np.ndarray, bounds: np.ndarray
+        self, totals: np.ndarray, weights: np.ndarray, leaves: np.ndarray, contexts: np.ndarray
     ) -> None:
         """Add each weight's observed count to ``totals[0]``, its expected one to ``totals[1]``."""
         # Read as complex numbers, two counts move with each scattered addition.
         observed, expected = totals[0].ravel(), totals[1].view(np.complex64).ravel()
         width = self._design.width
         columns = np.arange(width // 2)[:, None]
-        for _, rows, outcomes, predicted in self._predictions(weights, ranks, bounds):
+        for _, rows, outcomes, predicted in self._predictions(weights, leaves, contexts):
             pairs = predicted.view(np.complex64).T.ravel()
             for own in rows:
                 np.add.at(observed, own * width + outcomes, np.float32(1))
                 np.add.at(expected, (columns + own * len(columns)).ravel(), pairs)
 
     def _predictions(
-        self, weights: np.ndarray, ranks: np.ndarray, bounds: np.ndarray
-    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-        """For some tokens and one of the two factors: rows of weights, outcomes and softmax."""
-        width, slots = self._design.width, self._slots[ranks]
-        contexts = self._contexts(ranks, slots, bounds)
-        for start in range(0, len(ranks), _TOKENS_AT_ONCE):
-            part = slice(start, start + _TOKENS_AT_ONCE)
-            classes, members = np.divmod(slots[part], width)
-            for given, outcomes in ((np.full_like(classes, width), classes), (classes, members)):
-                rows = (contexts[:, part] + given) & (len(weights) - 1)
-                logits = self._log_priors.take(given, axis=0)
+        self, weights: np.ndarray, leaves: np.ndarray, contexts: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For some tokens and one level: their places, rows of weights, outcomes and softmax."""
+        width = self._design.width
+        for start in range(0, len(leaves), _TOKENS_AT_ONCE):
+            stop = min(start + _TOKENS_AT_ONCE, len(leaves))
+            tokens = np.arange(start, stop)
+            features = self._features(contexts[start:stop], len(weights) - self._nodes)
+            for level in self._branches:
+                branches = level[leaves[tokens]]
+                going = np.flatnonzero(branches >= 0)
+                if not len(going):
+                    break
+                if len(going) < len(tokens):
+                    tokens, branches = tokens[going], branches[going]
+                    features = features.take(going, axis=1)
+                nodes = branches // width
+                rows, logits = features + nodes, self._log_priors.take(nodes, axis=0)
                 for own in rows:
                     logits += weights.take(own, axis=0)
                 predicted = np.exp(np.clip(logits, -60, 20, out=logits), out=logits)
                 predicted /= (predicted @ np.ones(width, np.float32))[:, None]
-                yield part, rows, outcomes, predicted
+                yield tokens, rows, branches - nodes * width, predicted
 
-    def _contexts(self, ranks: np.ndarray, slots: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """A hash for each feature and token. Before the start of a text stands the symbol 0."""
-        known = self._design.context_words
-        symbols = (1 + np.where(ranks < known, ranks, known + slots)).astype(np.uint64)
-        places, contexts = ranges(0, np.diff(bounds)), []
+    def _features(self, contexts: np.ndarray, rows: int) -> np.ndarray:
+        """For each feature and token, one of ``rows`` rows."""
+        symbols, features = contexts.T.astype(np.uint64, order="C"), []
         for number, distances in enumerate(self._design.features, 1):
-            hashes = np.full(len(ranks), number, np.uint64)
+            hashes = np.full(len(contexts), number, np.uint64)
             for distance in distances:
-                hashes = hashes * GOLDEN + np.roll(symbols, distance) * (places >= distance)
-            contexts.append(mix(hashes) >> 32)
-        return np.stack(contexts).view(np.int64)
+                hashes = hashes * GOLDEN + symbols[distance - 1]
+            features.append((mix(hashes) >> 32) * np.uint64(rows) >> 32)
+        return np.stack(features).view(np.int64)
+
+
+class Vocabulary:
+    """The class of every token, and the ``tree`` that predicts it from a table of ``rows`` rows.
+
+    The first classes hold one word each, whose ``counts`` are kept here. The other common words
+    are binned by frequency, and all the rest are dealt over the last classes by hash.
+    """
+
+    def __init__(
+        self, hashes: np.ndarray, counts: np.ndarray, total: int, distinct: int, design: MaxEnt
+    ):
+        """``total`` and ``distinct`` count all training tokens, also those not among ``hashes``."""
+        order = np.lexsort([hashes, -counts])
+        self._index, counts, bins = HashIndex(hashes[order]), counts[order], design.width**2 // 2
+        size = int(np.clip(total // bins, 1, design.class_tokens))
+        self.design, self.counts = design, counts[: max(bins, np.count_nonzero(counts >= size))]
+        own = len(self.counts)
+        classes = np.concatenate([np.arange(own), own + bounds_of(counts[own:])[:-1] // size])
+        masses = np.bincount(classes, counts - DISCOUNT)
+
+        self._classes = np.append(classes, len(masses)).astype(np.int32)
+        self._dealt = max(1, ceil((total - counts.sum()) / size))
+        self._unseen = max(DISCOUNT * distinct / self._dealt, 1 - DISCOUNT)
+        rest = np.full(self._dealt, max(total - masses.sum(), 1 - DISCOUNT) / self._dealt)
+        self.tree = SoftmaxTree(np.append(masses, rest), design)
+        cells = len(design.features) * distinct
+        self.rows = max(1 << design.table_bits, ceil(cells / design.width))
+
+    def classes(self, hashes: np.ndarray) -> np.ndarray:
+        """The class of each token, seen in training or not."""
+        classes = self._classes[self._index.find(hashes)]
+        rest = np.flatnonzero(classes == self._classes[-1])
+        classes[rest] += (hashes[rest] % self._dealt).astype(np.int32)
+        return classes
+
+    def unseen_mass(self, number: int) -> float:
+        """The counts that a class sets aside for words never seen in training."""
+        return self._unseen if number >= self._classes[-1] else 0.0
+
+
+class WordModel:
+    """Predicts the word within one class, with a row of weights for each of its training tokens."""
+
+    def __init__(
+        self,
+        hashes: np.ndarray,
+        contexts: np.ndarray,
+        steps: np.ndarray,
+        unseen_mass: float,
+        design: MaxEnt,
+    ):
+        """Fit on all training tokens of the class, each in the step that ``steps`` gives it."""
+        words, counts = np.unique(hashes, return_counts=True)
+        order = np.argsort(-counts, kind="stable")
+        self._index, self._counts = HashIndex(words[order]), np.append(counts[order], 0)
+        masses = counts[order] - DISCOUNT
+        self._tree = SoftmaxTree(np.append(masses, unseen_mass) if unseen_mass else masses, design)
+        self._log_unseen = log((1 - DISCOUNT) / unseen_mass) if unseen_mass else 0.0
+
+        self._weights, leaves = self._tree.new_weights(len(hashes)), self._index.find(hashes)
+        curvature = np.full_like(self._weights, design.damping)
+        totals = np.empty((2, *curvature.shape), np.float32)
+        for step in range(design.rounds):
+            share = np.flatnonzero(steps == step)
+            totals.fill(0)
+            self._tree.add_statistics(totals, self._weights, leaves[share], contexts[share])
+            # Piece by piece, the four arrays stay in the processor's cache.
+            for start in range(0, len(curvature), _TOKENS_AT_ONCE):
+                part = slice(start, start + _TOKENS_AT_ONCE)
+                take_step(self._weights[part], curvature[part], totals[:, part])
+
+    def score(self, hashes: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's training count, and the logarithm of its probability within the class."""
+        leaves = self._index.find(hashes)
+        logs = self._tree.log_probabilities(self._weights, leaves, contexts)
+        return self._counts[leaves], logs + self._log_unseen * (leaves == self._index.missing)

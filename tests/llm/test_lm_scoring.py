@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 
 from starload.llm.arrays import mix
 from starload.llm.lm_scoring import score_texts
-from starload.llm.maxent import DISCOUNT, MaxEnt, Vocabulary
+from starload.llm.maxent import DISCOUNT, MaxEnt, SoftmaxTree, Vocabulary, WordModel, contexts_of
 from tests.llm.corpora import ODD_ROWS, ascii_lower, documents, prose, words_of
 
-SMALL = MaxEnt(width=4, table_bits=8, context_words=10)
+SMALL = MaxEnt(width=4, table_bits=8)
+HASHES, COUNTS = mix(np.arange(41, dtype=np.uint64)), 1 + 300 // np.arange(1, 41)
 
 
 @pytest.fixture
 def vocabulary():
-    counts = 1 + 300 // np.arange(1, 41)
-    return Vocabulary(mix(np.arange(40, dtype=np.uint64)), counts, counts.sum(), SMALL)
+    return Vocabulary(HASHES[:40], COUNTS, COUNTS.sum(), 40, SMALL)
 
 
 @pytest.fixture
@@ -35,18 +35,27 @@ def chain(seed):
 
 def test_all_continuations_of_a_context_add_up_to_one(vocabulary, weights):
     ranks = np.array([[3, 20, 7, last] for last in range(41)]).ravel()
-    chances = np.exp(vocabulary.log_probabilities(weights, ranks, 4 * np.arange(42))[3::4])
+    contexts = contexts_of(HASHES[ranks], 4 * np.arange(42), SMALL)[3::4]
+    classes = vocabulary.classes(HASHES)
+    chances = np.exp(vocabulary.tree.log_probabilities(weights, classes, contexts))
+    seen = np.random.default_rng(0).permutation(np.repeat(HASHES[:40], COUNTS))
+    training = seen, contexts_of(seen, np.array([0, len(seen)]), SMALL), np.arange(len(seen)) % 5
+    for number in set(classes):
+        own, members = vocabulary.classes(seen) == number, classes == number
+        model = WordModel(*(part[own] for part in training), vocabulary.unseen_mass(number), SMALL)
+        chances[members] *= np.exp(model.score(HASHES[members], contexts[members])[1])
     unseen_words = 40 * DISCOUNT / (1 - DISCOUNT)
-    assert chances[:40].sum() + unseen_words * (1 - DISCOUNT) * chances[40] == pytest.approx(1)
+    assert chances[:40].sum() + unseen_words * chances[40] == pytest.approx(1)
 
 
 def test_observed_less_expected_counts_are_the_gradient(vocabulary, weights):
     draw = np.random.default_rng(1)
-    tokens = draw.integers(41, size=200), np.array([0, 50, 200])
+    hashes = HASHES[draw.integers(41, size=200)]
+    tokens = vocabulary.classes(hashes), contexts_of(hashes, np.array([0, 50, 200]), SMALL)
     totals, step = np.zeros((2, 256, 4), np.float32), draw.normal(0, 0.003, (256, 4))
-    vocabulary.add_statistics(totals, weights, *tokens)
+    vocabulary.tree.add_statistics(totals, weights, *tokens)
     above, below = (
-        vocabulary.log_probabilities(np.float32(weights + own), *tokens).sum()
+        vocabulary.tree.log_probabilities(np.float32(weights + own), *tokens).sum()
         for own in (step, -step)
     )
     assert (above - below) / 2 == pytest.approx(((totals[0] - totals[1]) * step).sum(), rel=0.01)
@@ -62,6 +71,37 @@ def test_the_model_learns_word_order_from_training_rows_only(spark):
     assert (unseen.n_known, fluent.train_tokens) == (1, 400 * 82)
 
 
+@pytest.mark.parametrize("head_words", [1 << 19, 50])
+def test_pairs_of_rare_words_are_learned(spark, head_words):
+    # Made-up text: 5,000 commoner words rank ahead of 100 pairs that always stand together.
+    common = " ".join(f"w{n}" for n in range(5000))
+    training = [common] * 25 + [f"a{n} b{n}" for n in range(100)] * 20
+    probes = [f"a{n} b{(n + shift) % 100}" for shift in (0, 1) for n in range(100)]
+    rows = documents(spark, list(enumerate(probes + training, -200)))
+    scored = score_texts(rows, F.col("doc_id") >= 0, MaxEnt(head_words=head_words))
+    scores = np.array([row.score for row in sorted(scored.where("doc_id < 0").collect())])
+    assert (scores[:100] > scores[100:] + 0.5).all()
+
+
+def test_every_leaf_of_a_deep_tree_is_an_outcome_of_its_own():
+    masses, draw = 1 / np.arange(1, 5001), np.random.default_rng(2)
+    tree, leaves = SoftmaxTree(masses, SMALL), np.arange(5000)
+    zeros, contexts = tree.new_weights(256), np.full((5000, 3), 7, np.uint32)
+    before, after = (
+        np.exp(tree.log_probabilities(own, leaves, contexts))
+        for own in (zeros, np.float32(draw.normal(size=zeros.shape)))
+    )
+    assert before == pytest.approx(masses / masses.sum(), rel=1e-4)
+    assert after.sum() == pytest.approx(1) and len(set(np.log(after / before).round(5))) > 4900
+
+
+def test_weights_and_classes_grow_with_the_corpus():
+    small, large = (Vocabulary(HASHES[:40], COUNTS, 100 * n, n, SMALL) for n in (10**6, 10**8))
+    words = mix(np.arange(10**6, dtype=np.uint64))
+    assert large.rows == 100 * small.rows
+    assert large.classes(words).max() > 90 * small.classes(words).max()
+
+
 def test_counts_are_exact_beyond_the_broadcast_head_and_for_odd_rows(spark, as_if_large):
     rows = [(n, f"{prose(n, 40, 30).upper()} {prose(n, 20)}", "xx") for n in range(60)] + ODD_ROWS
     rows += [(100, "only held out", None)]
