@@ -2,7 +2,8 @@
 
 Iterative quantisation (Gong and Lazebnik, 2011) centres the vectors, projects them on their
 principal components, and learns the rotation after which their signs lose the least. Each bit is
-then set for about half of them. Several rotations give a longer code. The code is cut into
+then set for about half of them. Several rotations give a longer code; for wide vectors each turns
+its own random mixtures of all components, so no direction goes unseen. The code is cut into
 substrings, each the key of one hash table (Norouzi et al., 2012): close codes agree on some key.
 """
 
@@ -11,7 +12,7 @@ from math import acos, ceil, log, pi
 
 import numpy as np
 
-_COMPONENTS = 64
+_BITS_PER_ROTATION = 64
 _ITERATIONS = 30
 _TRIALS = 8192
 _SPARE_TABLES = 2
@@ -36,9 +37,10 @@ class BinaryCoder:
 def fit_coder(sample: np.ndarray, cosine: float, recall: float, bits: int) -> BinaryCoder:
     """A coder under which unit vectors at ``cosine`` share a key with the chance ``recall``.
 
-    Half of the sample fits the rotations. The other half, each vector beside a neighbour made at
-    exactly that cosine, shows how many tables the recall takes. If the tables do not suffice,
-    the keys get shorter, down to no bits at all, where every pair is compared.
+    Half of the sample fits the rotations. The other half, each vector beside neighbours made at
+    exactly that cosine, shows how many tables the recall takes. It must hold for neighbours that
+    differ evenly in all directions, and for those that differ as the sample itself varies. If the
+    tables do not suffice, the keys get shorter, down to no bits, where every pair is compared.
     """
     random, dimension = np.random.default_rng(0), sample.shape[1]
     if len(sample) < 2 or dimension < 2:
@@ -46,17 +48,21 @@ def fit_coder(sample: np.ndarray, cosine: float, recall: float, bits: int) -> Bi
     miss = min(max(1 - (1 - acos(cosine) / pi) ** bits, 0.01), 0.95)
     most = _SPARE_TABLES * ceil(log(1 - recall) / log(miss))
     mean = sample[::2].mean(axis=0)
-    projection = _projection(sample[::2] - mean, most * bits, random)
+    centred = sample[::2] - mean
+    variances, components = np.linalg.eigh(centred.T @ centred)
+    projection = _projection(centred, components, most * bits, random)
 
     ones = random.choice(sample[1::2], _TRIALS)
-    others = _neighbours(ones, cosine, random)
+    even = random.normal(size=ones.shape)
+    typical = even * np.sqrt(np.maximum(variances, 1e-12)) @ components.T
+    others = [_neighbours(ones, offsets, cosine) for offsets in (even, typical)]
     while True:
         coder = BinaryCoder(mean, projection, most, bits)
-        differences = coder.keys(ones) ^ coder.keys(others)
-        found = np.logical_or.accumulate(differences == 0, axis=1).mean(axis=0)
+        differences = coder.keys(ones) ^ np.stack([coder.keys(own) for own in others])
+        found = np.logical_or.accumulate(differences == 0, axis=2).mean(axis=1).min(axis=0)
         if found[-1] >= recall:
             tables = int(np.argmax(found >= recall)) + 1
-            radius = int(np.bitwise_count(differences[:, :tables]).sum(axis=1).max())
+            radius = int(np.bitwise_count(differences[:, :, :tables]).sum(axis=2).max())
             return BinaryCoder(mean, projection, tables, bits, radius)
         bits -= 1
 
@@ -70,14 +76,19 @@ def learn_rotation(points: np.ndarray, random: np.random.Generator) -> np.ndarra
     return rotation
 
 
-def _projection(centred: np.ndarray, bits: int, random: np.random.Generator) -> np.ndarray:
-    components = np.linalg.eigh(centred.T @ centred)[1][:, -_COMPONENTS:]
-    points, count = centred @ components, max(1, ceil(bits / components.shape[1]))
-    return np.hstack([components @ learn_rotation(points, random) for _ in range(count)])
+def _projection(
+    centred: np.ndarray, components: np.ndarray, bits: int, random: np.random.Generator
+) -> np.ndarray:
+    dimension, blocks = len(components), []
+    for _ in range(max(1, ceil(bits / min(dimension, _BITS_PER_ROTATION)))):
+        axes = components
+        if dimension > _BITS_PER_ROTATION:
+            axes = components @ np.linalg.qr(random.normal(size=(dimension, _BITS_PER_ROTATION)))[0]
+        blocks.append(axes @ learn_rotation(centred @ axes, random))
+    return np.hstack(blocks)
 
 
-def _neighbours(units: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:
-    away = random.normal(size=units.shape)
-    away -= (away * units).sum(axis=1, keepdims=True) * units
+def _neighbours(units: np.ndarray, offsets: np.ndarray, cosine: float) -> np.ndarray:
+    away = offsets - (offsets * units).sum(axis=1, keepdims=True) * units
     away /= np.linalg.norm(away, axis=1, keepdims=True)
     return cosine * units + np.sqrt(1 - cosine**2) * away

@@ -29,6 +29,17 @@ def test_bits_are_balanced_even_if_all_vectors_point_one_way():
     assert coder.bits > 8 and np.abs(bits.mean(axis=0) - 0.5).max() < 0.1
 
 
+@pytest.mark.parametrize("bits", [8, 16])
+def test_recall_holds_for_wide_vectors_with_a_decaying_spectrum(bits):
+    draw, spectrum = np.random.default_rng(2), np.arange(1, 769) ** -0.5
+    sample, ones, away = (units(draw.normal(size=(n, 768)) * spectrum) for n in (4096, 9000, 9000))
+    away = units(away - (away * ones).sum(axis=1, keepdims=True) * ones)
+    coder = fit_coder(sample, 0.98, 0.999, bits)
+    differences = coder.keys(ones) ^ coder.keys(0.98 * ones + np.sqrt(1 - 0.98**2) * away)
+    is_close = np.bitwise_count(differences).sum(axis=1) <= coder.radius
+    assert ((differences == 0).any(axis=1) & is_close).mean() >= 0.998 and coder.bits == bits
+
+
 @pytest.mark.parametrize("offset", [0, 1])
 def test_recall_against_all_pairs_and_no_false_link(frame, as_if_large, offset):
     draw = np.random.default_rng(1)
