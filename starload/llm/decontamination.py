@@ -6,11 +6,14 @@ therefore partitioned by size. For each partition a document is cut into windows
 partition's largest items, and each window gets a signature. That turns the containment threshold
 into a floor under the chance that one hash function agrees, from which the partition's number
 of hash functions follows. Candidates are then verified against the whole document.
+
+A small benchmark is broadcast as one index. A larger one stays on the executors, where the
+signatures of items and windows meet in a join.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from math import ceil, log
 
 import numpy as np
@@ -21,12 +24,16 @@ from pyspark.sql import functions as F
 
 from starload.llm.arrays import GOLDEN, bounds_of, mix, owners_of, ranges, run_starts
 from starload.llm.documents import KEY_TYPE, row_key, text, without
-from starload.llm.tasks import Columns, map_slices
+from starload.llm.tasks import Columns, Workspace, map_partitions, map_slices
 from starload.llm.words import Words
+from starload.operators.skew import spread_join
 from starload.runtime import stage
 
 _LEAKS = f"key {KEY_TYPE}, item_id long, containment double"
+_ITEM_TYPE = "struct<item_id: long, digest: long>"
+_SIGNATURE = "window long, function long, value long"
 _LEAST_WINDOW_BITS = 4
+_FILTER_WORDS = 1 << 21
 # An item's signature takes about as much memory as the n-grams of this many bytes of text.
 _SIGNATURE_LOAD = 400
 
@@ -35,9 +42,9 @@ _SIGNATURE_LOAD = 400
 class LeakSearch:
     """An item leaks into a document that has ``threshold`` of its runs of ``ngram`` words.
 
-    A leak exactly on the threshold is missed with a chance of at most ``miss_rate``. The items
-    are indexed in shards of at most ``shard_bytes`` of text, with one pass over the documents
-    for each shard, so no broadcast grows with the benchmark.
+    A leak exactly on the threshold is missed with a chance of at most ``miss_rate``. Items of up
+    to ``shard_bytes`` in all are broadcast. More are joined, and verified in shards of that size,
+    so neither a broadcast nor the number of passes over the documents grows with the benchmark.
     """
 
     ngram: int = 5
@@ -92,17 +99,19 @@ def drop_leaks(
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    texts, found = documents.select(row_key(), text()), []
-    for items in _shards(benchmark, search.shard_bytes):
-        index = documents.sparkSession.sparkContext.broadcast(_Index(items, search))
-        found.append(stage(map_slices(texts, partial(_search, index), _LEAKS)))
-        index.destroy()
-    return reduce(DataFrame.unionByName, found)
+    texts = documents.select(row_key(), text())
+    items = benchmark.select(F.col("item_id").cast("long"), text()).distinct()
+    shards = _shard_count(items, search.shard_bytes)
+    if shards > 1:
+        return _joined_leaks(texts, items, shards, search)
+    index = documents.sparkSession.sparkContext.broadcast(_Index(items.toArrow(), search))
+    found = stage(map_slices(texts, partial(_search, index), _LEAKS))
+    index.destroy()
+    return found
 
 
-def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:
-    """The items in shards whose size is checked. Only a single larger text can exceed it."""
-    items = benchmark.select(F.col("item_id").cast("long"), text()).distinct()
+def _shard_count(items: DataFrame, shard_bytes: int) -> int:
+    """How many shards of that size the items need. Only a single larger text can exceed it."""
     load = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _SIGNATURE_LOAD)
     lot, count = F.xxhash64("item_id", "text"), 1
     while True:
@@ -110,7 +119,7 @@ def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:
         divisible = F.when(F.min(lot) < F.max(lot), load).alias("load")
         largest = items.groupBy(shard).agg(divisible).agg(F.max("load")).first()[0] or 0
         if largest <= shard_bytes:
-            return (items.where(shard == number).toArrow() for number in range(count))
+            return count
         count = ceil(count * largest / shard_bytes)
 
 
@@ -119,20 +128,134 @@ def _search(index: Broadcast, documents: pa.RecordBatch) -> Columns:
     return documents["key"].take(owners), index.value.item_ids.take(items), containment
 
 
+def _joined_leaks(texts: DataFrame, items: DataFrame, shards: int, search: LeakSearch) -> DataFrame:
+    """One pass over the documents signs their windows, and a second verifies the candidates."""
+    item = F.struct("item_id", F.xxhash64("item_id", "text")).cast(_ITEM_TYPE).alias("item")
+    with Workspace(texts.sparkSession) as scratch:
+        items = scratch.stage(items.select(item, "text"))
+        sizes = map_slices(items, partial(_measure, search), "window long, size long")
+        smallest = sizes.where(F.col("size") > 0).groupBy("window").min("size").collect()
+        functions = {window: _multipliers(window, size, search) for window, size in smallest}
+        work = partial(_sign_items, functions, search)
+        signed = scratch.stage(map_partitions(items, work, f"item {_ITEM_TYPE}, {_SIGNATURE}"))
+
+        known = texts.sparkSession.sparkContext.broadcast(_known_values(signed))
+        work = partial(_sign_windows, functions, search, known)
+        windows = scratch.stage(map_partitions(texts, work, f"key {KEY_TYPE}, {_SIGNATURE}"))
+        known.destroy()
+
+        met = spread_join(windows, signed, ["window", "function", "value"], "inner")
+        pairs = scratch.stage(met.select("key", "item").distinct())
+        scratch.release(windows, signed)
+        shard = F.pmod("item.digest", F.lit(shards))
+        wanted = spread_join(pairs, items, ["item"], "inner").groupBy("key", shard)
+        wanted = wanted.agg(F.collect_list(F.struct("item.item_id", "text")).alias("items"))
+        candidates = texts.join(wanted.select("key", "items"), "key")
+        return scratch.result(map_partitions(candidates, partial(_verify, search), _LEAKS))
+
+
+def _measure(search: LeakSearch, items: pa.RecordBatch) -> Columns:
+    sizes = np.diff(Words.normalized(items["text"]).ngram_sets(search.ngram)[1])
+    return _window_sizes(sizes), sizes
+
+
+def _sign_items(
+    functions: dict[int, np.ndarray], search: LeakSearch, slices: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    for items in slices:
+        ngrams, bounds = Words.normalized(items["text"]).ngram_sets(search.ngram)
+        sizes = np.diff(bounds)
+        for window, members in _by_window(sizes).items():
+            own = ngrams[ranges(bounds[members], sizes[members])]
+            values = _signatures(own, bounds_of(sizes[members])[:-1], functions[window]).ravel()
+            numbers, places = np.divmod(np.arange(len(values)), len(members))
+            signature = np.full(len(values), window), numbers, values.astype(np.int64)
+            yield items["item"].take(members[places]), *signature
+
+
+def _known_values(signed: DataFrame) -> np.ndarray:
+    """A bit set of fixed size, which keeps values that no item has out of the join."""
+    word = F.shiftright("value", 6) % _FILTER_WORDS
+    bits = signed.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, int(value % 64)))")).toArrow()
+    known = np.zeros(_FILTER_WORDS, np.int64)
+    known[bits[0].to_numpy()] = bits[1].to_numpy()
+    return known
+
+
+def _sign_windows(
+    functions: dict[int, np.ndarray],
+    search: LeakSearch,
+    known: Broadcast,
+    slices: Iterator[pa.RecordBatch],
+) -> Iterator[Columns]:
+    for documents in slices:
+        ngrams, bounds = Words.normalized(documents["text"]).ngrams(search.ngram)
+        for window, multipliers in functions.items():
+            owners, starts = _windows(bounds, window)
+            values = _signatures(ngrams, starts, multipliers).astype(np.int64)
+            bits = known.value[(values >> 6) % _FILTER_WORDS] >> (values & 63) & 1
+            numbers, places = np.nonzero(bits)
+            signature = np.full(len(places), window), numbers, values[numbers, places]
+            yield documents["key"].take(owners[places]), *signature
+
+
+def _verify(search: LeakSearch, slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for documents in slices:
+        ngrams, bounds = Words.normalized(documents["text"]).ngrams(search.ngram)
+        items = documents["items"].flatten()
+        lists = bounds_of(documents["items"].value_lengths().to_numpy())
+        wanted, item_bounds = Words.normalized(items.field("text")).ngram_sets(search.ngram)
+        sides = np.split(wanted, item_bounds[lists[1:-1]]), np.split(ngrams, bounds[1:-1])
+        held = np.concatenate(list(map(np.isin, *sides)))
+        containment = np.add.reduceat(held, item_bounds[:-1]) / np.diff(item_bounds)
+        verified = np.flatnonzero(containment >= search.threshold)
+        keys = documents["key"].take(owners_of(lists)[verified])
+        yield keys, items.field("item_id").take(verified), containment[verified]
+
+
+def _window_sizes(sizes: np.ndarray) -> np.ndarray:
+    return 1 << np.maximum(np.frexp(sizes - 1)[1], _LEAST_WINDOW_BITS).astype(np.int64)
+
+
+def _by_window(sizes: np.ndarray) -> dict[int, np.ndarray]:
+    """The numbers of the items in each partition. An item without n-grams is in none."""
+    usable = np.flatnonzero(sizes)
+    windows = _window_sizes(sizes[usable])
+    return {own: usable[windows == own] for own in set(windows.tolist())}
+
+
+def _windows(bounds: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the first n-gram of each window."""
+    counts = -(-np.diff(bounds) // window)
+    owners = owners_of(bounds_of(counts))
+    return owners, bounds[owners] + window * ranges(0, counts)
+
+
+def _multipliers(window: int, smallest: int, search: LeakSearch) -> np.ndarray:
+    """The hash functions of a partition whose items have at least ``smallest`` n-grams."""
+    # Each shared n-gram is the least of its window and the item with at least this chance,
+    # wherever in the document it stands.
+    agreement = search.threshold * smallest / (window + smallest)
+    functions = np.arange(ceil(log(search.miss_rate) / log(1 - agreement)), dtype=np.uint64)
+    return mix((functions + 1) * GOLDEN).astype(np.uint32) | 1
+
+
+def _signatures(ngrams: np.ndarray, starts: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
+    values = ngrams.astype(np.uint32)
+    return np.stack([np.minimum.reduceat(values * own, starts) for own in multipliers])
+
+
 class _Index:
-    """The n-gram sets of one shard of items, and their signatures by partition."""
+    """The n-gram sets of a small benchmark's items, and their signatures by partition."""
 
     def __init__(self, items: pa.Table, search: LeakSearch):
         self.item_ids, self._search = items["item_id"].combine_chunks(), search
         words = Words.normalized(items["text"].combine_chunks())
         self._ngrams, self._bounds = words.ngram_sets(search.ngram)
         self._sizes = np.diff(self._bounds)
-        usable = np.flatnonzero(self._sizes)
-        bits = np.maximum(np.frexp(self._sizes[usable] - 1)[1], _LEAST_WINDOW_BITS)
-        by_window = {1 << own: usable[bits == own] for own in set(bits.tolist())}
         self._partitions = [
             _Partition(window, members, *self._sets(members), search)
-            for window, members in by_window.items()
+            for window, members in _by_window(self._sizes).items()
         ]
 
     def leaks(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -164,15 +287,10 @@ class _Partition:
         bounds: np.ndarray,
         search: LeakSearch,
     ):
-        # Each shared n-gram is the least of its window and the item with at least this chance,
-        # wherever in the document it stands.
-        smallest = np.diff(bounds).min()
-        agreement = search.threshold * smallest / (window + smallest)
-        functions = np.arange(ceil(log(search.miss_rate) / log(1 - agreement)), dtype=np.uint64)
-        self._window = window
-        self._multipliers = mix((functions + 1) * GOLDEN).astype(np.uint32) | 1
-
-        signatures = self._signatures(ngrams, bounds[:-1])
+        self._window, self._multipliers = window, _multipliers(window, min(np.diff(bounds)), search)
+        functions = np.arange(len(self._multipliers), dtype=np.uint64)
+
+        signatures = _signatures(ngrams, bounds[:-1], self._multipliers)
         keys = ((functions[:, None] << 32) | signatures).ravel().view(np.int64)
         order = np.argsort(keys)
         self._keys, self._items = keys[order], items[order % len(items)].astype(np.int32)
@@ -182,16 +300,11 @@ class _Partition:
 
     def candidates(self, ngrams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """``text << 32 | item`` wherever a window of the text agrees with the item on a value."""
-        counts = -(-np.diff(bounds) // self._window)
-        owners = owners_of(bounds_of(counts))
-        values = self._signatures(ngrams, bounds[owners] + self._window * ranges(0, counts)).ravel()
+        owners, starts = _windows(bounds, self._window)
+        values = _signatures(ngrams, starts, self._multipliers).ravel()
         likely = np.flatnonzero(self._known.take(values & (len(self._known) - 1)))
         functions, windows = np.divmod(likely, max(len(owners), 1))
         keys = (functions << 32) | values[likely]
         firsts = np.searchsorted(self._keys, keys)
         matches = np.searchsorted(self._keys, keys, "right") - firsts
         return np.repeat(owners[windows] << 32, matches) | self._items[ranges(firsts, matches)]
-
-    def _signatures(self, ngrams: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        values = ngrams.astype(np.uint32)
-        return np.stack([np.minimum.reduceat(values * own, starts) for own in self._multipliers])

@@ -44,6 +44,20 @@ def test_planted_and_odd_rows_match_a_comparison_of_all_pairs(spark, benchmark,
     assert {row[0] for row in by_all_pairs(PLANTED)} == {*range(7), 10, 11, 12, 13, 15}
 
 
+def test_a_benchmark_of_many_shards_is_never_collected(spark, benchmark, as_if_large, monkeypatch):
+    fetched, to_arrow = [], type(benchmark).toArrow
+
+    def recording(rows):
+        fetched.extend(rows.columns)
+        return to_arrow(rows)
+
+    monkeypatch.setattr(type(benchmark), "toArrow", recording)
+    rows = [*PLANTED[:7], PLANTED[3], (None, ODD_ITEMS[3][1])]
+    leaks = find_leaks(documents(spark, rows), benchmark, LeakSearch(shard_bytes=2000))
+    assert "text" not in fetched
+    assert bag(leaks) == bag(by_all_pairs(rows))
+
+
 def test_documents_are_marked_or_dropped(spark, benchmark):
     rows = documents(spark, [PLANTED[3], PLANTED[3], PLANTED[-1], (None, None)])
     assert bag(mark_leaks(rows, benchmark)) == bag(
