@@ -6,13 +6,15 @@ suffix automaton, and documents are streamed through the automata for their matc
 Streaming every document through every shard would take quadratic time, so passages are routed.
 The *anchor* of a window is its n-gram with the least hash. Equal windows have equal anchors, and
 all windows with one anchor go to one shard, whose automaton therefore finds each of their
-repeats. A window whose anchor occurs once cannot repeat and goes nowhere. Windows under a crowded
-anchor, such as one within boilerplate, are routed again with the whole window as the anchor; two
-of its occurrences then suffice as the reference, and all the others are only streamed.
+repeats. A window whose anchor occurs once cannot repeat and goes nowhere.
+
+Windows under a crowded anchor, such as one within boilerplate, may fill any number of shards. The
+automaton of each finds the repeats within it, and passes on one occurrence of each distinct window.
+Only these are routed again, with the whole window as the anchor, to find the repeats between such
+shards. Two occurrences then suffice as the reference, and all the others are only streamed.
 """
 
 import pickle
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
@@ -29,6 +31,7 @@ from pyspark.sql import functions as F
 
 from starload.llm.arrays import as_lists, bounds_of, owners_of, ranges, run_starts
 from starload.llm.documents import KEY_TYPE, row_key, text
+from starload.llm.phrases import Phrases
 from starload.llm.suffix_automaton import SuffixAutomaton
 from starload.llm.tasks import Columns, Workspace, map_groups, map_partitions, map_slices
 from starload.llm.words import Words, flat_bytes
@@ -36,10 +39,12 @@ from starload.operators.skew import spread_join
 
 _BLOCK_BITS = 10
 _LANE_SHARDS = 4
+_BYTES_PER_WORD = 8
 _PIECE = f"key {KEY_TYPE}, offset int"
-_ANCHORED = f"{_PIECE}, stretches array<struct<anchor: long, first: int, stop: int>>"
+_ANCHORED = "piece long, stretches array<struct<anchor: long, first: int, stop: int>>"
 _PASSAGES = f"{_PIECE}, text binary, words int, home long, reference boolean"
 _SPANS = f"key {KEY_TYPE}, first int, stop int"
+_THINNED = f"{_SPANS}, text binary"
 _CLEANED = (
     "doc_id long, text string, n_words long, n_removed long,"
     " spans array<struct<first: int, stop: int>>"
@@ -53,7 +58,7 @@ class SpanSearch:
     An anchor has ``anchor_words`` words and is crowded above ``crowd`` occurrences. A shard has
     about ``shard_words`` words. The automata are broadcast if all shards together have at most
     ``broadcast_words``; otherwise each shard is sent only to the tasks that stream against it.
-    An automaton takes about 400 bytes a word.
+    An automaton takes up to about 400 bytes a word.
     """
 
     min_words: int = 35
@@ -66,6 +71,11 @@ class SpanSearch:
         if min(self.min_words, self.anchor_words, self.shard_words) < 1:
             raise ValueError("min_words, anchor_words and shard_words must be positive")
 
+    @property
+    def gram_words(self) -> int:
+        """The words of an anchor that fit into a window."""
+        return min(self.anchor_words, self.min_words)
+
 
 def remove_repeated_spans(documents: DataFrame, search: SpanSearch = SpanSearch()) -> DataFrame:
     """One row per input row: ``doc_id``, the remaining ``text``, ``n_words``, ``n_removed`` and
@@ -81,10 +91,14 @@ def remove_repeated_spans(documents: DataFrame, search: SpanSearch = SpanSearch(
     with Workspace(documents.sparkSession) as scratch:
         whole = texts.withColumn("offset", F.lit(0))
         routed = _route(whole, search, scratch, whole_windows=False)
-        crowded = routed.where(F.col("home").isNull()).select(whole.columns)
-        rerouted = _route(crowded, search, scratch, whole_windows=True)
-        passages = routed.where(F.col("home").isNotNull()).unionByName(rerouted)
-        found = _match(passages, search).groupBy("key")
+        crowded = routed.where(~F.col("reference")).orderBy("home", "key", "offset")
+        shard_bytes = _BYTES_PER_WORD * search.shard_words
+        thinned = map_partitions(crowded, partial(_thin, search), _THINNED, shard_bytes)
+        thinned, is_span = scratch.stage(thinned), F.col("text").isNull()
+        distinct = thinned.where(~is_span).select("key", "text", F.col("first").alias("offset"))
+        rerouted = _route(distinct, search, scratch, whole_windows=True)
+        matched = _match(routed.where("reference").unionByName(rerouted), search, scratch)
+        found = matched.unionByName(thinned.where(is_span).drop("text")).groupBy("key")
         spans = scratch.result(found.agg(F.collect_set(F.struct("first", "stop")).alias("spans")))
     return map_slices(texts.join(spans, "key", "left"), _remove, _CLEANED)
 
@@ -97,30 +111,33 @@ def _route(
     The home of an anchor is a block of words in which it occurs. Neighbouring anchors of a
     copied passage choose the same block, so the passage stays in one piece.
     """
-    size = search.min_words if whole_windows else min(search.anchor_words, search.min_words)
+    size = search.min_words if whole_windows else search.gram_words
+    identity = F.xxhash64(F.col("key.doc_id").isNull(), "key", "offset", F.octet_length("text"))
+    pieces = pieces.withColumn("piece", identity)
     work = partial(_anchor, size, search.min_words)
-    anchored = scratch.stage(map_slices(pieces, work, _ANCHORED))
+    anchored = scratch.stage(map_slices(pieces.select("piece", "text"), work, _ANCHORED))
 
-    word = F.col("offset") + F.col("first")
-    block = F.shiftleft(F.xxhash64("key", F.shiftright(word, _BLOCK_BITS)), _BLOCK_BITS)
-    place = block + word % (1 << _BLOCK_BITS)
-    stretches = anchored.select("key", "offset", F.inline("stretches"))
+    block = F.shiftleft(F.xxhash64("piece", F.shiftright("first", _BLOCK_BITS)), _BLOCK_BITS)
+    place = block + F.col("first") % (1 << _BLOCK_BITS)
+    stretches = anchored.select("piece", F.inline("stretches"))
     anchors = stretches.groupBy("anchor").agg(
         F.count("*").alias("count"), F.min(place).alias("least"), F.max(place).alias("greatest")
     )
-    home, reference = F.shiftright("least", _BLOCK_BITS), F.lit(True)
     if whole_windows:
         reference = (place == F.col("least")) | (place == F.col("greatest"))
     else:
-        home, anchors = F.when(F.col("count") <= search.crowd, home), anchors.drop("greatest")
+        reference, anchors = F.col("count") <= search.crowd, anchors.drop("greatest")
     shared = scratch.stage(anchors.where(F.col("count") > 1))
 
+    home = F.shiftright("least", _BLOCK_BITS)
     route = F.struct("first", "stop", home.alias("home"), reference.alias("reference"))
-    routes = spread_join(stretches, shared, ["anchor"], "inner").groupBy("key", "offset")
-    routes = scratch.stage(routes.agg(F.sort_array(F.collect_set(route)).alias("routes")))
+    routes = spread_join(stretches, shared, ["anchor"], "inner").select("piece", route.alias("own"))
+    # The join scatters a piece over all tasks, so collecting before the shuffle would save nothing.
+    routes = routes.repartition("piece").groupBy("piece")
+    routes = scratch.stage(routes.agg(F.sort_array(F.collect_set("own")).alias("routes")))
     scratch.release(anchored, shared)
     work = partial(_cut, search.min_words)
-    passages = scratch.stage(map_slices(pieces.join(routes, ["key", "offset"]), work, _PASSAGES))
+    passages = scratch.stage(map_slices(pieces.join(routes, "piece"), work, _PASSAGES))
     scratch.release(routes)
     return passages
 
@@ -141,7 +158,7 @@ def _anchor(size: int, window: int, pieces: pa.RecordBatch) -> Columns:
     firsts = (windows[starts] - bounds[owners_of(stretch_bounds)]).astype(np.int32)
     stops = firsts + np.diff(starts, append=len(windows)).astype(np.int32)
     fields = {"anchor": grams[chosen[starts]].view(np.int64), "first": firsts, "stop": stops}
-    return pieces["key"], pieces["offset"], as_lists(_structs(fields), stretch_bounds)
+    return pieces["piece"], as_lists(_structs(fields), stretch_bounds)
 
 
 def _cut(window: int, pieces: pa.RecordBatch) -> Columns:
@@ -151,7 +168,7 @@ def _cut(window: int, pieces: pa.RecordBatch) -> Columns:
     firsts, stops, homes, reference = routes.flatten()
     firsts, stops = firsts.to_numpy(), stops.to_numpy()
     skipped = firsts - bounds_of(stops - firsts)[:-1]
-    ways = homes.fill_null(2**63 - 1).to_numpy(), reference.to_numpy(zero_copy_only=False)
+    ways = homes.to_numpy(), reference.to_numpy(zero_copy_only=False)
     starts = run_starts(owners, skipped, *ways)
 
     owners, firsts = owners[starts], firsts[starts]
@@ -163,7 +180,35 @@ def _cut(window: int, pieces: pa.RecordBatch) -> Columns:
     return pieces["key"].take(owners), offsets, texts, lengths, *ways
 
 
-def _match(passages: DataFrame, search: SpanSearch) -> DataFrame:
+def _thin(search: SpanSearch, shards: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The repeats within each shard, without text, and its distinct windows, with their text."""
+    for passages in shards:
+        every = np.ones(len(passages), bool)
+        spans = _shard_repeats(search, passages, every, every)
+        yield *spans, pa.nulls(len(spans[0]), pa.binary())
+        yield _distinct_windows(search.min_words, passages)
+
+
+def _distinct_windows(window: int, passages: pa.RecordBatch) -> Columns:
+    """The parts of the passages that hold the first occurrence of each window, and no other."""
+    words, numbers = _distinct_texts(passages)
+    hashes, bounds = words.ngrams(window)
+    # Codes are given out in order, so the highest so far rises at each first occurrence.
+    codes = pa.array(hashes).dictionary_encode().indices.to_numpy()
+    new = run_starts(np.maximum.accumulate(codes))
+    owners = np.searchsorted(bounds, new, "right") - 1
+    starts = run_starts(owners, new - np.arange(len(new)))
+
+    owners, lengths = owners[starts], np.diff(starts, append=len(new)) + window - 1
+    firsts = new[starts] - bounds[owners]
+    places = words.bounds[owners] + firsts
+    texts = [words.passage(place, place + length) for place, length in zip(places, lengths)]
+    rows = np.unique(numbers, return_index=True)[1][owners]
+    firsts += passages["offset"].to_numpy()[rows]
+    return passages["key"].take(rows), firsts, firsts + lengths, texts
+
+
+def _match(passages: DataFrame, search: SpanSearch, scratch: Workspace) -> DataFrame:
     """Stream each passage through the automaton of its shard."""
     total = passages.where("reference").agg(F.sum("words")).first()[0] or 0
     shard = F.pmod(F.xxhash64("home"), F.lit(max(1, ceil(total / search.shard_words))))
@@ -177,22 +222,29 @@ def _match(passages: DataFrame, search: SpanSearch) -> DataFrame:
 
     # A shard that many passages are routed to is served by several lanes, each with a copy of it.
     lanes = F.ceil(F.sum("words") / (_LANE_SHARDS * search.shard_words)).alias("lanes")
-    sized = spread_join(passages, passages.groupBy("shard").agg(lanes), ["shard"], "inner")
+    busy = scratch.stage(passages.groupBy("shard").agg(lanes).where(F.col("lanes") > 1))
+    sized = spread_join(passages, busy, ["shard"], "left").fillna({"lanes": 1})
     own = F.pmod(F.xxhash64("key", "offset"), F.col("lanes"))
     visited = F.when(F.col("reference"), F.sequence(F.lit(0), F.col("lanes") - 1))
     dealt = sized.withColumn("lane", F.explode(visited.otherwise(F.array(own))))
     dealt = dealt.withColumn("streamed", F.col("lane") == own).repartition("shard", "lane")
-    work = partial(_stream_through_own, search.min_words)
-    return map_groups(dealt, ["shard", "lane"], work, _SPANS)
+    return map_groups(dealt, ["shard", "lane"], partial(_stream_through_own, search), _SPANS)
 
 
-def _automaton(passages: pa.RecordBatch) -> SuffixAutomaton:
-    copies = Counter(passages["text"].to_pylist())
-    return SuffixAutomaton(zip(_symbols(pa.array(list(copies), pa.binary())), copies.values()))
+def _distinct_texts(passages: pa.RecordBatch) -> tuple[Words, np.ndarray]:
+    """The words of the distinct texts, and the number of each passage's text among them."""
+    texts = passages["text"].dictionary_encode()
+    return Words.of(texts.dictionary), texts.indices.to_numpy()
+
+
+def _automaton(phrases: Phrases, numbers: np.ndarray) -> SuffixAutomaton:
+    distinct, copies = np.unique(numbers, return_counts=True)
+    return SuffixAutomaton(zip(map(phrases.of_text, distinct), copies))
 
 
 def _pickled_automaton(passages: pa.RecordBatch) -> Columns:
-    return passages["shard"][:1], [pickle.dumps(_automaton(passages))]
+    words, numbers = _distinct_texts(passages)
+    return passages["shard"][:1], [pickle.dumps(_automaton(Phrases.single(words), numbers))]
 
 
 def _stream_through_all(
@@ -202,32 +254,46 @@ def _stream_through_all(
     for passages in slices:
         for shard in passages["shard"].unique().to_pylist():
             routed = passages.filter(pc.equal(passages["shard"], shard))
-            yield _repeats(min_words, automaton_of(shard), routed)
+            words, numbers = _distinct_texts(routed)
+            yield _repeats(min_words, automaton_of(shard), Phrases.single(words), numbers, routed)
 
 
-def _stream_through_own(min_words: int, lane: pa.RecordBatch) -> Columns:
-    automaton = _automaton(lane.filter(lane["reference"]))
-    return _repeats(min_words, automaton, lane.filter(lane["streamed"]))
+def _stream_through_own(search: SpanSearch, lane: pa.RecordBatch) -> Columns:
+    roles = (lane[name].to_numpy(zero_copy_only=False) for name in ("reference", "streamed"))
+    return _shard_repeats(search, lane, *roles)
 
 
-def _repeats(min_words: int, automaton: SuffixAutomaton, passages: pa.RecordBatch) -> Columns:
-    """The maximal repeats of each passage, placed in its document. Copies are streamed once."""
-    texts = passages["text"].dictionary_encode()
-    found = []
-    for symbols in _symbols(texts.dictionary):
-        lengths = np.array([*automaton.matching_statistics(symbols), 0])
-        lasts = np.flatnonzero((lengths[:-1] >= min_words) & (lengths[1:] <= lengths[:-1]))
-        found.append(np.stack([lasts + 1 - lengths[lasts], lasts + 1]))
-    spans = [found[number] for number in texts.indices.to_pylist()]
-    owners = owners_of(bounds_of([own.shape[1] for own in spans]))
-    spans = np.hstack([np.empty((2, 0), int), *spans]) + passages["offset"].to_numpy()[owners]
-    return passages["key"].take(owners), *spans
+def _shard_repeats(
+    search: SpanSearch, passages: pa.RecordBatch, reference: np.ndarray, streamed: np.ndarray
+) -> Columns:
+    """With all its passages at hand, an automaton takes a whole phrase in each step."""
+    words, numbers = _distinct_texts(passages)
+    phrases = Phrases.longest(words, search.gram_words)
+    automaton, routed = _automaton(phrases, numbers[reference]), passages.filter(streamed)
+    return _repeats(search.min_words, automaton, phrases, numbers[streamed], routed)
 
 
-def _symbols(texts: pa.Array) -> Iterator[list[int]]:
-    words = Words.of(texts)
-    hashes = words.hashes()
-    return (hashes[start:stop].tolist() for start, stop in zip(words.bounds, words.bounds[1:]))
+def _repeats(
+    min_words: int,
+    automaton: SuffixAutomaton,
+    phrases: Phrases,
+    numbers: np.ndarray,
+    passages: pa.RecordBatch,
+) -> Columns:
+    """The maximal repeats of each passage, placed in its document. Copies are streamed once."""
+    lengths = np.zeros(len(phrases.symbols) + 1, np.int64)
+    for number in np.unique(numbers).tolist():
+        start, stop = phrases.bounds[number : number + 2]
+        lengths[start:stop] = automaton.matching_statistics(phrases.of_text(number))
+    lasts = np.flatnonzero((lengths[:-1] > 0) & (lengths[1:] <= lengths[:-1]))
+    spans = np.stack([phrases.firsts[lasts + 1 - lengths[lasts]], phrases.stops[lasts]])
+    long = np.flatnonzero(spans[1] - spans[0] >= min_words)
+
+    bounds = np.searchsorted(lasts[long], phrases.bounds)
+    counts = np.diff(bounds)[numbers]
+    owners = owners_of(bounds_of(counts))
+    spans = spans[:, long[ranges(bounds[numbers], counts)]] + passages["offset"].to_numpy()[owners]
+    return passages["key"].take(owners), *spans
 
 
 def _remove(documents: pa.RecordBatch) -> Columns:

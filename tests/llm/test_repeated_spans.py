@@ -1,11 +1,15 @@
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starload.llm import repeated_spans
+from starload.llm.phrases import Phrases
 from starload.llm.repeated_spans import SpanSearch, remove_repeated_spans
 from starload.llm.suffix_automaton import SuffixAutomaton
+from starload.llm.words import Words
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose, words_of
 from tests.support import bag
 
@@ -77,3 +81,33 @@ def test_the_rest_of_a_text_keeps_its_white_space(spark):
         2: "",
         3: None,
     }
+
+
+def test_copies_of_a_crowded_passage_are_not_routed_window_by_window(spark, monkeypatch):
+    route, windows = repeated_spans._route, []
+
+    def counting(pieces, search, scratch, whole_windows):
+        if whole_windows:
+            windows.extend(len(row.text.split()) - 34 for row in pieces.collect())
+        return route(pieces, search, scratch, whole_windows)
+
+    monkeypatch.setattr(repeated_spans, "_route", counting)
+    rows = [(n, f"{prose('boilerplate', 300)} page{n}") for n in range(200)]
+    assert bag(outcomes(remove_repeated_spans(documents(spark, rows)))) == bag(by_windows(rows, 35))
+    assert sum(windows) < 3000
+
+
+def test_crowded_windows_are_found_across_shards_and_in_repeated_rows(spark, as_if_large):
+    rows = [(n % 7 or None, prose(n, 60, vocabulary=3)) for n in range(40)]
+    rows += rows[:5]
+    search = SpanSearch(7, 2, crowd=1, shard_words=15, broadcast_words=0)
+    cleaned = remove_repeated_spans(documents(spark, rows), search)
+    assert bag(outcomes(cleaned)) == bag(by_windows(rows, 7))
+
+
+def test_words_that_always_stand_together_are_one_phrase():
+    text = " ".join(f"w{n}" for n in range(100))
+    phrases = Phrases.longest(Words.of(pa.array([text, "", text.replace("w50", "other")])), 3)
+    assert list(zip(phrases.firsts, phrases.stops)) == [(0, 50), (48, 53), (51, 100)] * 2
+    first, empty, second = map(phrases.of_text, range(3))
+    assert [a == b for a, b in zip(first, second)] == [True, False, True] and not empty
