@@ -1,11 +1,14 @@
 """Numpy helpers for hashes, and for ragged data kept as one flat array with bounds."""
 
+from math import prod
+
 import numpy as np
 import pyarrow as pa
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+_CACHE_LINE = 64
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -46,6 +49,25 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
 
 
+def aligned_zeros(shape: tuple[int, ...]) -> np.ndarray:
+    """Single-precision zeros that start on a cache line, so that a row of 16 fills only one."""
+    size = 4 * prod(shape)
+    memory = np.zeros(size + _CACHE_LINE, np.uint8)
+    start = -memory.ctypes.data % _CACHE_LINE
+    return memory[start : start + size].view(np.float32).reshape(shape)
+
+
+class AlignedTable:
+    """Holds ``cells`` for a broadcast, after which they lie as :func:`aligned_zeros` puts them."""
+
+    def __init__(self, cells: np.ndarray):
+        self.cells = cells
+
+    def __setstate__(self, state: dict[str, np.ndarray]) -> None:
+        self.cells = aligned_zeros(state["cells"].shape)
+        self.cells[:] = state["cells"]
+
+
 class HashIndex:
     """Finds distinct, evenly spread 64-bit hashes in about one probe each."""
 

@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.arrays import owners_of, run_starts
+from starload.llm.arrays import AlignedTable, aligned_zeros, owners_of, run_starts
 from starload.llm.documents import doc_id, text
 from starload.llm.maxent import MaxEnt, Vocabulary, WordModel, contexts_of, take_step, tokens_of
 from starload.llm.tasks import Columns, Workspace, map_groups, map_partitions, map_slices
@@ -35,6 +35,7 @@ _ROWS_PER_PIECE = 1024
 # Tokens with their contexts outweigh the texts, so the classes take turns on the disk.
 _TURNS = 2
 _LEVELS_PER_DOUBLING = 16
+_COUNTED = "start long, observed binary, expected binary"
 _PIECES = "start long, cells binary"
 _CLASS_SCORES = "row long, doc_id long, n_tokens long, n_sent long, base_score double, score double"
 _PACKS = "class int, held boolean, hashes binary, contexts binary, steps binary, rows binary"
@@ -76,7 +77,7 @@ def score_texts(documents: DataFrame, learn_from: Column, design: MaxEnt = MaxEn
             Vocabulary(hashes.view(np.uint64), totals, census.tokens, census.distinct, design)
         )
 
-        weights = spark.sparkContext.broadcast(_train(training, vocabulary, scratch))
+        weights = spark.sparkContext.broadcast(AlignedTable(_train(training, vocabulary, scratch)))
         work = partial(_score_classes, vocabulary, weights)
         scored = scratch.stage(map_slices(texts, work, _CLASS_SCORES))
         weights.destroy()
@@ -117,16 +118,16 @@ def _train(training: DataFrame, vocabulary: Broadcast, scratch: Workspace) -> np
     curvature = np.full_like(weights, design.damping)
     for number in range(design.rounds):
         share = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(design.rounds)) == number)
-        current = context.broadcast(weights)
+        current = context.broadcast(AlignedTable(weights) if number else None)
         work = partial(_statistics, vocabulary, current)
         # Each task sends a whole table of counts, so there are no more tasks than cores.
         share = share.select("text").coalesce(context.defaultParallelism)
-        pieces = map_partitions(share, work, _PIECES)
+        pieces = map_partitions(share, work, _COUNTED)
         pieces = scratch.stage(map_groups(pieces, ["start"], _sum_pieces, _PIECES))
         current.destroy()
         for start, cells in pieces.toLocalIterator():
             part = slice(start, start + _ROWS_PER_PIECE)
-            totals = np.frombuffer(cells, np.float32).reshape(2, -1, design.width)
+            totals = np.frombuffer(cells, np.float32).reshape(2, *weights[part].shape)
             take_step(weights[part], curvature[part], totals)
         scratch.release(pieces)
     return weights
@@ -136,12 +137,13 @@ def _statistics(
     broadcast: Broadcast, weights: Broadcast, slices: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     vocabulary: Vocabulary = broadcast.value
-    totals = np.zeros((2, *weights.value.shape), np.float32)
+    current = weights.value.cells if weights.value else None
+    totals = aligned_zeros((2, *vocabulary.tree.table_shape(vocabulary.rows)))
     cells, tokens, carried = totals.ravel(), 0, []
     for rows in slices:
         hashes, bounds = tokens_of(rows["text"])
         seen = vocabulary.classes(hashes), contexts_of(hashes, bounds, vocabulary.design)
-        vocabulary.tree.add_statistics(totals, weights.value, *seen)
+        vocabulary.tree.add_statistics(totals, current, *seen)
         tokens += len(hashes)
         if tokens >= _TOKENS_PER_CARRY:
             # Large totals are set aside, as single precision could not add a small count to them.
@@ -151,13 +153,20 @@ def _statistics(
     for large, counts in carried:
         cells[large] += counts
     for start in range(0, totals.shape[1], _ROWS_PER_PIECE):
-        if totals[0, start : start + _ROWS_PER_PIECE].any():
-            yield [start], [totals[:, start : start + _ROWS_PER_PIECE].tobytes()]
+        observed, expected = totals[:, start : start + _ROWS_PER_PIECE]
+        if highest := int(observed.max()):
+            # Observed counts are whole and mostly small, so they travel in the narrowest type.
+            narrow = observed.astype(np.min_scalar_type(highest))
+            yield [start], [narrow.tobytes()], [expected.tobytes()]
 
 
 def _sum_pieces(pieces: pa.RecordBatch) -> Columns:
-    cells = flat_bytes(pieces["cells"])[0].view(np.float32).reshape(len(pieces), -1)
-    return pieces["start"][:1], [cells.sum(axis=0, dtype=np.float64).astype(np.float32).tobytes()]
+    expected = flat_bytes(pieces["expected"])[0].view(np.float32).reshape(len(pieces), -1)
+    totals = np.zeros((2, expected.shape[1]))
+    for observed in pieces["observed"].to_pylist():
+        totals[0] += np.frombuffer(observed, f"u{len(observed) // expected.shape[1]}")
+    expected.sum(axis=0, dtype=np.float64, out=totals[1])
+    return pieces["start"][:1], [totals.astype(np.float32).tobytes()]
 
 
 def _score_classes(broadcast: Broadcast, weights: Broadcast, rows: pa.RecordBatch) -> Columns:
@@ -167,7 +176,7 @@ def _score_classes(broadcast: Broadcast, weights: Broadcast, rows: pa.RecordBatc
     classes, contexts = vocabulary.classes(hashes), contexts_of(hashes, bounds, vocabulary.design)
     is_sent = classes >= len(vocabulary.counts)
     base = np.append(np.log10(vocabulary.counts + _SMOOTHING), 0).take(classes, mode="clip")
-    model = vocabulary.tree.log_probabilities(weights.value, classes, contexts) / log(10)
+    model = vocabulary.tree.log_probabilities(weights.value.cells, classes, contexts) / log(10)
     sums = (np.add.reduceat(values, bounds[:-1]) for values in (is_sent, base, model))
     return rows["row"], rows["doc_id"], np.diff(bounds), *sums
 

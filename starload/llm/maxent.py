@@ -10,12 +10,12 @@ be fitted apart from each other. With all weights zero it is a discounted unigra
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil, log
+from math import ceil, lcm, log
 
 import numpy as np
 import pyarrow as pa
 
-from starload.llm.arrays import GOLDEN, HashIndex, bounds_of, mix, ranges
+from starload.llm.arrays import GOLDEN, HashIndex, aligned_zeros, bounds_of, mix, ranges
 from starload.llm.words import Words
 
 # Every count gives up this much. That makes room for three unseen words for each seen one, each
@@ -23,7 +23,9 @@ from starload.llm.words import Words
 DISCOUNT = 0.75
 
 _END = 0
-_TOKENS_AT_ONCE = 4096
+_TOKENS_AT_ONCE = 1 << 15
+_VISITS_AT_ONCE = 1 << 13
+_CELLS_PER_STEP = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -85,7 +87,10 @@ class SoftmaxTree:
         self._design, width = design, design.width
         below = np.concatenate([[0], np.cumsum(masses)])
         starts, stops = np.array([0]), np.array([len(masses)])
-        # For each level and leaf, its node times the width plus its outcome; -1 below the leaf.
+        # A node with few outcomes has them first, and computes only that part of a row.
+        spans = np.array([span for span in range(2, width + 1, 2) if width % span == 0])
+        # For the nodes of each level and span, a leaf's node times the width plus its outcome;
+        # -1 if the leaf is under none of them.
         self._branches, self._nodes, priors = [], 0, [np.empty((0, width))]
         while (is_node := stops - starts > 1).any():
             cuts, stops = [starts[is_node]], stops[is_node]
@@ -99,63 +104,89 @@ class SoftmaxTree:
 
             starts, stops = cuts[:, :-1].ravel(), cuts[:, 1:].ravel()
             numbers = self._nodes * width + np.arange(len(starts))
-            branches = np.full(len(masses), -1)
-            branches[ranges(starts, stops - starts)] = np.repeat(numbers, stops - starts)
-            self._branches.append(branches)
+            leaves, numbers = ranges(starts, stops - starts), np.repeat(numbers, stops - starts)
+            needed = spans[np.searchsorted(spans, np.count_nonzero(np.diff(cuts), axis=1))]
+            for span in np.unique(needed).tolist():
+                is_under = np.repeat(needed == span, cuts[:, -1] - cuts[:, 0])
+                branches = np.full(len(masses), -1)
+                branches[leaves[is_under]] = numbers[is_under]
+                self._branches.append((span, branches))
             self._nodes += len(cuts)
         self._log_priors = np.log(np.maximum(np.vstack(priors), 1e-25)).astype(np.float32)
 
+    def table_shape(self, rows: int) -> tuple[int, int]:
+        """The shape of a table in which a feature can fall on any of ``rows`` rows at each node."""
+        return rows + self._nodes, lcm(2, *(span for span, _ in self._branches))
+
     def new_weights(self, rows: int) -> np.ndarray:
-        """A table of zeros in which a feature can fall on any of ``rows`` rows at each node."""
-        return np.zeros((rows + self._nodes, self._design.width), np.float32)
+        """Such a table, filled with zeros."""
+        return aligned_zeros(self.table_shape(rows))
 
     def log_probabilities(
         self, weights: np.ndarray, leaves: np.ndarray, contexts: np.ndarray
     ) -> np.ndarray:
         """The natural logarithm of each leaf's probability in its context."""
         logs = np.zeros(len(leaves))
-        for tokens, _, outcomes, predicted in self._predictions(weights, leaves, contexts):
-            logs[tokens] += np.log(predicted[np.arange(len(outcomes)), outcomes])
+        for span, tokens, nodes, outcomes, parts in self._visits(weights.shape, leaves, contexts):
+            odds, sums = self._odds(weights, span, nodes, parts)
+            chosen = odds.take(np.arange(0, odds.size, span) + outcomes)
+            logs[tokens] += np.log(chosen / sums)
         return logs
 
     def add_statistics(
-        self, totals: np.ndarray, weights: np.ndarray, leaves: np.ndarray, contexts: np.ndarray
+        self,
+        totals: np.ndarray,
+        weights: np.ndarray | None,
+        leaves: np.ndarray,
+        contexts: np.ndarray,
     ) -> None:
-        """Add each weight's observed count to ``totals[0]``, its expected one to ``totals[1]``."""
+        """Add each weight's observed count to ``totals[0]``, its expected one to ``totals[1]``.
+
+        ``None`` stands for weights that are all zero.
+        """
         # Read as complex numbers, two counts move with each scattered addition.
         observed, expected = totals[0].ravel(), totals[1].view(np.complex64).ravel()
-        width = self._design.width
-        columns = np.arange(width // 2)[:, None]
-        for _, rows, outcomes, predicted in self._predictions(weights, leaves, contexts):
-            pairs = predicted.view(np.complex64).T.ravel()
-            for own in rows:
-                np.add.at(observed, own * width + outcomes, np.float32(1))
-                np.add.at(expected, (columns + own * len(columns)).ravel(), pairs)
-
-    def _predictions(
-        self, weights: np.ndarray, leaves: np.ndarray, contexts: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """For some tokens and one level: their places, rows of weights, outcomes and softmax."""
+        for span, _, nodes, outcomes, parts in self._visits(totals.shape[1:], leaves, contexts):
+            odds, sums = self._odds(weights, span, nodes, parts)
+            odds /= sums.repeat(span)
+            pairs = odds.view(np.complex64).reshape(len(nodes), -1).T.ravel()
+            columns = np.arange(span // 2)[:, None]
+            np.add.at(observed, (parts * span + outcomes).ravel(), np.float32(1))
+            for own in parts * len(columns):
+                np.add.at(expected, (columns + own).ravel(), pairs)
+
+    def _visits(
+        self, shape: tuple[int, ...], leaves: np.ndarray, contexts: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """A span, and for some tokens at nodes of that span: their places, nodes, outcomes, and
+        each feature's part of a table of this ``shape`` that is cut into parts of that span.
+        """
         width = self._design.width
         for start in range(0, len(leaves), _TOKENS_AT_ONCE):
-            stop = min(start + _TOKENS_AT_ONCE, len(leaves))
-            tokens = np.arange(start, stop)
-            features = self._features(contexts[start:stop], len(weights) - self._nodes)
-            for level in self._branches:
-                branches = level[leaves[tokens]]
+            batch = slice(start, start + _TOKENS_AT_ONCE)
+            features = self._features(contexts[batch], shape[0] - self._nodes)
+            own = leaves[batch].astype(np.int64)
+            for span, level in self._branches:
+                branches = level.take(own)
                 going = np.flatnonzero(branches >= 0)
-                if not len(going):
-                    break
-                if len(going) < len(tokens):
-                    tokens, branches = tokens[going], branches[going]
-                    features = features.take(going, axis=1)
-                nodes = branches // width
-                rows, logits = features + nodes, self._log_priors.take(nodes, axis=0)
-                for own in rows:
-                    logits += weights.take(own, axis=0)
-                predicted = np.exp(np.clip(logits, -60, 20, out=logits), out=logits)
-                predicted /= (predicted @ np.ones(width, np.float32))[:, None]
-                yield tokens, rows, branches - nodes * width, predicted
+                for first in range(0, len(going), _VISITS_AT_ONCE):
+                    tokens = going[first : first + _VISITS_AT_ONCE]
+                    taken = branches.take(tokens)
+                    nodes, parts = taken // width, features.take(tokens, axis=1)
+                    parts += nodes
+                    parts *= shape[1] // span
+                    yield span, start + tokens, nodes, taken - nodes * width, parts
+
+    def _odds(
+        self, weights: np.ndarray | None, span: int, nodes: np.ndarray, parts: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The numerators of each token's softmax, one token after another, and their sums."""
+        logits = self._log_priors.reshape(-1, span).take(nodes * (self._design.width // span), 0)
+        if weights is not None:
+            for own in parts:
+                logits += weights.reshape(-1, span).take(own, axis=0)
+        odds = np.exp(logits.clip(-60, 20, out=logits), out=logits)
+        return odds.ravel(), odds @ np.ones(span, np.float32)
 
     def _features(self, contexts: np.ndarray, rows: int) -> np.ndarray:
         """For each feature and token, one of ``rows`` rows."""
@@ -228,15 +259,15 @@ class WordModel:
 
         self._weights, leaves = self._tree.new_weights(len(hashes)), self._index.find(hashes)
         curvature = np.full_like(self._weights, design.damping)
-        totals = np.empty((2, *curvature.shape), np.float32)
+        totals, rows = aligned_zeros((2, *curvature.shape)), ceil(_CELLS_PER_STEP / design.width)
         for step in range(design.rounds):
-            share = np.flatnonzero(steps == step)
-            totals.fill(0)
-            self._tree.add_statistics(totals, self._weights, leaves[share], contexts[share])
+            share, weights = np.flatnonzero(steps == step), self._weights if step else None
+            self._tree.add_statistics(totals, weights, leaves[share], contexts.take(share, axis=0))
             # Piece by piece, the four arrays stay in the processor's cache.
-            for start in range(0, len(curvature), _TOKENS_AT_ONCE):
-                part = slice(start, start + _TOKENS_AT_ONCE)
+            for start in range(0, len(curvature), rows):
+                part = slice(start, start + rows)
                 take_step(self._weights[part], curvature[part], totals[:, part])
+                totals[:, part].view(np.uint8).fill(0)
 
     def score(self, hashes: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's training count, and the logarithm of its probability within the class."""

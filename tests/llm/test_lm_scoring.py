@@ -1,3 +1,4 @@
+import pickle
 import random
 from collections import Counter
 from math import log10
@@ -6,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starload.llm.arrays import mix
+from starload.llm.arrays import AlignedTable, mix
 from starload.llm.lm_scoring import score_texts
 from starload.llm.maxent import DISCOUNT, MaxEnt, SoftmaxTree, Vocabulary, WordModel, contexts_of
 from tests.llm.corpora import ODD_ROWS, ascii_lower, documents, prose, words_of
@@ -95,6 +96,31 @@ def test_every_leaf_of_a_deep_tree_is_an_outcome_of_its_own():
     assert after.sum() == pytest.approx(1) and len(set(np.log(after / before).round(5))) > 4900
 
 
+def test_a_node_computes_only_the_outcomes_that_it_has():
+    tree, contexts = SoftmaxTree(np.array([3.0, 1.0]), MaxEnt()), np.ones((4, 3), np.uint32)
+    totals, weights = np.zeros((2, 50, 16), np.float32), np.zeros((50, 16), np.float32)
+    tree.add_statistics(totals, weights, np.array([0, 1, 0, 1]), contexts)
+    assert totals.sum(axis=1)[:, :2] == pytest.approx(np.array([[8, 8], [12, 4]]))
+    assert not totals[:, :, 2:].any() and tree.new_weights(49).shape == (50, 2)
+
+
+@pytest.mark.parametrize("width", [6, 12, 16])
+def test_no_weights_give_the_statistics_of_zero_weights(width):
+    tree, leaves = SoftmaxTree(1 / np.arange(1, 301), MaxEnt(width=width)), np.arange(300)
+    zeros, contexts = tree.new_weights(64), np.ones((300, 3), np.uint32)
+    totals = np.zeros((2, 2, *zeros.shape), np.float32)
+    for own, weights in zip(totals, (zeros, None)):
+        tree.add_statistics(own, weights, leaves, contexts)
+    assert (totals[0] == totals[1]).all()
+    weights = np.float32(np.random.default_rng(3).normal(size=zeros.shape))
+    assert np.exp(tree.log_probabilities(weights, leaves, contexts)).sum() == pytest.approx(1)
+
+
+def test_a_table_arrives_unchanged_and_on_a_cache_line(weights):
+    cells = pickle.loads(pickle.dumps(AlignedTable(weights))).cells
+    assert (cells == weights).all() and cells.ctypes.data % 64 == 0
+
+
 def test_weights_and_classes_grow_with_the_corpus():
     small, large = (Vocabulary(HASHES[:40], COUNTS, 100 * n, n, SMALL) for n in (10**6, 10**8))
     words = mix(np.arange(10**6, dtype=np.uint64))
