@@ -54,9 +54,33 @@ def plan_mix(documents: DataFrame, curriculum: Curriculum) -> DataFrame:
 
 def mix_in_order(documents: DataFrame, curriculum: Curriculum) -> DataFrame:
     """Each copy that :func:`plan_mix` takes, with the input's columns, range-sorted by position."""
-    copies = _plan(documents, curriculum).select("key", F.explode("positions").alias("position"))
+    return _interleave(documents, _plan(documents, curriculum)).select("row.*")
+
+
+def trace_mix(documents: DataFrame, curriculum: Curriculum) -> DataFrame:
+    """Build the mix as :func:`mix_in_order` does, and return what it holds of each input row.
+
+    The columns are those of :func:`plan_mix`, with ``taken`` counted in the texts of the mix,
+    and then ``places``: the numbers, from 0, of the row's copies in the order of training.
+    """
+    plan, keys = _plan(documents, curriculum), ["key", "before"]
+    mixed = _interleave(documents.select("doc_id", text(), "source"), plan)
+    counted = mixed.select(*keys, "position", word_count(F.col("row.text")).alias("words"))
+    found = with_position(counted, []).groupBy(*keys).agg(
+        F.sum("words").alias("taken"),
+        F.sort_array(F.collect_list("position")).alias("positions"),
+        F.sort_array(F.collect_list(POSITION)).alias("places"),
+    )
+    traced = plan.drop("positions").join(found, keys, "left").fillna({"taken": 0})
+    lists = (F.coalesce(name, F.array()).alias(name) for name in ("positions", "places"))
+    return traced.select("key.doc_id", "size", "source_size", "target", "taken", *lists)
+
+
+def _interleave(documents: DataFrame, plan: DataFrame) -> DataFrame:
+    """Each planned copy with its ``row``, in order. Repeated rows differ in ``before``."""
+    copies = plan.select("key", "before", F.explode("positions").alias("position"))
     placed = one_per_key(keyed_rows(documents, "source")).join(copies, "key")
-    return placed.orderBy("position", "key").select("row.*")
+    return placed.orderBy("position", "key")
 
 
 def _plan(documents: DataFrame, curriculum: Curriculum) -> DataFrame:
@@ -75,7 +99,7 @@ def _plan(documents: DataFrame, curriculum: Curriculum) -> DataFrame:
         )
         wanted = F.filter(middles, lambda middle: (size > 0) & (middle < target))
         positions = F.transform(wanted, lambda middle: _moment(middle / target)).alias("positions")
-        plan = placed.select("key", "size", "source_size", "target", positions)
+        plan = placed.select("key", "before", "size", "source_size", "target", positions)
         return scratch.keep(scratch.stage(plan))
 
 

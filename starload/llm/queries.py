@@ -7,7 +7,7 @@ documents is held out and marked, so that the result also shows how well it lear
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm.curriculum import Curriculum, plan_mix
+from starload.llm.curriculum import Curriculum, trace_mix
 from starload.llm.decontamination import mark_leaks
 from starload.llm.documents import held_out, single_spaced
 from starload.llm.embedding_dedup import link_near_vectors
@@ -104,8 +104,8 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document the curriculum takes, and when."""
-    return plan_mix(read(spark, folder, "documents"), source_curriculum())
+    """Mix the documents in training order, and list the words and places that each one got."""
+    return trace_mix(read(spark, folder, "documents"), source_curriculum())
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

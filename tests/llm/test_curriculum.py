@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starload.llm.curriculum import Curriculum, mix_in_order, plan_mix
-from starload.llm.queries import source_curriculum
+from starload.llm.queries import source_curriculum, source_mix
+from starload.runtime import session_settings
 from tests.llm.corpora import ODD_ROWS, documents, words_of
 from tests.support import bag, values
 
@@ -58,3 +59,14 @@ def test_odd_rows(spark):
     assert not any(row.positions for row in plan if row.size == 0)
     copies = [(row.doc_id,) for row in plan for _ in row.positions]
     assert bag(mix_in_order(rows, source_curriculum()).select("doc_id")) == bag(copies)
+
+
+def test_the_job_reports_the_mix_in_its_training_order(spark, as_if_large, tmp_path):
+    rows = documents(spark, uniform({"a": 30, "b": 50, "c": 200}) + ODD_ROWS)
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        traced = source_mix(spark, str(tmp_path)).collect()
+    order = values(mix_in_order(rows, source_curriculum()), "doc_id")
+    placed = sorted((place, row.doc_id) for row in traced for place in row.places)
+    assert placed == list(enumerate(order))
+    assert bag(row[:6] for row in traced) == bag(plan_mix(rows, source_curriculum()).collect())
